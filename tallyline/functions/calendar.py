@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyline.functions.numeric import ColumnOrName, column
 
 # The cast alone would also accept blanks, one-digit days, a time of day and the year 0.
-ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_DATE = r"\A\d\d\d\d-\d\d-\d\d\z"
+FIRST_YEAR = "0001"
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """The date if the text is exactly a real ``yyyy-MM-dd`` day, otherwise null."""
     text = column(text)
-    return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
+    return F.when(text.rlike(ISO_DATE) & (text >= FIRST_YEAR), text.try_cast("date"))
 
 
 def day_label(date: ColumnOrName) -> Column:

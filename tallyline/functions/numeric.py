@@ -42,7 +42,9 @@ def denoised(value: ColumnOrName, below: float = NOISE) -> Column:
 
 def comparable(value: ColumnOrName) -> Column:
     """The value rounded so that noise cannot decide a rank or a threshold."""
-    return F.round(value, NOISE_DECIMALS)
+    # Spark's round() takes each double through a decimal, which is many times slower.
+    scale = 10.0**NOISE_DECIMALS
+    return F.rint(column(value) * scale) / scale
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

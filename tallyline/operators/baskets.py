@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numeric import ColumnOrName, column, double, money_sum, unit_sum
+from tallyline.stats.joins import broadcast_if_small
 from tallyline.stats.ranking import top_n
 from tallyline.storage.scratch import materialize
 
@@ -15,13 +16,24 @@ def sku_list(skus: ColumnOrName) -> Column:
     return F.array_join(column(skus).cast("array<string>"), SEPARATOR)
 
 
+def item_lines(lines: DataFrame) -> DataFrame:
+    """The lines that have both an order and a SKU. Basket analyses ignore the others."""
+    return lines.where("order_id IS NOT NULL AND sku_id IS NOT NULL")
+
+
 def order_items(lines: DataFrame) -> DataFrame:
-    """One row per order and SKU, with its net units and its lines."""
-    return (
-        lines.where("order_id IS NOT NULL AND sku_id IS NOT NULL")
-        .groupBy("order_id", "sku_id")
-        .agg(unit_sum().alias("quantity"), F.count("*").alias("n_lines"))
-    )
+    """One row per order and SKU, with its net units."""
+    return item_lines(lines).groupBy("order_id", "sku_id").agg(unit_sum().alias("quantity"))
+
+
+def count_orders(lines: DataFrame) -> int:
+    """How many orders have a SKU."""
+    return item_lines(lines).select("order_id").distinct().count()
+
+
+def sku_line_counts(lines: DataFrame) -> DataFrame:
+    """Each SKU's ``n_lines``, materialized: a cheap upper bound on the orders that hold it."""
+    return materialize(item_lines(lines).groupBy("sku_id").agg(F.count("*").alias("n_lines")))
 
 
 def totals_and_baskets(lines: DataFrame) -> DataFrame:
@@ -44,23 +56,23 @@ def totals_and_baskets(lines: DataFrame) -> DataFrame:
     )
 
 
-def common_combinations(items: DataFrame, n: int = 10) -> DataFrame:
+def common_combinations(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most common whole contents of multi-item orders; a SKU is listed once per line.
 
-    ``items`` is the materialized :func:`order_items`. Orders are matched by a 128-bit fingerprint
-    that is built up map-side. Only combinations that can still make the list, judged by their
-    count and first SKU, are spelled out, so a huge order is gathered only if it is in the running.
+    Orders are matched by two sums of 64-bit SKU hashes, which add up map-side in any order. Only
+    combinations that can still make the list, judged by their count and first SKU, are spelled
+    out, from one order each. A huge order is therefore gathered only if it is in the running.
     """
-    halves = [f"bit_xor(xxhash64({seed}, sku_id, n_lines))" for seed in (1, 2)]
+    sold = item_lines(lines).select("order_id", "sku_id")
+    fingerprint = [
+        F.expr(f"sum(cast(xxhash64({seed}, sku_id) AS decimal(28))) AS hash_{seed}")
+        for seed in (1, 2)
+    ]
     kinds = materialize(
-        items.groupBy("order_id")
-        .agg(
-            F.expr(f"struct({', '.join(halves)}) AS fingerprint"),
-            F.count("*").alias("n_skus"),
-            F.min("sku_id").alias("first_sku"),
-        )
-        .where("n_skus > 1")
-        .groupBy("fingerprint", "first_sku")
+        sold.groupBy("order_id")
+        .agg(*fingerprint, F.min("sku_id").alias("first_sku"), F.max("sku_id").alias("last_sku"))
+        .where("first_sku < last_sku")
+        .groupBy("hash_1", "hash_2", "first_sku")
         .agg(F.count("*").alias("n_orders"), F.min("order_id").alias("order_id"))
         .selectExpr(
             "order_id",
@@ -70,11 +82,11 @@ def common_combinations(items: DataFrame, n: int = 10) -> DataFrame:
     )
     standing = F.expr("struct(-n_orders AS rarity, opening)")
     last_place = kinds.orderBy(F.desc("n_orders"), "opening").limit(n).agg(F.max(standing)).scalar()
-    spelled = F.expr("flatten(sort_array(collect_list(array_repeat(sku_id, int(n_lines)))))")
-    contenders = (
-        items.join(kinds.where(standing <= last_place), "order_id")
+    contenders = materialize(kinds.where(standing <= last_place))
+    spelled_out = (
+        sold.join(broadcast_if_small(contenders, contenders.count()), "order_id")
         .groupBy("order_id", "n_orders")
-        .agg(sku_list(spelled).alias("combination"))
+        .agg(sku_list(F.sort_array(F.collect_list("sku_id"))).alias("combination"))
         .select("combination", "n_orders")
     )
-    return top_n(contenders, [F.desc("n_orders"), "combination"], n)
+    return top_n(spelled_out, [F.desc("n_orders"), "combination"], n)

@@ -6,6 +6,9 @@ baskets, empty ones included, that hold it. Thresholds are compared in whole num
 Sets are mined one size at a time: each pass extends only the frequent sets a basket already holds,
 and counts map-side. MLlib's FP-growth would build all baskets of a popular SKU into one in-memory
 tree in one task, and derives only rules with a single consequent.
+
+The answer itself can be huge: a frequent set of k SKUs has 2^k subsets and about 3^k rules. Keep
+the support above one order's share, or every basket is such a set.
 """
 
 import math
@@ -16,9 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import as_written, comparable, denoised, ratio
-from tallyline.operators.baskets import sku_list
-from tallyline.operators.pairs import count_orders
+from tallyline.operators.baskets import count_orders, order_items, sku_line_counts, sku_list
 from tallyline.stats.joins import broadcast_if_small
 from tallyline.stats.ranking import mark_top_scores, top_n_per_group, top_scores
 from tallyline.storage.scratch import materialize
@@ -42,8 +45,8 @@ class Level:
 class FrequentSets:
     """The result of :func:`mine`.
 
-    ``baskets`` has each order's frequent SKUs as a sorted array. However large an order is, there
-    are no more frequent SKUs than the mean basket size divided by the minimum support.
+    ``baskets`` keeps of each order only the SKUs with enough lines to be frequent. However large
+    an order is, there are at most the mean lines per order over the minimum support of those.
     """
 
     n_baskets: int
@@ -63,46 +66,43 @@ def _members(size: int) -> list[str]:
     return [f"sku_{place}" for place in range(1, size + 1)]
 
 
-def _candidates(baskets: DataFrame, smaller: Sequence[Level]) -> DataFrame:
-    """Per basket, its sets one SKU larger than ``smaller`` covers whose prefixes are all frequent."""
-    found = baskets.selectExpr("*", "posexplode(basket) AS (last, sku_1)")
-    for size, level in enumerate(smaller, start=1):
-        if size > 1:
-            found = found.join(level.for_join(), _members(size), "left_semi")
-        later = f"posexplode(slice(basket, last + 2, size(basket))) AS (gap, sku_{size + 1})"
-        found = found.selectExpr("*", later).withColumn("last", F.expr("last + gap + 1")).drop("gap")
+def _candidates(baskets: DataFrame, size: int, by_size: Sequence[Level] = ()) -> DataFrame:
+    """Per basket, its sets of ``size`` SKUs whose prefixes of two or more are all frequent."""
+    found = baskets.where(F.size("basket") >= size).selectExpr("*", "explode(basket) AS sku_1")
+    for held in range(1, size):
+        if held > 1:
+            found = found.join(by_size[held - 1].for_join(), _members(held), "left_semi")
+        extended = found.selectExpr("*", f"explode(basket) AS sku_{held + 1}")
+        found = extended.where(f"sku_{held} < sku_{held + 1}")
     return found
 
 
-def mine(items: DataFrame, min_support: float = MIN_SUPPORT, min_orders: int = 1) -> FrequentSets:
-    """Find the sets of any size held by ``min_support`` of the baskets and by ``min_orders``.
-
-    ``items`` is the materialized :func:`tallyline.operators.baskets.order_items`.
-    """
-    n_baskets = count_orders(items)
+def mine(lines: DataFrame, min_support: float = MIN_SUPPORT, min_orders: int = 1) -> FrequentSets:
+    """Find the sets of any size held by ``min_support`` of the baskets and by ``min_orders``."""
+    spark = lines.sparkSession
+    n_baskets, line_counts = concurrently(
+        spark, lambda: count_orders(lines), lambda: sku_line_counts(lines)
+    )
     threshold = max(min_orders, math.ceil(as_written(min_support) * n_baskets))
+    common = line_counts.where(F.col("n_lines") >= threshold)
+    baskets = materialize(
+        order_items(lines.join(broadcast_if_small(common, common.count()), "sku_id", "left_semi"))
+        .where("quantity > 0")
+        .repartition("order_id")
+        .groupBy("order_id")
+        .agg(F.collect_list("sku_id").alias("basket"))
+    )
 
-    def frequent(occurrences: DataFrame, size: int) -> Level:
+    def level(size: int, smaller: Sequence[Level] = ()) -> Level:
+        occurrences = _candidates(baskets, size, smaller)
         counted = occurrences.groupBy(*_members(size)).agg(F.count("*").alias("n_orders"))
         sets = materialize(counted.where(F.col("n_orders") >= threshold))
         return Level(sets, sets.count())
 
-    held = items.where("quantity > 0").selectExpr("order_id", "sku_id AS sku_1")
-    singles = frequent(held, 1)
-    baskets = materialize(
-        held.join(singles.for_join(), "sku_1", "left_semi")
-        .groupBy("order_id")
-        .agg(F.sort_array(F.collect_list("sku_1")).alias("basket"))
-    )
-    by_size = [singles]
+    by_size = concurrently(spark, lambda: level(1), lambda: level(2))
     # A frequent set of k + 1 SKUs has k + 1 frequent subsets of k.
     while by_size[-1].n_sets > len(by_size):
-        size = len(by_size) + 1
-        roomy = baskets.where(F.size("basket") >= size)
-        level = frequent(_candidates(roomy, by_size), size)
-        if level.n_sets == 0:
-            break
-        by_size.append(level)
+        by_size.append(level(len(by_size) + 1, by_size))
     return FrequentSets(n_baskets, baskets, by_size)
 
 
@@ -196,11 +196,12 @@ def cross_sell(frequent: FrequentSets, n: int = 3) -> DataFrame:
         .groupBy("antecedent")
         .agg(F.expr("sort_array(collect_list(struct(weakness, consequent[0] sku_id, lift))) offers"))
     )
+    largest_set = sum(level.n_sets > 0 for level in frequent.by_size)
     subsets = [
-        _candidates(frequent.baskets, frequent.by_size[: size - 1]).select(
+        _candidates(frequent.baskets, size, frequent.by_size).select(
             "order_id", "basket", F.array(*_members(size)).alias("antecedent")
         )
-        for size in range(1, max(2, len(frequent.by_size)))
+        for size in range(1, max(2, largest_set))
     ]
     lacking = f"""filter(
         slice(offers, 1, size(basket) + {n}), offer -> NOT array_contains(basket, offer.sku_id))"""

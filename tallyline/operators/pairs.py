@@ -1,88 +1,129 @@
 """SKUs bought together, two at a time.
 
 The pairs of an order grow with the square of its size. Where only frequent pairs are wanted, SKUs
-that are too rare to be in one are dropped first. What remains is paired by a salted self-join that
-spreads a large order over many tasks; no order is collected, cut short or left out.
-
-``items`` is the materialized table of :func:`tallyline.operators.baskets.order_items`.
+too rare to be in one are dropped before anything is paired. An order that is still large has its
+SKUs hashed into parts, and every two parts form a *tile* that is paired in a task of its own. So no
+task gathers more than a tile, and no order is cut short or left out.
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import as_written
+from tallyline.operators.baskets import count_orders, item_lines, sku_line_counts
 from tallyline.stats.joins import SALT, broadcast_if_small, hot_keys, replicate, scatter
 from tallyline.stats.ranking import top_n
 from tallyline.storage.scratch import materialize
 
-# An order is split so that each of its SKUs meets about this many others in any one part.
-SKUS_PER_PART = 128
+SKUS_PER_PART = 256
+# The search for the top pairs starts among this many best sellers.
+TRIAL_SKUS = 64
 PAIR = ("sku_a", "sku_b")
+TILE = ("order_id", "low_part", "high_part")
+
+
+@dataclass(frozen=True)
+class OrderSizes:
+    """How many orders have a SKU, which of them to split, and the largest of those."""
+
+    n_orders: int
+    large: DataFrame
+    largest_id: object
+    largest_skus: int
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "OrderSizes":
+        """Sizes only steer the splitting, so a rough count that merges map-side is enough."""
+        sizes = item_lines(lines).groupBy("order_id")
+        sizes = sizes.agg(F.approx_count_distinct("sku_id", rsd=0.2).alias("n_skus"))
+        large_or_rest = F.when(F.col("n_skus") > SKUS_PER_PART, F.col("order_id")).alias("order_id")
+        summary = materialize(
+            sizes.groupBy(large_or_rest).agg(F.count("*").alias("n"), F.max("n_skus").alias("n_skus"))
+        )
+        n_orders, largest_id, largest_skus = summary.selectExpr(
+            "coalesce(sum(n), 0)",
+            "max_by(order_id, n_skus)",
+            "coalesce(max(n_skus) FILTER (WHERE order_id IS NOT NULL), 0)",
+        ).first()
+        large = hot_keys(summary, "order_id", "n_skus", SKUS_PER_PART)
+        return cls(n_orders, large, largest_id, largest_skus)
+
+
+def _in_tiles(items: DataFrame, large: DataFrame | None) -> DataFrame:
+    """Put each item in every tile of its part. An order that is not ``large`` is a single tile."""
+    if large is None:
+        return items.selectExpr("*", "0 AS part", "0 AS low_part", "0 AS high_part")
+    parts = scatter(items, large, "order_id", F.hash("sku_id")).withColumnRenamed(SALT, "part")
+    return replicate(parts, large, "order_id").selectExpr(
+        "*", f"least(part, {SALT}) AS low_part", f"greatest(part, {SALT}) AS high_part"
+    )
 
 
-def count_orders(items: DataFrame) -> int:
-    return items.select("order_id").distinct().count()
-
-
-def large_orders(items: DataFrame) -> DataFrame:
-    """The bounded list of orders to split when ``items`` are paired."""
-    sizes = items.groupBy("order_id").agg(F.count("*").alias("n_skus"))
-    return hot_keys(sizes, "order_id", "n_skus", SKUS_PER_PART)
-
+def _pairs_of_tiles(tiled: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Each order's pairs ``sku_a < sku_b``, every one from the tile of its own two parts."""
+    fields = ("sku", "part", *measures)
+    sides = [f"inline(items) AS ({', '.join(f'{name}_{s}' for name in fields)})" for s in "ab"]
+    return (
+        tiled.groupBy(*TILE)
+        .agg(F.collect_set(F.struct("sku_id", "part", *measures)).alias("items"))
+        .selectExpr("*", sides[0])
+        .selectExpr("*", sides[1])
+        .where("part_a + part_b = low_part + high_part AND sku_a < sku_b")
+    )
 
-def join_within_orders(left: DataFrame, right: DataFrame, large: DataFrame) -> DataFrame:
-    """Match ``sku_a`` rows with the ``sku_b`` rows of the same order, splitting ``large`` orders."""
-    # The join multiplies its input, so partitions must not be merged for being small beforehand.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = ["order_id", SALT]
-    copies = replicate(left, large, "order_id").repartition(tasks, *keys)
-    parts = scatter(right, large, "order_id", F.hash("sku_b")).repartition(tasks, *keys)
-    return copies.join(parts.hint("merge"), keys).drop(SALT)
 
+def pair_totals(items: DataFrame, large: DataFrame) -> DataFrame:
+    """Per pair that shares an order: ``n_orders`` and the sum of the products of its units.
 
-def pair_totals(items: DataFrame) -> DataFrame:
-    """Per pair ``sku_a < sku_b`` that shares an order: ``n_orders`` and summed unit products."""
-    left = items.selectExpr("order_id", "sku_id AS sku_a", "quantity AS quantity_a")
-    right = items.selectExpr("order_id", "sku_id AS sku_b", "quantity AS quantity_b")
+    ``items`` has one row per order and SKU, so there is nothing to combine before the shuffle.
+    """
     return (
-        join_within_orders(left, right, large_orders(items))
-        .where("sku_a < sku_b")
+        _pairs_of_tiles(_in_tiles(items, large).repartition(*TILE), ["quantity"])
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_orders"), F.expr("sum(quantity_a * quantity_b) AS products"))
     )
 
 
-def _sku_order_counts(items: DataFrame) -> DataFrame:
-    return materialize(items.groupBy("sku_id").agg(F.count("*").alias("n_orders")))
-
-
-def _pairs_reaching(items: DataFrame, counts: DataFrame, min_orders: int) -> DataFrame:
-    """Exactly the pairs in ``min_orders`` orders or more. No pair is commoner than its SKUs."""
-    common = counts.where(F.col("n_orders") >= min_orders).select("sku_id")
-    kept = items.join(broadcast_if_small(common, common.count()), "sku_id", "left_semi")
-    return pair_totals(kept).where(F.col("n_orders") >= min_orders).select(*PAIR, "n_orders")
+def _pairs_among(lines: DataFrame, skus: DataFrame, n_skus: int) -> DataFrame:
+    """``n_orders`` for the pairs of the given SKUs, of which there are at most ``n_skus``."""
+    kept = item_lines(lines).join(broadcast_if_small(skus, n_skus), "sku_id", "left_semi")
+    large = OrderSizes.of(kept).large if n_skus > 2 * SKUS_PER_PART else None
+    tiled = _in_tiles(kept.select("order_id", "sku_id"), large)
+    return _pairs_of_tiles(tiled).groupBy(*PAIR).agg(F.count("*").alias("n_orders"))
 
 
-def top_pairs(items: DataFrame, n: int = 10) -> DataFrame:
+def top_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` pairs that share the most orders, exactly.
 
-    The pairs among a few best sellers give a count that the ``n``-th best pair must reach, and
-    only SKUs in that many orders are paired in full.
+    The pairs of the best sellers give a count that the last place must reach. No pair has more
+    orders than its SKUs have lines, so a second pass is needed only if other SKUs reach it too.
     """
-    counts = _sku_order_counts(items)
-    head = F.broadcast(counts.orderBy(F.desc("n_orders"), "sku_id").limit(n + 1))
+    counts = sku_line_counts(lines)
     by_count = [F.desc("n_orders"), *PAIR]
-    trial = pair_totals(items.join(head, "sku_id", "left_semi")).select(*PAIR, "n_orders")
-    best = trial.orderBy(*by_count).take(n)
-    floor = best[-1].n_orders if best and len(best) == n else 1
-    return top_n(_pairs_reaching(items, counts, floor), by_count, n)
+    head = counts.orderBy(F.desc("n_lines"), "sku_id").limit(TRIAL_SKUS)
+    trial = materialize(top_n(_pairs_among(lines, head, TRIAL_SKUS), by_count, n))
+    last = trial.where(F.col("rank") == n).first()
+    contenders = counts.where(F.col("n_lines") >= (last.n_orders if last else 1))
+    n_contenders = contenders.count()
+    if n_contenders <= TRIAL_SKUS:
+        return trial
+    return top_n(_pairs_among(lines, contenders, n_contenders), by_count, n)
 
 
-def frequent_pairs(items: DataFrame, min_support: float = 0.002) -> DataFrame:
+def frequent_pairs(lines: DataFrame, min_support: float = 0.002) -> DataFrame:
     """The pairs in at least ``min_support`` of all orders, with ``n_orders`` and ``total_orders``."""
-    total = count_orders(items)
-    min_orders = max(1, math.ceil(as_written(min_support) * total))
-    pairs = _pairs_reaching(items, _sku_order_counts(items), min_orders)
-    return pairs.withColumn("total_orders", F.lit(total).cast("long"))
+    total, counts = concurrently(
+        lines.sparkSession, lambda: count_orders(lines), lambda: sku_line_counts(lines)
+    )
+    min_orders = math.ceil(as_written(min_support) * total)
+    contenders = counts.where(F.col("n_lines") >= min_orders)
+    return (
+        _pairs_among(lines, contenders, contenders.count())
+        .where(F.col("n_orders") >= min_orders)
+        .withColumn("total_orders", F.lit(total).cast("long"))
+    )

@@ -13,9 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import NOISE, comparable, denoised, unit_sum
 from tallyline.functions.reshape import single_row
-from tallyline.operators.pairs import PAIR, count_orders, pair_totals
+from tallyline.operators.baskets import order_items
+from tallyline.operators.pairs import PAIR, OrderSizes, pair_totals
 from tallyline.operators.skus import best_sellers
 from tallyline.stats.components import connected_components
 from tallyline.stats.correlation import pearson
@@ -40,29 +42,34 @@ class SkuSeries:
     """
 
     items: DataFrame
-    n_orders: int
+    sizes: OrderSizes
     moments: DataFrame
 
     @classmethod
-    def of(cls, items: DataFrame) -> "SkuSeries":
-        """From the materialized :func:`tallyline.operators.baskets.order_items`."""
-        n = count_orders(items)
+    def of(cls, lines: DataFrame) -> "SkuSeries":
+        items, sizes = concurrently(
+            lines.sparkSession, lambda: materialize(order_items(lines)), lambda: OrderSizes.of(lines)
+        )
+        n = sizes.n_orders
         constant = f"min(quantity) = max(quantity) AND (count(*) = {n} OR max(quantity) = 0)"
-        spread = f"nullif(sqrt({n} * sum(quantity * quantity) - pow(sum(quantity), 2)), 0)"
+        spread = f"nullif(sqrt(greatest({n} * sum(pow(quantity, 2)) - pow(sum(quantity), 2), 0)), 0)"
         moments = items.groupBy("sku_id").agg(
             unit_sum().alias("total"), F.expr(f"if({constant}, NULL, {spread}) AS spread")
         )
-        return cls(items, n, materialize(moments).selectExpr("*", "double(NULL) AS aside"))
+        return cls(items, sizes, materialize(moments).selectExpr("*", "double(NULL) AS aside"))
+
+    @property
+    def n_orders(self) -> int:
+        return self.sizes.n_orders
 
     def without_giant_order(self) -> "SkuSeries":
         """Turn the largest order into a column of ``moments`` if it is giant.
 
         Correlations stay exact, but pairs that share only that order are no longer listed.
         """
-        largest = self.items.groupBy("order_id").count().orderBy(F.desc("count"), "order_id").first()
-        if largest is None or largest["count"] <= GIANT_ORDER_SKUS:
+        if self.sizes.largest_skus <= GIANT_ORDER_SKUS:
             return self
-        in_giant = F.col("order_id") == largest.order_id
+        in_giant = F.col("order_id") == self.sizes.largest_id
         aside = self.items.where(in_giant).selectExpr("sku_id", "quantity AS aside")
         moments = materialize(self.moments.drop("aside").join(aside, "sku_id", "left"))
         return replace(self, items=self.items.where(~in_giant), moments=moments)
@@ -75,7 +82,7 @@ class SkuSeries:
 
     def listed_pairs(self) -> DataFrame:
         """``shared_orders`` and ``r`` for each pair ``sku_a < sku_b`` that meets in ``items``."""
-        pairs = pair_totals(self.items)
+        pairs = pair_totals(self.items, self.sizes.large)
         for side in "ab":
             pairs = pairs.join(_side(self.moments, side), f"sku_{side}")
         shared_orders = F.expr("n_orders + int(aside_a * aside_b IS NOT NULL)")
@@ -146,34 +153,35 @@ def top_correlated_pairs(series: SkuSeries, n: int = 30, listed: DataFrame | Non
         listed = series.listed_pairs()
 
     def best_of(pairs: DataFrame) -> DataFrame:
-        imperfect = pairs.where((F.col("r") < 1 - NOISE) | (comparable("r") < 1))
-        return materialize(top_scores(imperfect, "r", PAIR, n))
+        return top_scores(pairs.where(comparable("r") < 1).select(*PAIR, "r"), "r", PAIR, n)
 
-    best = best_of(_both_ways(listed.select(*PAIR, "r")))
-    unchecked, batch = _unlisted_ceilings(series), FIRST_PROBES
+    best = materialize(best_of(_both_ways(best_of(listed))))
+    ceilings = _unlisted_ceilings(series)
+    unchecked, batch = ceilings, FIRST_PROBES
     while True:
         last = best.where(F.col("rank") == n).select(comparable("r"), "sku_a").first()
         rivals = unchecked.where(_not_after(*last)) if last else unchecked
-        probes = rivals.select("ceiling", "sku_id").orderBy(F.desc("ceiling"), "sku_id").take(batch)
-        if not probes:
+        probes = materialize(rivals.orderBy(F.desc("ceiling"), "sku_id").limit(batch))
+        weakest = probes.orderBy("ceiling", F.desc("sku_id")).first()
+        if weakest is None:
             return best
-        floor = last[0] - NOISE if last else -1.0
-        found = _unlisted_pairs(series, [probe.sku_id for probe in probes], floor)
-        best = best_of(best.drop("rank").unionByName(found))
-        unchecked = _unlisted_ceilings(series).where(~_not_after(*probes[-1]))
+        found = _unlisted_pairs(series, probes, floor=last[0] - NOISE if last else -1.0)
+        best = materialize(best_of(best.drop("rank").unionByName(found)))
+        unchecked = ceilings.where(~_not_after(weakest.ceiling, weakest.sku_id))
         batch = min(batch * 4, MAX_PROBES)
 
 
-def _unlisted_pairs(series: SkuSeries, sku_ids: list, floor: float) -> DataFrame:
-    """Correlations of at least ``floor`` between a bounded list of SKUs and those they never meet."""
-    is_probe = F.col("sku_id").isin(sku_ids)
-    probes = _side(series.moments.where(is_probe), "a").agg(F.collect_list(F.struct("*"))).scalar()
-    meetings = series.items.where(is_probe).selectExpr("order_id", "sku_id AS sku_a").join(
-        series.items.selectExpr("order_id", "sku_id AS sku_b"), "order_id"
+def _unlisted_pairs(series: SkuSeries, probes: DataFrame, floor: float) -> DataFrame:
+    """Correlations of at least ``floor`` between one batch of SKUs and those they never meet."""
+    meetings = (
+        series.items.join(F.broadcast(probes), "sku_id", "left_semi")
+        .selectExpr("order_id", "sku_id AS sku_a")
+        .join(series.items.selectExpr("order_id", "sku_id AS sku_b"), "order_id")
     )
+    batch = _side(probes, "a").agg(F.collect_list(F.struct("*"))).scalar()
     return (
         _side(series.moments, "b")
-        .select("*", F.inline(probes))
+        .select("*", F.inline(batch))
         .select(*PAIR, series.r(products="0").alias("r"))
         .where((F.col("r") >= floor) & F.expr("sku_a != sku_b"))
         .join(meetings.select(*PAIR).distinct(), list(PAIR), "left_anti")

@@ -8,18 +8,13 @@ from tallyline.operators.sku_correlation import SkuSeries
 from tallyline.operators.skus import sku_totals
 from tallyline.plans.catalog import Settings, publish_tables
 from tallyline.sources.order_lines import read_order_lines
-from tallyline.storage.scratch import materialize
-
-
-def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(baskets.order_items(read_order_lines(spark, data_dir)))
 
 
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
 ) -> DataFrame:
     """Find every set of SKUs bought together in a given share of orders."""
-    return itemsets.itemsets(itemsets.mine(_items(spark, data_dir), min_support))
+    return itemsets.itemsets(itemsets.mine(read_order_lines(spark, data_dir), min_support))
 
 
 def market_basket_analysis(
@@ -41,7 +36,7 @@ def filtered_association_rules(
     min_lift: float = 1.0,
 ) -> DataFrame:
     """Keep the association rules that meet thresholds of support, confidence and lift."""
-    frequent = itemsets.mine(_items(spark, data_dir), min_support)
+    frequent = itemsets.mine(read_order_lines(spark, data_dir), min_support)
     return itemsets.filtered_rules(frequent, min_confidence, min_lift)
 
 
@@ -49,17 +44,17 @@ def cross_sell_suggestions(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, n: int = 3
 ) -> DataFrame:
     """Apply the association rules to every order and suggest SKUs that it lacks."""
-    return itemsets.cross_sell(itemsets.mine(_items(spark, data_dir), min_support), n)
+    return itemsets.cross_sell(itemsets.mine(read_order_lines(spark, data_dir), min_support), n)
 
 
 def common_sku_combinations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List the most common whole baskets among multi-item orders."""
-    return baskets.common_combinations(_items(spark, data_dir), n)
+    return baskets.common_combinations(read_order_lines(spark, data_dir), n)
 
 
 def top_sku_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """List the SKU pairs that share the most orders."""
-    return pairs.top_pairs(_items(spark, data_dir), n)
+    return pairs.top_pairs(read_order_lines(spark, data_dir), n)
 
 
 def approx_frequent_sku_pairs(
@@ -69,7 +64,7 @@ def approx_frequent_sku_pairs(
 
     Leaving out the SKUs that are too rare saves enough that ``approx_orders`` is in fact exact.
     """
-    frequent = pairs.frequent_pairs(_items(spark, data_dir), min_support)
+    frequent = pairs.frequent_pairs(read_order_lines(spark, data_dir), min_support)
     return frequent.withColumnRenamed("n_orders", "approx_orders")
 
 
@@ -83,7 +78,8 @@ def sku_order_correlation(
 
 def top_correlated_sku_pairs(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
     """List the highest SKU-to-SKU correlations short of perfect."""
-    return sku_correlation.top_correlated_pairs(SkuSeries.of(_items(spark, data_dir)), n)
+    series = SkuSeries.of(read_order_lines(spark, data_dir))
+    return sku_correlation.top_correlated_pairs(series, n)
 
 
 def top_sku_daily_correlation(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -96,4 +92,5 @@ def sku_affinity_groups(
     spark: SparkSession, data_dir: str, min_r: float = 0.2, min_shared: int = 2
 ) -> DataFrame:
     """Group SKUs that correlated purchases link, directly or not, as bundle candidates."""
-    return sku_correlation.affinity_groups(SkuSeries.of(_items(spark, data_dir)), min_r, min_shared)
+    series = SkuSeries.of(read_order_lines(spark, data_dir))
+    return sku_correlation.affinity_groups(series, min_r, min_shared)

@@ -156,17 +156,13 @@ class Analysis:
     def price_sensitivity(self) -> DataFrame:
         return materialize(pricing.price_sensitivity(self.lines, self.skus))
 
-    @_shared
-    def items(self) -> DataFrame:
-        return materialize(baskets.order_items(self.lines))
-
     @_shared
     def frequent_sets(self) -> itemsets.FrequentSets:
-        return itemsets.mine(self.items, self.settings.min_support)
+        return itemsets.mine(self.lines, self.settings.min_support)
 
     @_shared
     def series(self) -> sku_correlation.SkuSeries:
-        return sku_correlation.SkuSeries.of(self.items)
+        return sku_correlation.SkuSeries.of(self.lines)
 
     @_shared
     def correlations(self) -> DataFrame:
@@ -236,8 +232,8 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
         a.frequent_sets, a.settings.min_confidence, a.settings.min_lift
     ),
     "top_association_rules": lambda a: itemsets.top_rules(a.frequent_sets, 5),
-    "common_sku_combinations": lambda a: baskets.common_combinations(a.items),
-    "top_sku_pairs": lambda a: pairs.top_pairs(a.items),
+    "common_sku_combinations": lambda a: baskets.common_combinations(a.lines),
+    "top_sku_pairs": lambda a: pairs.top_pairs(a.lines),
     "sku_order_correlation": lambda a: a.correlations,
     "sku_order_moments": lambda a: sku_correlation.order_moments(a.series),
     "top_correlated_sku_pairs": lambda a: a.top_correlations,

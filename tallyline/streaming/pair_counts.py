@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.operators.pairs import PAIR, join_within_orders, large_orders
+from tallyline.operators import pairs
+from tallyline.operators.pairs import PAIR
+from tallyline.stats.joins import SALT, hot_keys, replicate, scatter
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import Commit, TableStore
 from tallyline.streaming.runner import run_stream
@@ -18,12 +20,17 @@ def new_pair_counts(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
     if seen is not None:
         earlier = seen.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
         partners = partners.unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
+    sizes = partners.groupBy("order_id").agg(F.count("*").alias("n_skus"))
+    large = hot_keys(sizes, "order_id", "n_skus", pairs.SKUS_PER_PART)
+    # A large order's SKUs are hashed into parts, and each arrival visits all of them.
+    visits = replicate(arrived.withColumnRenamed("sku_id", "sku_a"), large, "order_id")
+    parts = scatter(partners.withColumnRenamed("sku_id", "sku_b"), large, "order_id", F.hash("sku_b"))
+    # The join multiplies its input, so partitions must not be merged for being small beforehand.
+    tasks = int(arrived.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["order_id", SALT]
     return (
-        join_within_orders(
-            arrived.withColumnRenamed("sku_id", "sku_a"),
-            partners.withColumnRenamed("sku_id", "sku_b"),
-            large_orders(partners),
-        )
+        visits.repartition(tasks, *keys)
+        .join(parts.repartition(tasks, *keys).hint("merge"), keys)
         .where("sku_a < sku_b OR NOT is_new")
         .groupBy(F.least(*PAIR).alias("sku_a"), F.greatest(*PAIR).alias("sku_b"))
         .agg(F.count("*").alias("n_orders"))
