@@ -43,6 +43,10 @@ def build_parser() -> argparse.ArgumentParser:
     show.add_argument("output_dir", help="folder that jobs have published in")
     show.add_argument("table", nargs="?")
 
+    compact = commands.add_parser("compact", help="Compact tables and list the unused folders.")
+    compact.add_argument("output_dir", help="folder that jobs have published in")
+    compact.add_argument("tables", nargs="*")
+
     for name, plan in PLANS.items():
         text = inspect.getdoc(plan)
         summary = text.splitlines()[0]
@@ -73,9 +77,15 @@ def _run(spark: SparkSession, options: dict[str, object]) -> DataFrame:
 def main(arguments: Sequence[str] | None = None) -> None:
     options = build_parser().parse_args(arguments)
     spark = build_session()
-    if options.command != "show":
+    if options.command in PLANS:
         _run(spark, vars(options)).show(options.rows, truncate=False)
+        return
+    store = TableStore(spark, options.output_dir)
+    if options.command == "compact":
+        for table in options.tables:
+            store.compact(table)
+        print("\n".join(store.unused_folders()))
     elif options.table:
-        TableStore(spark, options.output_dir).read(options.table).show(options.rows, truncate=False)
+        store.read(options.table).show(options.rows, truncate=False)
     else:
-        print("\n".join(TableStore(spark, options.output_dir).tables))
+        print("\n".join(store.tables))

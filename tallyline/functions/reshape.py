@@ -1,16 +1,25 @@
 """Long-form helpers, which let one aggregation serve several metrics."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions.numeric import ColumnOrName, column
 
+# Expressions by name, or just the names of columns.
+Named = Mapping[str, ColumnOrName] | Sequence[str]
 
-def stacked(values: Mapping[str, ColumnOrName], label: str, value: str) -> Column:
+
+def named_columns(values: Named) -> dict[str, Column]:
+    if isinstance(values, Mapping):
+        return {name: column(value) for name, value in values.items()}
+    return {name: F.col(name) for name in values}
+
+
+def stacked(values: Named, label: str, value: str) -> Column:
     """Generator: one ``(label, value)`` row for each named expression."""
-    cells = [cell for name, item in values.items() for cell in (F.lit(name), column(item))]
+    cells = [cell for name, item in named_columns(values).items() for cell in (F.lit(name), item)]
     return F.explode(F.create_map(*cells)).alias(label, value)
 
 

@@ -12,6 +12,7 @@ from tallyline.concurrency import concurrently
 from tallyline.functions.calendar import month_number
 from tallyline.functions.numeric import double
 from tallyline.operators import cohorts
+from tallyline.stats.joins import rows_matching
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import TableStore
 
@@ -66,13 +67,14 @@ def _summed(contributions: DataFrame) -> DataFrame:
         contributions.groupBy("cohort", "period")
         .agg(F.sum("active_customers").alias("active_customers"), F.sum("gmv").alias("gmv"))
         .where("active_customers > 0")
-        .select("cohort", "period", "active_customers", cohorts.retention().alias("retention"), "gmv")
+        .withColumn("retention", cohorts.retention())
+        .select("cohort", "period", "active_customers", "retention", "gmv")
     )
 
 
 def _apply_batch(store: TableStore, messages: DataFrame) -> None:
-    added = _activity(messages)
-    before = store.read(ACTIVITY).join(messages, "user_id", "left_semi")
+    added = materialize(_activity(messages))
+    before = rows_matching(store.read(ACTIVITY), added, ["user_id"])
     merged = materialize(
         before.withColumn("stored", F.lit(True))
         .unionByName(added.withColumn("stored", F.lit(False)))

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tallyline.concurrency import concurrently
 from tallyline.operators import corrections
 from tallyline.operators.corrections import CELL_KEY, LINE_KEY
-from tallyline.sources.order_lines import LINE_COLUMNS, typed_lines
+from tallyline.sources.order_lines import LINE_COLUMNS, ORDER_LINES, typed_lines
+from tallyline.stats.joins import rows_matching
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import TableStore
 
-LINES = "corrected_order_lines"
 LINES_LEDGER = "merged_corrections"
 REJECTED = "rejected_corrections"
 CELLS = "sku_monthly_sales"
@@ -27,16 +27,17 @@ def merge_into_lines(store: TableStore, raw_lines: DataFrame, batch: DataFrame)
 
     Only the corrected keys are written; the copy itself is not rewritten. Returns the merged lines.
     """
-    if LINES not in store:
+    if ORDER_LINES not in store:
+        untouched = raw_lines.selectExpr(*LINE_COLUMNS, "bigint(NULL) AS correction_id")
         with store.commit() as commit:
-            commit.replace(LINES, raw_lines.selectExpr(*LINE_COLUMNS, "bigint(NULL) correction_id"))
+            commit.replace(ORDER_LINES, untouched)
 
     newest = materialize(corrections.newest_corrections(batch, store.get(LINES_LEDGER)))
     with store.commit() as commit:
         concurrently(
             store.spark,
             lambda: commit.upsert(
-                LINES,
+                ORDER_LINES,
                 corrections.upserted_lines(newest),
                 LINE_KEY,
                 delete=newest.where(F.col("change_kind") == "delete"),
@@ -46,7 +47,7 @@ def merge_into_lines(store: TableStore, raw_lines: DataFrame, batch: DataFrame)
                 REJECTED, corrections.invalid_corrections(batch), ["correction_id"]
             ),
         )
-    return store.read(LINES)
+    return store.read(ORDER_LINES)
 
 
 def restate_monthly_sales(store: TableStore, raw_lines: DataFrame, batch: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def restate_monthly_sales(store: TableStore, raw_lines: DataFrame, batch: DataFr
     changed = materialize(
         corrections.changed_cells(
             store.read(CELLS),
-            removed=typed_lines(current.join(newest, LINE_KEY, "left_semi")),
+            removed=typed_lines(rows_matching(current, newest, LINE_KEY)),
             added=typed_lines(corrections.upserted_lines(newest)),
         )
     )

@@ -5,29 +5,22 @@ from pyspark.sql import functions as F
 
 from tallyline.concurrency import concurrently
 from tallyline.sources import csv_exports
+from tallyline.sources.order_lines import ORDER_LINES
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import TableStore
 
-ACCEPTED = "export_lines"
 REJECTED = "rejected_export_lines"
 LOADED_FILES = "loaded_export_files"
 
 
 def load_texts(store: TableStore, exports: DataFrame) -> DataFrame:
     """Load the new files among ``(file_name, csv_text)`` rows. Returns all accepted lines."""
-    return _load(store, csv_exports.records_of_texts(_not_yet_loaded(store, exports)))
+    return _load(store, csv_exports.records_of_texts(exports, store.get(LOADED_FILES)))
 
 
-def load_folder(store: TableStore, folder: str) -> DataFrame:
-    """Load the new files of a landing folder. Returns all accepted lines."""
-    text_lines = _not_yet_loaded(store, csv_exports.read_text_lines(store.spark, folder))
-    return _load(store, csv_exports.records_of_lines(text_lines))
-
-
-def _not_yet_loaded(store: TableStore, rows: DataFrame) -> DataFrame:
-    if LOADED_FILES not in store:
-        return rows
-    return rows.join(store.read(LOADED_FILES), "file_name", "left_anti")
+def load_files(store: TableStore, path: str) -> DataFrame:
+    """Load a CSV file, or the new files of a landing folder. Returns all accepted lines."""
+    return _load(store, csv_exports.records_of_files(store.spark, path, store.get(LOADED_FILES)))
 
 
 def _load(store: TableStore, records: DataFrame) -> DataFrame:
@@ -39,8 +32,8 @@ def _load(store: TableStore, records: DataFrame) -> DataFrame:
     with store.commit() as commit:
         concurrently(
             store.spark,
-            lambda: commit.append(ACCEPTED, csv_exports.accepted_lines(checked)),
+            lambda: commit.append(ORDER_LINES, csv_exports.accepted_lines(checked)),
             lambda: commit.append(REJECTED, csv_exports.rejected_lines(checked)),
             lambda: commit.append(LOADED_FILES, files),
         )
-    return store.read(ACCEPTED)
+    return store.read(ORDER_LINES)

@@ -58,7 +58,7 @@ def score(
 
 
 def backtest(scored: DataFrame) -> DataFrame:
-    """Area under the ROC curve and squared error: the model, recency alone and the best constant."""
+    """Area under the ROC curve and squared error of the model, recency and the best constant."""
     predictors = {
         "model": F.col("churn_probability"),
         "recency": double("recency_at_cutoff"),
@@ -69,9 +69,10 @@ def backtest(scored: DataFrame) -> DataFrame:
         .groupBy("predictor", "score")
         .agg(F.count_if("churned").alias("leavers"), F.expr("count_if(NOT churned) AS stayers"))
     )
-    # The share of (leaver, stayer) pairs that the score puts in the right order, ties counting half.
+    # The (leaver, stayer) pairs that the score puts in the right order, ties counting half.
     ordered_pairs = "sum(leavers * (stayers_so_far - stayers / 2))"
-    squared_error = "sum(leavers * pow(1 - score, 2) + stayers * pow(score, 2)) / sum(leavers + stayers)"
+    squares = "sum(leavers * pow(1 - score, 2) + stayers * pow(score, 2))"
+    squared_error = f"{squares} / sum(leavers + stayers)"
     return (
         running_totals(levels, ["score"], ["stayers"], ["predictor"])
         .groupBy("predictor")

@@ -67,7 +67,7 @@ def _groups(points: DataFrame, group: Column, moved: Column | None = None) -> li
 
 
 def _proposed_centres(points: DataFrame, k: int, seed: int) -> Centres:
-    """MLlib's centres. Its seeding samples by position, so the rows are first put in a set order."""
+    """MLlib's centres. Its seeding samples by position, so the rows are put in a set order."""
     n_points = points.count()
     if n_points == 0:
         return [[0.0] * len(AXES)]
@@ -80,7 +80,9 @@ def _proposed_centres(points: DataFrame, k: int, seed: int) -> Centres:
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _settle(points: DataFrame, centres: Centres, groups: list[Row], k: int) -> tuple[Centres, list[Row]]:
+def _settle(
+    points: DataFrame, centres: Centres, groups: list[Row], k: int
+) -> tuple[Centres, list[Row]]:
     """Take k-means steps from ``centres`` and the ``groups`` they make, until these are final."""
     for _ in range(MAX_STEPS):
         means = [group.centre for group in groups]
@@ -122,8 +124,8 @@ def cluster_customers(customers: DataFrame, k: int = N_CLUSTERS, seed: int = 0)
 
     used = [centres[group.group] for group in groups] or centres
     means = [group.centre for group in groups] or centres
-    distance = F.expr(f"sqrt({_squared_distances(means)}[cluster])")
-    members = points.withColumn("cluster", _nearest(used)).withColumn("distance", denoised(distance))
+    distance = denoised(F.expr(f"sqrt({_squared_distances(means)}[cluster])"))
+    members = points.withColumn("cluster", _nearest(used)).withColumn("distance", distance)
     scaling_rows = [
         F.struct(
             F.lit(metric).alias("metric"),

@@ -63,7 +63,8 @@ def _examples(
             {ahead} AS ahead,
             sum(if(age = -{ahead}, quantity, 0)) AS label,
             sum(if(age = 12 - {ahead}, quantity, 0)) AS last_year_quantity,
-            sum(if(age >= 0 AND (age + {ahead}) % 12 = 0, greatest(quantity, 0), 0)) AS in_season)"""
+            sum(if(age >= 0 AND (age + {ahead}) % 12 = 0, greatest(quantity, 0), 0)) AS in_season
+        )"""
         for ahead in range(1, horizon + 1)
     ]
     figures = [
@@ -73,7 +74,8 @@ def _examples(
         f"array({', '.join(targets)}) AS targets",
     ]
     without_season = "units_ever / months_known * ((months_known - 1 + ahead) div 12)"
-    own_index = f"(in_season + {SEASON_PRIOR_UNITS} * season) / ({without_season} + {SEASON_PRIOR_UNITS})"
+    prior = SEASON_PRIOR_UNITS
+    own_index = f"(in_season + {prior} * season) / ({without_season} + {prior})"
     return (
         cells.withColumn("origin", F.explode(F.lit(list(origins))))
         .withColumn("age", F.expr("origin - month_no"))

@@ -40,7 +40,7 @@ def purchases(lines: DataFrame) -> DataFrame:
 
 
 def hold_out(bought: DataFrame, days: int = HOLDOUT_DAYS) -> tuple[DataFrame, DataFrame]:
-    """Split into the SKUs first bought at least ``days`` before the latest purchase, and the rest."""
+    """Split into what was first bought ``days`` or more before the last purchase, and the rest."""
     latest = bought.agg(F.unix_date(F.max("last_date"))).first()[0] or 0
     is_past = F.unix_date("first_date") <= latest - days
     return bought.where(is_past).select(*PURCHASE), bought.where(~is_past).select(*PURCHASE)
@@ -92,7 +92,7 @@ def _taste_scores(past: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _best_unowned(past: DataFrame, customers: DataFrame, scores: DataFrame, n: int) -> DataFrame:
-    """Each customer's ``n`` best SKUs not in ``past``: exactly, as they lie within ``n_owned + n``."""
+    """Each customer's ``n`` best SKUs not in ``past``. They are among the first ``n_owned + n``."""
     best_first = [F.desc("score"), "sku_id"]
     ranked = running_totals(scores.withColumn("sku", F.lit(1)), best_first, ["sku"], ["taste"])
     deepest = customers.agg(F.max("n_owned") + n).scalar()

@@ -29,7 +29,7 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def train(days: DataFrame, cutoff: int, horizon: int = HORIZON_DAYS) -> PipelineModel:
-    """Learn the median spend from periods that ended by day ``cutoff``; later ones are never read."""
+    """Learn the median spend of periods that ended by day ``cutoff``; nothing later is read."""
     starts = [cutoff - horizon - lag for lag in TRAINING_LAGS]
     known = snapshots(days.where(F.col("day") <= cutoff), starts, horizon)
     examples = _with_features(known).withColumnRenamed("gmv_next", "label")
@@ -39,7 +39,7 @@ def train(days: DataFrame, cutoff: int, horizon: int = HORIZON_DAYS) -> Pipeline
 def score(
     model: PipelineModel, days: DataFrame, cutoff: int, horizon: int = HORIZON_DAYS
 ) -> DataFrame:
-    """The forecast for each customer known on day ``cutoff``, beside their spend before and after."""
+    """The forecast for each customer known on day ``cutoff``, and their spend before and after."""
     customers = _with_features(snapshots(days, [cutoff], horizon))
     return predict_amount(model, customers, "predicted_gmv").selectExpr(
         "user_id", "gmv_365 AS previous_gmv", "gmv_next AS actual_gmv", "predicted_gmv"

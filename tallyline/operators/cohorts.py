@@ -67,6 +67,11 @@ def cohort_table(months: DataFrame) -> DataFrame:
     )
 
 
+def cohort_matrix(cohorts: DataFrame, measure: str = "retention") -> DataFrame:
+    """One measure of the cohort table laid out for reading, with a column per period."""
+    return cohorts.groupBy("cohort").pivot("period").max(measure)
+
+
 def period_summary(cohorts: DataFrame) -> DataFrame:
     """Per period: the spread of the cohorts' sizes, and unweighted means across cohorts."""
     return cohorts.groupBy("period").agg(

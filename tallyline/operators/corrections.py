@@ -41,7 +41,7 @@ def newest_corrections(corrections: DataFrame, applied: DataFrame | None = None)
     valid = corrections.where(_defect().isNull())
     newest = top_n_per_group(valid, LINE_KEY, newest_first, 1)
     if applied is not None:
-        in_force = applied.select(*LINE_KEY, F.struct("issued_at", "correction_id").alias("applied"))
+        in_force = applied.selectExpr(*LINE_KEY, "struct(issued_at, correction_id) AS applied")
         newest = newest.join(in_force, LINE_KEY, "left").where(
             "applied IS NULL OR struct(issued_at, correction_id) > applied"
         )
@@ -82,7 +82,11 @@ def changed_cells(cells: DataFrame, removed: DataFrame, added: DataFrame) -> Dat
         monthly_cells(removed, -1)
         .union(monthly_cells(added))
         .groupBy(*CELL_KEY)
-        .agg(F.sum("n_lines").alias("d_lines"), unit_sum().alias("d_units"), F.sum("gmv").alias("d_gmv"))
+        .agg(
+            F.sum("n_lines").alias("d_lines"),
+            unit_sum().alias("d_units"),
+            F.sum("gmv").alias("d_gmv"),
+        )
     )
     return deltas.join(cells, CELL_KEY, "left").selectExpr(
         *CELL_KEY,

@@ -126,7 +126,7 @@ def frequency_histogram(customers: DataFrame, bins: int = BINS) -> DataFrame:
 def top_customers(customers: DataFrame, sizes: Mapping[str, int] = RANKING_SIZES) -> DataFrame:
     """The leaders by ``frequency`` and by ``gmv``; ``sizes`` gives each ranking's length."""
     entries = customers.selectExpr("user_id", "frequency", "monetary AS gmv").select(
-        "*", stacked({name: name for name in sizes}, "ranking", "value")
+        "*", stacked(list(sizes), "ranking", "value")
     )
     leaders = top_n_per_group(
         entries, ["ranking"], [F.desc("value"), "user_id"], max(sizes.values())

@@ -192,9 +192,9 @@ def cross_sell(frequent: FrequentSets, n: int = 3) -> DataFrame:
     offers = materialize(
         _rules(frequent, min_confidence=0, min_lift=1)
         .where("size(consequent) = 1")
-        .withColumn("weakness", -comparable("lift"))
+        .withColumns({"weakness": -comparable("lift"), "sku_id": F.get("consequent", 0)})
         .groupBy("antecedent")
-        .agg(F.expr("sort_array(collect_list(struct(weakness, consequent[0] sku_id, lift))) offers"))
+        .agg(F.expr("sort_array(collect_list(struct(weakness, sku_id, lift))) AS offers"))
     )
     largest_set = sum(level.n_sets > 0 for level in frequent.by_size)
     subsets = [

@@ -107,7 +107,7 @@ def factor_fit(customers: DataFrame) -> DataFrame:
 def segment_summary(values: DataFrame) -> DataFrame:
     """Summaries of all five metrics for each non-empty segment of :func:`customer_values`."""
     groups = ["value_segment", "metric"]
-    metrics = {name: name for name in (*FACTORS, "clv")}
+    metrics = [*FACTORS, "clv"]
     rows = metric_values(values.where("value_segment IS NOT NULL"), metrics, "value_segment")
     without_value = rows.where("value IS NULL").distinct()
     positions = value_positions(rows, groups).unionByName(without_value, allowMissingColumns=True)

@@ -4,7 +4,7 @@ An order's *size* is its units. It is *multi-unit* above one unit, and *multi-it
 distinct SKU. Lines without an order id belong to no order.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import month_label, week_label
@@ -84,7 +84,13 @@ def line_features(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _count_and_mean_gmv() -> list:
+def multi_item_lines(lines: DataFrame) -> DataFrame:
+    """All lines of the multi-item orders."""
+    multi_item = order_types(lines).where("is_multi_item").select("order_id", "n_lines")
+    return lookup_join(lines, materialize(multi_item), "order_id", "inner")
+
+
+def _count_and_mean_gmv() -> list[Column]:
     return [
         F.count("*").alias("n_orders"),
         money_mean(F.sum("total_gmv"), F.count("*")).alias("mean_gmv"),

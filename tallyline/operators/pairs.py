@@ -42,9 +42,8 @@ class OrderSizes:
         sizes = item_lines(lines).groupBy("order_id")
         sizes = sizes.agg(F.approx_count_distinct("sku_id", rsd=0.2).alias("n_skus"))
         large_or_rest = F.when(F.col("n_skus") > SKUS_PER_PART, F.col("order_id")).alias("order_id")
-        summary = materialize(
-            sizes.groupBy(large_or_rest).agg(F.count("*").alias("n"), F.max("n_skus").alias("n_skus"))
-        )
+        figures = F.count("*").alias("n"), F.max("n_skus").alias("n_skus")
+        summary = materialize(sizes.groupBy(large_or_rest).agg(*figures))
         n_orders, largest_id, largest_skus = summary.selectExpr(
             "coalesce(sum(n), 0)",
             "max_by(order_id, n_skus)",
@@ -116,7 +115,7 @@ def top_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
 
 
 def frequent_pairs(lines: DataFrame, min_support: float = 0.002) -> DataFrame:
-    """The pairs in at least ``min_support`` of all orders, with ``n_orders`` and ``total_orders``."""
+    """The pairs whose ``n_orders`` is at least ``min_support`` of ``total_orders``."""
     total, counts = concurrently(
         lines.sparkSession, lambda: count_orders(lines), lambda: sku_line_counts(lines)
     )

@@ -62,9 +62,10 @@ def outlier_side(price: ColumnOrName) -> Column:
 
 
 def price_quartiles(lines: DataFrame) -> DataFrame:
-    """Exact quartiles of the unit prices of each SKU that has any."""
+    """The number and the exact quartiles of the unit prices of each SKU that has any."""
     prices = lines.where("sku_id IS NOT NULL").select("sku_id", unit_price().alias("value"))
-    return value_positions(prices, ["sku_id"]).groupBy("sku_id").agg(*quartiles())
+    positions = value_positions(prices, ["sku_id"])
+    return positions.groupBy("sku_id").agg(F.sum("n").alias("n_lines"), *quartiles())
 
 
 def price_box_stats(lines: DataFrame, types: DataFrame) -> DataFrame:

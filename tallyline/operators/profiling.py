@@ -29,8 +29,10 @@ PREVIEW_ORDER = (
 )
 # 2^14 HyperLogLog buckets: about 8 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# Approximate quantiles lie within a 10,000th of the values of their true position.
-QUANTILE_ACCURACY = 10_000
+# A KLL sketch of this size takes 400 KB and misplaces a quantile by about 0.02% of the values.
+QUANTILE_SKETCH_SIZE = 16_384
+# The tasks' sketches are merged in this many groups first, so that no one task receives them all.
+MERGE_GROUPS = 1024
 
 
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -69,22 +71,37 @@ def column_profile(df: DataFrame) -> DataFrame:
 def approx_column_profile(df: DataFrame) -> DataFrame:
     """Per column: exact nulls, estimated distinct values and, for numbers, estimated quartiles.
 
-    One scan; the tasks exchange only sketches of bounded size.
+    One scan; the tasks exchange only mergeable sketches of bounded size.
     """
-    fractions = ", ".join(str(fraction) for fraction in QUARTILES.values())
-    profiles = []
-    for field in df.schema:
-        name, quartiles = f"`{field.name}`", "cast(NULL AS array<double>)"
+    fractions = ", ".join(f"{fraction}D" for fraction in QUARTILES.values())
+    sketches, profiles = [], []
+    for index, field in enumerate(df.schema):
+        value = f"`{field.name}`"
+        # HyperLogLog takes few types and skips empty text, so it is fed hashes.
+        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        sketches += [
+            f"count_if({value} IS NULL) AS nulls_{index}",
+            f"hll_sketch_agg({hashed}, {SKETCH_PRECISION}) AS hll_{index}",
+        ]
+        quartiles = "cast(NULL AS array<double>)"
         if isinstance(field.dataType, NumericType):
-            quartiles = f"percentile_approx(double({name}), array({fractions}), {QUANTILE_ACCURACY})"
-        # The sketch takes few types and skips empty text, so it is fed hashes.
-        sketch = f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {SKETCH_PRECISION})"
+            size = QUANTILE_SKETCH_SIZE
+            sketches.append(f"kll_sketch_agg_double(double({value}), {size}) AS kll_{index}")
+            merged = f"kll_merge_agg_double(kll_{index}, {size})"
+            quartiles = f"""CASE WHEN kll_sketch_get_n_double({merged}) > 0
+                THEN kll_sketch_get_quantile_double({merged}, array({fractions})) END"""
         profiles.append(
-            f"struct('{field.name}' AS column_name, count(*) - count({name}) AS n_nulls, "
-            f"hll_sketch_estimate({sketch}) AS approx_distinct, {quartiles} AS quartiles)"
+            f"""struct(
+                '{field.name}' AS column_name,
+                coalesce(sum(nulls_{index}), 0) AS n_nulls,
+                hll_sketch_estimate(hll_union_agg(hll_{index})) AS approx_distinct,
+                {quartiles} AS quartiles)"""
         )
     return (
-        df.selectExpr(f"array({', '.join(profiles)}) AS profiles")
+        df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_group")
+        .agg(*map(F.expr, sketches))
+        .selectExpr(f"array({', '.join(profiles)}) AS profiles")
         .selectExpr("inline(profiles)")
         .withColumns({name: F.get("quartiles", index) for index, name in enumerate(QUARTILES)})
         .drop("quartiles")

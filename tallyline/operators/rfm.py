@@ -7,13 +7,13 @@ Only the few cut points between scores are ranked out of it; scoring itself need
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import denoised, double, ratio
 from tallyline.functions.reshape import stacked
 from tallyline.operators.customers import customer_metrics
-from tallyline.operators.profiling import QUANTILE_ACCURACY
 from tallyline.stats.correlation import correlation_matrix
 from tallyline.stats.quantiles import bin_cuts, bin_number, value_positions
-from tallyline.stats.ranking import top_n
+from tallyline.stats.ranking import sample_rows
 
 METRICS = ("recency", "frequency", "monetary")
 SCORES = tuple(f"{metric}_score" for metric in METRICS)
@@ -28,8 +28,10 @@ SEGMENT_RULES = {
     "Lost": "true",
 }
 NOT_YET_CUSTOMER = "Not Yet Customer"
-# Approximate cut points are picked from this many evenly spaced quantiles.
+# Approximate cut points are picked from this many evenly spaced quantiles, each of which lies
+# within a 10,000th of the customers of its true place.
 QUANTILE_GRID = 1000
+QUANTILE_ACCURACY = 10_000
 
 
 def _scored(customers: DataFrame, bins: dict[str, Column], top_score: int) -> DataFrame:
@@ -50,7 +52,7 @@ def scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
     Equal recencies and equal spends share a score. Frequencies tie so often that they are split
     by ``user_id`` instead.
     """
-    values = customers.select("user_id", stacked({name: name for name in METRICS}, "metric", "value"))
+    values = customers.select("user_id", stacked(METRICS, "metric", "value"))
     values = values.withColumn("tie", F.expr("if(metric = 'frequency', user_id, NULL)"))
     found = (
         value_positions(values, ["metric"], tie_breakers=["tie"])
@@ -59,7 +61,8 @@ def scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
     )
     cuts = dict.fromkeys(METRICS, ()) | dict(found.collect())
     bins = {
-        name: bin_number(name, [cut.value for cut in cuts[name]]) for name in ("recency", "monetary")
+        name: bin_number(name, [cut.value for cut in cuts[name]])
+        for name in ("recency", "monetary")
     }
     id_type = customers.schema["user_id"].dataType
     bins["frequency"] = bin_number(
@@ -74,7 +77,8 @@ def scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
 
 def approx_scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
     """Scores from sketched cut points: no ranking, and equal values always share a score."""
-    grid = f"array({', '.join(f'{(step + 0.5) / QUANTILE_GRID}D' for step in range(QUANTILE_GRID))})"
+    fractions = ", ".join(f"{(step + 0.5) / QUANTILE_GRID}D" for step in range(QUANTILE_GRID))
+    grid = f"array({fractions})"
     sketches = customers.selectExpr(
         *[
             f"struct(count({name}), percentile_approx(double({name}), {grid}, {QUANTILE_ACCURACY}))"
@@ -92,10 +96,8 @@ def approx_scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame
 
 
 def _segment(recency_score: str) -> Column:
-    cases = " ".join(
-        f"WHEN {rule.format(r=recency_score, f='frequency_score', m='monetary_score')} THEN '{name}'"
-        for name, rule in SEGMENT_RULES.items()
-    )
+    cases = " ".join(f"WHEN {rule} THEN '{name}'" for name, rule in SEGMENT_RULES.items())
+    cases = cases.format(r=recency_score, f="frequency_score", m="monetary_score")
     return F.expr(f"CASE {cases} END")
 
 
@@ -125,10 +127,9 @@ def segment_counts(segmented: DataFrame) -> DataFrame:
 
 
 def sample_customers(segmented: DataFrame, n: int = 10, seed: int = 0) -> DataFrame:
-    """``n`` customers drawn without replacement, by a seeded hash that storage order cannot move."""
+    """``n`` random customers with the scores that they have among all customers."""
     rows = segmented.select("user_id", *METRICS, "rfm_score", "segment")
-    lots = rows.withColumn("lot", F.xxhash64(F.lit(seed), "user_id"))
-    return top_n(lots, ["lot", "user_id"], n, "draw").drop("lot")
+    return sample_rows(rows, "user_id", n, seed)
 
 
 def scaling(customers: DataFrame) -> dict[str, tuple[float | None, float]]:
@@ -168,10 +169,14 @@ def segment_migration(lines: DataFrame, days: int = 365) -> DataFrame:
     """
     latest = lines.agg(F.max("order_date")).scalar()
     earlier_lines = lines.where(F.datediff(latest, "order_date") >= days)
-    then = segments(customer_metrics(earlier_lines)).selectExpr("user_id", "segment from_segment")
-    now = segments(customer_metrics(lines)).selectExpr("user_id", "segment to_segment")
+    then, now = concurrently(
+        lines.sparkSession,
+        lambda: segments(customer_metrics(earlier_lines)),
+        lambda: segments(customer_metrics(lines)),
+    )
     moves = (
-        now.join(then, "user_id", "left")
+        now.selectExpr("user_id", "segment AS to_segment")
+        .join(then.selectExpr("user_id", "segment AS from_segment"), "user_id", "left")
         .fillna({"from_segment": NOT_YET_CUSTOMER})
         .groupBy("from_segment", "to_segment")
         .agg(F.count("*").alias("n_customers"))

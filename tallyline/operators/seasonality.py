@@ -26,7 +26,7 @@ def _components(cells: DataFrame, cycle: int) -> DataFrame:
     A SKU has one row per calendar month however much it sells, so its group is always small.
     """
     sold = dated_sku_months(cells)
-    first, last = sold.selectExpr("coalesce(min(month_no), 0)", "coalesce(max(month_no), 0)").first()
+    first, last = sold.selectExpr("nvl(min(month_no), 0)", "nvl(max(month_no), 0)").first()
     series = (
         sold.groupBy("sku_id")
         .agg(F.expr("map_from_entries(collect_list(struct(month_no, quantity))) AS sold"))

@@ -8,6 +8,7 @@ sum and the sum of squares of a series, and P the sum of products over the order
 So only pairs that share an order need a join; every other cell follows from the SKUs' own moments.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -46,13 +47,18 @@ class SkuSeries:
     moments: DataFrame
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "SkuSeries":
+    def of(cls, lines: DataFrame, sku_ids: Sequence | None = None) -> "SkuSeries":
+        """The series of all SKUs, or of the given ones; either way over all orders."""
+        wanted = lines if sku_ids is None else lines.where(F.col("sku_id").isin(list(sku_ids)))
         items, sizes = concurrently(
-            lines.sparkSession, lambda: materialize(order_items(lines)), lambda: OrderSizes.of(lines)
+            lines.sparkSession,
+            lambda: materialize(order_items(wanted)),
+            lambda: OrderSizes.of(lines),
         )
         n = sizes.n_orders
         constant = f"min(quantity) = max(quantity) AND (count(*) = {n} OR max(quantity) = 0)"
-        spread = f"nullif(sqrt(greatest({n} * sum(pow(quantity, 2)) - pow(sum(quantity), 2), 0)), 0)"
+        squares = f"{n} * sum(quantity * quantity) - sum(quantity) * sum(quantity)"
+        spread = f"if({squares} > 0, sqrt({squares}), NULL)"
         moments = items.groupBy("sku_id").agg(
             unit_sum().alias("total"), F.expr(f"if({constant}, NULL, {spread}) AS spread")
         )
@@ -101,7 +107,7 @@ def _both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def order_correlations(series: SkuSeries) -> DataFrame:
-    """The sparse matrix: one row per pair that shares an order. ``r`` is null for a constant SKU."""
+    """The sparse matrix: a row per pair that shares an order. A constant SKU's ``r`` is null."""
     return series.listed_pairs().withColumn("r", denoised("r"))
 
 
@@ -119,6 +125,25 @@ def order_moments(series: SkuSeries) -> DataFrame:
     )
 
 
+def _as_if_unlisted(series: SkuSeries, few: DataFrame) -> DataFrame:
+    """``r`` between a bounded list of SKUs and every SKU, supposing that they never meet."""
+    partners = _side(few, "a").agg(F.collect_list(F.struct("*"))).scalar()
+    cells = _side(series.moments, "b").select("*", F.inline(partners))
+    return cells.select(*PAIR, series.r(products="0").alias("r"))
+
+
+def correlation_block(lines: DataFrame, sku_ids: Sequence) -> DataFrame:
+    """Every cell of the matrix among a few SKUs, the diagonal included, as a heat map needs."""
+    series = SkuSeries.of(lines, sku_ids)
+    listed = _both_ways(series.listed_pairs()).selectExpr(*PAIR, "r AS listed_r")
+    return (
+        _as_if_unlisted(series, series.moments)
+        .join(listed, list(PAIR), "left")
+        .selectExpr(*PAIR, "if(sku_a = sku_b AND r IS NOT NULL, 1D, coalesce(listed_r, r)) AS r")
+        .withColumn("r", denoised("r"))
+    )
+
+
 def _unlisted_ceilings(series: SkuSeries) -> DataFrame:
     """Per varying SKU, a rounded ``ceiling`` that none of its unlisted correlations exceeds.
 
@@ -138,10 +163,13 @@ def _unlisted_ceilings(series: SkuSeries) -> DataFrame:
 
 def _not_after(ceiling: float, sku_id) -> Column:
     """Whether a SKU is at or before a place in the order of ceilings, descending, and ids."""
-    return (F.col("ceiling") > ceiling) | ((F.col("ceiling") == ceiling) & (F.col("sku_id") <= sku_id))
+    wins_tie = (F.col("ceiling") == ceiling) & (F.col("sku_id") <= sku_id)
+    return (F.col("ceiling") > ceiling) | wins_tie
 
 
-def top_correlated_pairs(series: SkuSeries, n: int = 30, listed: DataFrame | None = None) -> DataFrame:
+def top_correlated_pairs(
+    series: SkuSeries, n: int = 30, listed: DataFrame | None = None
+) -> DataFrame:
     """The ``n`` highest correlations short of perfect, exactly; each pair comes in both directions.
 
     The listed pairs, which ``listed`` may supply ready made, give a first answer. SKUs whose
@@ -178,11 +206,8 @@ def _unlisted_pairs(series: SkuSeries, probes: DataFrame, floor: float) -> DataF
         .selectExpr("order_id", "sku_id AS sku_a")
         .join(series.items.selectExpr("order_id", "sku_id AS sku_b"), "order_id")
     )
-    batch = _side(probes, "a").agg(F.collect_list(F.struct("*"))).scalar()
     return (
-        _side(series.moments, "b")
-        .select("*", F.inline(batch))
-        .select(*PAIR, series.r(products="0").alias("r"))
+        _as_if_unlisted(series, probes)
         .where((F.col("r") >= floor) & F.expr("sku_a != sku_b"))
         .join(meetings.select(*PAIR).distinct(), list(PAIR), "left_anti")
     )

@@ -123,14 +123,14 @@ def abc_summary(classes: DataFrame) -> DataFrame:
         F.count("*").alias("total"),
         *[F.count_if(F.col("abc_class") == name).alias(name) for name in ABC_CLASSES],
     )
-    rows = counts.select("total", stacked({name: name for name in ABC_CLASSES}, "abc_class", "n_skus"))
+    rows = counts.select("total", stacked(ABC_CLASSES, "abc_class", "n_skus"))
     return rows.select("abc_class", "n_skus", percent("n_skus", "total").alias("sku_pct"))
 
 
 def best_sellers_by_month(cells: DataFrame, n: int = 5) -> DataFrame:
     """Monthly units of the ``n`` SKUs selling most units, beside the whole month's sales.
 
-    ``cells`` is the materialized :func:`sku_months`. A SKU's quantity is null in a month without it.
+    ``cells`` is the materialized :func:`sku_months`. A month without the SKU gives null units.
     """
     units = cells.where("sku_id IS NOT NULL").groupBy("sku_id").agg(unit_sum().alias("quantity"))
     leaders = best_sellers(units, "quantity", n)
@@ -186,7 +186,7 @@ def yearly_growth(cells: DataFrame, n: int = 10) -> DataFrame:
 def leaderboards(
     correlated: DataFrame, growers: DataFrame, seasonal: DataFrame, variable: DataFrame, n: int = 10
 ) -> DataFrame:
-    """The first ``n`` rows of four ranked SKU tables, as ``board``, ``rank``, SKUs and ``score``."""
+    """The first ``n`` rows of each of four ranked SKU tables, in one shape."""
     boards = correlated.selectExpr(
         "'correlation' AS board", "rank", "sku_a AS sku_id", "sku_b AS other_sku_id", "r AS score"
     )

@@ -90,7 +90,7 @@ def seasonality_grid(days: DataFrame) -> DataFrame:
 
 def seasonality_matrix(days: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
     """The grid's GMV laid out for reading: a row per month of year and a column per year."""
-    cells = days.select(F.month("order_date").alias("month"), F.year("order_date").alias("year"), "gmv")
+    cells = days.selectExpr("month(order_date) AS month", "year(order_date) AS year", "gmv")
     return cells.groupBy("month").pivot("year", years and list(years)).agg(double(F.sum("gmv")))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import double, money_sum
 from tallyline.operators.skus import with_abc_class
 from tallyline.storage.scratch import materialize
@@ -32,8 +33,11 @@ def abc_classes(lines: DataFrame) -> DataFrame:
         .groupBy("warehouse_name", "sku_id")
         .agg(money_sum().alias("gmv"))
     )
-    overall = with_abc_class(cells.groupBy("sku_id").agg(F.sum("gmv").alias("gmv")))
-    local = with_abc_class(cells.where("warehouse_name IS NOT NULL"), by=["warehouse_name"])
+    overall, local = concurrently(
+        lines.sparkSession,
+        lambda: with_abc_class(cells.groupBy("sku_id").agg(F.sum("gmv").alias("gmv"))),
+        lambda: with_abc_class(cells.where("warehouse_name IS NOT NULL"), by=["warehouse_name"]),
+    )
     return local.join(overall.selectExpr("sku_id", "abc_class overall_class"), "sku_id").selectExpr(
         "warehouse_name",
         "sku_id",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyline.operators import baskets, itemsets, pairs, sku_correlation
 from tallyline.operators.itemsets import MIN_SUPPORT
 from tallyline.operators.sku_correlation import SkuSeries
-from tallyline.operators.skus import sku_totals
+from tallyline.operators.skus import best_sellers, sku_totals
 from tallyline.plans.catalog import Settings, publish_tables
 from tallyline.sources.order_lines import read_order_lines
 
@@ -71,7 +71,7 @@ def approx_frequent_sku_pairs(
 def sku_order_correlation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the sparse correlation matrix of per-order quantities, and the moments that fill it."""
+    """Publish the sparse correlations of per-order quantities, and the moments for the rest."""
     tables = ("sku_order_correlation", "sku_order_moments")
     return publish_tables(spark, data_dir, output_dir, tables)
 
@@ -82,6 +82,12 @@ def top_correlated_sku_pairs(spark: SparkSession, data_dir: str, n: int = 30) ->
     return sku_correlation.top_correlated_pairs(series, n)
 
 
+def top_sku_order_correlation(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """Give the full correlation matrix of per-order quantities for the SKUs with the most GMV."""
+    lines = read_order_lines(spark, data_dir)
+    return sku_correlation.correlation_block(lines, best_sellers(sku_totals(lines), "gmv", n))
+
+
 def top_sku_daily_correlation(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """Correlate the daily quantities of the SKUs with the most GMV."""
     lines = read_order_lines(spark, data_dir)

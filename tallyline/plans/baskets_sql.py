@@ -17,7 +17,8 @@ def _frequent_sets(percent: int) -> str:
         SELECT held.order_id, list_append(skus, sku_id)
         FROM occurrences JOIN held ON held.order_id = occurrences.order_id AND sku_id > skus[-1]
         QUALIFY 100 * count(*) OVER (PARTITION BY skus, sku_id) >= {percent} * {_N}),
-    itemsets AS (SELECT skus, count(*) AS n, count(*) / {_N} AS support FROM occurrences GROUP BY 1)"""
+    itemsets AS (
+        SELECT skus, count(*) AS n, count(*) / {_N} AS support FROM occurrences GROUP BY 1)"""
 
 
 _RULES = f"""rules AS (
@@ -103,6 +104,16 @@ best AS (
     WHERE round(r, 9) < 1 ORDER BY round(r, 9) DESC, sku_a, sku_b LIMIT 30)
 SELECT row_number() OVER (ORDER BY round(r, 9) DESC, sku_a, sku_b)::INT AS rank, * FROM best"""
 
+TOP_SKU_ORDER_CORRELATION = f"""
+WITH {LINES}, {ITEMS}, {SKUS},
+leaders AS (FROM (FROM skus ORDER BY gmv DESC, sku_id LIMIT 50) SEMI JOIN items USING (sku_id)),
+series AS (
+    SELECT sku_id, order_id, coalesce(items.units, 0) AS v
+    FROM leaders JOIN (SELECT DISTINCT order_id FROM items) ON true
+    LEFT JOIN items USING (sku_id, order_id))
+SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, {zeroed(pearson("a.v", "b.v"))} AS r
+FROM series AS a JOIN series AS b USING (order_id) GROUP BY 1, 2"""
+
 SKU_AFFINITY_GROUPS = f"""
 WITH RECURSIVE {_MATRIX},
 strong AS (SELECT sku_a, sku_b FROM matrix WHERE shared_orders >= 2 AND round(r, 9) >= 0.2),

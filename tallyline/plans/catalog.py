@@ -1,16 +1,17 @@
 """The tables that pages and reports publish, and the intermediate results they share.
 
 A table named like a query holds what that query returns. A job is just a list of table names:
-its tables are built side by side, and whatever several of them need is computed once.
+its tables are built side by side, whatever several of them need is computed once, and a table that
+derives from another reads it as written.
 """
 
-import functools
 import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import unit_price
 from tallyline.operators import (
     baskets,
@@ -61,56 +62,38 @@ class Settings:
 
 
 def _shared(compute: Callable) -> property:
-    """A property that is computed once, by whichever thread first asks for it."""
-
-    @functools.wraps(compute)
-    def get(self):
-        name = compute.__name__
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._results:
-                self._results[name] = compute(self)
-            return self._results[name]
-
-    return property(get)
+    """A property of :class:`Analysis` that is computed once, by the first thread to ask for it."""
+    return property(lambda self: self._once(compute, lambda: compute(self)))
 
 
 class Analysis:
-    """One load of the order lines, and the rollups of it that more than one table reads.
+    """One job's load of the order lines, the rollups its tables share, and the tables so far.
 
     A DataFrame fixes its list of files when it is created, so files that arrive while the job runs
     are seen by none of its tables.
     """
 
-    def __init__(self, lines: DataFrame, settings: Settings, count_orders: bool = True):
+    def __init__(self, commit: Commit, lines: DataFrame, settings: Settings, count_orders: bool):
         self.lines = lines
         self.settings = settings
+        self._commit = commit
         self._count_orders = count_orders
-        self._locks: dict[str, threading.Lock] = {}
-        self._results: dict[str, object] = {}
-
-    @_shared
-    def customers(self) -> DataFrame:
-        return customers.customer_metrics(self.lines, self._count_orders)
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results: dict[Hashable, object] = {}
 
-    @_shared
-    def segments(self) -> DataFrame:
-        return rfm.segments(self.customers)
+    def __getitem__(self, name: str) -> DataFrame:
+        """A table as written. The first request builds it and adds it to the commit."""
+        return self._once(name, lambda: self._commit.replace(name, TABLES[name](self)))
 
-    @_shared
-    def customer_values(self) -> DataFrame:
-        return lifetime_value.customer_values(self.customers)
+    def _once(self, key: Hashable, compute: Callable):
+        with self._locks.setdefault(key, threading.Lock()):
+            if key not in self._results:
+                self._results[key] = compute()
+            return self._results[key]
 
     @_shared
-    def tiers(self) -> DataFrame:
-        return tiers.customer_tiers(self.customers)
-
-    @_shared
-    def tier_shares(self) -> DataFrame:
-        return tiers.tier_sku_shares(self.lines, self.tiers)
-
-    @_shared
-    def cohorts(self) -> DataFrame:
-        return materialize(cohorts.cohort_table(cohorts.customer_months(self.lines)))
+    def customers(self) -> DataFrame:
+        return customers.customer_metrics(self.lines, self._count_orders)
 
     @_shared
     def days(self) -> DataFrame:
@@ -136,26 +119,6 @@ class Analysis:
     def sku_months(self) -> DataFrame:
         return materialize(skus.sku_months(self.lines))
 
-    @_shared
-    def abc_classes(self) -> DataFrame:
-        return skus.abc_classes(self.skus)
-
-    @_shared
-    def sku_growth(self) -> DataFrame:
-        return skus.yearly_growth(self.sku_months)
-
-    @_shared
-    def sku_seasonality(self) -> DataFrame:
-        return seasonality.scores(self.sku_months)
-
-    @_shared
-    def sku_prices(self) -> DataFrame:
-        return pricing.price_variability(self.skus)
-
-    @_shared
-    def price_sensitivity(self) -> DataFrame:
-        return materialize(pricing.price_sensitivity(self.lines, self.skus))
-
     @_shared
     def frequent_sets(self) -> itemsets.FrequentSets:
         return itemsets.mine(self.lines, self.settings.min_support)
@@ -164,20 +127,12 @@ class Analysis:
     def series(self) -> sku_correlation.SkuSeries:
         return sku_correlation.SkuSeries.of(self.lines)
 
-    @_shared
-    def correlations(self) -> DataFrame:
-        return materialize(sku_correlation.order_correlations(self.series))
-
-    @_shared
-    def top_correlations(self) -> DataFrame:
-        return sku_correlation.top_correlated_pairs(self.series, listed=self.correlations)
-
 
 TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
     # The lines themselves
     "data_overview_page": lambda a: profiling.column_profile(a.lines),
     "preview_lines": lambda a: profiling.preview(a.lines),
-    "numeric_summary": lambda a: summarize(a.lines, {c: c for c in ("quantity", "placed_gmv")}),
+    "numeric_summary": lambda a: summarize(a.lines, ["quantity", "placed_gmv"]),
     "line_value_summary": lambda a: profiling.line_value_summary(a.lines, a.orders),
     "gmv_histogram": lambda a: profiling.gmv_histogram(a.lines),
     # Customers
@@ -188,21 +143,21 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
     "retention_churn_rates": lambda a: customers.retention_churn_rates(
         a.customers, a.settings.churn_days
     ),
-    "rfm_segmentation": lambda a: a.segments,
-    "rfm_segment_counts": lambda a: rfm.segment_counts(a.segments),
-    "sample_segmented_customers": lambda a: rfm.sample_customers(a.segments),
+    "rfm_segmentation": lambda a: rfm.segments(a.customers),
+    "rfm_segment_counts": lambda a: rfm.segment_counts(a["rfm_segmentation"]),
+    "sample_segmented_customers": lambda a: rfm.sample_customers(a["rfm_segmentation"]),
     "rfm_standardized": lambda a: rfm.standardized(a.customers),
     "rfm_correlation": lambda a: rfm.correlation(a.customers),
-    "customer_tiers": lambda a: a.tiers,
-    "customer_segment_page": lambda a: a.tier_shares,
-    "tier_top_skus": lambda a: tiers.tier_top_skus(a.tier_shares),
-    "cohort_analysis": lambda a: a.cohorts,
-    "cohort_period_summary": lambda a: cohorts.period_summary(a.cohorts),
+    "customer_tiers": lambda a: tiers.customer_tiers(a.customers),
+    "customer_segment_page": lambda a: tiers.tier_sku_shares(a.lines, a["customer_tiers"]),
+    "tier_top_skus": lambda a: tiers.tier_top_skus(a["customer_segment_page"]),
+    "cohort_analysis": lambda a: cohorts.cohort_table(cohorts.customer_months(a.lines)),
+    "cohort_period_summary": lambda a: cohorts.period_summary(a["cohort_analysis"]),
     # Lifetime value
-    "lifetime_value_analysis": lambda a: a.customer_values,
+    "lifetime_value_analysis": lambda a: lifetime_value.customer_values(a.customers),
     "clv_correlation": lambda a: lifetime_value.correlation(a.customers),
     "clv_factor_fit": lambda a: lifetime_value.factor_fit(a.customers),
-    "clv_segment_summary": lambda a: lifetime_value.segment_summary(a.customer_values),
+    "clv_segment_summary": lambda a: lifetime_value.segment_summary(a["lifetime_value_analysis"]),
     "customer_value_distributions": lambda a: lifetime_value.distributions(a.customers),
     # Time and place
     "sales_trends_page": lambda a: trends.sales_series(a.days),
@@ -215,15 +170,18 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
     "aov_sales_correlation": lambda a: trends.aov_sales_correlation(a.order_days),
     "warehouse_performance": lambda a: warehouses.performance(a.lines),
     # SKUs
-    "sku_performance_page": lambda a: a.abc_classes,
-    "abc_summary": lambda a: skus.abc_summary(a.abc_classes),
+    "sku_performance_page": lambda a: skus.abc_classes(a.skus),
+    "abc_summary": lambda a: skus.abc_summary(a["sku_performance_page"]),
     "top_skus": lambda a: skus.top_skus(a.skus),
     "selected_top_skus": lambda a: skus.top_skus(a.skus, [a.settings.top_metric], a.settings.top_n),
     "time_based_page": lambda a: skus.best_sellers_by_month(a.sku_months),
-    "sku_yearly_growth": lambda a: a.sku_growth,
-    "sku_seasonality_scores": lambda a: a.sku_seasonality,
+    "sku_yearly_growth": lambda a: skus.yearly_growth(a.sku_months),
+    "sku_seasonality_scores": lambda a: seasonality.scores(a.sku_months),
     "sku_analysis_page": lambda a: skus.leaderboards(
-        a.top_correlations, a.sku_growth, a.sku_seasonality, a.sku_prices
+        a["top_correlated_sku_pairs"],
+        a["sku_yearly_growth"],
+        a["sku_seasonality_scores"],
+        a["sku_price_variability"],
     ),
     # SKUs bought together
     "frequent_itemsets": lambda a: itemsets.itemsets(a.frequent_sets),
@@ -234,9 +192,11 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
     "top_association_rules": lambda a: itemsets.top_rules(a.frequent_sets, 5),
     "common_sku_combinations": lambda a: baskets.common_combinations(a.lines),
     "top_sku_pairs": lambda a: pairs.top_pairs(a.lines),
-    "sku_order_correlation": lambda a: a.correlations,
+    "sku_order_correlation": lambda a: sku_correlation.order_correlations(a.series),
     "sku_order_moments": lambda a: sku_correlation.order_moments(a.series),
-    "top_correlated_sku_pairs": lambda a: a.top_correlations,
+    "top_correlated_sku_pairs": lambda a: sku_correlation.top_correlated_pairs(
+        a.series, listed=a["sku_order_correlation"]
+    ),
     "top_sku_daily_correlation": lambda a: sku_correlation.daily_correlations(
         a.lines, a.skus, a.settings.correlation_skus
     ),
@@ -245,19 +205,21 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
     "order_size_summary": lambda a: orders.size_summary(a.orders),
     "order_size_density": lambda a: orders.size_density(a.orders),
     "sku_diversity_distribution": lambda a: orders.sku_diversity(a.orders),
-    "sku_diversity_summary": lambda a: summarize(a.orders, {"unique_skus": "unique_skus"}, "n_lines"),
+    "sku_diversity_summary": lambda a: summarize(a.orders, ["unique_skus"], "n_lines"),
     "single_vs_multi_unit_orders": lambda a: orders.single_vs_multi_unit(a.orders),
     "multi_item_orders_page": lambda a: orders.single_vs_multi_item(a.order_types),
     "order_seasonal_patterns": lambda a: orders.seasonal_patterns(a.lines),
     # Prices
-    "sku_price_variability": lambda a: a.sku_prices,
+    "sku_price_variability": lambda a: pricing.price_variability(a.skus),
     "unit_price_summary": lambda a: summarize(a.lines, {"unit_price": unit_price()}),
     "top_skus_by_unit_price": lambda a: skus.top_skus(a.skus, ["unit_price"]),
     "unit_price_distribution": lambda a: pricing.price_distribution(a.lines),
     "unit_price_box_stats": lambda a: pricing.price_box_stats(a.lines, a.order_types),
-    "price_sensitivity_analysis": lambda a: a.price_sensitivity,
+    "price_sensitivity_analysis": lambda a: pricing.price_sensitivity(a.lines, a.skus),
     "top_sku_price_points": lambda a: pricing.price_points(a.lines, a.skus),
-    "elasticity_distribution": lambda a: pricing.elasticity_distribution(a.price_sensitivity),
+    "elasticity_distribution": lambda a: pricing.elasticity_distribution(
+        a["price_sensitivity_analysis"]
+    ),
 }
 
 
@@ -265,8 +227,10 @@ def write_tables(
     commit: Commit, lines: DataFrame, names: Sequence[str], settings: Settings
 ) -> dict[str, DataFrame]:
     """Build the named tables from ``lines`` into a commit. Returns them as written."""
-    analysis = Analysis(lines, settings, count_orders=not TABLES_WITH_ORDER_COUNTS.isdisjoint(names))
-    return commit.replace_all({name: functools.partial(TABLES[name], analysis) for name in names})
+    count_orders = not TABLES_WITH_ORDER_COUNTS.isdisjoint(names)
+    analysis = Analysis(commit, lines, settings, count_orders)
+    steps = [lambda name=name: analysis[name] for name in names]
+    return dict(zip(names, concurrently(lines.sparkSession, *steps)))
 
 
 def publish_tables(

@@ -77,7 +77,7 @@ def monthly_churn_history(
 def approx_active_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish a small customer sketch per day, and estimate active customers per period from them."""
+    """Estimate active customers per period from small daily sketches, which it publishes."""
     sketches = customers.daily_customer_sketches(read_order_lines(spark, data_dir))
     return customers.active_customers_by_period(
         publish("daily_customer_sketches", sketches, output_dir)
@@ -127,7 +127,7 @@ def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build monthly cohorts with active customers, retention and GMV in each month since joining."""
+    """Build monthly cohorts with their active customers, retention and GMV month by month."""
     with TableStore(spark, output_dir).commit() as commit:
         table = commit.replace("cohort_analysis", cohorts.cohort_table(_months(spark, data_dir)))
         commit.replace("cohort_period_summary", cohorts.period_summary(table))
@@ -139,10 +139,16 @@ def cohort_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.period_summary(cohorts.cohort_table(_months(spark, data_dir)))
 
 
+def cohort_matrix(spark: SparkSession, data_dir: str, measure: str = "retention") -> DataFrame:
+    """Pivot a cohort measure into a heat-map table: a row per cohort, a column per period."""
+    table = materialize(cohorts.cohort_table(_months(spark, data_dir)))
+    return cohorts.cohort_matrix(table, measure)
+
+
 def refresh_cohorts_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the stored cohort table current with monthly batches of the feed, late lines included."""
+    """Keep the cohort table current with monthly batches of the feed, late lines included."""
     store = TableStore(spark, output_dir)
     stored_cohorts.start_from_history(store, read_order_lines(spark, data_dir))
     stored_cohorts.apply_feed(store, read_feed(spark, data_dir))

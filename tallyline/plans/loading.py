@@ -1,10 +1,14 @@
-"""Jobs that produce and maintain the order lines."""
+"""Jobs that produce and maintain the order lines.
+
+They publish the lines as ``order_lines``, so that their ``output_dir`` can be the ``data_dir`` of
+any analysis.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.incremental import corrections, exports
 from tallyline.operators import profiling
-from tallyline.sources.order_lines import read_raw_lines, read_table, typed_lines
+from tallyline.sources.order_lines import ORDER_LINES, read_raw_lines, read_table, typed_lines
 from tallyline.sources.star_schema import flatten_orders
 from tallyline.storage.store import TableStore, publish
 
@@ -14,8 +18,8 @@ def load_order_exports(
 ) -> DataFrame:
     """Load CSV exports into typed order lines, setting unreadable lines aside with a reason.
 
-    The files are the rows of the ``order_exports`` table or, with ``csv_files``, the files in
-    ``data_dir`` itself. Those already loaded into ``output_dir`` are skipped.
+    The files are the rows of the ``order_exports`` table; with ``csv_files``, ``data_dir`` is
+    itself a CSV file or a folder of them. Those already loaded into ``output_dir`` are skipped.
     """
     return load_exports_into(TableStore(spark, output_dir), data_dir, csv_files)
 
@@ -23,7 +27,7 @@ def load_order_exports(
 def load_exports_into(store: TableStore, data_dir: str, csv_files: bool) -> DataFrame:
     """The loading step, for jobs that go on to publish more in the same store."""
     if csv_files:
-        return exports.load_folder(store, str(data_dir))
+        return exports.load_files(store, str(data_dir))
     return exports.load_texts(store, read_table(store.spark, data_dir, "order_exports"))
 
 
@@ -39,7 +43,7 @@ def strict_date_check(
         findings = commit.replace("bad_dates", profiling.bad_dates(raw))
         commit.replace("date_verdict", profiling.date_verdict(findings))
         if findings.isEmpty():
-            commit.replace("typed_order_lines", typed_lines(raw, strict_dates=True))
+            commit.replace(ORDER_LINES, typed_lines(raw, strict_dates=True))
     return findings
 
 
@@ -49,7 +53,7 @@ def order_lines_from_star_schema(
     """Flatten normalised order tables with integer keys into the order-line table."""
     names = ("lineitem", "orders", "supplier", "nation")
     lines = flatten_orders(*[read_table(spark, data_dir, name) for name in names])
-    return publish("order_lines", lines, output_dir)
+    return publish(ORDER_LINES, lines, output_dir)
 
 
 def merge_order_corrections(

@@ -19,6 +19,11 @@ def order_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.line_features(lines, orders.order_totals(lines))
 
 
+def multi_item_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the lines of orders that have more than one distinct SKU."""
+    return orders.multi_item_lines(read_order_lines(spark, data_dir))
+
+
 def order_totals_and_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll lines up to one row per order, with its totals and its basket of SKUs."""
     return baskets.totals_and_baskets(read_order_lines(spark, data_dir))

@@ -22,6 +22,10 @@ SELECT lines.*, {WEEK} AS week_label, {MONTH} AS month_label, year(order_date)::
        coalesce(unique_skus > 1, false) AS is_multi_item, {PRICE} AS unit_price
 FROM lines LEFT JOIN order_totals USING (order_id)"""
 
+MULTI_ITEM_ORDER_LINES = f"""
+WITH {LINES}, {ORDERS}
+FROM lines WHERE order_id IN (SELECT order_id FROM order_totals WHERE unique_skus > 1)"""
+
 ORDER_TOTALS_AND_BASKETS = f"""
 WITH {LINES}, {ORDERS}, {ITEMS},
 baskets AS (

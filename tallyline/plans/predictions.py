@@ -9,7 +9,7 @@ from tallyline.operators.customers import customer_metrics
 from tallyline.operators.skus import dated_sku_months, sku_months
 from tallyline.sources.order_lines import read_order_lines
 from tallyline.storage.scratch import materialize
-from tallyline.storage.store import TableStore
+from tallyline.storage.store import TableStore, publish
 
 
 def rfm_clusters(
@@ -66,12 +66,49 @@ def customer_spend_prediction(
     return scored
 
 
+def customer_outlook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each customer's chance of churning and predicted GMV from the latest date onwards.
+
+    These are the two backtested models, trained on the whole history.
+    """
+    days = purchase_days(read_order_lines(spark, data_dir))
+    today = latest_day(days)
+    risks, spends = concurrently(
+        spark,
+        lambda: churn.score(churn.train(days, today), days, today),
+        lambda: spend.score(spend.train(days, today), days, today),
+    )
+    outlook = risks.join(spends, "user_id").selectExpr(
+        "user_id",
+        "recency_at_cutoff AS recency",
+        "churn_probability",
+        "previous_gmv",
+        "predicted_gmv",
+    )
+    return publish("customer_outlook", outlook, output_dir)
+
+
+def _monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    months = sku_months(read_order_lines(spark, data_dir))
+    return dated_sku_months(materialize(months.select("sku_id", "month_no", "quantity")))
+
+
+def sku_demand_outlook(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Forecast every SKU's quantity in the three months after the latest one."""
+    cells = _monthly_units(spark, data_dir)
+    outlook = demand.forecast(cells, demand.latest_month(cells)).drop("actual_quantity")
+    return publish("sku_demand_outlook", outlook, output_dir)
+
+
 def sku_demand_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Forecast every SKU's monthly quantity, and backtest it on the last three months."""
-    months = sku_months(read_order_lines(spark, data_dir)).select("sku_id", "month_no", "quantity")
-    cells = dated_sku_months(materialize(months))
+    cells = _monthly_units(spark, data_dir)
     origin = demand.latest_month(cells) - demand.HORIZON_MONTHS
     with TableStore(spark, output_dir).commit() as commit:
         forecasts = commit.replace("sku_demand_forecast", demand.forecast(cells, origin))

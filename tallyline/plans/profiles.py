@@ -13,7 +13,7 @@ def preview_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def line_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise quantity, GMV, unit price, order value and SKU diversity over all lines, exactly."""
+    """Summarise quantity, GMV, unit price, order value and SKU diversity over all lines."""
     lines = read_order_lines(spark, data_dir)
     return profiling.line_value_summary(lines, orders.order_totals(lines))
 

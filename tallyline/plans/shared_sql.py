@@ -27,7 +27,7 @@ def summary(value: str) -> str:
 
 def pearson(x: str, y: str) -> str:
     both = f"FILTER ({x} IS NOT NULL AND {y} IS NOT NULL)"
-    return f"""CASE WHEN count(DISTINCT {x}) {both} > 1 AND count(DISTINCT {y}) {both} > 1
+    return f"""CASE WHEN min({x}) {both} < max({x}) {both} AND min({y}) {both} < max({y}) {both}
                     THEN corr({x}, {y}) END"""
 
 

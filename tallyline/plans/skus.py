@@ -17,10 +17,10 @@ def top_skus(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     return skus.top_skus(skus.sku_totals(read_order_lines(spark, data_dir)), n=n)
 
 
-def abc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the SKUs in each ABC class."""
+def abc_summary(spark: SparkSession, data_dir: str, value: str = "gmv") -> DataFrame:
+    """Count the SKUs in each ABC class, by ``gmv`` or by ``quantity``."""
     totals = skus.sku_totals(read_order_lines(spark, data_dir))
-    return skus.abc_summary(skus.with_abc_class(totals.select("sku_id", "gmv")))
+    return skus.abc_summary(skus.with_abc_class(totals.select("sku_id", value), value))
 
 
 def warehouse_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:

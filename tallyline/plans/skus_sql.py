@@ -24,8 +24,9 @@ entries AS (
     UNION ALL SELECT 'placed_gmv', sku_id, gmv::DOUBLE FROM skus
     UNION ALL SELECT 'unit_price', sku_id, mean_price FROM skus WHERE mean_price IS NOT NULL)
 SELECT metric,
-    row_number() OVER (PARTITION BY metric ORDER BY round(metric_value, 6) DESC, sku_id)::INT AS rank,
-    sku_id, metric_value
+       row_number() OVER (PARTITION BY metric ORDER BY round(metric_value, 6) DESC, sku_id)::INT
+           AS rank,
+       sku_id, metric_value
 FROM entries QUALIFY rank <= 10"""
 
 ABC_SUMMARY = f"""

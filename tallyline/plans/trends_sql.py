@@ -29,7 +29,8 @@ LEFT JOIN grown USING (year, month)"""
 PROMOTION_OPPORTUNITIES = f"""
 WITH {LINES},
 slots AS (
-    SELECT 'month' AS dimension, month(order_date)::INT AS slot, {GMV} AS total FROM lines GROUP BY 2
+    SELECT 'month' AS dimension, month(order_date)::INT AS slot, {GMV} AS total
+    FROM lines GROUP BY 2
     UNION ALL SELECT 'weekday', isodow(order_date)::INT - 1, {GMV} FROM lines GROUP BY 2)
 SELECT dimension, slot, total::DOUBLE AS gmv,
        total * count(*) OVER alike < sum(total) OVER alike AS is_opportunity

@@ -4,7 +4,8 @@ Spark's CSV reader applies one header to all files and quietly repairs broken qu
 therefore read as text lines, each beside its own file's header, and checked with column
 expressions. A record is one line, with commas and RFC 4180 quoting; nothing is trimmed.
 
-Both readers return *records*: ``file_name``, ``line`` and the ``layout`` of the file's header.
+Both readers return *records*: ``file_name``, ``line`` and the ``layout`` of the file's header. Both
+leave out the files whose ``file_name`` is in the table ``skip``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,19 +15,17 @@ from tallyline.sources.order_lines import LINE_COLUMNS, typed_lines
 from tallyline.stats.joins import lookup_join
 from tallyline.storage.scratch import materialize
 
+RECORD_COLUMNS = ("file_name", "line", "layout")
+# The ways in which exports write a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "NaN")
 NUMBER_COLUMNS = ("quantity", "placed_gmv")
 PLAIN_NUMBER = r"\A-?[0-9]{1,15}(\.[0-9]{1,2})?\z"
 BYTE_ORDER_MARK = r"\A\x{FEFF}"
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
-RECORD = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
-# The lines of a stored file beyond this size are spread over tasks before they are parsed.
-LARGE_FILE_BYTES = 1024**2
-
-
-def _well_quoted(line: Column) -> Column:
-    return ~line.contains('"') | line.rlike(RECORD)
+WELL_QUOTED = rf"\A(?:{FIELD})(?:,(?:{FIELD}))*+\z"
+# A file beyond this size is parsed by several tasks.
+LARGE_FILE_BYTES = 8 * 1024**2
 
 
 def _fields(line: Column) -> Column:
@@ -38,66 +37,81 @@ def _fields(line: Column) -> Column:
         return F.when(field.startswith('"'), inner).otherwise(field)
 
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        _well_quoted(line), F.transform(as_written, unquote)
+        line.rlike(WELL_QUOTED), F.transform(as_written, unquote)
     )
 
 
 def _with_layout(files: DataFrame) -> DataFrame:
-    """Replace ``header`` by its width and each column's position, null for an absent column."""
+    """Add the ``header``'s width and each column's position in it, null for an absent column."""
     positions = [f"int(nullif(array_position(names, '{name}'), 0)) {name}" for name in LINE_COLUMNS]
     return (
         files.withColumn("names", _fields(F.col("header")))
         .withColumn("layout", F.expr(f"struct(array_size(names) width, {', '.join(positions)})"))
-        .drop("header", "names")
+        .drop("names")
     )
 
 
-def records_of_texts(exports: DataFrame) -> DataFrame:
-    """The data lines of files stored one per row, as ``file_name`` and ``csv_text``."""
+def _without(rows: DataFrame, skip: DataFrame | None) -> DataFrame:
+    return rows if skip is None else rows.join(skip, "file_name", "left_anti")
+
+
+def _split_texts(texts: DataFrame) -> DataFrame:
+    """Records of whole ``csv_text`` values, which need no join to find their header."""
     lines = F.split(F.regexp_replace("csv_text", BYTE_ORDER_MARK, ""), r"\r?\n")
+    split = texts.select("file_name", F.array_remove(lines, "").alias("lines"))
+    return (
+        _with_layout(split.withColumn("header", F.get("lines", 0)))
+        .select("file_name", "layout", F.posexplode_outer("lines").alias("position", "line"))
+        .where("position > 0")
+        .select(*RECORD_COLUMNS)
+    )
+
+
+def _join_headers(text_lines: DataFrame) -> DataFrame:
+    """Records of single lines; a file's header is its line with the least ``position``.
+
+    Positions hold only within one scan, as files may be split differently the next time. So the
+    header is dropped by its text, and any repeats of it further down are put back.
+    """
+    headers = text_lines.groupBy("file_name").agg(
+        F.min_by("line", "position").alias("header"), F.count("*").alias("n_lines")
+    )
+    headers = materialize(_with_layout(headers))
+    lines = lookup_join(text_lines.drop("position"), headers, "file_name", "inner")
+    repeats = lines.where("line = header").select(*RECORD_COLUMNS)
+    repeats = repeats.exceptAll(headers.select("file_name", "header", "layout"))
+    return lines.where("line != header").select(*RECORD_COLUMNS).union(repeats)
 
-    def records(files: DataFrame) -> DataFrame:
-        split = files.select("file_name", F.array_remove(lines, "").alias("lines"))
-        return (
-            _with_layout(split.withColumn("header", F.get("lines", 0)))
-            .select("file_name", "layout", F.posexplode_outer("lines").alias("position", "line"))
-            .where("position > 0")
-            .select("file_name", "line", "layout")
-        )
 
+def records_of_texts(exports: DataFrame, skip: DataFrame | None = None) -> DataFrame:
+    """The data lines of files stored one per row, as ``file_name`` and ``csv_text``."""
+    texts = _without(exports, skip)
     is_large = F.octet_length("csv_text") > LARGE_FILE_BYTES
-    spread = records(exports.where(is_large)).hint("rebalance")
-    return records(exports.where(~is_large)).unionByName(spread)
+    spread = _split_texts(texts.where(is_large)).hint("rebalance")
+    return _split_texts(texts.where(~is_large)).unionByName(spread)
 
 
-def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty lines of a folder's files, with ``file_name`` and a sortable ``position``.
+def records_of_files(spark: SparkSession, path: str, skip: DataFrame | None = None) -> DataFrame:
+    """The data lines of a CSV file or of a folder of them.
 
-    Spark splits large files between tasks and drops a leading byte-order mark.
+    Small files are read whole and never shuffled. Large ones are read in splits, line by line,
+    where Spark itself drops a leading byte-order mark.
     """
-    return (
-        spark.read.text(folder, lineSep="\n")
+    file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
+    is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
+    texts = spark.read.text(path, wholetext=True).where(~is_large)
+    texts = texts.selectExpr(file_name, "value AS csv_text")
+    text_lines = (
+        spark.read.text(path, lineSep="\n")
+        .where(is_large)
         .selectExpr(
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            file_name,
             "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
             r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
         )
         .where("line != ''")
     )
-
-
-def records_of_lines(text_lines: DataFrame) -> DataFrame:
-    """The data lines of :func:`read_text_lines`; each file's first line is its header."""
-    headers = text_lines.groupBy("file_name").agg(
-        F.min("position").alias("header_position"),
-        F.min_by("line", "position").alias("header"),
-        F.count("*").alias("n_lines"),
-    )
-    return (
-        lookup_join(text_lines, materialize(_with_layout(headers)), "file_name", "inner")
-        .where("position != header_position")
-        .select("file_name", "line", "layout")
-    )
+    return _split_texts(_without(texts, skip)).union(_join_headers(_without(text_lines, skip)))
 
 
 def check_records(records: DataFrame) -> DataFrame:

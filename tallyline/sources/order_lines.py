@@ -13,7 +13,9 @@ from pyspark.sql.types import StringType
 
 from tallyline.functions.calendar import parse_date
 from tallyline.functions.numeric import double, finite
+from tallyline.storage.store import TableStore
 
+ORDER_LINES = "order_lines"
 MONEY = "decimal(18,2)"
 RAW_LINE_TYPES = {
     "order_id": "string",
@@ -34,7 +36,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table that a job has published in ``data_dir``, or else the Parquet table of that name."""
+    store = TableStore(spark, data_dir)
+    return store.read(name) if name in store else spark.read.parquet(table_path(data_dir, name))
 
 
 def require_columns(df: DataFrame, names: Iterable[str] = LINE_COLUMNS) -> DataFrame:
@@ -47,7 +51,7 @@ def require_columns(df: DataFrame, names: Iterable[str] = LINE_COLUMNS) -> DataF
 
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored order lines as they are, dates still unparsed."""
-    return require_columns(read_table(spark, data_dir, "order_lines")).select(*LINE_COLUMNS)
+    return require_columns(read_table(spark, data_dir, ORDER_LINES)).select(*LINE_COLUMNS)
 
 
 def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ shuffle, and only by its bytes. Joining lines back to their own aggregate, or a
 gets no help from it, so those joins salt their hot keys here.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,15 @@ def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df.hint("merge")
 
 
+def rows_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table whose keys are in a materialized batch.
+
+    If the batch is counted small, the table is only scanned and not shuffled.
+    """
+    wanted = broadcast_if_small(batch.select(*keys), batch.count())
+    return table.join(wanted, list(keys), "left_semi").select(*table.columns)
+
+
 def hot_keys(sizes: DataFrame, key: str, size: str, rows_per_part: int) -> DataFrame:
     """The keys to split, each with its number of parts. The list is bounded, and is broadcast."""
     parts = F.least(F.ceil(F.col(size) / rows_per_part), F.lit(MAX_PARTS)).cast("int")
@@ -45,16 +56,17 @@ def replicate(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
 
 
 def lookup_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Give each line the columns of its row in ``per_key``.
+    """Give each line the columns of its row in the materialized ``per_key``.
 
-    ``per_key`` is read twice, and its ``n_lines`` says how many lines have each key. A hot key's
-    lines are split by the partition they come from, which also separates identical lines.
+    A ``per_key`` that is counted small is broadcast. Otherwise its ``n_lines`` tells which keys are
+    hot, and their lines are split by the partition they come from, which also separates copies.
     """
-    hot = hot_keys(per_key, key, "n_lines", ROWS_PER_PART)
     facts = per_key.drop("n_lines")
-    placed = lines.withColumn("_origin", F.spark_partition_id())
-    return (
-        scatter(placed, hot, key, F.col("_origin"))
-        .join(replicate(facts, hot, key), [key, SALT], how)
-        .select(*lines.columns, *[name for name in facts.columns if name != key])
-    )
+    if facts.count() <= MAX_BROADCAST_ROWS:
+        joined = lines.join(F.broadcast(facts), key, how)
+    else:
+        hot = hot_keys(per_key, key, "n_lines", ROWS_PER_PART)
+        placed = lines.withColumn("_origin", F.spark_partition_id())
+        salted = scatter(placed, hot, key, F.col("_origin"))
+        joined = salted.join(replicate(facts, hot, key), [key, SALT], how)
+    return joined.select(*lines.columns, *[name for name in facts.columns if name != key])

@@ -6,13 +6,15 @@ slices of about equal size, each slice is summed on its own, and only the slice
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.numeric import ColumnOrName
 from tallyline.storage.scratch import materialize
 
 SLICE = "_slice"
+UP_TO_ROW = (Window.unboundedPreceding, Window.currentRow)
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def in_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -32,34 +34,41 @@ def running_totals(
     ``order`` must tell all rows of a group apart.
     """
     sliced = materialize(in_slices(df, [*by, *order]))
-
-    # One row per slice of a group, so these windows see no more rows than there are partitions.
-    slices = Window.partitionBy(*by).orderBy(SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    every = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    openings = (
-        sliced.groupBy(*by, SLICE)
-        .agg(*[F.sum(name).alias(name) for name in measures])
-        .select(
-            *by,
-            SLICE,
-            F.lit(True).alias("_opening"),
-            *[F.sum(name).over(every).alias(f"{name}_total") for name in measures],
-            *[F.sum(name).over(earlier).alias(name) for name in measures],
-        )
-    )
+    if sliced.rdd.getNumPartitions() <= 1:
+        # Adaptive execution has found the rows few enough for a single task.
+        group = Window.partitionBy(*by).orderBy(*order)
+        sums = _sums(measures, "so_far", group.rowsBetween(*UP_TO_ROW))
+        sums |= _sums(measures, "total", group.rowsBetween(*ALL_ROWS))
+        return sliced.withColumns(sums).drop(SLICE)
 
     # Each slice starts with an opening row that carries in all that came before it.
-    so_far = (
-        Window.partitionBy(*by, SLICE)
-        .orderBy(F.asc_nulls_last("_opening"), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    totals = {f"{name}_so_far": F.sum(name).over(so_far) for name in measures}
-    totals |= {f"{name}_total": F.first(f"{name}_total").over(so_far) for name in measures}
+    inside = Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_last("_opening"), *order)
+    inside = inside.rowsBetween(*UP_TO_ROW)
+    sums = _sums(measures, "so_far", inside)
+    sums |= {f"{name}_total": F.first(f"{name}_total").over(inside) for name in measures}
     return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns(totals)
+        sliced.unionByName(_openings(sliced, measures, by), allowMissingColumns=True)
+        .withColumns(sums)
         .where("_opening IS NULL")
         .drop("_opening", SLICE)
     )
+
+
+def _sums(measures: Sequence[str], suffix: str, frame: WindowSpec) -> dict[str, Column]:
+    return {f"{name}_{suffix}": F.sum(name).over(frame) for name in measures}
+
+
+def _openings(sliced: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per slice of a group: each measure's sum over the earlier slices, and the group's total.
+
+    These windows see no more rows of a group than there are partitions.
+    """
+    slices = Window.partitionBy(*by).orderBy(SLICE)
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    columns = {name: F.sum(name).over(earlier) for name in measures}
+    columns |= _sums(measures, "total", slices.rowsBetween(*ALL_ROWS))
+    return (
+        sliced.groupBy(*by, SLICE)
+        .agg(*[F.sum(name).alias(name) for name in measures])
+        .withColumns({**columns, "_opening": F.lit(True)})
+    )

@@ -5,7 +5,7 @@ count each distinct value map-side and find its place with distributed running t
 Input is in long form: a ``value`` column, optional group columns and an optional weight.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions.numeric import ColumnOrName, column, double
-from tallyline.functions.reshape import padded, stacked
+from tallyline.functions.reshape import Named, named_columns, padded, stacked
 from tallyline.stats.ordering import running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -100,15 +100,13 @@ def summarize_positions(positions: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
-def metric_values(df: DataFrame, metrics: Mapping[str, ColumnOrName], *keep) -> DataFrame:
+def metric_values(df: DataFrame, metrics: Named, *keep) -> DataFrame:
     """Several numeric expressions as ``(metric, value)`` rows beside the ``keep`` columns."""
-    doubles = {name: double(value) for name, value in metrics.items()}
+    doubles = {name: double(value) for name, value in named_columns(metrics).items()}
     return df.select(*keep, stacked(doubles, "metric", "value"))
 
 
-def summarize(
-    df: DataFrame, metrics: Mapping[str, ColumnOrName], weight: str | None = None
-) -> DataFrame:
+def summarize(df: DataFrame, metrics: Named, weight: str | None = None) -> DataFrame:
     """One summary row per named metric, also for those without values."""
     values = metric_values(df, metrics, *([weight] if weight else []))
     positions = value_positions(values, ["metric"], weight)

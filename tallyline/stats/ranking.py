@@ -22,6 +22,15 @@ def top_n_per_group(
     return df.withColumn(rank_as, rank).where(F.col(rank_as) <= n)
 
 
+def sample_rows(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """``n`` rows drawn without replacement, by a seeded hash of their unique ``key``.
+
+    Unlike a random number, the hash depends neither on row order nor on which tasks were retried.
+    """
+    lots = df.withColumn("_lot", F.xxhash64(F.lit(seed), key))
+    return top_n(lots, ["_lot", key], n, "draw").drop("_lot")
+
+
 def top_scores(
     df: DataFrame, score: str, keys: Sequence[str], n: int, rank_as: str = "rank"
 ) -> DataFrame:

@@ -82,6 +82,11 @@ class TableStore:
         """Where to load a saved MLlib model from."""
         return f"{self.folder}/{self.manifest['models'][name]}"
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends or upserts have spread over folders as a single one."""
+        with self.commit() as commit:
+            commit.replace(name, self.read(name))
+
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, which the current version does not read."""
         used = set(self.manifest["models"].values())

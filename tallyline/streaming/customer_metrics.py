@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tallyline.functions.numeric import double
 from tallyline.operators.customers import CHURN_DAYS, buyer_totals, is_churned, with_recency
 from tallyline.operators.lifetime_value import clv
+from tallyline.stats.joins import rows_matching
+from tallyline.storage.scratch import materialize
 from tallyline.storage.store import Commit, TableStore
 from tallyline.streaming.runner import once_per_message, run_stream
 
 CUSTOMERS = "customer_totals"
-LAST_BATCH = "customer_totals_last_batch"
 # Guest lines move the latest date too. Their null id cannot be a key, but a struct holding it can.
 BUYER_KEY = ["buyer"]
 
@@ -32,14 +33,14 @@ def _totals(lines: DataFrame) -> DataFrame:
 def track_customers(
     feed: DataFrame, history: DataFrame, store: TableStore, every: str | None = None
 ) -> DataFrame:
-    """Store the history's customers on the first run, then upsert those that each batch mentions."""
+    """Store the history's customers on the first run, then upsert those in each batch."""
     if CUSTOMERS not in store:
         with store.commit() as commit:
             commit.replace(CUSTOMERS, _totals(history))
 
     def add_batch(lines: DataFrame, commit: Commit) -> None:
-        added = commit.replace(LAST_BATCH, _totals(lines))
-        before = store.read(CUSTOMERS).join(added, BUYER_KEY, "left_semi")
+        added = materialize(_totals(lines))
+        before = rows_matching(store.read(CUSTOMERS), added, BUYER_KEY)
         merged = (
             before.unionByName(added)
             .groupBy(*BUYER_KEY)

@@ -2,11 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from tallyline.sources.order_lines import LINE_COLUMNS
+from tallyline.sources.order_lines import LINE_COLUMNS, ORDER_LINES
 from tallyline.storage.store import TableStore
-from tallyline.streaming.runner import once_per_message, run_stream
-
-LANDED = "landed_order_lines"
+from tallyline.streaming.runner import append_stream, once_per_message
 
 
 def land_order_lines(feed: DataFrame, store: TableStore, every: str | None = None) -> DataFrame:
@@ -14,5 +12,4 @@ def land_order_lines(feed: DataFrame, store: TableStore, every: str | None = Non
     lines = once_per_message(feed).selectExpr(
         "message_id", *LINE_COLUMNS, "datediff(date(sent_at), order_date) AS days_late"
     )
-    run_stream(LANDED, lines, store, lambda batch, commit: commit.append(LANDED, batch), every)
-    return store.read(LANDED, or_empty=lines.schema)
+    return append_stream(ORDER_LINES, lines, store, every)

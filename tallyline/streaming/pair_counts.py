@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import pairs
 from tallyline.operators.pairs import PAIR
-from tallyline.stats.joins import SALT, hot_keys, replicate, scatter
+from tallyline.stats.joins import SALT, hot_keys, replicate, rows_matching, scatter
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import Commit, TableStore
 from tallyline.streaming.runner import run_stream
@@ -15,16 +15,18 @@ PAIR_COUNTS = "sku_pair_counts"
 
 
 def new_pair_counts(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
-    """Orders per pair that ``arrived`` order-SKU rows complete, with each other or ``seen`` ones."""
+    """Orders per pair that the ``arrived`` items complete, among themselves or with ``seen``."""
     partners = arrived.withColumn("is_new", F.lit(True))
     if seen is not None:
-        earlier = seen.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
-        partners = partners.unionByName(materialize(earlier).withColumn("is_new", F.lit(False)))
+        orders = materialize(arrived.select("order_id").distinct())
+        earlier = materialize(rows_matching(seen, orders, ["order_id"]))
+        partners = partners.unionByName(earlier.withColumn("is_new", F.lit(False)))
     sizes = partners.groupBy("order_id").agg(F.count("*").alias("n_skus"))
     large = hot_keys(sizes, "order_id", "n_skus", pairs.SKUS_PER_PART)
     # A large order's SKUs are hashed into parts, and each arrival visits all of them.
     visits = replicate(arrived.withColumnRenamed("sku_id", "sku_a"), large, "order_id")
-    parts = scatter(partners.withColumnRenamed("sku_id", "sku_b"), large, "order_id", F.hash("sku_b"))
+    partners = partners.withColumnRenamed("sku_id", "sku_b")
+    parts = scatter(partners, large, "order_id", F.hash("sku_b"))
     # The join multiplies its input, so partitions must not be merged for being small beforehand.
     tasks = int(arrived.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = ["order_id", SALT]
@@ -48,7 +50,7 @@ def track_pair_counts(feed: DataFrame, store: TableStore, every: str | None = No
         counts = new_pair_counts(commit.append(SEEN_ITEMS, batch), store.get(SEEN_ITEMS))
         if PAIR_COUNTS in store:
             counts = materialize(counts)
-            before = store.read(PAIR_COUNTS).join(counts, list(PAIR), "left_semi")
+            before = rows_matching(store.read(PAIR_COUNTS), counts, PAIR)
             counts = before.union(counts).groupBy(*PAIR).agg(F.sum("n_orders").alias("n_orders"))
         commit.upsert(PAIR_COUNTS, counts, PAIR)
 

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from tallyline.functions.numeric import unit_price
 from tallyline.operators.pricing import outlier_side, price_quartiles
+from tallyline.stats.joins import lookup_join
 from tallyline.storage.store import TableStore
-from tallyline.streaming.runner import once_per_message, run_stream
+from tallyline.streaming.runner import append_stream, once_per_message
 
 QUARTILES = "sku_price_quartiles"
 ALERTS = "price_alerts"
@@ -23,12 +24,10 @@ def flag_price_outliers(
         with store.commit() as commit:
             commit.replace(QUARTILES, price_quartiles(history))
     flagged = (
-        feed.withColumn("unit_price", unit_price())
-        .join(store.read(QUARTILES), "sku_id")
+        lookup_join(feed, store.read(QUARTILES), "sku_id", "inner")
+        .withColumn("unit_price", unit_price())
         .select("message_id", "order_id", "sku_id", "unit_price", "p25", "p75")
         .withColumn("side", outlier_side("unit_price"))
         .where("side IS NOT NULL")
     )
-    alerts = once_per_message(flagged)
-    run_stream(ALERTS, alerts, store, lambda batch, commit: commit.append(ALERTS, batch), every)
-    return store.read(ALERTS, or_empty=alerts.schema)
+    return append_stream(ALERTS, once_per_message(flagged), store, every)

@@ -40,7 +40,10 @@ def run_stream(
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.progress.get(name, -1):
+        committed = store.progress.get(name, -1)
+        if batch_id < committed:
+            raise RuntimeError(f"The checkpoint of {name!r} is older than its table.")
+        if batch_id == committed:
             # Spark saves the stream's state only as the batch is read, so it must still be run.
             batch.write.format("noop").mode("append").save()
             return
@@ -60,6 +63,14 @@ def run_stream(
         query.stop()
 
 
+def append_stream(
+    name: str, stream: DataFrame, store: TableStore, every: str | None = None
+) -> DataFrame:
+    """:func:`run_stream` for a stream whose rows are appended to a table. Returns the table."""
+    run_stream(name, stream, store, lambda batch, commit: commit.append(name, batch), every)
+    return store.read(name, or_empty=stream.schema)
+
+
 def _with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 

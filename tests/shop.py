@@ -27,7 +27,10 @@ SCHEMAS = {
         **dict.fromkeys(("l_orderkey", "l_partkey", "l_suppkey"), pa.int64()),
         **dict.fromkeys(("l_quantity", "l_extendedprice"), pa.float64()),
     },
-    "orders": {"o_orderkey": pa.int64(), "o_custkey": pa.int64(), "o_orderdate": pa.timestamp("us")},
+    "orders": {
+        **dict.fromkeys(("o_orderkey", "o_custkey"), pa.int64()),
+        "o_orderdate": pa.timestamp("us"),
+    },
     "supplier": {"s_suppkey": pa.int64(), "s_nationkey": pa.int32()},
     "nation": {"n_nationkey": pa.int32(), "n_name": pa.string()},
 }

@@ -38,14 +38,14 @@ def dense_correlations(lines):
 
 class TestTreatedAsHuge:
     @pytest.mark.parametrize("case", CORRELATION_CASES)
-    def test_top_correlations_cover_pairs_that_are_never_listed(self, splitting_spark, shop_with, case):
+    def test_top_correlations_cover_unlisted_pairs(self, splitting_spark, shop_with, case):
         lines = CORRELATION_CASES[case]
         cells = [(a, b, r) for (a, b), r in dense_correlations(lines).items() if round(r, 9) < 1]
         best = sorted(cells, key=lambda cell: (-round(cell[2], 9), cell[:2]))[:30]
         found = PLANS["top_correlated_sku_pairs"](splitting_spark, shop_with(lines)).collect()
         assert_same_rows(found, [(rank, *cell) for rank, cell in enumerate(best, start=1)])
 
-    def test_a_giant_order_counts_towards_links_without_being_paired(self, splitting_spark, shop_with):
+    def test_a_giant_order_still_counts_towards_links(self, splitting_spark, shop_with):
         data = shop_with(CORRELATION_CASES["one order holds nearly everything"])
         groups = PLANS["sku_affinity_groups"](splitting_spark, data)
         assert groups.count() > 5
@@ -69,15 +69,20 @@ def test_a_large_order_is_paired_whole_in_small_tiles(spark, shop_with):
 
 def test_itemsets_of_every_size_meet_the_support_exactly(spark, shop_with):
     rng = random.Random(8)
-    contents = [set("uvwxyz")] * 7 + [set(rng.sample("abcdefgu", rng.randrange(6))) for _ in range(93)]
+    contents = [set("uvwxyz")] * 7
+    contents += [set(rng.sample("abcdefgu", rng.randrange(6))) for _ in range(93)]
     lines = [line(f"o{n}", sku=sku) for n, basket in enumerate(contents) for sku in basket]
     lines += [line(f"o{n}", sku="returned", units=units) for n in range(100) for units in (2, -2)]
     counts = Counter(
-        subset for basket in contents for k in range(1, 7) for subset in combinations(sorted(basket), k)
+        subset
+        for basket in contents
+        for size in range(1, 7)
+        for subset in combinations(sorted(basket), size)
     )
     # As doubles, 0.07 * 100 is just above 7.
     found = PLANS["frequent_itemsets"](spark, shop_with(lines), min_support=0.07).collect()
-    assert_same_rows(found, [(",".join(s), len(s), n, n / 100) for s, n in counts.items() if n >= 7])
+    expected = [(",".join(skus), len(skus), n, n / 100) for skus, n in counts.items() if n >= 7]
+    assert_same_rows(found, expected)
 
 
 def test_the_published_moments_fill_the_unlisted_cells(spark, shop_with, output):

@@ -37,6 +37,16 @@ def test_the_dashboard_takes_pages_and_settings(spark, data, output):
     assert "sales_trends_page" not in store
 
 
+def test_loaded_lines_can_be_compacted_and_analysed(spark, tmp_path, output, capsys):
+    for export in (tmp_path / "monday.csv", tmp_path / "tuesday.csv"):
+        export.write_text("warehouse_name,placed_gmv\nNorth,1.25\n")
+        main(["load_order_exports", str(export), "--csv-files", "--output-dir", output])
+    capsys.readouterr()
+    main(["compact", output, "order_lines"])
+    assert capsys.readouterr().out.count(f"{output}/order_lines/") == 2
+    assert PLANS["warehouse_performance"](spark, output).collect() == [("North", 2, 2.5, None)]
+
+
 def test_an_unknown_command_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_job", "anywhere"])

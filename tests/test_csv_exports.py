@@ -9,7 +9,7 @@ from tallyline import TableStore
 from tallyline.incremental import exports
 from tallyline.plans.loading import load_order_exports
 from tallyline.plans.loading_sql import LOAD_ORDER_EXPORTS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.shop import HEADER, add_file, messy_tables
 
 LONG_NOTE = '"' + 'so, ""long"" ' * 50_000 + '"'
@@ -52,7 +52,8 @@ def load(request, spark, tmp_path, output):
 
 
 def test_every_line_is_accepted_or_set_aside_whole(spark, load, output):
-    accepted = load(export="\r\n".join(["\ufeff", "sku_id,quantity,note", *ACCEPTED, "", *REJECTED]))
+    lines = ["\ufeff", "sku_id,quantity,note", *ACCEPTED, "", *REJECTED]
+    accepted = load(export="\r\n".join(lines))
     loaded = [tuple(row) for row in accepted.select("sku_id", "quantity").collect()]
     assert sorted(loaded, key=str) == sorted(ACCEPTED.values(), key=str)
     store = TableStore(spark, output)
@@ -82,9 +83,14 @@ def test_no_file_is_loaded_twice_across_reruns_and_stops(load, stop_at_commit):
 
 
 class TestLargeFiles:
-    def test_files_split_between_tasks_keep_their_header(self, splitting_spark, messy_shop, tmp_path):
+    def test_split_files_keep_their_header(self, splitting_spark, messy_shop, tmp_path_factory):
+        landing, from_files, from_table = (tmp_path_factory.mktemp("csv") for _ in range(3))
         for export in messy_tables(seed=1)["order_exports"]:
-            (tmp_path / export["file_name"]).write_bytes(export["csv_text"].encode())
+            (landing / export["file_name"]).write_bytes(export["csv_text"].encode())
         splitting_spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-        loaded = load_order_exports(splitting_spark, str(tmp_path), csv_files=True)
+        loaded = load_order_exports(splitting_spark, landing, from_files, csv_files=True)
         assert_matches_sql(loaded, LOAD_ORDER_EXPORTS, messy_shop)
+
+        load_order_exports(splitting_spark, messy_shop, from_table)
+        stores = [TableStore(splitting_spark, folder) for folder in (from_files, from_table)]
+        assert_same_rows(*[store.read(exports.REJECTED).collect() for store in stores])

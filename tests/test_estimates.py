@@ -61,7 +61,8 @@ def test_column_profile(spark, data):
 
 def test_active_customers(spark, data, output):
     buyers = defaultdict(list)
-    for user, day in read_order_lines(spark, data).select("user_id", "order_date").dropna().collect():
+    visits = read_order_lines(spark, data).select("user_id", "order_date").dropna()
+    for user, day in visits.collect():
         monday = day - timedelta(day.weekday())
         labels = (str(day), f"{monday}/{monday + timedelta(6)}", str(day)[:7], str(day)[:4])
         for period in zip(("day", "week", "month", "year"), labels):
@@ -101,14 +102,14 @@ def test_the_sample_is_repeatable_and_scored_among_all_customers(spark, messy_sh
     segmented = PLANS["rfm_segmentation"](spark, messy_shop)
     drawn = sorted(sample.collect())
     assert [row.draw for row in drawn] == list(range(1, 11))
-    assert len({row[1:] for row in drawn} & set(segmented.select(sample.columns[1:]).collect())) == 10
+    everyone = set(segmented.select(sample.columns[1:]).collect())
+    assert len({row[1:] for row in drawn} & everyone) == 10
     assert sorted(rfm.sample_customers(segmented.repartition(5)).collect()) == drawn
 
 
 def test_every_customer_is_drawn_about_equally_often(spark, shop_with):
     data = shop_with([line(user=f"u{n}") for n in range(10) for _ in range(1 + 20 * (n == 0))])
     segmented = PLANS["rfm_segmentation"](spark, data)
-    draws = Counter(
-        row.user_id for seed in range(40) for row in rfm.sample_customers(segmented, 5, seed).collect()
-    )
+    samples = [rfm.sample_customers(segmented, 5, seed).collect() for seed in range(40)]
+    draws = Counter(row.user_id for sample in samples for row in sample)
     assert len(draws) == 10 and all(10 <= count <= 30 for count in draws.values())

@@ -7,7 +7,7 @@ from tallyline.incremental import cohorts, corrections
 from tallyline.operators.corrections import monthly_cells
 from tallyline.plans.registry import PLANS
 from tallyline.sources.feed import stream_feed
-from tallyline.streaming.landing import LANDED, land_order_lines
+from tallyline.streaming.landing import land_order_lines
 from tallyline.streaming.pair_counts import PAIR_COUNTS
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
 from tests.shop import add_file, correction, line, message, messy_tables
@@ -52,7 +52,8 @@ def test_a_late_older_correction_does_not_undo_a_delete(spark, shop_with, output
     data = shop_with([line(), line(), line(sku="b")], order_corrections=[newer])
     PLANS["merge_order_corrections"](spark, data, output)
 
-    late = [correction(2, "upsert", "2025-10-01"), *[correction(3, "hold")] * 2, correction(4, sku=None)]
+    invalid = [correction(3, "hold"), correction(3, "hold"), correction(4, sku=None)]
+    late = [correction(2, "upsert", "2025-10-01"), *invalid]
     merged = PLANS["merge_order_corrections"](spark, shop_with(order_corrections=late), output)
     assert [row.sku_id for row in merged.collect()] == ["b"]
     rejected = TableStore(spark, output).read(corrections.REJECTED)
@@ -94,7 +95,7 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, shop_with, output):
     add_file(data, "order_line_feed", [message(1), message(2)])
     store = TableStore(spark, output)
     landed = land_order_lines(stream_feed(spark, data, bytes_per_batch=1), store)
-    assert (landed.count(), store.progress[LANDED]) == (2, 1)
+    assert (landed.count(), store.progress["order_lines"]) == (2, 1)
 
 
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):

@@ -41,7 +41,8 @@ KNOWN_COLUMNS = {
     "sku_demand_forecast": (
         "forecast_quantity",
         f"""WITH {LINES}, aged AS (
-                SELECT *, max(order_date) OVER () AS latest, date_diff('month', order_date, latest) age
+                SELECT *, max(order_date) OVER () AS latest,
+                       date_diff('month', order_date, latest) AS age
                 FROM lines WHERE sku_id IS NOT NULL AND order_date IS NOT NULL)
             SELECT sku_id, strftime(latest - to_months(back::INT), '%Y-%m') AS month,
                    coalesce(sum(quantity) FILTER (age = back), 0) AS actual_quantity,
@@ -72,7 +73,8 @@ def test_churn_model_beats_recency_and_any_constant(spark, sample_data, output):
     data = str(sample_data / "sf0.01")
     scored = PLANS["churn_prediction"](spark, data, output)
     rows = scored.toPandas()
-    model, recency = (auc(rows[c], rows.churned) for c in ("churn_probability", "recency_at_cutoff"))
+    model = auc(rows.churn_probability, rows.churned)
+    recency = auc(rows.recency_at_cutoff, rows.churned)
     assert model > recency
     assert ((rows.churn_probability - rows.churned) ** 2).mean() < rows.churned.var(ddof=0)
     written = backtest(spark, output, "churn_backtest", "auc")
@@ -104,7 +106,7 @@ def test_demand_model_beats_last_year(spark, sample_data, output, scale):
 def test_held_out_lines_do_not_move_the_predictions(spark, shop_with, name):
     predicted, statement = KNOWN_COLUMNS[name]
     lines = [*messy_lines(random.Random(4), 400), line(day="2024-12-31")]
-    windfall = [line(user=f"u{n}", day="2024-10-02", sku=f"s{n}", units=90, gmv=900) for n in range(30)]
+    windfall = [line("big", f"u{n}", "2024-10-02", f"s{n}", 90, 900) for n in range(30)]
     predictions = []
     for data in (shop_with(lines), shop_with(lines + windfall)):
         result = PLANS[name](spark, data)
@@ -125,6 +127,22 @@ def test_too_short_a_history_still_gives_predictions(spark, shop_with, name, day
     assert all(0 <= row[predicted] < math.inf for row in result.collect())
 
 
+def test_the_outlooks_are_what_a_later_backtest_would_predict(spark, shop_with):
+    history = [*messy_lines(random.Random(4), 400), line(day="2024-12-31")]
+    today = shop_with(history)
+    outlooks = {name: PLANS[name](spark, today) for name in PLANS if name.endswith("_outlook")}
+    for outlook, backtested, later, columns in [
+        ("customer_outlook", "churn_prediction", "2025-04-01", ["user_id"]),
+        ("customer_outlook", "customer_spend_prediction", "2025-12-31", ["user_id"]),
+        ("sku_demand_outlook", "sku_demand_forecast", "2025-03-01", ["sku_id", "month"]),
+    ]:
+        columns = [*columns, KNOWN_COLUMNS[backtested][0]]
+        hindsight = PLANS[backtested](spark, shop_with([*history, line(day=later)]))
+        expected = {row[:-1]: row[-1] for row in hindsight.select(columns).collect()}
+        found = {row[:-1]: row[-1] for row in outlooks[outlook].select(columns).collect()}
+        assert found == approx(expected, abs=1e-4)
+
+
 def check_recommendations(spark, data, output):
     """Check each customer's list against the lines. Returns the hits and those of popularity."""
     with duck(data) as connection:
@@ -162,7 +180,7 @@ def test_recommendations_beat_popularity(spark, sample_data, output):
 
 class TestRecommendationsOnOddInput:
     @pytest.mark.parametrize("n_orders", [0, 1, 300])
-    def test_lists_are_full_or_hold_every_candidate(self, splitting_spark, shop_with, output, n_orders):
+    def test_lists_are_as_long_as_possible(self, splitting_spark, shop_with, output, n_orders):
         lines = messy_lines(random.Random(5), n_orders)
         lines += [line(day="2020-01-01"), line(day="2024-12-01")] if n_orders else []
         check_recommendations(splitting_spark, shop_with(lines), output)

@@ -12,7 +12,7 @@ STATED_PLANS = [name for name in PLANS if sql_of(name)]
 
 @pytest.fixture(scope="class")
 def comparisons(request, setting):
-    """The selected comparisons of a class. They run side by side, as each leaves most cores idle."""
+    """A class's selected comparisons, run side by side because each leaves most cores idle."""
     session, data_dir = setting
 
     def compare(name):

@@ -1,11 +1,13 @@
 """Pages and reports publish whole, consistent tables, also from degenerate lines."""
 
 import random
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyline import TableStore
+from tallyline.concurrency import concurrently
 from tallyline.plans import catalog, dashboard, reports
 from tallyline.plans.loading import strict_date_check
 from tallyline.plans.registry import PLANS
@@ -22,7 +24,9 @@ DEGENERATE_SHOPS = {
         for n in range(7)
         for day in ("2024-01-01", "2024-01-09")
     ],
-    "only returns": [line(f"o{n % 4}", f"u{n % 5}", sku=f"s{n}", units=-n, gmv=-n * n) for n in range(9)],
+    "only returns": [
+        line(f"o{n % 4}", f"u{n % 5}", sku=f"s{n}", units=-n, gmv=-n * n) for n in range(9)
+    ],
 }
 QUICK_PAGES = ["sales_trends_page", "time_based_page"]
 
@@ -30,9 +34,12 @@ QUICK_PAGES = ["sales_trends_page", "time_based_page"]
 def assert_tables_match_their_queries(spark, data, output, names):
     catalog.publish_tables(spark, data, output, names)
     store = TableStore(spark, output)
-    for name in names:
-        if name in PLANS and sql_of(name):
-            assert_matches_sql(store.read(name), sql_of(name), data)
+    checks = [
+        partial(assert_matches_sql, store.read(name), sql_of(name), data)
+        for name in names
+        if name in PLANS and sql_of(name)
+    ]
+    concurrently(spark, *checks)
 
 
 @pytest.mark.parametrize("case", DEGENERATE_SHOPS)
@@ -95,7 +102,7 @@ def test_missing_columns_are_named(spark, tmp_path):
         dashboard.data_overview_page(spark, str(tmp_path))
 
 
-def test_the_batch_report_resumes_from_a_folder_of_files(spark, tmp_path_factory, output, stop_at_commit):
+def test_a_stopped_batch_report_resumes(spark, tmp_path_factory, output, stop_at_commit):
     landing = tmp_path_factory.mktemp("landing")
     # The last line is damaged on purpose.
     (landing / "a.csv").write_text(f'{HEADER}\no,u,2024-05-01,s,w,1,2.50\no,u,,t,w,1,1\n"o')
@@ -113,4 +120,4 @@ def test_typed_lines_are_published_only_on_a_pass(spark, shop_with, output, day,
     findings = strict_date_check(spark, shop_with([line(), line(day=None), line(day=day)]), output)
     store = TableStore(spark, output)
     assert store.read("date_verdict").first().verdict == verdict
-    assert findings.isEmpty() == ("typed_order_lines" in store) == (verdict == "pass")
+    assert findings.isEmpty() == ("order_lines" in store) == (verdict == "pass")

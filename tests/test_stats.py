@@ -36,7 +36,8 @@ class TestOrderedStatistics:
             sums = list(accumulate(row[2] for row in group))
             expected += [(*row, so_far, sums[-1]) for row, so_far in zip(group, sums)]
         totals = running_totals(table, [F.desc("step")], ["value"], ["key"])
-        assert_same_rows(totals.select(*table.columns, "value_so_far", "value_total").collect(), expected)
+        found = totals.select(*table.columns, "value_so_far", "value_total")
+        assert_same_rows(found.collect(), expected)
 
     def test_one_group_is_spread_over_all_slices(self, splitting_spark):
         table = splitting_spark.range(4000).withColumn("key", F.lit("hot"))
@@ -51,7 +52,7 @@ class TestOrderedStatistics:
         expected = [None if math.isnan(figure) else figure for figure in values.describe()]
         assert list(summarize(table, {"x": "x"}, "weight").first())[1:] == approx(expected)
 
-    @pytest.mark.parametrize("values", [[1, 2, 3, 4, 5, 6, 7], [3], [2, 2, 2], [1, 9], [1] * 8 + [2, 3]])
+    @pytest.mark.parametrize("values", [[*range(7)], [3], [2, 2, 2], [1, 9], [1] * 8 + [2, 3]])
     def test_equal_count_bins_follow_the_rank_formula(self, splitting_spark, values):
         table = splitting_spark.createDataFrame([(value,) for value in values], "value int")
         cuts = value_positions(table).agg(bin_cuts(5)).first()[0]
@@ -64,7 +65,8 @@ class TestHotKeys:
     def test_lookup_join_equals_a_plain_join(self, splitting_spark):
         keys = ["hot"] * 200 + [None] * 50 + [f"k{n % 7}" for n in range(50)]
         lines = splitting_spark.createDataFrame([(key, 1) for key in keys], "key string, x int")
-        per_key = lines.where("key != 'k0'").groupBy("key").agg(F.count("*").alias("n_lines"), F.sum("x"))
+        per_key = lines.groupBy("key").agg(F.count("*").alias("n_lines"), F.sum("x"))
+        per_key = per_key.where("key != 'k0'")
         for how in ("left", "inner"):
             expected = lines.join(per_key.drop("n_lines"), "key", how).collect()
             assert_same_rows(joins.lookup_join(lines, per_key, "key", how).collect(), expected)
@@ -104,7 +106,9 @@ def test_a_value_on_an_inner_edge_falls_in_the_upper_bin(spark, kind, number):
 @pytest.mark.parametrize("weight", [None, "weight"])
 def test_correlation_matrix_matches_pandas(spark, weight):
     rng = random.Random(1)
-    rows = [(rng.random(), rng.choice([None, rng.random()]), 0.1, rng.randint(1, 5)) for _ in range(60)]
+    rows = [
+        (rng.random(), rng.choice([None, rng.random()]), 0.1, rng.randint(1, 5)) for _ in range(60)
+    ]
     table = spark.createDataFrame(rows, "x double, y double, flat double, weight int")
     observed = [row[:3] for row in rows for _ in range(row[3] if weight else 1)]
     expected = pd.DataFrame(observed, columns=["x", "y", "flat"]).corr()

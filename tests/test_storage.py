@@ -44,9 +44,9 @@ def test_upserts_and_deletes_survive_folding(spark, table, output, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
     publish("sales", table(("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0)), output)
     store = TableStore(spark, output)
-    for rows, deleted in [([("a", 1)], "b"), ([("d", 1)], "c"), ([("c", 3)], "d"), ([("a", 4)], "x")]:
+    for row, deleted in [(("a", 1), "b"), (("d", 1), "c"), (("c", 3), "d"), (("a", 4), "x")]:
         with store.commit() as commit:
-            commit.upsert("sales", table(*rows), ["key"], delete=table((deleted, None)))
+            commit.upsert("sales", table(row), ["key"], delete=table((deleted, None)))
 
     assert sorted(TableStore(spark, output).read("sales").collect(), key=str) == [
         ("a", 4),

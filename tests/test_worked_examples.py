@@ -6,7 +6,7 @@ import pytest
 from pytest import approx
 
 from tallyline import TableStore, read_order_lines, typed_lines
-from tallyline.operators import itemsets, pricing, seasonality, skus
+from tallyline.operators import pricing, seasonality, skus
 from tallyline.plans.registry import PLANS
 from tallyline.sources.order_lines import read_raw_lines
 from tests.shop import BAD_DATES, line, write_tables
@@ -133,9 +133,9 @@ def test_the_sku_crossing_a_cut_falls_in_the_later_class(spark, totals, classes)
 
 
 def test_churn_starts_after_ninety_days(spark, shop_with):
-    ago = {"today": 0, "ninety": 90, "ninety-one": 91}
-    data = shop_with([line(user=u, day=str(date(2024, 6, 1) - timedelta(n))) for u, n in ago.items()])
-    assert [row.user_id for row in PLANS["churned_customers"](spark, data).collect()] == ["ninety-one"]
+    lines = [line(user=f"u{n}", day=str(date(2024, 6, 1) - timedelta(n))) for n in (0, 90, 91)]
+    churned = PLANS["churned_customers"](spark, shop_with(lines))
+    assert [row.user_id for row in churned.collect()] == ["u91"]
 
 
 def test_the_moving_mean_counts_rows_across_gaps(spark, shop_with):
@@ -148,7 +148,8 @@ def test_idle_years_count_as_no_growth(spark, shop_with):
     gappy = [line(day="2020-05-01", gmv=100), line(day="2022-05-01", gmv=150)]
     steady = [line(day=f"{year}-05-01", sku="b") for year in range(2020, 2024)]
     growth = PLANS["sku_yearly_growth"](spark, shop_with(gappy + steady))
-    assert lookup(growth, "sku_id", "n_changes", "mean_growth") == approx({("a", 3): 1 / 6, ("b", 3): 0})
+    means = lookup(growth, "sku_id", "n_changes", "mean_growth")
+    assert means == approx({("a", 3): 1 / 6, ("b", 3): 0})
 
 
 def monthly_lines(units):
@@ -177,6 +178,17 @@ def test_the_seasonality_matrix_has_a_column_per_year(spark, shop_with):
     assert sorted(matrix.collect()) == [(1, 20.0, None), (2, None, 10.0)]
 
 
+def test_the_cohort_matrix_has_a_column_per_period(spark, small_shop):
+    matrix = PLANS["cohort_matrix"](spark, small_shop)
+    assert matrix.columns == ["cohort", "0", "1", "12"]
+    assert sorted(matrix.collect())[:2] == [("2022-09", 1, 0.5, 0.5), ("2022-10", 1, None, None)]
+
+
+def test_abc_classes_by_quantity(spark, small_shop):
+    counts = PLANS["abc_summary"](spark, small_shop, value="quantity")
+    assert lookup(counts, "abc_class", "n_skus") == {"A": 2, "B": 1, "C": 1}
+
+
 def test_only_exact_real_dates_parse(spark, shop_with):
     data = shop_with([line(day=day) for day in ("2024-02-29", "", None, *BAD_DATES)])
     parsed = [row.order_date for row in read_order_lines(spark, data).collect()]
