@@ -36,6 +36,7 @@ def latest_month(cells: DataFrame) -> int:
 
 def catalogue_seasons(history: DataFrame) -> list[float]:
     """From January: the median ratio of a month's total units to those of the year around it."""
+    # The window runs over one row per calendar month, and twelve rows come back.
     around = Window.orderBy("month_no").rangeBetween(-6, 6)
     ratios = (
         history.groupBy("month_no")

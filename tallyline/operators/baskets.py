@@ -9,6 +9,8 @@ from tallyline.stats.ranking import top_n
 from tallyline.storage.scratch import materialize
 
 SEPARATOR = ","
+# A longer list of SKUs chosen by their lines is narrowed down by counting their orders.
+MAX_UNVERIFIED_SKUS = 1024
 
 
 def sku_list(skus: ColumnOrName) -> Column:
@@ -36,6 +38,29 @@ def sku_line_counts(lines: DataFrame) -> DataFrame:
     return materialize(item_lines(lines).groupBy("sku_id").agg(F.count("*").alias("n_lines")))
 
 
+def common_skus(lines: DataFrame, line_counts: DataFrame, min_orders: int) -> tuple[DataFrame, int]:
+    """The SKUs in ``min_orders`` orders or more, and how many they are.
+
+    A short list may include SKUs that only have enough lines, as they cost less than finding out.
+    """
+    skus = line_counts.where(F.col("n_lines") >= min_orders)
+    n_skus = skus.count()
+    if n_skus <= MAX_UNVERIFIED_SKUS:
+        return skus, n_skus
+    skus = materialize(
+        lines_of(lines, skus, n_skus)
+        .groupBy("sku_id")
+        .agg(F.count_distinct("order_id").alias("n_orders"))
+        .where(F.col("n_orders") >= min_orders)
+    )
+    return skus, skus.count()
+
+
+def lines_of(lines: DataFrame, skus: DataFrame, n_skus: int) -> DataFrame:
+    """The :func:`item_lines` of the given SKUs, of which there are at most ``n_skus``."""
+    return item_lines(lines).join(broadcast_if_small(skus, n_skus), "sku_id", "left_semi")
+
+
 def totals_and_baskets(lines: DataFrame) -> DataFrame:
     """Each order's totals and its basket: the SKUs left with positive units after returns.
 

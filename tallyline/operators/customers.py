@@ -184,6 +184,7 @@ def churn_history(customer_months: DataFrame, churn_days: int = CHURN_DAYS) -> D
             lapse_day, if(next_month <= lapse_month, NULL, 'lapsed')
         ) AS (day, event)"""
     )
+    # From here on there are at most four rows per calendar day.
     months = (
         events.where("event IS NOT NULL")
         .groupBy("day", "event")

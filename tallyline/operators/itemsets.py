@@ -21,13 +21,23 @@ from pyspark.sql import functions as F
 
 from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import as_written, comparable, denoised, ratio
-from tallyline.operators.baskets import count_orders, order_items, sku_line_counts, sku_list
+from tallyline.operators.baskets import (
+    common_skus,
+    count_orders,
+    lines_of,
+    order_items,
+    sku_line_counts,
+    sku_list,
+)
 from tallyline.stats.joins import broadcast_if_small
 from tallyline.stats.ranking import mark_top_scores, top_n_per_group, top_scores
 from tallyline.storage.scratch import materialize
 
 MIN_SUPPORT = 0.01
 SIDES = ("antecedent", "consequent")
+# Ways to split a set of SKUs, as bit masks of those that go to the consequent.
+ALL_SPLITS = "sequence(1L, shiftleft(1L, size(skus)) - 2)"
+SINGLE_CONSEQUENTS = "transform(skus, (sku, place) -> shiftleft(1L, place))"
 
 
 @dataclass(frozen=True)
@@ -45,8 +55,8 @@ class Level:
 class FrequentSets:
     """The result of :func:`mine`.
 
-    ``baskets`` keeps of each order only the SKUs with enough lines to be frequent. However large
-    an order is, there are at most the mean lines per order over the minimum support of those.
+    ``baskets`` keeps of each order only the SKUs common enough to be in a frequent set. The support
+    bounds their number, however large the order and the catalogue are.
     """
 
     n_baskets: int
@@ -84,9 +94,8 @@ def mine(lines: DataFrame, min_support: float = MIN_SUPPORT, min_orders: int = 1
         spark, lambda: count_orders(lines), lambda: sku_line_counts(lines)
     )
     threshold = max(min_orders, math.ceil(as_written(min_support) * n_baskets))
-    common = line_counts.where(F.col("n_lines") >= threshold)
     baskets = materialize(
-        order_items(lines.join(broadcast_if_small(common, common.count()), "sku_id", "left_semi"))
+        order_items(lines_of(lines, *common_skus(lines, line_counts, threshold)))
         .where("quantity > 0")
         .repartition("order_id")
         .groupBy("order_id")
@@ -124,15 +133,15 @@ def _at_least(numerator: str, denominator: str, threshold: float) -> Column:
     )
 
 
-def _rules(frequent: FrequentSets, min_confidence: float, min_lift: float) -> DataFrame:
-    """Every split of a frequent set that meets the thresholds, with both sides as arrays."""
+def _rules(
+    frequent: FrequentSets, min_confidence: float, min_lift: float, masks: str = ALL_SPLITS
+) -> DataFrame:
+    """The splits of frequent sets that meet the thresholds, with both sides as arrays."""
     counts = frequent.counts()
-    splits = counts.where("size(skus) > 1").selectExpr(
-        "*", "explode(sequence(1L, shiftleft(1L, size(skus)) - 2)) AS mask"
-    )
+    splits = counts.where("size(skus) > 1").selectExpr("*", f"explode({masks}) AS mask")
     rules = splits.selectExpr(
-        "filter(skus, (sku, place) -> getbit(mask, place) = 1) AS antecedent",
-        "filter(skus, (sku, place) -> getbit(mask, place) = 0) AS consequent",
+        "filter(skus, (sku, place) -> getbit(mask, place) = 0) AS antecedent",
+        "filter(skus, (sku, place) -> getbit(mask, place) = 1) AS consequent",
         "n_orders AS n_both",
         f"{frequent.n_baskets}L AS n_all",
     )
@@ -190,8 +199,7 @@ def cross_sell(frequent: FrequentSets, n: int = 3) -> DataFrame:
     lacks. A later offer has ``n`` better ones before it, so it could not be among the best overall.
     """
     offers = materialize(
-        _rules(frequent, min_confidence=0, min_lift=1)
-        .where("size(consequent) = 1")
+        _rules(frequent, min_confidence=0, min_lift=1, masks=SINGLE_CONSEQUENTS)
         .withColumns({"weakness": -comparable("lift"), "sku_id": F.get("consequent", 0)})
         .groupBy("antecedent")
         .agg(F.expr("sort_array(collect_list(struct(weakness, sku_id, lift))) AS offers"))

@@ -93,7 +93,8 @@ def factor_fit(customers: DataFrame) -> DataFrame:
         )
     )
     listed = F.array_position(F.lit(list(FACTORS)), F.col("factor"))
-    place = F.row_number().over(Window.orderBy(comparable("fit.r2").desc(), listed))
+    four_fits = Window.orderBy(comparable("fit.r2").desc(), listed)
+    place = F.row_number().over(four_fits)
     return fits.select(
         "factor",
         "n_customers",

@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import as_written
-from tallyline.operators.baskets import count_orders, item_lines, sku_line_counts
-from tallyline.stats.joins import SALT, broadcast_if_small, hot_keys, replicate, scatter
+from tallyline.operators.baskets import (
+    common_skus,
+    count_orders,
+    item_lines,
+    lines_of,
+    sku_line_counts,
+)
+from tallyline.stats.joins import SALT, hot_keys, replicate, scatter
 from tallyline.stats.ranking import top_n
 from tallyline.storage.scratch import materialize
 
@@ -90,7 +96,7 @@ def pair_totals(items: DataFrame, large: DataFrame) -> DataFrame:
 
 def _pairs_among(lines: DataFrame, skus: DataFrame, n_skus: int) -> DataFrame:
     """``n_orders`` for the pairs of the given SKUs, of which there are at most ``n_skus``."""
-    kept = item_lines(lines).join(broadcast_if_small(skus, n_skus), "sku_id", "left_semi")
+    kept = lines_of(lines, skus, n_skus)
     large = OrderSizes.of(kept).large if n_skus > 2 * SKUS_PER_PART else None
     tiled = _in_tiles(kept.select("order_id", "sku_id"), large)
     return _pairs_of_tiles(tiled).groupBy(*PAIR).agg(F.count("*").alias("n_orders"))
@@ -107,11 +113,10 @@ def top_pairs(lines: DataFrame, n: int = 10) -> DataFrame:
     head = counts.orderBy(F.desc("n_lines"), "sku_id").limit(TRIAL_SKUS)
     trial = materialize(top_n(_pairs_among(lines, head, TRIAL_SKUS), by_count, n))
     last = trial.where(F.col("rank") == n).first()
-    contenders = counts.where(F.col("n_lines") >= (last.n_orders if last else 1))
-    n_contenders = contenders.count()
-    if n_contenders <= TRIAL_SKUS:
+    min_orders = last.n_orders if last else 1
+    if counts.where(F.col("n_lines") >= min_orders).count() <= TRIAL_SKUS:
         return trial
-    return top_n(_pairs_among(lines, contenders, n_contenders), by_count, n)
+    return top_n(_pairs_among(lines, *common_skus(lines, counts, min_orders)), by_count, n)
 
 
 def frequent_pairs(lines: DataFrame, min_support: float = 0.002) -> DataFrame:
@@ -120,9 +125,8 @@ def frequent_pairs(lines: DataFrame, min_support: float = 0.002) -> DataFrame:
         lines.sparkSession, lambda: count_orders(lines), lambda: sku_line_counts(lines)
     )
     min_orders = math.ceil(as_written(min_support) * total)
-    contenders = counts.where(F.col("n_lines") >= min_orders)
     return (
-        _pairs_among(lines, contenders, contenders.count())
+        _pairs_among(lines, *common_skus(lines, counts, min_orders))
         .where(F.col("n_orders") >= min_orders)
         .withColumn("total_orders", F.lit(total).cast("long"))
     )

@@ -22,7 +22,7 @@ from tallyline.operators.pairs import PAIR, OrderSizes, pair_totals
 from tallyline.operators.skus import best_sellers
 from tallyline.stats.components import connected_components
 from tallyline.stats.correlation import pearson
-from tallyline.stats.ranking import top_scores
+from tallyline.stats.ranking import top_n_per_group, top_scores
 from tallyline.storage.scratch import materialize
 
 # The largest order is not paired at all, where that can be avoided, if it has more SKUs than this.
@@ -36,7 +36,7 @@ BOUND_MARGIN = 1e-12
 
 @dataclass(frozen=True)
 class SkuSeries:
-    """The series in sparse form: their non-zero ``items`` and one row of ``moments`` per SKU.
+    """The series in sparse form: the ``items`` of all orders and one row of ``moments`` per SKU.
 
     ``spread`` is null for a constant series. ``aside`` holds the SKU's units in an order that
     :meth:`without_giant_order` took out of ``items``, and is null if it is not in one.
@@ -60,7 +60,9 @@ class SkuSeries:
         squares = f"{n} * sum(quantity * quantity) - sum(quantity) * sum(quantity)"
         spread = f"if({squares} > 0, sqrt({squares}), NULL)"
         moments = items.groupBy("sku_id").agg(
-            unit_sum().alias("total"), F.expr(f"if({constant}, NULL, {spread}) AS spread")
+            F.count("*").alias("n_items"),
+            unit_sum().alias("total"),
+            F.expr(f"if({constant}, NULL, {spread}) AS spread"),
         )
         return cls(items, sizes, materialize(moments).selectExpr("*", "double(NULL) AS aside"))
 
@@ -161,6 +163,17 @@ def _unlisted_ceilings(series: SkuSeries) -> DataFrame:
     return scaled.withColumn("ends", ends.scalar()).withColumn("ceiling", ceiling).drop("ends")
 
 
+def _without_twins(ceilings: DataFrame, n: int) -> DataFrame:
+    """Of the SKUs found only in the order set aside, keep the first ``n`` of each sign.
+
+    Such SKUs correlate alike with everything, so later ids lose every tie to those.
+    """
+    is_twin = F.expr("aside IS NOT NULL AND n_items = 1")
+    twins = ceilings.where(is_twin).withColumn("sign", F.signum("aside"))
+    first = top_n_per_group(twins, ["sign"], ["sku_id"], n).select(*ceilings.columns)
+    return ceilings.where(~is_twin).union(first)
+
+
 def _not_after(ceiling: float, sku_id) -> Column:
     """Whether a SKU is at or before a place in the order of ceilings, descending, and ids."""
     wins_tie = (F.col("ceiling") == ceiling) & (F.col("sku_id") <= sku_id)
@@ -184,7 +197,7 @@ def top_correlated_pairs(
         return top_scores(pairs.where(comparable("r") < 1).select(*PAIR, "r"), "r", PAIR, n)
 
     best = materialize(best_of(_both_ways(best_of(listed))))
-    ceilings = _unlisted_ceilings(series)
+    ceilings = _without_twins(_unlisted_ceilings(series), n)
     unchecked, batch = ceilings, FIRST_PROBES
     while True:
         last = best.where(F.col("rank") == n).select(comparable("r"), "sku_a").first()

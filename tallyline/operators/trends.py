@@ -43,16 +43,22 @@ def _moving_mean(value: str, series: WindowSpec, rows: int) -> Column:
 def sales_series(days: DataFrame, moving_rows: int = MOVING_ROWS) -> DataFrame:
     """GMV by day, week, month and year; days have a moving mean and years their growth."""
     series = Window.partitionBy("grain").orderBy("period")
-    grain = F.col("grain")
-    steps = period_totals(days).select(
-        "grain",
-        "period",
-        double("gmv").alias("gmv"),
-        F.when(grain == "day", _moving_mean("gmv", series, moving_rows)).alias("moving_avg"),
-        F.when(grain == "year", growth("gmv", F.lag("gmv").over(series))).alias("growth"),
+    moving_avg = F.when(F.col("grain") == "day", _moving_mean("gmv", series, moving_rows))
+    previous_year = F.when(F.col("grain") == "year", F.lag("gmv").over(series))
+    factor = ratio("gmv", "previous_year")
+    compounded = F.when(factor.isNotNull(), F.product(factor).over(series) - 1)
+    return (
+        period_totals(days)
+        .withColumn("previous_year", previous_year)
+        .select(
+            "grain",
+            "period",
+            double("gmv").alias("gmv"),
+            moving_avg.alias("moving_avg"),
+            growth("gmv", "previous_year").alias("growth"),
+            compounded.alias("cumulative_growth"),
+        )
     )
-    compounded = F.product(F.col("growth") + 1).over(series) - 1
-    return steps.withColumn("cumulative_growth", F.when(F.isnotnull("growth"), compounded))
 
 
 def period_summary(days: DataFrame) -> DataFrame:

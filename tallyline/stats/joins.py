@@ -59,7 +59,8 @@ def lookup_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left
     """Give each line the columns of its row in the materialized ``per_key``.
 
     A ``per_key`` that is counted small is broadcast. Otherwise its ``n_lines`` tells which keys are
-    hot, and their lines are split by the partition they come from, which also separates copies.
+    hot. Their lines are split by content and, to separate copies, by the partition they come from;
+    unlike a random salt, both stay the same when a lost task is run again.
     """
     facts = per_key.drop("n_lines")
     if facts.count() <= MAX_BROADCAST_ROWS:
@@ -67,6 +68,6 @@ def lookup_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left
     else:
         hot = hot_keys(per_key, key, "n_lines", ROWS_PER_PART)
         placed = lines.withColumn("_origin", F.spark_partition_id())
-        salted = scatter(placed, hot, key, F.col("_origin"))
+        salted = scatter(placed, hot, key, F.hash(*placed.columns))
         joined = salted.join(replicate(facts, hot, key), [key, SALT], how)
     return joined.select(*lines.columns, *[name for name in facts.columns if name != key])

@@ -7,7 +7,7 @@ import pytest
 
 from tallyline import build_session
 from tallyline.models import recommendations
-from tallyline.operators import pairs, sku_correlation
+from tallyline.operators import baskets, pairs, sku_correlation
 from tallyline.sources import csv_exports
 from tallyline.stats import joins
 from tallyline.storage import store
@@ -19,6 +19,7 @@ pytest.register_assert_rewrite("tests.comparing")
 TINY_LIMITS = (
     (joins, "ROWS_PER_PART", 20),
     (joins, "MAX_BROADCAST_ROWS", 0),
+    (baskets, "MAX_UNVERIFIED_SKUS", 5),
     (pairs, "SKUS_PER_PART", 3),
     (pairs, "TRIAL_SKUS", 5),
     (sku_correlation, "GIANT_ORDER_SKUS", 3),

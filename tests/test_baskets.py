@@ -27,6 +27,10 @@ CORRELATION_CASES = {
         *[line("giant", sku=f"s{n}", units=1 + n % 4) for n in range(25)],
         *[line(f"o{n // 2}", sku=f"s{RNG.randrange(30)}") for n in range(30)],
     ],
+    "most SKUs are only in one order": [
+        *[line("giant", sku=f"s{n}", units=n % 5 - 1.5) for n in range(120)],
+        *[line(f"o{n}", sku=f"s{n * 33}") for n in range(4)],
+    ],
     "every correlation is perfect": [line("o1", sku="a"), line("o2", sku="b", units=-1)],
 }
 

@@ -98,6 +98,13 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, shop_with, output):
     assert (landed.count(), store.progress["order_lines"]) == (2, 1)
 
 
+def test_a_checkpoint_older_than_its_table_is_refused(spark, shop_with, output):
+    with TableStore(spark, output).commit(order_lines=5):
+        pass
+    with pytest.raises(Exception, match="older than its table"):
+        PLANS["stream_land_order_lines"](spark, shop_with(order_line_feed=[message(1)]), output)
+
+
 def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "order_line_feed.parquet").mkdir()
     assert PLANS["stream_daily_warehouse_sales"](spark, str(tmp_path)).collect() == []

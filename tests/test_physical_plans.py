@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tallyline import TableStore
 from tallyline.plans.registry import PLANS
+from tallyline.sources.star_schema import flatten_orders
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
@@ -49,3 +51,32 @@ def test_best_sellers_are_filtered_in_the_scan(spark, messy_shop, capsys):
 
 def test_rankings_are_cut_before_the_shuffle(spark, messy_shop, capsys):
     assert "row_number(), 10, Partial" in plan_of(PLANS["top_skus"](spark, messy_shop), capsys)
+
+
+class TestJoinsLeftToAdaptiveExecution:
+    """These joins are not salted, so their plans must have the shape that Spark can split."""
+
+    @pytest.fixture
+    def executed_plan(self, splitting_spark, capsys):
+        for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+            splitting_spark.conf.set(f"spark.sql.adaptive.{setting}", "1kb")
+        return lambda df: df.collect() and plan_of(df, capsys)
+
+    def test_a_hot_order_and_supplier_are_split(self, splitting_spark, executed_plan):
+        many, few = splitting_spark.range(0, 20_000, 1, 8), splitting_spark.range(5)
+        lines = flatten_orders(
+            many.selectExpr("sign(id)::long", "id", "sign(id)::long", "1D", "1D").toDF(
+                "l_orderkey", "l_partkey", "l_suppkey", "l_quantity", "l_extendedprice"
+            ),
+            few.selectExpr("id o_orderkey", "id o_custkey", "DATE '2024-01-01' o_orderdate"),
+            few.selectExpr("id s_suppkey", "id % 2 s_nationkey"),
+            few.selectExpr("id n_nationkey", "'North' n_name"),
+        )
+        assert executed_plan(lines).count("* SortMergeJoin(skew=true)") == 2
+
+    def test_a_hot_key_under_upserts_is_split(self, splitting_spark, executed_plan):
+        store = TableStore(splitting_spark)
+        with store.commit() as commit:
+            commit.replace("lines", splitting_spark.range(0, 20_000, 1, 8).selectExpr("9L k", "id"))
+            commit.upsert("lines", splitting_spark.range(3).selectExpr("id k", "id"), ["k"])
+        assert "SortMergeJoin(skew=true)" in executed_plan(store.read("lines"))
