@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tallyline.functions.calendar import GRAINS, month_number, month_number_label, periods
 from tallyline.functions.numeric import double, money_sum, percent, unit_price
 from tallyline.functions.reshape import stacked
-from tallyline.operators.profiling import SKETCH_PRECISION
 from tallyline.stats.histogram import BINS, histogram
 from tallyline.stats.joins import lookup_join
 from tallyline.stats.quantiles import summarize
 from tallyline.stats.ranking import top_n_per_group
+from tallyline.stats.sketches import distinct_estimate, distinct_sketch
 from tallyline.storage.scratch import materialize
 
 CHURN_DAYS = 90
@@ -217,18 +217,17 @@ def churn_history(customer_months: DataFrame, churn_days: int = CHURN_DAYS) -> D
 
 def daily_customer_sketches(lines: DataFrame) -> DataFrame:
     """Per day: its customers' line count and a mergeable HyperLogLog sketch of who they were."""
-    sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION)
     return (
         lines.where("user_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("order_date")
-        .agg(F.count("*").alias("n_lines"), sketch.alias("customer_sketch"))
+        .agg(F.count("*").alias("n_lines"), distinct_sketch("user_id").alias("customer_sketch"))
     )
 
 
 def _merged_sketches() -> list[Column]:
     return [
         F.expr("coalesce(sum(n_lines), 0) AS n_lines"),
-        F.hll_sketch_estimate(F.hll_union_agg("customer_sketch")).alias("approx_customers"),
+        distinct_estimate("customer_sketch").alias("approx_customers"),
     ]
 
 

@@ -13,10 +13,18 @@ from tallyline.stats.histogram import BINS, histogram
 from tallyline.stats.quantiles import (
     QUARTILES,
     metric_values,
+    summarize,
     summarize_positions,
     value_positions,
 )
 from tallyline.stats.ranking import top_n
+from tallyline.stats.sketches import (
+    distinct_estimate,
+    distinct_sketch,
+    quantile_estimates,
+    quantile_sketch,
+    sketch_in_groups,
+)
 
 PREVIEW_ORDER = (
     "order_date",
@@ -27,12 +35,6 @@ PREVIEW_ORDER = (
     "user_id",
     "warehouse_name",
 )
-# 2^14 HyperLogLog buckets: about 8 KB per sketch and a standard error of 0.8%.
-SKETCH_PRECISION = 14
-# A KLL sketch of this size takes 400 KB and misplaces a quantile by about 0.02% of the values.
-QUANTILE_SKETCH_SIZE = 16_384
-# The tasks' sketches are merged in this many groups first, so that no one task receives them all.
-MERGE_GROUPS = 1024
 
 
 def preview(lines: DataFrame, n: int = 5) -> DataFrame:
@@ -73,35 +75,26 @@ def approx_column_profile(df: DataFrame) -> DataFrame:
 
     One scan; the tasks exchange only mergeable sketches of bounded size.
     """
-    fractions = ", ".join(f"{fraction}D" for fraction in QUARTILES.values())
     sketches, profiles = [], []
     for index, field in enumerate(df.schema):
-        value = f"`{field.name}`"
-        # HyperLogLog takes few types and skips empty text, so it is fed hashes.
-        hashed = f"if({value} IS NULL, NULL, xxhash64({value}))"
-        sketches += [
-            f"count_if({value} IS NULL) AS nulls_{index}",
-            f"hll_sketch_agg({hashed}, {SKETCH_PRECISION}) AS hll_{index}",
-        ]
-        quartiles = "cast(NULL AS array<double>)"
+        nulls, distinct, spread = f"nulls_{index}", f"distinct_{index}", f"spread_{index}"
+        sketches.append(F.count_if(F.isnull(field.name)).alias(nulls))
+        sketches.append(distinct_sketch(field.name).alias(distinct))
+        quartiles = F.lit(None).cast("array<double>")
         if isinstance(field.dataType, NumericType):
-            size = QUANTILE_SKETCH_SIZE
-            sketches.append(f"kll_sketch_agg_double(double({value}), {size}) AS kll_{index}")
-            merged = f"kll_merge_agg_double(kll_{index}, {size})"
-            quartiles = f"""CASE WHEN kll_sketch_get_n_double({merged}) > 0
-                THEN kll_sketch_get_quantile_double({merged}, array({fractions})) END"""
+            sketches.append(quantile_sketch(field.name).alias(spread))
+            quartiles = quantile_estimates(spread, QUARTILES.values())
         profiles.append(
-            f"""struct(
-                '{field.name}' AS column_name,
-                coalesce(sum(nulls_{index}), 0) AS n_nulls,
-                hll_sketch_estimate(hll_union_agg(hll_{index})) AS approx_distinct,
-                {quartiles} AS quartiles)"""
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.coalesce(F.sum(nulls), F.lit(0)).alias("n_nulls"),
+                distinct_estimate(distinct).alias("approx_distinct"),
+                quartiles.alias("quartiles"),
+            )
         )
     return (
-        df.withColumn("_group", F.spark_partition_id() % MERGE_GROUPS)
-        .groupBy("_group")
-        .agg(*map(F.expr, sketches))
-        .selectExpr(f"array({', '.join(profiles)}) AS profiles")
+        sketch_in_groups(df, *sketches)
+        .agg(F.array(*profiles).alias("profiles"))
         .selectExpr("inline(profiles)")
         .withColumns({name: F.get("quartiles", index) for index, name in enumerate(QUARTILES)})
         .drop("quartiles")
@@ -122,6 +115,14 @@ def line_value_summary(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return summarize_positions(padded(positions, "metric", [*own, *of_order]), ["metric"])
 
 
+def date_summary(lines: DataFrame) -> DataFrame:
+    """One row: the dated lines, and the days on which their extremes, quartiles and mean fall."""
+    days = summarize(lines, {"order_date": F.unix_date("order_date")})
+    figures = ("mean", "min_value", *QUARTILES, "max_value")
+    as_dates = [f"date_from_unix_date(int(floor({name}))) AS {name}" for name in figures]
+    return days.selectExpr("n", *as_dates)
+
+
 def gmv_histogram(lines: DataFrame, bins: int = BINS) -> DataFrame:
     """Lines per bin of line GMV."""
     return histogram(lines, "placed_gmv", "n_lines", bins)

@@ -29,9 +29,9 @@ SEGMENT_RULES = {
 }
 NOT_YET_CUSTOMER = "Not Yet Customer"
 # Approximate cut points are picked from this many evenly spaced quantiles, each of which lies
-# within a 10,000th of the customers of its true place.
+# within a 2,000th of the customers of its true place.
 QUANTILE_GRID = 1000
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2000
 
 
 def _scored(customers: DataFrame, bins: dict[str, Column], top_score: int) -> DataFrame:

@@ -8,6 +8,8 @@ cycle, shifted to total 0. Both need two full cycles and are null otherwise.
 The input is the materialized table of :func:`tallyline.operators.skus.sku_months`.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +22,15 @@ from tallyline.storage.scratch import materialize
 CYCLE_MONTHS = 12
 
 
-def _components(cells: DataFrame, cycle: int) -> DataFrame:
+def _components(cells: DataFrame, cycle: int, sku_ids: Sequence | None = None) -> DataFrame:
     """``quantity``, ``trend`` and ``seasonal`` per SKU and month, after a single shuffle by SKU.
 
     A SKU has one row per calendar month however much it sells, so its group is always small.
     """
     sold = dated_sku_months(cells)
     first, last = sold.selectExpr("nvl(min(month_no), 0)", "nvl(max(month_no), 0)").first()
+    if sku_ids is not None:
+        sold = sold.where(F.col("sku_id").isin(list(sku_ids)))
     series = (
         sold.groupBy("sku_id")
         .agg(F.expr("map_from_entries(collect_list(struct(month_no, quantity))) AS sold"))
@@ -65,8 +69,10 @@ def decomposition(cells: DataFrame, cycle: int = CYCLE_MONTHS) -> DataFrame:
     )
 
 
-def scores(cells: DataFrame, n: int = 10, cycle: int = CYCLE_MONTHS) -> DataFrame:
-    """Every SKU's mean absolute seasonal part, with ``top_rank`` on the ``n`` most seasonal."""
+def scores(
+    cells: DataFrame, n: int = 10, cycle: int = CYCLE_MONTHS, sku_ids: Sequence | None = None
+) -> DataFrame:
+    """The mean absolute seasonal part of all or the given SKUs, with ``top_rank`` on ``n``."""
     score = denoised(F.avg(F.abs("seasonal"))).alias("score")
-    scored = materialize(_components(cells, cycle).groupBy("sku_id").agg(score))
+    scored = materialize(_components(cells, cycle, sku_ids).groupBy("sku_id").agg(score))
     return mark_top_scores(scored, "score", ["sku_id"], n)

@@ -68,6 +68,12 @@ def best_sellers(skus: DataFrame, by: str, n: int) -> list:
     return [row.sku_id for row in skus.select("sku_id", by).orderBy(F.desc(by), "sku_id").take(n)]
 
 
+def most_units(cells: DataFrame, n: int) -> list:
+    """The :func:`best_sellers` by quantity, from :func:`sku_months`."""
+    units = cells.where("sku_id IS NOT NULL").groupBy("sku_id").agg(unit_sum().alias("quantity"))
+    return best_sellers(units, "quantity", n)
+
+
 def top_skus(
     skus: DataFrame, metrics: Sequence[str] = tuple(RANKING_METRICS), n: int = 10
 ) -> DataFrame:
@@ -132,8 +138,7 @@ def best_sellers_by_month(cells: DataFrame, n: int = 5) -> DataFrame:
 
     ``cells`` is the materialized :func:`sku_months`. A month without the SKU gives null units.
     """
-    units = cells.where("sku_id IS NOT NULL").groupBy("sku_id").agg(unit_sum().alias("quantity"))
-    leaders = best_sellers(units, "quantity", n)
+    leaders = most_units(cells, n)
     id_type = cells.schema["sku_id"].dataType.simpleString()
     leader_sales = F.when(F.col("sku_id").isin(leaders), F.struct("sku_id", "quantity"))
     return (

@@ -11,10 +11,11 @@ from tallyline.sources.order_lines import read_order_lines
 
 
 def frequent_itemsets(
-    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT
+    spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_orders: int = 1
 ) -> DataFrame:
-    """Find every set of SKUs bought together in a given share of orders."""
-    return itemsets.itemsets(itemsets.mine(read_order_lines(spark, data_dir), min_support))
+    """Find every set of SKUs bought together in at least a given share and number of orders."""
+    lines = read_order_lines(spark, data_dir)
+    return itemsets.itemsets(itemsets.mine(lines, min_support, min_orders))
 
 
 def market_basket_analysis(

@@ -133,6 +133,7 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
     "data_overview_page": lambda a: profiling.column_profile(a.lines),
     "preview_lines": lambda a: profiling.preview(a.lines),
     "numeric_summary": lambda a: summarize(a.lines, ["quantity", "placed_gmv"]),
+    "order_date_summary": lambda a: profiling.date_summary(a.lines),
     "line_value_summary": lambda a: profiling.line_value_summary(a.lines, a.orders),
     "gmv_histogram": lambda a: profiling.gmv_histogram(a.lines),
     # Customers

@@ -12,7 +12,12 @@ from tallyline.storage.store import TableStore
 DASHBOARD = Settings(min_support=0.02)
 # Each page's main table, which has the page's name, and its side tables.
 PAGES = {
-    "data_overview_page": ("preview_lines", "numeric_summary", "gmv_histogram"),
+    "data_overview_page": (
+        "preview_lines",
+        "numeric_summary",
+        "order_date_summary",
+        "gmv_histogram",
+    ),
     "customer_behavior_page": (
         "customer_metric_summary",
         "purchase_frequency_histogram",

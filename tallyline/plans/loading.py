@@ -36,7 +36,8 @@ def strict_date_check(
 ) -> DataFrame:
     """List every date text that strict parsing refuses; no rows means the check passes.
 
-    The findings and a verdict are always published, the date-typed lines only on a pass.
+    The findings and a verdict are always published, the date-typed lines only on a pass. After a
+    fail, readers keep seeing the lines of the last run that passed.
     """
     raw = read_raw_lines(spark, data_dir)
     with TableStore(spark, output_dir).commit() as commit:

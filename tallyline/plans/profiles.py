@@ -18,6 +18,11 @@ def line_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.line_value_summary(lines, orders.order_totals(lines))
 
 
+def order_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the period that the lines cover, and how they are spread over it."""
+    return profiling.date_summary(read_order_lines(spark, data_dir))
+
+
 def gmv_histogram(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
     """Count lines in equal-width bins of line GMV."""
     return profiling.gmv_histogram(read_order_lines(spark, data_dir), bins)

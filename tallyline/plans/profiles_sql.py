@@ -16,6 +16,11 @@ UNION ALL SELECT 'unit_price', {summary(PRICE)} FROM joined
 UNION ALL SELECT 'order_gmv', {summary("total_gmv")} FROM joined
 UNION ALL SELECT 'unique_skus', {summary("unique_skus")} FROM joined"""
 
+ORDER_DATE_SUMMARY = f"""
+WITH {LINES}
+SELECT n, DATE '1970-01-01' + floor(COLUMNS(* EXCLUDE (n, std)))::INT
+FROM (SELECT {summary("order_date - DATE '1970-01-01'")} FROM lines)"""
+
 GMV_HISTOGRAM = histogram(
     "SELECT placed_gmv::DECIMAL(28, 2) AS v FROM order_lines", "n_lines", exact=True, density=False
 )

@@ -38,6 +38,13 @@ def sku_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.decomposition(_sku_months(spark, data_dir, "quantity"))
 
 
-def sku_seasonality_scores(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Score how seasonal every SKU's demand is and mark the most seasonal."""
-    return seasonality.scores(_sku_months(spark, data_dir, "quantity"), n)
+def sku_seasonality_scores(
+    spark: SparkSession, data_dir: str, n: int = 10, best_sellers: int = 0
+) -> DataFrame:
+    """Score how seasonal every SKU's demand is and mark the most seasonal.
+
+    With ``best_sellers``, only that many SKUs are scored: those that sold the most units.
+    """
+    cells = _sku_months(spark, data_dir, "quantity")
+    sku_ids = skus.most_units(cells, best_sellers) if best_sellers else None
+    return seasonality.scores(cells, n, sku_ids=sku_ids)

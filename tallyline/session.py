@@ -26,3 +26,8 @@ def build_session(
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tallyline").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -26,8 +26,9 @@ from tallyline.concurrency import concurrently
 from tallyline.storage import files
 from tallyline.storage.scratch import fresh_folder
 
-# Upserts are folded into one folder when a table has this many, which keeps reads cheap.
-MAX_CHANGE_SETS = 8
+# This many upserts are folded into one folder, as many of those into one again, and so on. Reads
+# then open few folders, and a changed row is rewritten only a logarithmic number of times.
+FOLD_WIDTH = 8
 
 
 class TableStore:
@@ -68,7 +69,8 @@ class TableStore:
         rows = self.scan(table["parts"], schema)
         if not table["changes"]:
             return rows
-        changed = self.latest_changes(table).where("NOT _deleted").select(*schema.names)
+        changed = self.latest_changes(table, table["changes"])
+        changed = changed.where("NOT _deleted").select(*schema.names)
         if not table["parts"]:
             return changed
         changed_keys = self.scan(table["changes"], schema).select(*table["keys"])
@@ -113,11 +115,11 @@ class TableStore:
         """The rows stored in some of this store's folders."""
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part}" for part in parts])
 
-    def latest_changes(self, table: Mapping) -> DataFrame:
-        """The last upsert or delete of each key in a manifest entry."""
+    def latest_changes(self, table: Mapping, parts: Sequence[str]) -> DataFrame:
+        """The last upsert or delete of each key in some of a table's change folders."""
         schema = StructType.fromJson(table["schema"]).add("_deleted", "boolean")
-        changes = self.scan(table["changes"], schema.add("_version", "long"))
-        if len(table["changes"]) == 1:
+        changes = self.scan(parts, schema.add("_version", "long"))
+        if len(parts) == 1:
             return changes
         newest_first = Window.partitionBy(*table["keys"]).orderBy(F.desc("_version"))
         numbered = changes.withColumn("_age", F.row_number().over(newest_first))
@@ -162,14 +164,14 @@ class Commit:
         """
         table = self._table(name, rows.schema)
         table["keys"] = list(keys)
-        if len(table["changes"]) >= MAX_CHANGE_SETS:
-            table["changes"] = [self._write(name, self.store.latest_changes(table))]
+        self._fold_changes(name, table)
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             tombstones = delete.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         version = F.lit(self.manifest["version"]).cast("long")
         table["changes"].append(self._write(name, changes.withColumn("_version", version)))
+        table["n_upserts"] += 1
 
     def save_model(self, name: str, model) -> None:
         """Save an MLlib model as part of this commit."""
@@ -177,8 +179,17 @@ class Commit:
         model.save(f"{self.store.folder}/{part}")
         self.manifest["models"][name] = part
 
+    def _fold_changes(self, name: str, table: dict) -> None:
+        """Merge the newest change folders, one generation for each trailing zero of the count."""
+        n_folders, count = 1, table["n_upserts"]
+        while count and count % FOLD_WIDTH == 0:
+            n_folders, count = n_folders + FOLD_WIDTH - 1, count // FOLD_WIDTH
+        if n_folders > 1:
+            folded = self.store.latest_changes(table, table["changes"][-n_folders:])
+            table["changes"][-n_folders:] = [self._write(name, folded)]
+
     def _table(self, name: str, schema: StructType) -> dict:
-        blank = {"schema": schema.jsonValue(), "parts": [], "changes": [], "keys": []}
+        blank = {"schema": schema.jsonValue(), "parts": [], "changes": [], "n_upserts": 0}
         table = self.manifest["tables"].setdefault(name, blank)
         stored = StructType.fromJson(table["schema"]).simpleString()
         if stored != schema.simpleString():

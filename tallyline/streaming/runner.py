@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyline.session import is_local
 from tallyline.storage.store import Commit, TableStore
 
 STATE_SETTINGS = {
@@ -78,9 +79,13 @@ def _with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWrit
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need not outlast the start."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Partitions that hold state are never merged, and Spark's 200 would swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

@@ -26,7 +26,7 @@ TINY_LIMITS = (
     (sku_correlation, "FIRST_PROBES", 2),
     (csv_exports, "LARGE_FILE_BYTES", 600),
     (recommendations, "RANKS_PER_RUN", 4),
-    (store, "MAX_CHANGE_SETS", 2),
+    (store, "FOLD_WIDTH", 2),
 )
 
 

@@ -9,6 +9,7 @@ from tallyline import TableStore
 from tallyline.storage import store as store_module
 from tallyline.storage.scratch import shared_folder
 from tallyline.storage.store import publish
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture
@@ -41,18 +42,16 @@ def test_replacing_a_table_disturbs_no_reader_and_no_other_file(spark, table, ou
 
 
 def test_upserts_and_deletes_survive_folding(spark, table, output, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_CHANGE_SETS", 2)
-    publish("sales", table(("a", 0), ("a", 0), ("b", 0), ("c", 0), (None, 0)), output)
+    monkeypatch.setattr(store_module, "FOLD_WIDTH", 2)
+    expected = {"a": 0, "b": 0, "c": 0, "z": 0, None: 0}
+    publish("sales", table(("a", 0), *expected.items()), output)
     store = TableStore(spark, output)
-    for row, deleted in [(("a", 1), "b"), (("d", 1), "c"), (("c", 3), "d"), (("a", 4), "x")]:
+    for step, (upserted, deleted) in enumerate(zip("adcaxbdex", "bcdxecaxd"), start=1):
         with store.commit() as commit:
-            commit.upsert("sales", table(row), ["key"], delete=table((deleted, None)))
-
-    assert sorted(TableStore(spark, output).read("sales").collect(), key=str) == [
-        ("a", 4),
-        ("c", 3),
-        (None, 0),
-    ]
+            commit.upsert("sales", table((upserted, step)), ["key"], delete=table((deleted, None)))
+        expected[upserted] = step
+        expected.pop(deleted, None)
+        assert_same_rows(TableStore(spark, output).read("sales").collect(), expected.items())
     assert len(store.manifest["tables"]["sales"]["changes"]) == 2
 
 

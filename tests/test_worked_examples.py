@@ -162,6 +162,17 @@ def test_seasonality_of_a_january_peak(spark, shop_with, n_months, score):
     assert PLANS["sku_seasonality_scores"](spark, data).first().score == approx(score)
 
 
+def test_best_sellers_are_scored_over_the_whole_shops_months(spark, shop_with):
+    data = shop_with([*monthly_lines([1] * 30), line(day="2021-03-01", sku="hit", units=99)])
+    (best,) = PLANS["sku_seasonality_scores"](spark, data, best_sellers=1).collect()
+    assert best.sku_id == "hit" and best in PLANS["sku_seasonality_scores"](spark, data).collect()
+
+
+def test_itemsets_can_require_a_number_of_orders(spark, small_shop):
+    found = PLANS["frequent_itemsets"](spark, small_shop, min_orders=3)
+    assert lookup(found, "itemset", "n_orders") == {"a": 4, "b": 4, "a,b": 3}
+
+
 def test_decomposition_recovers_an_odd_cycle(spark, shop_with):
     pattern = [4, -1, -3] * 3
     data = shop_with(monthly_lines(50 + t + swing for t, swing in enumerate(pattern)))
