@@ -24,8 +24,8 @@ TASTE_GROUPS = 16
 TASTE_SKUS = 256
 # Each group's shares are blended with those of this many average customers.
 PRIOR_CUSTOMERS = 20
-# Ranks are generated in runs of this length, so that a huge customer's list is never one array.
-RANKS_PER_RUN = 1000
+# Places are handled in runs of this length, so that a huge customer is spread over many tasks.
+PLACES_PER_RUN = 1000
 PURCHASE = ["user_id", "sku_id"]
 
 
@@ -75,6 +75,10 @@ def taste_groups(past: DataFrame, k: int = TASTE_GROUPS, seed: int = 0) -> DataF
     return materialize(grouped.select("user_id", "n_owned", "taste"))
 
 
+def _with_customer(past: DataFrame, customers: DataFrame) -> DataFrame:
+    return lookup_join(past, customers.withColumn("n_lines", F.col("n_owned")), "user_id", "inner")
+
+
 def _taste_scores(past: DataFrame, customers: DataFrame) -> DataFrame:
     """For each taste and every SKU: the smoothed share of the group's members who bought it."""
     sizes = dict(customers.groupBy("taste").count().collect()) or {0: 1}
@@ -84,35 +88,46 @@ def _taste_scores(past: DataFrame, customers: DataFrame) -> DataFrame:
         for taste, size in sizes.items()
     )
     return (
-        lookup_join(past, customers.withColumnRenamed("n_owned", "n_lines"), "user_id", "inner")
+        _with_customer(past, customers)
         .groupBy("sku_id")
         .agg(F.expr(f"map({shares}) AS shares"))
         .selectExpr("sku_id", "explode(shares) AS (taste, score)")
     )
 
 
-def _best_unowned(past: DataFrame, customers: DataFrame, scores: DataFrame, n: int) -> DataFrame:
-    """Each customer's ``n`` best SKUs not in ``past``. They are among the first ``n_owned + n``."""
+def _ranked_lists(scores: DataFrame, customers: DataFrame, n: int) -> DataFrame:
+    """Each taste's SKUs with their ``place``, as far down as any customer can need them."""
     best_first = [F.desc("score"), "sku_id"]
     ranked = running_totals(scores.withColumn("sku", F.lit(1)), best_first, ["sku"], ["taste"])
+    ranked = ranked.selectExpr("taste", "sku_so_far AS place", "sku_id", "score")
     deepest = customers.agg(F.max("n_owned") + n).scalar()
-    lists = materialize(
-        ranked.selectExpr("taste", "sku_so_far AS place", "sku_id", "score").where(
-            F.col("place") <= deepest
-        )
+    lists = materialize(ranked.where(F.col("place") <= deepest))
+    return broadcast_if_small(lists, lists.count())
+
+
+def _best_unowned(past: DataFrame, customers: DataFrame, scores: DataFrame, n: int) -> DataFrame:
+    """Each customer's ``n`` best SKUs not in ``past``.
+
+    They are among the first ``n_owned + n`` places of the customer's list, so it is enough to
+    strike the places of the owned SKUs out of that range.
+    """
+    lists = _ranked_lists(scores, customers, n)
+    last_place = f"n_owned + {n}"
+    struck = (
+        _with_customer(past, customers)
+        .join(lists, ["taste", "sku_id"])
+        .where(f"place <= {last_place}")
+        .selectExpr(*customers.columns, f"place - (place - 1) % {PLACES_PER_RUN} AS start", "place")
     )
-    candidates = (
-        customers.selectExpr("*", f"explode(sequence(1, n_owned + {n}, {RANKS_PER_RUN})) AS start")
-        .hint("rebalance")
-        .selectExpr(
-            "user_id",
-            "taste",
-            f"explode(sequence(start, least(start + {RANKS_PER_RUN - 1}, n_owned + {n}))) AS place",
-        )
-        .join(broadcast_if_small(lists, lists.count()), ["taste", "place"])
-        .join(past, PURCHASE, "left_anti")
+    runs = customers.selectExpr("*", f"explode(sequence(1, {last_place}, {PLACES_PER_RUN})) start")
+    places = f"sequence(start, least(start + {PLACES_PER_RUN - 1}, {last_place}))"
+    free = (
+        struck.unionByName(runs, allowMissingColumns=True)
+        .groupBy(*runs.columns)
+        .agg(F.expr(f"slice(array_except({places}, collect_list(place)), 1, {n}) AS free"))
+        .selectExpr("user_id", "taste", "explode(free) AS place")
     )
-    best = top_n_per_group(candidates, ["user_id"], ["place"], n)
+    best = top_n_per_group(free, ["user_id"], ["place"], n).join(lists, ["taste", "place"])
     return best.select("user_id", "rank", "sku_id", "score")
 
 

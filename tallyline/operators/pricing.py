@@ -19,7 +19,7 @@ from tallyline.functions.numeric import (
 from tallyline.operators.skus import best_sellers
 from tallyline.stats.histogram import BINS, histogram_with_density
 from tallyline.stats.joins import lookup_join
-from tallyline.stats.ordering import SLICE, in_slices
+from tallyline.stats.ordering import SLICE, large_groups_in_slices
 from tallyline.stats.quantiles import quartiles, value_positions
 from tallyline.stats.ranking import mark_top_scores
 from tallyline.storage.scratch import materialize
@@ -106,8 +106,8 @@ def _step(earlier: str, later: str) -> Column:
 def elasticities(lines: DataFrame) -> DataFrame:
     """Count and mean of each SKU's steps between consecutive priced lines.
 
-    The lines are cut into even slices along their order, so a best seller spans many tasks. Steps
-    are taken inside each slice, and then across the seams from its first and last line.
+    A best seller's lines are cut into even slices along their order, so that it spans many tasks.
+    Steps are taken inside each slice, and then across the seams from its first and last line.
     """
     # The origin only separates identical lines, which would otherwise all share a slice.
     keys = ("order_date", "order_id", "quantity", "cents", "origin")
@@ -121,7 +121,7 @@ def elasticities(lines: DataFrame) -> DataFrame:
     measures = ("quantity", "cents")
     inside = Window.partitionBy("sku_id", SLICE).orderBy(*order)
     slices = (
-        in_slices(sales, ["sku_id", *order])
+        large_groups_in_slices(sales, "sku_id", order)
         .select(
             "*",
             *[F.lag(name).over(inside).alias(f"previous_{name}") for name in measures],

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-ROWS_PER_PART = 50_000
+ROWS_PER_PART = 100_000
 MAX_PARTS = 10_000
 # Any key beyond the largest 100,000 holds under a 100,000th of the rows and is joined unsplit.
 MAX_HOT_KEYS = 100_000
@@ -33,26 +33,26 @@ def rows_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Da
 
 
 def hot_keys(sizes: DataFrame, key: str, size: str, rows_per_part: int) -> DataFrame:
-    """The keys to split, each with its number of parts. The list is bounded, and is broadcast."""
+    """The keys to split, each with its number of parts. The list is bounded, for broadcasting."""
     parts = F.least(F.ceil(F.col(size) / rows_per_part), F.lit(MAX_PARTS)).cast("int")
     large = sizes.where(F.col(size) > rows_per_part).select(key, parts.alias("_parts"))
-    return F.broadcast(large.orderBy(F.desc("_parts"), key).limit(MAX_HOT_KEYS))
+    return large.orderBy(F.desc("_parts"), key).limit(MAX_HOT_KEYS)
 
 
 def scatter(rows: DataFrame, hot: DataFrame, key: str, source: Column) -> DataFrame:
-    """Salt each row into one of its key's parts, by the integer ``source``.
+    """Salt each row into one of the parts its key has in :func:`hot_keys`, by an integer.
 
     Null keys match nothing, so they are spread as widely as ``source`` allows.
     """
     part = F.pmod(source, F.coalesce("_parts", F.lit(1)))
     salt = F.when(F.isnull(key), source).otherwise(part)
-    return rows.join(hot, key, "left").withColumn(SALT, salt).drop("_parts")
+    return rows.join(F.broadcast(hot), key, "left").withColumn(SALT, salt).drop("_parts")
 
 
 def replicate(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
-    """Copy each row into all of its key's parts."""
+    """Copy each row into all the parts its key has in :func:`hot_keys`."""
     salts = F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")
-    return rows.join(hot, key, "left").withColumn(SALT, salts).drop("_parts")
+    return rows.join(F.broadcast(hot), key, "left").withColumn(SALT, salts).drop("_parts")
 
 
 def lookup_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyline.functions.numeric import ColumnOrName
+from tallyline.stats import joins
 from tallyline.storage.scratch import materialize
 
 SLICE = "_slice"
@@ -26,6 +27,20 @@ def in_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
+def large_groups_in_slices(df: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
+    """:func:`in_slices` for the groups too large for one task; any other is a slice by itself.
+
+    Only the large groups pay for the extra shuffle. Slices are ordered within a group only.
+    """
+    sizes = df.groupBy(key).count()
+    large = materialize(joins.hot_keys(sizes, key, "count", joins.ROWS_PER_PART))
+    whole = df.withColumn(SLICE, F.lit(0))
+    if large.isEmpty():
+        return whole
+    sliced = in_slices(df.join(F.broadcast(large), key, "left_semi"), [key, *order])
+    return whole.join(F.broadcast(large), key, "left_anti").unionByName(sliced)
+
+
 def running_totals(
     df: DataFrame, order: Sequence[ColumnOrName], measures: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:

@@ -25,7 +25,7 @@ TINY_LIMITS = (
     (sku_correlation, "GIANT_ORDER_SKUS", 3),
     (sku_correlation, "FIRST_PROBES", 2),
     (csv_exports, "LARGE_FILE_BYTES", 600),
-    (recommendations, "RANKS_PER_RUN", 4),
+    (recommendations, "PLACES_PER_RUN", 4),
     (store, "FOLD_WIDTH", 2),
 )
 
