@@ -1,7 +1,6 @@
 """The command line: every query and job is a command, and its parameters are the options."""
 
 import argparse
-import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 
@@ -13,12 +12,9 @@ from tallyline.storage.store import TableStore, publish
 
 
 def _defaults(plan: Callable) -> dict[str, object]:
-    """The plan's optional parameters, the fields of its ``settings`` among them."""
+    """The parameters that a plan has beyond the session and the data folder."""
     parameters = list(inspect.signature(plan).parameters.values())[2:]
-    defaults = {parameter.name: parameter.default for parameter in parameters}
-    if settings := defaults.pop("settings", None):
-        defaults |= dataclasses.asdict(settings)
-    return defaults
+    return {parameter.name: parameter.default for parameter in parameters}
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
@@ -48,7 +44,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("tables", nargs="*")
 
     for name, plan in PLANS.items():
-        text = inspect.getdoc(plan)
+        text = inspect.getdoc(plan).replace("``", "")
         summary = text.splitlines()[0]
         command = commands.add_parser(name, parents=[printing], help=summary, description=text)
         command.add_argument("data_dir", help="folder of the input tables")
@@ -63,12 +59,7 @@ def _run(spark: SparkSession, options: dict[str, object]) -> DataFrame:
     """Call the chosen plan. A plain query's result is published under its name, if asked for."""
     plan = PLANS[options["command"]]
     parameters = inspect.signature(plan).parameters
-    arguments = {name: options[name] for name in parameters if name in options}
-    if "settings" in parameters:
-        settings = parameters["settings"].default
-        chosen = {field.name: options[field.name] for field in dataclasses.fields(settings)}
-        arguments["settings"] = dataclasses.replace(settings, **chosen)
-    result = plan(spark, **arguments)
+    result = plan(spark, **{name: options[name] for name in parameters if name in options})
     if options["output_dir"] and "output_dir" not in parameters:
         return publish(options["command"], result, options["output_dir"])
     return result

@@ -76,7 +76,8 @@ def _proposed_centres(points: DataFrame, k: int, seed: int) -> Centres:
         .sortWithinPartitions("user_id")
         .select(array_to_vector(F.array(*AXES)).alias("features"))
     )
-    model = KMeans(k=k, seed=seed, tol=1e-2).fit(materialize(arranged))
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=k, seed=seed, tol=1e-2, solver="row").fit(materialize(arranged))
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -69,7 +69,7 @@ def taste_groups(past: DataFrame, k: int = TASTE_GROUPS, seed: int = 0) -> DataF
         CountVectorizerModel.from_vocabulary(vocabulary, inputCol="markers", outputCol="owns"),
         IDF(inputCol="owns", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
-        KMeans(k=k, seed=seed, maxIter=12, predictionCol="taste"),
+        KMeans(k=k, seed=seed, maxIter=12, solver="row", predictionCol="taste"),
     ]
     grouped = Pipeline(stages=stages).fit(customers).transform(customers)
     return materialize(grouped.select("user_id", "n_owned", "taste"))

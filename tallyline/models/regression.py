@@ -15,6 +15,8 @@ from tallyline.storage.scratch import materialize
 REWEIGHTINGS = 3
 # Just enough ridge to keep the normal equations solvable when features coincide.
 RIDGE = 1e-6
+# The squares of larger values would overflow those equations, so they are not learned from.
+LARGEST_VALUE = 1e100
 
 
 def fit_median(examples: DataFrame, features: Sequence[str], resolution: float) -> PipelineModel:
@@ -26,7 +28,8 @@ def fit_median(examples: DataFrame, features: Sequence[str], resolution: float)
     columns = [*features, "label"]
     origin = single_row(examples.sparkSession, *[F.lit(0.0).alias(name) for name in columns])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    points = assembler.transform(materialize(examples.select(*columns).union(origin)))
+    usable = examples.select(*columns).where(F.greatest(*map(F.abs, columns)) < LARGEST_VALUE)
+    points = assembler.transform(materialize(usable.union(origin)))
     estimator = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal")
 
     def refit(predicted: DataFrame):

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import month_label, week_label
 from tallyline.functions.numeric import (
-    NOISE_DECIMALS,
     double,
     money_mean,
     money_sum,
@@ -113,8 +112,7 @@ def size_summary(orders: DataFrame) -> DataFrame:
 
 def size_density(orders: DataFrame, bins: int = BINS) -> DataFrame:
     """Histogram and density of order sizes."""
-    exact_size = F.col("items_per_order").cast(f"decimal(33, {NOISE_DECIMALS})")
-    return histogram_with_density(orders, exact_size, "n_orders", bins)
+    return histogram_with_density(orders, "items_per_order", "n_orders", bins)
 
 
 def sku_diversity(orders: DataFrame) -> DataFrame:

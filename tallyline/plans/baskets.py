@@ -13,7 +13,10 @@ from tallyline.sources.order_lines import read_order_lines
 def frequent_itemsets(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, min_orders: int = 1
 ) -> DataFrame:
-    """Find every set of SKUs bought together in at least a given share and number of orders."""
+    """Find all sets of SKUs, of any size, that many orders hold.
+
+    A set must be in ``min_support`` of the orders and in at least ``min_orders``.
+    """
     lines = read_order_lines(spark, data_dir)
     return itemsets.itemsets(itemsets.mine(lines, min_support, min_orders))
 
@@ -24,7 +27,11 @@ def market_basket_analysis(
     output_dir: str | None = None,
     min_support: float = MIN_SUPPORT,
 ) -> DataFrame:
-    """Publish the frequent itemsets and all their association rules, marking the highest lifts."""
+    """Derive the rules "orders with these SKUs tend to hold those too".
+
+    Every split of a frequent set with a lift of at least 1 is a rule. The ten highest lifts are
+    ranked, as the first candidates for bundles and placement.
+    """
     tables = ("market_basket_analysis", "frequent_itemsets")
     return publish_tables(spark, data_dir, output_dir, tables, Settings(min_support=min_support))
 
@@ -36,7 +43,10 @@ def filtered_association_rules(
     min_confidence: float = 0.5,
     min_lift: float = 1.0,
 ) -> DataFrame:
-    """Keep the association rules that meet thresholds of support, confidence and lift."""
+    """Keep only the basket rules that are common and reliable enough to act on.
+
+    All three thresholds are inclusive, and the result may be empty.
+    """
     frequent = itemsets.mine(read_order_lines(spark, data_dir), min_support)
     return itemsets.filtered_rules(frequent, min_confidence, min_lift)
 
@@ -44,24 +54,34 @@ def filtered_association_rules(
 def cross_sell_suggestions(
     spark: SparkSession, data_dir: str, min_support: float = MIN_SUPPORT, n: int = 3
 ) -> DataFrame:
-    """Apply the association rules to every order and suggest SKUs that it lacks."""
+    """Suggest what else to offer with each order.
+
+    A SKU qualifies if a basket rule leads to it from what the order holds; the highest lifts come
+    first.
+    """
     return itemsets.cross_sell(itemsets.mine(read_order_lines(spark, data_dir), min_support), n)
 
 
 def common_sku_combinations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List the most common whole baskets among multi-item orders."""
+    """Name the multi-item orders that recur exactly, line for line.
+
+    Customers already treat these as bundles.
+    """
     return baskets.common_combinations(read_order_lines(spark, data_dir), n)
 
 
 def top_sku_pairs(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List the SKU pairs that share the most orders."""
+    """Name the two-SKU combinations found in the most orders.
+
+    An order counts once for a pair, whatever its quantities and whatever else it holds.
+    """
     return pairs.top_pairs(read_order_lines(spark, data_dir), n)
 
 
 def approx_frequent_sku_pairs(
     spark: SparkSession, data_dir: str, min_support: float = 0.002
 ) -> DataFrame:
-    """Find the SKU pairs often bought together without counting every pair.
+    """Find all pairs in at least ``min_support`` of the orders, without counting every pair.
 
     Leaving out the SKUs that are too rare saves enough that ``approx_orders`` is in fact exact.
     """
@@ -72,25 +92,36 @@ def approx_frequent_sku_pairs(
 def sku_order_correlation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the sparse correlations of per-order quantities, and the moments for the rest."""
+    """Measure for all SKUs how their quantities move together from order to order.
+
+    Only pairs that share an order are stored. Every other cell of the matrix follows from the means
+    and deviations published beside them.
+    """
     tables = ("sku_order_correlation", "sku_order_moments")
     return publish_tables(spark, data_dir, output_dir, tables)
 
 
 def top_correlated_sku_pairs(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
-    """List the highest SKU-to-SKU correlations short of perfect."""
+    """Name the SKUs whose quantities follow each other most closely.
+
+    Unlike a count of orders this does not favour best sellers. Perfect correlations are left out,
+    and each pair comes in both directions.
+    """
     series = SkuSeries.of(read_order_lines(spark, data_dir))
     return sku_correlation.top_correlated_pairs(series, n)
 
 
 def top_sku_order_correlation(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
-    """Give the full correlation matrix of per-order quantities for the SKUs with the most GMV."""
+    """Give the whole per-order correlation matrix of the SKUs with most GMV, for a heat map."""
     lines = read_order_lines(spark, data_dir)
     return sku_correlation.correlation_block(lines, best_sellers(sku_totals(lines), "gmv", n))
 
 
 def top_sku_daily_correlation(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Correlate the daily quantities of the SKUs with the most GMV."""
+    """Show which of the SKUs with most GMV have their strong days together.
+
+    They need not share any order, but they will run low at the same time.
+    """
     lines = read_order_lines(spark, data_dir)
     return sku_correlation.daily_correlations(lines, sku_totals(lines), n)
 
@@ -98,6 +129,10 @@ def top_sku_daily_correlation(spark: SparkSession, data_dir: str, n: int = 10) -
 def sku_affinity_groups(
     spark: SparkSession, data_dir: str, min_r: float = 0.2, min_shared: int = 2
 ) -> DataFrame:
-    """Group SKUs that correlated purchases link, directly or not, as bundle candidates."""
+    """Gather SKUs into families that sell together, as candidates for bundles.
+
+    Two SKUs are linked by ``min_shared`` common orders and a correlation of ``min_r``. A family is
+    everything that links connect, however indirectly.
+    """
     series = SkuSeries.of(read_order_lines(spark, data_dir))
     return sku_correlation.affinity_groups(series, min_r, min_shared)

@@ -25,12 +25,18 @@ def _months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_metric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise lines, orders and spend per customer."""
+    """Describe the typical customer and the extremes: lines, orders and spend.
+
+    The gap between mean and median shows how much a few large customers weigh.
+    """
     return customers.metric_summary(_totals(spark, data_dir))
 
 
 def purchase_frequency_histogram(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
-    """Count customers in equal-width bins of purchase frequency."""
+    """Show how many customers buy rarely and how many often.
+
+    Frequency is a customer's number of lines, in bins of equal width.
+    """
     frequencies = materialize(_totals(spark, data_dir).select("frequency"))
     return customers.frequency_histogram(frequencies, bins)
 
@@ -38,13 +44,20 @@ def purchase_frequency_histogram(spark: SparkSession, data_dir: str, bins: int =
 def top_customers(
     spark: SparkSession, data_dir: str, by_frequency: int = 10, by_gmv: int = 20
 ) -> DataFrame:
-    """List the most frequent buyers and the biggest spenders."""
+    """Name the key accounts, once by number of lines and once by GMV.
+
+    A customer can be in both rankings, and every row has both measures.
+    """
     sizes = {"frequency": by_frequency, "gmv": by_gmv}
     return customers.top_customers(_totals(spark, data_dir), sizes)
 
 
 def customer_enriched_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach each customer's recency, frequency, spend and cohort to their lines."""
+    """Put who the buyer is beside each line: recency, frequency, spend and cohort.
+
+    It is the table for asking how amounts and prices differ by kind of customer and by warehouse.
+    Guest lines are left out.
+    """
     lines = read_order_lines(spark, data_dir)
     return customers.enriched_lines(lines, customers.customer_metrics(lines))
 
@@ -55,7 +68,11 @@ def retention_churn_rates(
     churn_days: int = CHURN_DAYS,
     heavy_lines: int = HEAVY_BUYER_LINES,
 ) -> DataFrame:
-    """Report retention, churn and the number of heavy buyers."""
+    """Sum up customer loyalty in one row.
+
+    It counts repeat customers, those silent for more than ``churn_days`` and heavy buyers of at
+    least ``heavy_lines`` lines. Retention and churn can overlap, so they need not total 100.
+    """
     metrics = _metrics(spark, data_dir, count_orders=True)
     return customers.retention_churn_rates(metrics, churn_days, heavy_lines)
 
@@ -63,21 +80,32 @@ def retention_churn_rates(
 def churned_customers(
     spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """List the customers who have been silent for more than the churn period."""
+    """List the customers who have been silent for more than ``churn_days``.
+
+    Silence is measured up to the latest date in the data, not up to today.
+    """
     return customers.churned(_metrics(spark, data_dir), churn_days)
 
 
 def monthly_churn_history(
     spark: SparkSession, data_dir: str, churn_days: int = CHURN_DAYS
 ) -> DataFrame:
-    """Rebuild the churn rate at every month's end, with new and reactivated customers."""
+    """Show how the customer base and its churn developed, month by month.
+
+    Each month is judged only by what was known at its end. New and reactivated customers explain
+    the movement.
+    """
     return customers.churn_history(_months(spark, data_dir), churn_days)
 
 
 def approx_active_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Estimate active customers per period from small daily sketches, which it publishes."""
+    """Estimate how many different customers bought in each day, week, month and year.
+
+    Distinct counts do not add up across days, but the small daily sketches that this job publishes
+    do, so any other range of days can be estimated without reading the lines again.
+    """
     sketches = customers.daily_customer_sketches(read_order_lines(spark, data_dir))
     return customers.active_customers_by_period(
         publish("daily_customer_sketches", sketches, output_dir)
@@ -87,7 +115,11 @@ def approx_active_customers(
 def rfm_segmentation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Score every customer by recency, frequency and spend, and assign one of six segments."""
+    """Sort customers into six segments by how recently, how often and how much they buy.
+
+    Each of the three is scored 1 to 5 by quintile, and fixed rules name the combinations, so that
+    marketing can address each group differently.
+    """
     with TableStore(spark, output_dir).commit() as commit:
         segmented = commit.replace("rfm_segmentation", rfm.segments(_metrics(spark, data_dir)))
         commit.replace("rfm_segment_counts", rfm.segment_counts(segmented))
@@ -95,39 +127,63 @@ def rfm_segmentation(
 
 
 def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the customers in each RFM segment, under both readings of the recency score."""
+    """Show how large each RFM segment is.
+
+    ``as_coded`` applies the segment rules literally; ``recent_is_best`` reverses the recency score
+    first, so that champions are recent buyers.
+    """
     return rfm.segment_counts(rfm.segments(_metrics(spark, data_dir)))
 
 
 def sample_segmented_customers(
     spark: SparkSession, data_dir: str, n: int = 10, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable random sample of segmented customers for a spot check."""
+    """Pick a few customers at random, to check their segments by eye.
+
+    Each customer is equally likely, and the same seed gives the same ones.
+    """
     return rfm.sample_customers(rfm.segments(_metrics(spark, data_dir)), n, seed)
 
 
 def rfm_segment_migration(spark: SparkSession, data_dir: str, days: int = 365) -> DataFrame:
-    """Show how customers moved between RFM segments over the last year."""
+    """Compare each customer's RFM segment with the one they had ``days`` earlier.
+
+    The counts and shares of each move show which segments hold their customers and where the others
+    go.
+    """
     return rfm.segment_migration(read_order_lines(spark, data_dir), days)
 
 
 def approx_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give RFM scores from estimated cut points, without ranking the customers."""
+    """Score customers from estimated quintile boundaries, without ranking them.
+
+    This is cheaper than the exact scores and differs only near a boundary, and in that equal
+    frequencies always share a score.
+    """
     return rfm.approx_scores(_metrics(spark, data_dir))
 
 
 def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise each customer's recency, frequency and spend to z-scores."""
+    """Put recency, frequency and spend on one scale, as z-scores.
+
+    Clustering needs this, or spend alone would decide every distance.
+    """
     return rfm.standardized(_metrics(spark, data_dir))
 
 
 def rfm_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate recency, frequency and spend, with customers weighted by their lines."""
+    """Show how far recency, frequency and spend say the same thing.
+
+    Every line is one observation of its customer, so large customers weigh more.
+    """
     return rfm.correlation(_metrics(spark, data_dir))
 
 
 def cohort_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build monthly cohorts with their active customers, retention and GMV month by month."""
+    """Follow each month's new customers through the months after their first purchase.
+
+    Comparing cohorts at the same age shows whether newer customers stay longer and spend more.
+    """
     with TableStore(spark, output_dir).commit() as commit:
         table = commit.replace("cohort_analysis", cohorts.cohort_table(_months(spark, data_dir)))
         commit.replace("cohort_period_summary", cohorts.period_summary(table))
@@ -135,12 +191,18 @@ def cohort_analysis(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def cohort_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise cohort size, retention and GMV per customer for each month since joining."""
+    """Average the cohorts at each age, to give the typical retention curve.
+
+    Every cohort weighs the same, and one that was idle at that age is left out.
+    """
     return cohorts.period_summary(cohorts.cohort_table(_months(spark, data_dir)))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str, measure: str = "retention") -> DataFrame:
-    """Pivot a cohort measure into a heat-map table: a row per cohort, a column per period."""
+    """Lay out a cohort measure for a heat map: a row per cohort and a column per age.
+
+    ``measure`` is any numeric column of ``cohort_analysis``.
+    """
     table = materialize(cohorts.cohort_table(_months(spark, data_dir)))
     return cohorts.cohort_matrix(table, measure)
 
@@ -148,7 +210,11 @@ def cohort_matrix(spark: SparkSession, data_dir: str, measure: str = "retention"
 def refresh_cohorts_incrementally(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the cohort table current with monthly batches of the feed, late lines included."""
+    """Add the feed's new lines to a stored cohort table, a month of deliveries at a time.
+
+    The history is read only on the first run. The result always equals a rebuild, even when a late
+    line gives a customer an earlier cohort.
+    """
     store = TableStore(spark, output_dir)
     stored_cohorts.start_from_history(store, read_order_lines(spark, data_dir))
     stored_cohorts.apply_feed(store, read_feed(spark, data_dir))

@@ -65,12 +65,22 @@ def dashboard_refresh(
     data_dir: str,
     output_dir: str | None = None,
     pages: Sequence[str] = tuple(PAGES),
-    settings: Settings = DASHBOARD,
+    top_n: int = DASHBOARD.top_n,
+    top_metric: str = DASHBOARD.top_metric,
+    correlation_skus: int = DASHBOARD.correlation_skus,
+    min_support: float = DASHBOARD.min_support,
+    min_confidence: float = DASHBOARD.min_confidence,
+    min_lift: float = DASHBOARD.min_lift,
+    churn_days: int = DASHBOARD.churn_days,
 ) -> DataFrame:
-    """Rebuild the dashboard's pages from one load of the order lines and publish them together.
+    """Rebuild the chosen dashboard pages and switch readers over to all of them at once.
 
-    Readers see the previous refresh until this one is complete. Returns each page's row count.
+    Every page is built from the same order lines, so figures agree between pages, and readers see
+    the previous refresh until this one is complete. Returns each page's row count.
     """
+    settings = Settings(
+        top_n, top_metric, correlation_skus, min_support, min_confidence, min_lift, churn_days
+    )
     lines = read_order_lines(spark, data_dir)
     with TableStore(spark, output_dir).commit() as commit:
         written = write_tables(commit, lines, page_tables(*pages), settings)
@@ -83,7 +93,11 @@ def dashboard_refresh(
 def data_overview_page(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Profile the order lines: types, missing values, distinct values and duplicate rows."""
+    """Show how complete and how repetitive the order lines are, column by column.
+
+    It is the page to read before trusting the others. Bad dates and non-finite quantities count as
+    missing.
+    """
     return publish_tables(spark, data_dir, output_dir, page_tables("data_overview_page"))
 
 
@@ -91,52 +105,77 @@ def customer_behavior_page(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = DASHBOARD,
+    churn_days: int = DASHBOARD.churn_days,
 ) -> DataFrame:
-    """Build the customer table: purchase frequency, spend, recency, repeat buying and churn."""
+    """Show each customer's activity, spend and standing.
+
+    A repeat customer has several orders and a churned one has been silent for more than
+    ``churn_days``; a customer can be both.
+    """
     tables = page_tables("customer_behavior_page")
-    return publish_tables(spark, data_dir, output_dir, tables, settings)
+    return publish_tables(spark, data_dir, output_dir, tables, Settings(churn_days=churn_days))
 
 
 def sales_trends_page(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build daily, weekly, monthly and yearly GMV with the moving mean and yearly growth."""
+    """Show GMV over time at four grains, from days to years.
+
+    Days carry a seven-row moving mean that evens out the week, and years their growth, both on the
+    year before and compounded.
+    """
     return publish_tables(spark, data_dir, output_dir, page_tables("sales_trends_page"))
 
 
 def sku_performance_page(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    settings: Settings = DASHBOARD,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Rank every SKU by GMV and classify it A, B or C by cumulative share."""
+    """Show which SKUs carry the business, as ABC classes.
+
+    Class A makes the first 80% of GMV and deserves the closest stock control, B the next 15% and C
+    the rest. The side tables show the leaders and what sells with them; to change
+    their sizes and thresholds, build the page through ``dashboard_refresh``.
+    """
     tables = page_tables("sku_performance_page")
-    return publish_tables(spark, data_dir, output_dir, tables, settings)
+    return publish_tables(spark, data_dir, output_dir, tables, DASHBOARD)
 
 
 def time_based_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show the five best sellers' monthly units beside each month's GMV and mean line value."""
+    """Set the five best sellers' units against the whole shop's sales, month by month.
+
+    This shows whether a strong month came from the best sellers or from everything else.
+    """
     return publish_tables(spark, data_dir, output_dir, page_tables("time_based_page"))
 
 
 def sku_analysis_page(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Build the four SKU leaderboards: correlation, growth, seasonality and price variability."""
+    """Name the ten SKUs that stand out most in each of four ways.
+
+    The boards are ``correlation`` with another SKU, yearly ``growth``, ``seasonality`` and
+    ``price_variability``: short lists for a category manager to look into.
+    """
     return publish_tables(spark, data_dir, output_dir, page_tables("sku_analysis_page"))
 
 
 def customer_segment_page(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Split customers into three value tiers and show each SKU's share of its tier's GMV."""
+    """Show what low, medium and high spenders spend their money on.
+
+    Customers are split into thirds by GMV. Each SKU gets its share of each third's GMV, and the
+    five largest shares are ranked, so that offers can be chosen per tier.
+    """
     return publish_tables(spark, data_dir, output_dir, page_tables("customer_segment_page"))
 
 
 def multi_item_orders_page(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Compare single-SKU and multi-SKU orders by count, GMV contribution and value per item."""
+    """Weigh orders of several SKUs against orders of one.
+
+    Their shares of orders and GMV and their mean unit prices show how much the shop depends on
+    larger baskets.
+    """
     return publish_tables(spark, data_dir, output_dir, page_tables("multi_item_orders_page"))

@@ -16,10 +16,12 @@ from tallyline.storage.store import TableStore, publish
 def load_order_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, csv_files: bool = False
 ) -> DataFrame:
-    """Load CSV exports into typed order lines, setting unreadable lines aside with a reason.
+    """Turn the shop's CSV exports into typed order lines.
 
-    The files are the rows of the ``order_exports`` table; with ``csv_files``, ``data_dir`` is
-    itself a CSV file or a folder of them. Those already loaded into ``output_dir`` are skipped.
+    Exports differ in layout and some lines are damaged, so each file is read by its own header and
+    bad lines go to a quarantine table with the reason. The files are the rows of ``order_exports``;
+    with ``csv_files``, ``data_dir`` is itself a CSV file or a folder of them. Files already loaded
+    into ``output_dir`` are skipped.
     """
     return load_exports_into(TableStore(spark, output_dir), data_dir, csv_files)
 
@@ -34,10 +36,11 @@ def load_exports_into(store: TableStore, data_dir: str, csv_files: bool) -> Data
 def strict_date_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """List every date text that strict parsing refuses; no rows means the check passes.
+    """Find the date texts that are not real ``yyyy-MM-dd`` days; no rows is a pass.
 
-    The findings and a verdict are always published, the date-typed lines only on a pass. After a
-    fail, readers keep seeing the lines of the last run that passed.
+    Other jobs quietly treat such lines as undated, which thins out cohorts and trends, so run this
+    where that must not go unnoticed. The findings and a verdict are always published, the typed
+    lines only on a pass. After a fail, readers keep seeing the lines of the last run that passed.
     """
     raw = read_raw_lines(spark, data_dir)
     with TableStore(spark, output_dir).commit() as commit:
@@ -51,7 +54,11 @@ def strict_date_check(
 def order_lines_from_star_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flatten normalised order tables with integer keys into the order-line table."""
+    """Build order lines from ``lineitem``, ``orders``, ``supplier`` and ``nation``.
+
+    This lets a shop with a normalised warehouse use every analysis. Ids stay integers, and the
+    supplier's nation stands in for the warehouse.
+    """
     names = ("lineitem", "orders", "supplier", "nation")
     lines = flatten_orders(*[read_table(spark, data_dir, name) for name in names])
     return publish(ORDER_LINES, lines, output_dir)
@@ -60,7 +67,12 @@ def order_lines_from_star_schema(
 def merge_order_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge upserts and deletes into a stored copy of the order lines, and return the result."""
+    """Correct a stored copy of the order lines, and return the lines as they now stand.
+
+    The newest valid correction of an order and SKU deletes or replaces all its lines, in whatever
+    order the corrections arrive. Invalid ones are quarantined. The first run makes the copy; later
+    runs write only what changed.
+    """
     return corrections.merge_into_lines(
         TableStore(spark, output_dir),
         read_raw_lines(spark, data_dir),
@@ -71,7 +83,11 @@ def merge_order_corrections(
 def restate_sku_monthly_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored monthly SKU sales after corrections, and list the cells that changed."""
+    """Apply corrections to the stored monthly sales per SKU, and show what moved.
+
+    Whoever reported the old figures needs to know which ones no longer hold, so each inserted,
+    updated or deleted cell comes with its sums before and after.
+    """
     return corrections.restate_monthly_sales(
         TableStore(spark, output_dir),
         read_raw_lines(spark, data_dir),

@@ -14,25 +14,38 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enrich every line with calendar fields, its order's totals and its unit price."""
+    """Make each line ready for slicing by calendar, by kind of order and by price.
+
+    Every line is kept and gains its week, month and weekday, its order's GMV and number of SKUs,
+    and its unit price.
+    """
     lines = read_order_lines(spark, data_dir)
     return orders.line_features(lines, orders.order_totals(lines))
 
 
 def multi_item_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the lines of orders that have more than one distinct SKU."""
+    """Keep only the lines of orders with several different SKUs.
+
+    These are the only lines that can say what is bought together.
+    """
     return orders.multi_item_lines(read_order_lines(spark, data_dir))
 
 
 def order_totals_and_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll lines up to one row per order, with its totals and its basket of SKUs."""
+    """Reduce the lines to orders: their size, their value and what they hold.
+
+    The basket lists the SKUs that the customer kept, so a fully returned one is not in it.
+    """
     return baskets.totals_and_baskets(read_order_lines(spark, data_dir))
 
 
 def order_size_analysis(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish order totals, how many orders there are of each size, and how GMV follows size."""
+    """Group orders by their number of units, with the mean GMV at each size.
+
+    This shows what one more item is worth, for instance when setting a free-shipping threshold.
+    """
     with TableStore(spark, output_dir).commit() as commit:
         totals = commit.replace("order_totals", _orders(spark, data_dir).drop("unique_skus"))
         written = commit.replace_all(
@@ -45,27 +58,39 @@ def order_size_analysis(
 
 
 def order_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise order sizes and measure how size relates to order GMV."""
+    """Describe the typical order's units in one row, and how closely GMV follows them."""
     sizes = materialize(_orders(spark, data_dir).select("items_per_order", "total_gmv"))
     return orders.size_summary(sizes)
 
 
 def order_size_density(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
-    """Give the histogram and smooth density of order sizes."""
+    """Show how units per order are distributed.
+
+    Each bin has its count and a smoothed density, ready to be drawn.
+    """
     sizes = materialize(_orders(spark, data_dir).select("items_per_order"))
     return orders.size_density(sizes, bins)
 
 
 def sku_diversity_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many different SKUs orders hold, counted in lines and in orders."""
+    """Group orders by their number of different SKUs.
+
+    Both orders and lines are counted, as a few varied orders can be much of the picking work.
+    """
     return orders.sku_diversity(_orders(spark, data_dir))
 
 
 def single_vs_multi_unit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the count and mean GMV of single-unit and multi-unit orders."""
+    """Weigh orders of more than one unit against the rest, by number and mean GMV.
+
+    Two units of the same SKU are enough, unlike for a multi-item order.
+    """
     return orders.single_vs_multi_unit(_orders(spark, data_dir))
 
 
 def order_seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how mean order size and order GMV change through the months of the year."""
+    """Tell whether orders themselves are larger in some months of the year.
+
+    It gives the mean units and GMV per order, with all years pooled.
+    """
     return orders.seasonal_patterns(read_order_lines(spark, data_dir))

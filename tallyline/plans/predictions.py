@@ -19,7 +19,11 @@ def rfm_clusters(
     k: int = clusters.N_CLUSTERS,
     seed: int = 0,
 ) -> DataFrame:
-    """Learn customer clusters from standardised recency, frequency and spend."""
+    """Let the data form ``k`` customer groups from recency, frequency and spend.
+
+    Unlike the fixed RFM rules, k-means can set apart a handful of very large customers. The
+    published scaling and centres place new customers.
+    """
     found = clusters.cluster_customers(customer_metrics(read_order_lines(spark, data_dir)), k, seed)
     with TableStore(spark, output_dir).commit() as commit:
         written = commit.replace_all(
@@ -35,7 +39,11 @@ def rfm_clusters(
 def churn_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Learn each customer's chance of churning, and backtest it on the last 91 days."""
+    """Test how well churn can be foreseen, by predicting it 91 days before the data ends.
+
+    The model learns only from earlier lines. Each customer's probability stands beside what
+    happened, and the model's scores beside those of recency alone.
+    """
     days = purchase_days(read_order_lines(spark, data_dir))
     cutoff = latest_day(days) - churn.HORIZON_DAYS
     model = churn.train(days, cutoff)
@@ -52,7 +60,11 @@ def churn_prediction(
 def customer_spend_prediction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict each customer's GMV for the coming year, and backtest it on the last year."""
+    """Test how well next year's spend can be foreseen, by predicting the last year.
+
+    The model learns only from earlier lines and aims at the median. Its error is published beside
+    that of repeating the year before.
+    """
     days = purchase_days(read_order_lines(spark, data_dir))
     cutoff = latest_day(days) - spend.HORIZON_DAYS
     model = spend.train(days, cutoff)
@@ -69,7 +81,7 @@ def customer_spend_prediction(
 def customer_outlook(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each customer's chance of churning and predicted GMV from the latest date onwards.
+    """Give each customer's chance of churning and predicted GMV from the latest date on.
 
     These are the two backtested models, trained on the whole history.
     """
@@ -98,7 +110,11 @@ def _monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_demand_outlook(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every SKU's quantity in the three months after the latest one."""
+    """Forecast every SKU's units in the three months after the latest one, for purchasing.
+
+    This is the backtested model, trained on the whole history. It takes the latest month as
+    complete.
+    """
     cells = _monthly_units(spark, data_dir)
     outlook = demand.forecast(cells, demand.latest_month(cells)).drop("actual_quantity")
     return publish("sku_demand_outlook", outlook, output_dir)
@@ -107,7 +123,11 @@ def sku_demand_outlook(
 def sku_demand_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Forecast every SKU's monthly quantity, and backtest it on the last three months."""
+    """Test how well demand can be foreseen, by forecasting each SKU's last three months.
+
+    The model learns only from earlier months. Its error is published beside that of repeating the
+    same months of the year before.
+    """
     cells = _monthly_units(spark, data_dir)
     origin = demand.latest_month(cells) - demand.HORIZON_MONTHS
     with TableStore(spark, output_dir).commit() as commit:
@@ -123,7 +143,11 @@ def personal_sku_recommendations(
     n: int = recommendations.N_RECOMMENDATIONS,
     holdout_days: int = recommendations.HOLDOUT_DAYS,
 ) -> DataFrame:
-    """Recommend new SKUs to each customer, and backtest them against plain popularity."""
+    """Recommend SKUs that a customer has not bought but similar customers have.
+
+    The last ``holdout_days`` are kept back to count hits, beside those of recommending best
+    sellers. Set it to 0 to recommend from the whole history.
+    """
     bought = recommendations.purchases(read_order_lines(spark, data_dir))
     past, later = recommendations.hold_out(bought, holdout_days)
 

@@ -8,26 +8,44 @@ from tallyline.stats.histogram import BINS
 
 
 def preview_lines(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Show the earliest order lines."""
+    """Show the earliest lines, to see what the data looks like.
+
+    They are sorted by date and then by every other column, so the preview is the same however the
+    files are arranged.
+    """
     return profiling.preview(read_order_lines(spark, data_dir), n)
 
 
 def line_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise quantity, GMV, unit price, order value and SKU diversity over all lines."""
+    """Describe a typical line and its extremes, with exact quartiles.
+
+    The metrics are its quantity, GMV and unit price, and its order's GMV and number of SKUs. An
+    order counts once for each of its lines.
+    """
     lines = read_order_lines(spark, data_dir)
     return profiling.line_value_summary(lines, orders.order_totals(lines))
 
 
 def order_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the period that the lines cover, and how they are spread over it."""
+    """Show the period that the lines cover, and how they are spread over it.
+
+    A stray year here would stretch every monthly series.
+    """
     return profiling.date_summary(read_order_lines(spark, data_dir))
 
 
 def gmv_histogram(spark: SparkSession, data_dir: str, bins: int = BINS) -> DataFrame:
-    """Count lines in equal-width bins of line GMV."""
+    """Show how line amounts are distributed, returns and free goods included.
+
+    Bins have equal width and empty ones are kept, ready to be drawn.
+    """
     return profiling.gmv_histogram(read_order_lines(spark, data_dir), bins)
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the columns in one cheap scan, with estimated distinct counts and quartiles."""
+    """Profile the columns in a single scan, where the exact profile would cost too much.
+
+    Null counts are exact. Distinct counts are typically within 1%, and quartiles within 0.1% of
+    their true position.
+    """
     return profiling.approx_column_profile(read_order_lines(spark, data_dir))

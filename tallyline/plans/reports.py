@@ -118,12 +118,15 @@ def sales_report_batch(
     data_dir: str,
     output_dir: str | None = None,
     csv_files: bool = False,
-    settings: Settings = Settings(),
+    min_support: float = Settings.min_support,
+    churn_days: int = Settings.churn_days,
 ) -> DataFrame:
     """Go from CSV exports to the profile, customer, trend, SKU, basket and order tables.
 
-    The exports are found and loaded as by ``load_order_exports``. Returns the headline figures.
+    This is the routine report: one command from raw files to a row of headline figures. The exports
+    are found and loaded as by ``load_order_exports``.
     """
+    settings = Settings(min_support=min_support, churn_days=churn_days)
     store = TableStore(spark, output_dir)
     lines = load_exports_into(store, data_dir, csv_files).select(*LINE_COLUMNS)
     with store.commit() as commit:
@@ -135,12 +138,15 @@ def sales_study_full(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    settings: Settings = Settings(),
+    min_support: float = Settings.min_support,
+    churn_days: int = Settings.churn_days,
 ) -> DataFrame:
-    """Add segments, cohorts, regions, promotions, lifetime value and pricing to the batch tables.
+    """Publish the complete study of the stored order lines and sum it up in one row.
 
-    It reads the stored order lines and returns the study's findings.
+    Beyond the tables of the routine report it covers who to keep, where and when to promote, and
+    what to reprice: segments, cohorts, regions, weak seasons, lifetime values and elasticities.
     """
+    settings = Settings(min_support=min_support, churn_days=churn_days)
     with TableStore(spark, output_dir).commit() as commit:
         tables = write_tables(commit, read_order_lines(spark, data_dir), STUDY_TABLES, settings)
         return commit.replace("sales_study_full", _figures(spark, tables, FINDINGS))

@@ -13,37 +13,53 @@ def _sku_months(spark: SparkSession, data_dir: str, measure: str) -> DataFrame:
 
 
 def top_skus(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List the best SKUs by quantity, by GMV and by mean unit price."""
+    """Name the leading SKUs three ways: by units, by GMV and by mean unit price.
+
+    Returns are netted off.
+    """
     return skus.top_skus(skus.sku_totals(read_order_lines(spark, data_dir)), n=n)
 
 
 def abc_summary(spark: SparkSession, data_dir: str, value: str = "gmv") -> DataFrame:
-    """Count the SKUs in each ABC class, by ``gmv`` or by ``quantity``."""
+    """Show how few SKUs make most of the sales, as the size of each ABC class.
+
+    ``value`` is ``gmv`` or ``quantity``. A makes the first 80% of it and B the next 15%.
+    """
     totals = skus.sku_totals(read_order_lines(spark, data_dir))
     return skus.abc_summary(skus.with_abc_class(totals.select("sku_id", value), value))
 
 
 def warehouse_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify SKUs A, B or C within each warehouse, beside their class in the whole business."""
+    """Give each SKU an ABC class per warehouse, next to its class in the whole shop.
+
+    Where the two differ, a warehouse should stock differently from the rest.
+    """
     return warehouses.abc_classes(read_order_lines(spark, data_dir))
 
 
 def sku_yearly_growth(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """Compute every SKU's mean year-on-year GMV growth and mark the fastest growers."""
+    """Find the SKUs that are rising, by their mean change in GMV from year to year.
+
+    A year in which a SKU did not sell counts as no change.
+    """
     return skus.yearly_growth(_sku_months(spark, data_dir, "gmv"), n)
 
 
 def sku_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split every SKU's monthly quantity into trend, seasonal and residual parts."""
+    """Separate each SKU's monthly units into trend, season and what is left.
+
+    A large residual marks a month that neither explains. It takes at least 24 months of data.
+    """
     return seasonality.decomposition(_sku_months(spark, data_dir, "quantity"))
 
 
 def sku_seasonality_scores(
     spark: SparkSession, data_dir: str, n: int = 10, best_sellers: int = 0
 ) -> DataFrame:
-    """Score how seasonal every SKU's demand is and mark the most seasonal.
+    """Find the SKUs whose demand swings most with the season, and so need stocking ahead.
 
-    With ``best_sellers``, only that many SKUs are scored: those that sold the most units.
+    The score is the mean size of the seasonal part, in units a month. With ``best_sellers``, only
+    that many SKUs are scored: those that sold the most units.
     """
     cells = _sku_months(spark, data_dir, "quantity")
     sku_ids = skus.most_units(cells, best_sellers) if best_sellers else None

@@ -19,21 +19,31 @@ from tallyline.streaming.warehouse_sales import track_daily_sales
 def stream_land_order_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Land the feed in a typed table exactly once, keeping late lines."""
+    """Store each message of the feed once, as a typed order line.
+
+    The feed repeats messages and delivers some weeks late; none is dropped for that, and
+    ``days_late`` records the delay.
+    """
     return land_order_lines(stream_feed(spark, data_dir), TableStore(spark, output_dir), every)
 
 
 def stream_daily_warehouse_sales(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep daily sales and average order value per warehouse current from the feed."""
+    """Maintain each warehouse's daily lines, orders, GMV and order value as lines arrive.
+
+    A line counts on its order date, so a late one corrects a past day.
+    """
     return track_daily_sales(stream_feed(spark, data_dir), TableStore(spark, output_dir), every)
 
 
 def stream_customer_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep every customer's recency, frequency, spend, lifetime value and churn flag current."""
+    """Maintain each customer's activity, spend, lifetime value and churn flag as lines arrive.
+
+    It starts from the stored order lines, so the figures cover the history and the feed.
+    """
     feed, history = stream_feed(spark, data_dir), read_order_lines(spark, data_dir)
     return track_customers(feed, history, TableStore(spark, output_dir), every)
 
@@ -41,13 +51,19 @@ def stream_customer_metrics(
 def stream_sku_pair_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep bought-together counts current while an order's lines arrive at different times."""
+    """Maintain the number of orders that hold each pair of SKUs as lines arrive.
+
+    An order's lines may be days apart; a pair is counted when its second SKU comes in.
+    """
     return track_pair_counts(stream_feed(spark, data_dir), TableStore(spark, output_dir), every)
 
 
 def stream_price_outliers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Flag incoming lines whose unit price is an outlier against the SKU's price history."""
+    """Raise an alert for each arriving line with an unusual price, to catch errors early.
+
+    Unusual is more than 1.5 interquartile ranges outside the quartiles of the SKU's stored prices.
+    """
     feed, history = stream_feed(spark, data_dir), read_order_lines(spark, data_dir)
     return flag_price_outliers(feed, history, TableStore(spark, output_dir), every)

@@ -17,29 +17,41 @@ def _order_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_period_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the spread of daily, weekly and monthly GMV."""
+    """Show what a normal day, week and month bring in, and how much that varies.
+
+    Periods without lines are left out rather than counted as 0.
+    """
     return trends.period_summary(_days(spark, data_dir))
 
 
 def peak_sales_periods(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """List the best days, weeks and months by GMV."""
+    """Name the days, weeks and months with the most GMV.
+
+    They are the loads that stock and staffing have to be planned for.
+    """
     return trends.peak_periods(_days(spark, data_dir), n)
 
 
 def sales_seasonality_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out GMV by year and month of year, with month-over-month growth within each year."""
+    """Compare the same months across years, to tell season from growth.
+
+    ``mom_growth`` is the change on the previous month with sales in the same year.
+    """
     return trends.seasonality_grid(_days(spark, data_dir))
 
 
 def sales_seasonality_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pivot GMV into a heat-map table with a row per month of year and a column per year."""
+    """Lay out GMV for a heat map: a row per month of the year and a column per year."""
     return trends.seasonality_matrix(materialize(_days(spark, data_dir)))
 
 
 def promotion_opportunities(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Find the months of the year and the weekdays with below-average sales."""
+    """Mark the months of the year and the weekdays that sell less than average.
+
+    A promotion then has the most idle capacity to fill. All years are pooled.
+    """
     slots = trends.promotion_opportunities(_days(spark, data_dir))
     return publish("promotion_opportunities", slots, output_dir)
 
@@ -47,23 +59,35 @@ def promotion_opportunities(
 def daily_aov(
     spark: SparkSession, data_dir: str, moving_rows: int = trends.MOVING_ROWS
 ) -> DataFrame:
-    """Track daily average order value, line-weighted and per order, with moving means."""
+    """Follow the average order value (AOV) from day to day.
+
+    It is given per order and weighted by lines, which favours long orders, each with a moving mean.
+    """
     return trends.daily_aov(_order_days(spark, data_dir), moving_rows)
 
 
 def calendar_aov(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give average order value by month of year and by year, line-weighted and per order."""
+    """Show whether orders are worth more in some months of the year, and over the years.
+
+    AOV is given per order and weighted by lines.
+    """
     return trends.calendar_aov(_order_days(spark, data_dir))
 
 
 def aov_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how daily average order value moves with daily sales."""
+    """Tell whether strong days come from larger orders or from more of them.
+
+    A correlation of daily AOV and GMV near 0 points to the number of orders.
+    """
     return trends.aov_sales_correlation(_order_days(spark, data_dir))
 
 
 def warehouse_performance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Total sales per warehouse region and mark those above and below the average."""
+    """Compare the regions by the sales of their warehouses.
+
+    A warehouse is ``high`` above the mean warehouse and ``low`` below it.
+    """
     regions = warehouses.performance(read_order_lines(spark, data_dir))
     return publish("warehouse_performance", regions, output_dir)

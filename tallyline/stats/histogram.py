@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.numeric import NOISE, ColumnOrName, column, denoised, double
+from tallyline.functions.numeric import NOISE, ColumnOrName, column, denoised, double, finite
 from tallyline.functions.reshape import single_row
 
 BINS = 50
@@ -67,11 +67,11 @@ class _Axis:
 
 
 def _values(df: DataFrame, value: ColumnOrName) -> DataFrame:
-    return df.select(column(value).alias("value")).where("value IS NOT NULL")
+    return df.select(column(value).alias("value")).where(finite("value").isNotNull())
 
 
 def histogram(df: DataFrame, value: ColumnOrName, count_as: str, bins: int = BINS) -> DataFrame:
-    """Count non-null values per bin, empty bins included.
+    """Count the finite values per bin, empty bins included.
 
     A bin holds its start but, except for the last, not its end. Constant values give one bin and
     no values no rows.

@@ -13,6 +13,7 @@ disturbed; :meth:`TableStore.unused_folders` tells housekeeping what can go.
 
 import copy
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,7 @@ from tallyline.storage.scratch import fresh_folder
 # This many upserts are folded into one folder, as many of those into one again, and so on. Reads
 # then open few folders, and a changed row is rewritten only a logarithmic number of times.
 FOLD_WIDTH = 8
+PART_NAME = re.compile(r"\d{8}-[0-9a-f]{12}")
 
 
 class TableStore:
@@ -66,15 +68,15 @@ class TableStore:
             raise KeyError(f"No table {name!r} is published in {self.folder}.")
         table = self.manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
-        rows = self.scan(table["parts"], schema)
         if not table["changes"]:
-            return rows
+            return self.scan(table["parts"], schema)
         changed = self.latest_changes(table, table["changes"])
         changed = changed.where("NOT _deleted").select(*schema.names)
         if not table["parts"]:
             return changed
         changed_keys = self.scan(table["changes"], schema).select(*table["keys"])
-        return changed.unionByName(rows.join(changed_keys, table["keys"], "left_anti"))
+        untouched = self.scan(table["parts"], schema).join(changed_keys, table["keys"], "left_anti")
+        return changed.unionByName(untouched)
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None before its first commit."""
@@ -98,7 +100,7 @@ class TableStore:
             f"{self.folder}/{name}/{part}"
             for name in [*self.tables, *self.manifest["models"]]
             for part in files.list_names(self.spark, f"{self.folder}/{name}")
-            if f"{name}/{part}" not in used
+            if PART_NAME.fullmatch(part) and f"{name}/{part}" not in used
         ]
 
     @contextmanager

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tallyline import TableStore
@@ -13,8 +16,18 @@ def data(shop_with):
     return shop_with([line(sku="a", units=5, gmv=1), line(sku="b", units=1, gmv=50)])
 
 
-def test_every_plan_is_a_documented_command():
-    assert all(name in build_parser().format_help() for name in PLANS)
+def test_every_plan_is_a_command_with_help(capsys):
+    parser = build_parser()
+    for name in PLANS:
+        with pytest.raises(SystemExit):
+            parser.parse_args([name, "--help"])
+        assert "--output-dir" in capsys.readouterr().out and name in parser.format_help()
+
+
+@pytest.mark.parametrize("page", ["README.md", "docs/commands.md"])
+def test_every_plan_is_documented(page):
+    words = set(re.findall(r"\w+", (Path(__file__).parents[1] / page).read_text()))
+    assert set(PLANS) <= words
 
 
 def test_a_query_takes_options_and_publishes_its_result(spark, data, output, capsys):

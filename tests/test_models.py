@@ -127,6 +127,13 @@ def test_too_short_a_history_still_gives_predictions(spark, shop_with, name, day
     assert all(0 <= row[predicted] < math.inf for row in result.collect())
 
 
+def test_an_absurd_quantity_does_not_stop_the_forecast(spark, shop_with):
+    lines = [line(day=f"2024-{month:02d}-01") for month in range(1, 13)]
+    data = shop_with([*lines, line(day="2024-05-05", sku="typo", units=1e200)])
+    forecasts = PLANS["sku_demand_forecast"](spark, data).collect()
+    assert len(forecasts) == 6 and all(0 <= row.forecast_quantity < math.inf for row in forecasts)
+
+
 def test_the_outlooks_are_what_a_later_backtest_would_predict(spark, shop_with):
     history = [*messy_lines(random.Random(4), 400), line(day="2024-12-31")]
     today = shop_with(history)
@@ -213,7 +220,7 @@ def test_clusters_do_not_depend_on_row_order(spark, shop_with):
     assert_same_rows(reversed_run.collect(), check_clusters(spark, shop_with(lines)))
 
 
-@pytest.mark.parametrize("spends", [[], [1, 1, 2, 3], [1] * 200 + [2, 3, 4, 5, 6, 900]])
+@pytest.mark.parametrize("spends", [[], [5], [1, 2], [1, 1, 2, 3], [1] * 200 + [*range(2, 7), 900]])
 def test_few_distinct_customers_use_as_many_clusters_as_they_can(spark, shop_with, spends):
     check_clusters(spark, shop_with([line(user=f"u{n}", gmv=gmv) for n, gmv in enumerate(spends)]))
 

@@ -86,7 +86,7 @@ class TestHotKeys:
 
 def test_histogram_and_density_match_numpy(spark):
     values = np.random.default_rng(0).lognormal(size=400).round(3)
-    table = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "x double")
+    table = spark.createDataFrame([(v,) for v in [*values.tolist(), None, math.inf]], "x double")
     rows = histogram_with_density(table, "x", "n").orderBy("bin").collect()
     counts, edges = np.histogram(values, 50)
     bandwidth = values.std(ddof=1) * len(values) ** -0.2

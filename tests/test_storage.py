@@ -29,14 +29,15 @@ def test_tables_appear_together_or_not_at_all(spark, table, output):
 
 
 def test_replacing_a_table_disturbs_no_reader_and_no_other_file(spark, table, output):
-    Path(output).mkdir()
-    (Path(output) / "notes.txt").write_text("keep me")
+    notes = Path(output) / "sales" / "notes.txt"
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
     old = publish("sales", table(("a", 1)), output)
     publish("sales", table(("b", 2)), output)
 
     store = TableStore(spark, output)
     assert (old.collect(), store.read("sales").collect()) == ([("a", 1)], [("b", 2)])
-    assert (Path(output) / "notes.txt").exists()
+    assert notes.exists()
     (unused,) = store.unused_folders()
     assert all(unused in name for name in old.inputFiles())
 
