@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.plans.registry import PLANS
@@ -65,11 +66,14 @@ def _run(spark: SparkSession, options: dict[str, object]) -> DataFrame:
     return result
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = build_parser().parse_args(arguments)
-    spark = build_session()
+def _print(table: DataFrame, rows: int) -> None:
+    """Tables lead with their keys, so sorting by all columns is the natural order."""
+    table.orderBy(*table.columns).show(rows, truncate=False)
+
+
+def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.command in PLANS:
-        _run(spark, vars(options)).show(options.rows, truncate=False)
+        _print(_run(spark, vars(options)), options.rows)
         return
     store = TableStore(spark, options.output_dir)
     if options.command == "compact":
@@ -77,6 +81,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
             store.compact(table)
         print("\n".join(store.unused_folders()))
     elif options.table:
-        store.read(options.table).show(options.rows, truncate=False)
+        _print(store.read(options.table), options.rows)
     else:
         print("\n".join(store.tables))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    try:
+        _execute(build_session(), options)
+    except (AnalysisException, ValueError) as mistake:
+        raise SystemExit(f"tallyline: {mistake}") from mistake

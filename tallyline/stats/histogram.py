@@ -32,6 +32,8 @@ class _Axis:
 
     @classmethod
     def over(cls, values: DataFrame, bins: int, unit: int) -> "_Axis":
+        if bins < 1:
+            raise ValueError("A histogram needs at least one bin.")
         n_values, low, high, deviation = values.selectExpr(
             "count(*)", "min(value)", "max(value)", "stddev_samp(value)"
         ).first()
@@ -43,6 +45,7 @@ class _Axis:
         return cls(low, high, bins, unit, n_values, scott_bandwidth)
 
     def every_bin(self) -> Column:
+        """Generator. The slice matters when there are no bins: a sequence would count down."""
         return F.expr(f"explode(slice(sequence(1, {self.bins}), 1, {self.bins})) AS bin")
 
     def bin_of(self, value: Column) -> Column:

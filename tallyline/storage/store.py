@@ -65,7 +65,7 @@ class TableStore:
         if name not in self:
             if or_empty is not None:
                 return self.spark.createDataFrame([], or_empty)
-            raise KeyError(f"No table {name!r} is published in {self.folder}.")
+            raise ValueError(f"No table {name!r} is published in {self.folder}.")
         table = self.manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
         if not table["changes"]:

@@ -63,3 +63,13 @@ def test_loaded_lines_can_be_compacted_and_analysed(spark, tmp_path, output, cap
 def test_an_unknown_command_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_job", "anywhere"])
+
+
+def test_mistakes_are_reported_without_a_traceback(spark, data, output):
+    for arguments, complaint in [
+        (["top_skus", output], "Path does not exist"),
+        (["show", output, "sales"], "No table 'sales'"),
+        (["gmv_histogram", data, "--bins", "0"], "at least one bin"),
+    ]:
+        with pytest.raises(SystemExit, match=complaint):
+            main(arguments)

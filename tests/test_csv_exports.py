@@ -1,14 +1,19 @@
 """Loading CSV exports. The damaged lines are made up for these tests."""
 
+import csv
+import re
+from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyline import TableStore
 from tallyline.incremental import exports
 from tallyline.plans.loading import load_order_exports
 from tallyline.plans.loading_sql import LOAD_ORDER_EXPORTS
+from tallyline.sources.csv_exports import MISSING_MARKERS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.shop import HEADER, add_file, messy_tables
 
@@ -73,6 +78,23 @@ def test_fields_map_by_each_files_own_header(load):
     ]
 
 
+def test_the_samples_load_as_pythons_csv_reader_sees_them(spark, sample_data):
+    data = sample_data / "sf0.01"
+    expected = []
+    for export in pq.read_table(data / "order_exports.parquet").to_pylist():
+        lines = filter(None, re.split("\r?\n", export["csv_text"].removeprefix("\ufeff")))
+        names = next(csv.reader(lines), [])
+        for text in lines:
+            with suppress(csv.Error):
+                (row,) = csv.DictReader([text], names, strict=True)
+                known = {name: value for name, value in row.items() if value not in MISSING_MARKERS}
+                numbers = [known.get(name) or "0" for name in ("quantity", "placed_gmv")]
+                if None not in row and all(re.fullmatch(r"-?\d+(\.\d\d?)?", n) for n in numbers):
+                    expected.append((known.get("order_id"), known.get("warehouse_name")))
+    loaded = load_order_exports(spark, data).select("order_id", "warehouse_name")
+    assert_same_rows(loaded.collect(), expected)
+
+
 def test_no_file_is_loaded_twice_across_reruns_and_stops(load, stop_at_commit):
     text = "order_id\nsame\nsame\n"
     load(monday=text)

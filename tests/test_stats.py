@@ -60,6 +60,14 @@ class TestOrderedStatistics:
         expected = [max(1, math.ceil(5 * values.index(value) / spread)) for value in values]
         assert [row[0] for row in table.select(bin_number("value", cuts)).collect()] == expected
 
+    @pytest.mark.parametrize("bins", [3, 5])
+    def test_equal_count_bins_match_pandas(self, splitting_spark, bins):
+        values = np.random.default_rng(bins).integers(0, 40, size=503).tolist()
+        table = splitting_spark.createDataFrame([(value,) for value in values], "value int")
+        cuts = value_positions(table).agg(bin_cuts(bins)).first()[0]
+        found = [row[0] for row in table.select(bin_number("value", cuts)).collect()]
+        assert found == list(pd.qcut(values, bins, labels=False) + 1)
+
 
 class TestHotKeys:
     def test_lookup_join_equals_a_plain_join(self, splitting_spark):

@@ -71,7 +71,7 @@ def test_appending_another_schema_is_refused(spark, table, output):
 
 
 def test_a_missing_table_is_an_error(spark, output):
-    with pytest.raises(KeyError, match="sales"):
+    with pytest.raises(ValueError, match="sales"):
         TableStore(spark, output).read("sales")
 
 
