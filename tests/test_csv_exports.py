@@ -80,6 +80,7 @@ def test_fields_map_by_each_files_own_header(load):
 
 def test_the_samples_load_as_pythons_csv_reader_sees_them(spark, sample_data):
     data = sample_data / "sf0.01"
+    is_number = re.compile(r"-?\d{1,15}(\.\d\d?)?").fullmatch
     expected = []
     for export in pq.read_table(data / "order_exports.parquet").to_pylist():
         lines = filter(None, re.split("\r?\n", export["csv_text"].removeprefix("\ufeff")))
@@ -89,7 +90,7 @@ def test_the_samples_load_as_pythons_csv_reader_sees_them(spark, sample_data):
                 (row,) = csv.DictReader([text], names, strict=True)
                 known = {name: value for name, value in row.items() if value not in MISSING_MARKERS}
                 numbers = [known.get(name) or "0" for name in ("quantity", "placed_gmv")]
-                if None not in row and all(re.fullmatch(r"-?\d+(\.\d\d?)?", n) for n in numbers):
+                if None not in row and all(map(is_number, numbers)):
                     expected.append((known.get("order_id"), known.get("warehouse_name")))
     loaded = load_order_exports(spark, data).select("order_id", "warehouse_name")
     assert_same_rows(loaded.collect(), expected)
