@@ -12,7 +12,7 @@ from tallyline.concurrency import concurrently
 from tallyline.functions.calendar import month_number
 from tallyline.functions.numeric import double
 from tallyline.operators import cohorts
-from tallyline.stats.joins import rows_matching
+from tallyline.stats.joins import matching
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import TableStore
 
@@ -74,7 +74,7 @@ def _summed(contributions: DataFrame) -> DataFrame:
 
 def _apply_batch(store: TableStore, messages: DataFrame) -> None:
     added = materialize(_activity(messages))
-    before = rows_matching(store.read(ACTIVITY), added, ["user_id"])
+    before = store.read(ACTIVITY, only=matching(added, ["user_id"]))
     merged = materialize(
         before.withColumn("stored", F.lit(True))
         .unionByName(added.withColumn("stored", F.lit(False)))

@@ -11,7 +11,7 @@ from tallyline.concurrency import concurrently
 from tallyline.operators import corrections
 from tallyline.operators.corrections import CELL_KEY, LINE_KEY
 from tallyline.sources.order_lines import LINE_COLUMNS, ORDER_LINES, typed_lines
-from tallyline.stats.joins import rows_matching
+from tallyline.stats.joins import matching
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import TableStore
 
@@ -60,13 +60,15 @@ def restate_monthly_sales(store: TableStore, raw_lines: DataFrame, batch: DataFr
         with store.commit() as commit:
             commit.replace(CELLS, corrections.monthly_cells(typed_lines(raw_lines)))
 
-    ledger = store.get(CELLS_LEDGER)
-    newest = materialize(corrections.newest_corrections(batch, ledger))
-    current = raw_lines if ledger is None else corrections.corrected_lines(raw_lines, ledger)
+    newest = materialize(corrections.newest_corrections(batch, store.get(CELLS_LEDGER)))
+    addressed = matching(newest, LINE_KEY)
+    replaced = addressed(raw_lines)
+    if CELLS_LEDGER in store:
+        replaced = corrections.corrected_lines(replaced, store.read(CELLS_LEDGER, only=addressed))
     changed = materialize(
         corrections.changed_cells(
             store.read(CELLS),
-            removed=typed_lines(rows_matching(current, newest, LINE_KEY)),
+            removed=typed_lines(replaced),
             added=typed_lines(corrections.upserted_lines(newest)),
         )
     )

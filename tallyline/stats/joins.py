@@ -5,7 +5,7 @@ shuffle, and only by its bytes. Joining lines back to their own aggregate, or a
 gets no help from it, so those joins salt their hot keys here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,13 +23,13 @@ def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df.hint("merge")
 
 
-def rows_matching(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose keys are in a materialized batch.
+def matching(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows of a table whose keys are in a materialized batch.
 
     If the batch is counted small, the table is only scanned and not shuffled.
     """
     wanted = broadcast_if_small(batch.select(*keys), batch.count())
-    return table.join(wanted, list(keys), "left_semi").select(*table.columns)
+    return lambda table: table.join(wanted, list(keys), "left_semi").select(*table.columns)
 
 
 def hot_keys(sizes: DataFrame, key: str, size: str, rows_per_part: int) -> DataFrame:

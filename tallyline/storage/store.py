@@ -32,6 +32,12 @@ from tallyline.storage.scratch import fresh_folder
 FOLD_WIDTH = 8
 PART_NAME = re.compile(r"\d{8}-[0-9a-f]{12}")
 
+KeyFilter = Callable[[DataFrame], DataFrame]
+
+
+def _all_keys(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class TableStore:
     """The tables published in one folder, as of the newest commit when it was opened."""
@@ -57,31 +63,33 @@ class TableStore:
         """What commits noted about the input they consumed, such as a stream's batch number."""
         return self.manifest["progress"]
 
-    def read(self, name: str, or_empty: StructType | None = None) -> DataFrame:
+    def read(self, name: str, only: KeyFilter = _all_keys) -> DataFrame:
         """The table's current rows: those written or appended, overlaid with its upserts.
 
-        A missing table is an error, unless ``or_empty`` gives the schema to return no rows in.
+        ``only`` picks rows by their keys straight after the scan, before anything is shuffled.
         """
         if name not in self:
-            if or_empty is not None:
-                return self.spark.createDataFrame([], or_empty)
             raise ValueError(f"No table {name!r} is published in {self.folder}.")
         table = self.manifest["tables"][name]
         schema = StructType.fromJson(table["schema"])
         if not table["changes"]:
-            return self.scan(table["parts"], schema)
-        changed = self.latest_changes(table, table["changes"])
+            return only(self.scan(table["parts"], schema))
+        changed = self.latest_changes(table, table["changes"], only)
         changed = changed.where("NOT _deleted").select(*schema.names)
         if not table["parts"]:
             return changed
-        changed_keys = self.scan(table["changes"], schema).select(*table["keys"])
-        untouched = self.scan(table["parts"], schema).join(changed_keys, table["keys"], "left_anti")
-        return changed.unionByName(untouched)
+        changed_keys = only(self.scan(table["changes"], schema)).select(*table["keys"])
+        rows = only(self.scan(table["parts"], schema))
+        return changed.unionByName(rows.join(changed_keys, table["keys"], "left_anti"))
 
     def get(self, name: str) -> DataFrame | None:
         """The table, or None before its first commit."""
         return self.read(name) if name in self else None
 
+    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
+        """The table, or no rows before its first commit."""
+        return self.read(name) if name in self else self.spark.createDataFrame([], schema)
+
     def model_path(self, name: str) -> str:
         """Where to load a saved MLlib model from."""
         return f"{self.folder}/{self.manifest['models'][name]}"
@@ -117,10 +125,12 @@ class TableStore:
         """The rows stored in some of this store's folders."""
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{part}" for part in parts])
 
-    def latest_changes(self, table: Mapping, parts: Sequence[str]) -> DataFrame:
+    def latest_changes(
+        self, table: Mapping, parts: Sequence[str], only: KeyFilter = _all_keys
+    ) -> DataFrame:
         """The last upsert or delete of each key in some of a table's change folders."""
         schema = StructType.fromJson(table["schema"]).add("_deleted", "boolean")
-        changes = self.scan(parts, schema.add("_version", "long"))
+        changes = only(self.scan(parts, schema.add("_version", "long")))
         if len(parts) == 1:
             return changes
         newest_first = Window.partitionBy(*table["keys"]).orderBy(F.desc("_version"))

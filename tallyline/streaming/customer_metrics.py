@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions.numeric import double
 from tallyline.operators.customers import CHURN_DAYS, buyer_totals, is_churned, with_recency
 from tallyline.operators.lifetime_value import clv
-from tallyline.stats.joins import rows_matching
+from tallyline.stats.joins import matching
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import Commit, TableStore
 from tallyline.streaming.runner import once_per_message, run_stream
@@ -40,7 +40,7 @@ def track_customers(
 
     def add_batch(lines: DataFrame, commit: Commit) -> None:
         added = materialize(_totals(lines))
-        before = rows_matching(store.read(CUSTOMERS), added, BUYER_KEY)
+        before = store.read(CUSTOMERS, only=matching(added, BUYER_KEY))
         merged = (
             before.unionByName(added)
             .groupBy(*BUYER_KEY)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import pairs
 from tallyline.operators.pairs import PAIR
-from tallyline.stats.joins import SALT, hot_keys, replicate, rows_matching, scatter
+from tallyline.stats.joins import SALT, hot_keys, matching, replicate, scatter
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import Commit, TableStore
 from tallyline.streaming.runner import run_stream
@@ -19,7 +19,7 @@ def new_pair_counts(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
     partners = arrived.withColumn("is_new", F.lit(True))
     if seen is not None:
         orders = materialize(arrived.select("order_id").distinct())
-        earlier = materialize(rows_matching(seen, orders, ["order_id"]))
+        earlier = materialize(seen.transform(matching(orders, ["order_id"])))
         partners = partners.unionByName(earlier.withColumn("is_new", F.lit(False)))
     sizes = partners.groupBy("order_id").agg(F.count("*").alias("n_skus"))
     large = hot_keys(sizes, "order_id", "n_skus", pairs.SKUS_PER_PART)
@@ -50,10 +50,10 @@ def track_pair_counts(feed: DataFrame, store: TableStore, every: str | None = No
         counts = new_pair_counts(commit.append(SEEN_ITEMS, batch), store.get(SEEN_ITEMS))
         if PAIR_COUNTS in store:
             counts = materialize(counts)
-            before = rows_matching(store.read(PAIR_COUNTS), counts, PAIR)
+            before = store.read(PAIR_COUNTS, only=matching(counts, PAIR))
             counts = before.union(counts).groupBy(*PAIR).agg(F.sum("n_orders").alias("n_orders"))
         commit.upsert(PAIR_COUNTS, counts, PAIR)
 
     run_stream(PAIR_COUNTS, items, store, add_batch, every)
     no_pairs = items.selectExpr("sku_id AS sku_a", "sku_id AS sku_b", "0L AS n_orders")
-    return store.read(PAIR_COUNTS, or_empty=no_pairs.schema)
+    return store.read_or_empty(PAIR_COUNTS, no_pairs.schema)

@@ -69,7 +69,7 @@ def append_stream(
 ) -> DataFrame:
     """:func:`run_stream` for a stream whose rows are appended to a table. Returns the table."""
     run_stream(name, stream, store, lambda batch, commit: commit.append(name, batch), every)
-    return store.read(name, or_empty=stream.schema)
+    return store.read_or_empty(name, stream.schema)
 
 
 def _with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:

@@ -37,4 +37,4 @@ def track_daily_sales(feed: DataFrame, store: TableStore, every: str | None = No
         lambda changed, commit: commit.upsert(DAILY_SALES, changed, DAY_KEY),
         every,
     )
-    return store.read(DAILY_SALES, or_empty=days.schema)
+    return store.read_or_empty(DAILY_SALES, days.schema)
