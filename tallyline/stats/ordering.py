@@ -49,16 +49,16 @@ def running_totals(
     ``order`` must tell all rows of a group apart.
     """
     sliced = materialize(in_slices(df, [*by, *order]))
+    each_slice = Window.partitionBy(*by, SLICE)
     if sliced.rdd.getNumPartitions() <= 1:
-        # Adaptive execution has found the rows few enough for a single task.
-        group = Window.partitionBy(*by).orderBy(*order)
-        sums = _sums(measures, "so_far", group.rowsBetween(*UP_TO_ROW))
-        sums |= _sums(measures, "total", group.rowsBetween(*ALL_ROWS))
+        # Adaptive execution has found the rows few enough for one slice, so nothing is carried.
+        inside = each_slice.orderBy(*order)
+        sums = _sums(measures, "so_far", inside.rowsBetween(*UP_TO_ROW))
+        sums |= _sums(measures, "total", inside.rowsBetween(*ALL_ROWS))
         return sliced.withColumns(sums).drop(SLICE)
 
     # Each slice starts with an opening row that carries in all that came before it.
-    inside = Window.partitionBy(*by, SLICE).orderBy(F.asc_nulls_last("_opening"), *order)
-    inside = inside.rowsBetween(*UP_TO_ROW)
+    inside = each_slice.orderBy(F.asc_nulls_last("_opening"), *order).rowsBetween(*UP_TO_ROW)
     sums = _sums(measures, "so_far", inside)
     sums |= {f"{name}_total": F.first(f"{name}_total").over(inside) for name in measures}
     return (
