@@ -32,6 +32,12 @@ INCONCLUSIVE = "Positive elasticity - investigate further"
 PRICE_TOLERANCE = 1e-6
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
 FENCE_WIDTH = 1.5
+# The relative error that multiplying by a fractional quantity can cause.
+LAST_BITS = 1e-15
+# The order of a SKU's sales. The partition they come from only separates identical ones, which
+# would otherwise all share a slice.
+SALE_ORDER = ("order_date", "order_id", "quantity", "cents", "origin")
+SALE_MEASURES = ("quantity", "cents")
 
 
 def price_variability(skus: DataFrame, n: int = 10) -> DataFrame:
@@ -98,47 +104,44 @@ def _step(earlier: str, later: str) -> Column:
     units, because a last-bit difference between two quotients would make an enormous step.
     """
     new, old = f"{later}cents * {earlier}quantity", f"{earlier}cents * {later}quantity"
-    moved = f"{old} != 0 AND abs({new} - {old}) > abs({old}) * 1e-15"
+    moved = f"{old} != 0 AND abs({new} - {old}) > abs({old}) * {LAST_BITS}"
     quantity_change = f"({later}quantity - {earlier}quantity) / {earlier}quantity"
     return F.expr(f"if({moved}, {quantity_change} * ({old}) / ({new} - {old}), NULL)")
 
 
+def _steps_within_slices(sales: DataFrame) -> DataFrame:
+    """Per SKU and slice: the count and sum of its steps, and its first and last sale."""
+    order = [F.asc_nulls_last(name) for name in SALE_ORDER]
+    inside = Window.partitionBy("sku_id", SLICE).orderBy(*order)
+    neighbours = {f"previous_{name}": F.lag(name).over(inside) for name in SALE_MEASURES}
+    neighbours["is_last"] = F.lead("cents").over(inside).isNull()
+    ends = [
+        F.expr(f"max(if({is_end}, {name}, NULL)) AS {end}_{name}")
+        for end, is_end in (("first", "previous_cents IS NULL"), ("last", "is_last"))
+        for name in SALE_MEASURES
+    ]
+    return (
+        large_groups_in_slices(sales, "sku_id", order)
+        .withColumns(neighbours)
+        .withColumn("step", _step("previous_", ""))
+        .groupBy("sku_id", SLICE)
+        .agg(F.count("step").alias("n_steps"), F.sum("step").alias("step_sum"), *ends)
+    )
+
+
 def elasticities(lines: DataFrame) -> DataFrame:
     """Count and mean of each SKU's steps between consecutive priced lines.
 
     A best seller's lines are cut into even slices along their order, so that it spans many tasks.
     Steps are taken inside each slice, and then across the seams from its first and last line.
     """
-    # The origin only separates identical lines, which would otherwise all share a slice.
-    keys = ("order_date", "order_id", "quantity", "cents", "origin")
-    order = [F.asc_nulls_last(name) for name in keys]
-    sales = lines.where("sku_id IS NOT NULL AND quantity != 0 AND placed_gmv IS NOT NULL").select(
-        "sku_id",
-        *keys[:3],
-        cents("placed_gmv").alias("cents"),
-        F.spark_partition_id().alias("origin"),
-    )
-    measures = ("quantity", "cents")
-    inside = Window.partitionBy("sku_id", SLICE).orderBy(*order)
-    slices = (
-        large_groups_in_slices(sales, "sku_id", order)
-        .select(
-            "*",
-            *[F.lag(name).over(inside).alias(f"previous_{name}") for name in measures],
-            F.lead("quantity").over(inside).isNull().alias("is_last"),
-        )
-        .withColumn("step", _step("previous_", ""))
-        .groupBy("sku_id", SLICE)
-        .agg(
-            F.count("step").alias("n_steps"),
-            F.sum("step").alias("step_sum"),
-            *[F.expr(f"max(if(previous_cents IS NULL, {m}, NULL)) AS first_{m}") for m in measures],
-            *[F.expr(f"max(if(is_last, {m}, NULL)) AS last_{m}") for m in measures],
-        )
-    )
+    priced = lines.where("sku_id IS NOT NULL AND quantity != 0 AND placed_gmv IS NOT NULL")
+    sales = priced.withColumns({"cents": cents("placed_gmv"), "origin": F.spark_partition_id()})
     across = Window.partitionBy("sku_id").orderBy(SLICE)
+    before_seam = {f"previous_{name}": F.lag(f"last_{name}").over(across) for name in SALE_MEASURES}
     return (
-        slices.withColumns({f"previous_{m}": F.lag(f"last_{m}").over(across) for m in measures})
+        _steps_within_slices(sales.select("sku_id", *SALE_ORDER))
+        .withColumns(before_seam)
         .withColumn("seam", _step("previous_", "first_"))
         .groupBy("sku_id")
         .agg(

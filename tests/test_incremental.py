@@ -1,5 +1,7 @@
 """Stored tables end as a rebuild would, whatever the batches, their order and the stops between."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyline import TableStore, typed_lines
@@ -98,6 +100,14 @@ def test_a_backlog_is_worked_off_in_bounded_batches(spark, shop_with, output):
     assert (landed.count(), store.progress["order_lines"]) == (2, 1)
 
 
+def test_state_goes_to_rocksdb_and_the_session_is_left_as_it_was(spark, shop_with, output):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    PLANS["stream_land_order_lines"](session, shop_with(order_line_feed=[message(1)]), output)
+    assert list(Path(output).glob("_streams/*/state/**/*.changelog"))
+    assert session.conf.getAll == settings
+
+
 def test_a_checkpoint_older_than_its_table_is_refused(spark, shop_with, output):
     with TableStore(spark, output).commit(order_lines=5):
         pass

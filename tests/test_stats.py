@@ -18,7 +18,7 @@ from tallyline.stats import joins
 from tallyline.stats.components import connected_components
 from tallyline.stats.correlation import correlation_matrix
 from tallyline.stats.histogram import histogram, histogram_with_density
-from tallyline.stats.ordering import SLICE, in_slices, running_totals
+from tallyline.stats.ordering import SLICE, in_slices, large_groups_in_slices, running_totals
 from tallyline.stats.quantiles import bin_cuts, bin_number, summarize, value_positions
 from tests.comparing import assert_same_rows
 
@@ -44,6 +44,13 @@ class TestOrderedStatistics:
         sizes = in_slices(table, ["key", "id"]).groupBy(SLICE).count().collect()
         assert max(row["count"] for row in sizes) < 1500
 
+    def test_only_large_groups_are_cut_into_slices(self, splitting_spark):
+        table = splitting_spark.range(4000).selectExpr("id", "if(id < 10, 'small', 'hot') AS key")
+        sliced = large_groups_in_slices(table, "key", ["id"])
+        slices = sliced.groupBy("key", SLICE).count().collect()
+        assert Counter(row.key for row in slices) == {"hot": 4, "small": 1}
+        assert sum(row["count"] for row in slices) == 4000
+
     @few_examples
     @given(st.lists(st.tuples(st.integers(-9, 9) | st.none(), st.integers(1, 4)), min_size=3))
     def test_weighted_summary_matches_pandas(self, splitting_spark, rows):
