@@ -55,19 +55,24 @@ def replicate(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(hot), key, "left").withColumn(SALT, salts).drop("_parts")
 
 
-def lookup_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Give each line the columns of its row in the materialized ``per_key``.
+def salted_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Give each line the columns of its row in the materialized ``per_key``, by a shuffle.
 
-    A ``per_key`` that is counted small is broadcast. Otherwise its ``n_lines`` tells which keys are
-    hot. Their lines are split by content and, to separate copies, by the partition they come from;
-    unlike a random salt, both stay the same when a lost task is run again.
+    Its ``n_lines`` tells which keys are hot. Their lines are split by content and, to separate
+    copies, by the partition they come from; unlike a random salt, both stay the same when a lost
+    task is run again.
     """
     facts = per_key.drop("n_lines")
-    if facts.count() <= MAX_BROADCAST_ROWS:
-        joined = lines.join(F.broadcast(facts), key, how)
-    else:
-        hot = hot_keys(per_key, key, "n_lines", ROWS_PER_PART)
-        placed = lines.withColumn("_origin", F.spark_partition_id())
-        salted = scatter(placed, hot, key, F.hash(*placed.columns))
-        joined = salted.join(replicate(facts, hot, key), [key, SALT], how)
-    return joined.select(*lines.columns, *[name for name in facts.columns if name != key])
+    hot = hot_keys(per_key, key, "n_lines", ROWS_PER_PART)
+    placed = lines.withColumn("_origin", F.spark_partition_id())
+    salted = scatter(placed, hot, key, F.hash(*placed.columns))
+    joined = salted.join(replicate(facts, hot, key), [key, SALT], how)
+    return joined.select(*lines.columns, *facts.drop(key).columns)
+
+
+def lookup_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """:func:`salted_join`, but by broadcast if ``per_key`` is counted small."""
+    facts = per_key.drop("n_lines")
+    if facts.count() > MAX_BROADCAST_ROWS:
+        return salted_join(lines, per_key, key, how)
+    return lines.join(F.broadcast(facts), key, how).select(*lines.columns, *facts.drop(key).columns)

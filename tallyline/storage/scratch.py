@@ -32,4 +32,5 @@ def fresh_folder(spark: SparkSession) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a table once for several readers, in a form that outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Columns of its own let the result be joined to the table it was computed from.
+    return df.toDF(*df.columns).checkpoint()
