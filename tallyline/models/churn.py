@@ -31,12 +31,15 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *[f"{formula} AS {name}" for name, formula in FEATURES.items()])
 
 
-def train(days: DataFrame, cutoff: int, horizon: int = HORIZON_DAYS) -> PipelineModel:
-    """Learn from the periods that ended by day ``cutoff``; later purchases are never read.
+def train(
+    days: DataFrame, cutoff: int, horizon: int = HORIZON_DAYS, periods: int = TRAINING_PERIODS
+) -> PipelineModel:
+    """Learn from the last ``periods`` that ended by day ``cutoff``; later purchases are never read.
 
+    The periods supply the labels, while the features of each cover all history before it.
     One blank example of each outcome keeps the fit defined when the history is short or one-sided.
     """
-    starts = [cutoff - horizon * period for period in range(1, TRAINING_PERIODS + 1)]
+    starts = [cutoff - horizon * period for period in range(1, periods + 1)]
     known = snapshots(days.where(F.col("day") <= cutoff), starts, horizon)
     examples = _with_features(known).selectExpr(*FEATURES, "double(days_next = 0) AS label")
     examples = materialize(padded(examples, "label", [0.0, 1.0]).fillna(0.0))

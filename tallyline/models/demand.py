@@ -7,13 +7,16 @@ them. Months are month numbers; the *origin* is the last month a forecast may us
 ``cells`` is the materialized table of :func:`tallyline.operators.skus.dated_sku_months`.
 """
 
+import calendar
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions.calendar import month_number_label
 from tallyline.models.regression import absolute_errors, fit_median, predict_amount
+from tallyline.storage.scratch import materialize
 
 HORIZON_MONTHS = 3
 TRAINING_PERIODS = 4
@@ -90,14 +93,17 @@ def _examples(
     )
 
 
-def forecast(cells: DataFrame, origin: int, horizon: int = HORIZON_MONTHS) -> DataFrame:
+def forecast(
+    cells: DataFrame, origin: int, horizon: int = HORIZON_MONTHS, periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Forecast the ``horizon`` months after ``origin`` for every SKU known by then.
 
+    The last ``periods`` such spans supply the labels; their features cover all history before them.
     Later months enter only ``actual_quantity``, which is 0 for months that are yet to come.
     """
     history = cells.where(F.col("month_no") <= origin)
     seasons = catalogue_seasons(history)
-    earlier = [origin - horizon * period for period in range(1, TRAINING_PERIODS + 1)]
+    earlier = [origin - horizon * period for period in range(1, periods + 1)]
     model = fit_median(_examples(history, earlier, horizon, seasons), list(FEATURES), RESOLUTION)
     upcoming = _examples(cells, [origin], horizon, seasons)
     return predict_amount(model, upcoming, "forecast_quantity").select(
@@ -109,6 +115,22 @@ def forecast(cells: DataFrame, origin: int, horizon: int = HORIZON_MONTHS) -> Da
     )
 
 
+def outlook(cells: DataFrame, today: date | None, periods: int = TRAINING_PERIODS) -> DataFrame:
+    """Forecast the months after that of ``today``, the latest date in ``cells``.
+
+    An unfinished month would look like a slump. So the forecast then starts from the month before
+    and reaches one further. A SKU that is newer than that counts its units so far as a month's.
+    """
+    latest = latest_month(cells)
+    unfinished = today is not None and today.day < calendar.monthrange(today.year, today.month)[1]
+    if unfinished:
+        is_new = F.min("month_no").over(Window.partitionBy("sku_id")) == latest
+        cells = materialize(cells.withColumn("month_no", F.col("month_no") - is_new.cast("int")))
+    forecasts = forecast(cells, latest - unfinished, HORIZON_MONTHS + unfinished, periods)
+    upcoming = F.col("month") != month_number_label(F.lit(latest))
+    return forecasts.where(upcoming).drop("actual_quantity")
+
+
 def backtest(forecasts: DataFrame) -> DataFrame:
     """The model's error beside that of repeating the same month of the year before."""
     predictors = {"model": "forecast_quantity", "last_year": "last_year_quantity"}

@@ -1,18 +1,20 @@
 """SKUs a customer has not bought yet, ranked by what customers of similar taste buy.
 
-Customers are grouped by which best sellers they bought together. Each group ranks the whole
-catalogue by the share of its members who bought a SKU, and a customer gets the best ones they lack.
+Customers are grouped by everything they bought. Each group ranks the whole catalogue by the share
+of its members who bought a SKU, and a customer gets the best ones they lack.
 The work is linear in the purchases: no customer's SKUs are paired, and no customer is scored
 against the whole catalogue.
 """
 
+import math
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizerModel, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.stats.joins import broadcast_if_small, lookup_join
+from tallyline.stats.joins import lookup_join
 from tallyline.stats.ordering import running_totals
 from tallyline.stats.ranking import top_n_per_group
 from tallyline.storage.scratch import materialize
@@ -20,12 +22,15 @@ from tallyline.storage.scratch import materialize
 HOLDOUT_DAYS = 91
 N_RECOMMENDATIONS = 10
 TASTE_GROUPS = 16
-# Taste is read from this many SKUs with the most buyers. Every SKU can be recommended.
-TASTE_SKUS = 256
+# SKUs are hashed into this many features, which bounds the model and any one customer's vector.
+TASTE_FEATURES = 2**15
+CUSTOMERS_PER_TASK = 250_000
 # Each group's shares are blended with those of this many average customers.
 PRIOR_CUSTOMERS = 20
 # Places are handled in runs of this length, so that a huge customer is spread over many tasks.
 PLACES_PER_RUN = 1000
+# Nearly all customers are served from the first places of their list, so those are broadcast.
+HEAD_PLACES = 5000
 PURCHASE = ["user_id", "sku_id"]
 
 
@@ -52,21 +57,16 @@ def _buyers(past: DataFrame) -> DataFrame:
 
 def taste_groups(past: DataFrame, k: int = TASTE_GROUPS, seed: int = 0) -> DataFrame:
     """Each customer's ``taste`` and number of SKUs (``n_owned``), materialized."""
-    markers = _buyers(past).orderBy(F.desc("buyers"), "sku_id").take(TASTE_SKUS)
-    vocabulary = [str(marker.sku_id) for marker in markers]
-    sku = F.col("sku_id").cast("string")
-    customers = materialize(
-        past.groupBy("user_id")
-        .agg(
-            F.count("*").alias("n_owned"),
-            F.collect_list(F.when(sku.isin(vocabulary), sku)).alias("markers"),
-        )
-        .sortWithinPartitions("user_id")
-    )
-    if not vocabulary:
+    slots = F.collect_set(F.pmod(F.xxhash64("sku_id"), F.lit(TASTE_FEATURES))).alias("slots")
+    customers = materialize(past.groupBy("user_id").agg(F.count("*").alias("n_owned"), slots))
+    n_customers = customers.count()
+    if not n_customers:
         return customers.selectExpr("user_id", "n_owned", "0 AS taste")
+    # The seeding of k-means samples by position, so the rows are put in a set order.
+    arranged = customers.repartition(math.ceil(n_customers / CUSTOMERS_PER_TASK), "user_id")
+    customers = materialize(arranged.sortWithinPartitions("user_id"))
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="markers", outputCol="owns"),
+        HashingTF(numFeatures=TASTE_FEATURES, binary=True, inputCol="slots", outputCol="owns"),
         IDF(inputCol="owns", outputCol="weighted"),
         Normalizer(inputCol="weighted", outputCol="features"),
         KMeans(k=k, seed=seed, maxIter=12, solver="row", predictionCol="taste"),
@@ -101,8 +101,20 @@ def _ranked_lists(scores: DataFrame, customers: DataFrame, n: int) -> DataFrame:
     ranked = running_totals(scores.withColumn("sku", F.lit(1)), best_first, ["sku"], ["taste"])
     ranked = ranked.selectExpr("taste", "sku_so_far AS place", "sku_id", "score")
     deepest = customers.agg(F.max("n_owned") + n).scalar()
-    lists = materialize(ranked.where(F.col("place") <= deepest))
-    return broadcast_if_small(lists, lists.count())
+    return materialize(ranked.where(F.col("place") <= deepest))
+
+
+def _join_lists(rows: DataFrame, lists: DataFrame, keys: list[str], depth: str) -> DataFrame:
+    """Join the lists' heads by broadcast, and shuffle only the rows whose ``depth`` is beyond them.
+
+    A deep place is reached only by customers who own that many SKUs, so no such key is hot.
+    """
+    head = F.broadcast(lists.where(F.col("place") <= HEAD_PLACES))
+    tail = lists.where(F.col("place") > HEAD_PLACES).hint("merge")
+    found = rows.join(head, keys)
+    if tail.isEmpty():
+        return found
+    return found.union(rows.where(f"{depth} > {HEAD_PLACES}").join(tail, keys))
 
 
 def _best_unowned(past: DataFrame, customers: DataFrame, scores: DataFrame, n: int) -> DataFrame:
@@ -114,8 +126,7 @@ def _best_unowned(past: DataFrame, customers: DataFrame, scores: DataFrame, n: i
     lists = _ranked_lists(scores, customers, n)
     last_place = f"n_owned + {n}"
     struck = (
-        _with_customer(past, customers)
-        .join(lists, ["taste", "sku_id"])
+        _join_lists(_with_customer(past, customers), lists, ["taste", "sku_id"], last_place)
         .where(f"place <= {last_place}")
         .selectExpr(*customers.columns, f"place - (place - 1) % {PLACES_PER_RUN} AS start", "place")
     )
@@ -127,8 +138,9 @@ def _best_unowned(past: DataFrame, customers: DataFrame, scores: DataFrame, n: i
         .agg(F.expr(f"slice(array_except({places}, collect_list(place)), 1, {n}) AS free"))
         .selectExpr("user_id", "taste", "explode(free) AS place")
     )
-    best = top_n_per_group(free, ["user_id"], ["place"], n).join(lists, ["taste", "place"])
-    return best.select("user_id", "rank", "sku_id", "score")
+    best = top_n_per_group(free, ["user_id"], ["place"], n)
+    named = _join_lists(best, lists, ["taste", "place"], "place")
+    return named.select("user_id", "rank", "sku_id", "score")
 
 
 def recommend(past: DataFrame, n: int = N_RECOMMENDATIONS) -> DataFrame:

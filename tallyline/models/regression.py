@@ -1,5 +1,6 @@
 """Linear models of the median, for targets with long tails that are judged by absolute error."""
 
+import sys
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
@@ -15,8 +16,17 @@ from tallyline.storage.scratch import materialize
 REWEIGHTINGS = 3
 # Just enough ridge to keep the normal equations solvable when features coincide.
 RIDGE = 1e-6
-# The squares of larger values would overflow those equations, so they are not learned from.
-LARGEST_VALUE = 1e100
+# Sums of squares stay finite for values up to this size.
+SAFE_MAGNITUDE = 1e100
+
+
+def _within_range(examples: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Scale a huge example down as a whole, which keeps its label's relation to its features."""
+    most = F.lit(sys.float_info.max)
+    values = [F.greatest(F.least(F.nanvl(name, F.lit(0.0)), most), -most) for name in columns]
+    bounded = examples.select(*values).toDF(*columns)
+    excess = F.greatest(*map(F.abs, columns), F.lit(SAFE_MAGNITUDE)) / SAFE_MAGNITUDE
+    return bounded.select(*[(F.col(name) / excess).alias(name) for name in columns])
 
 
 def fit_median(examples: DataFrame, features: Sequence[str], resolution: float) -> PipelineModel:
@@ -28,8 +38,7 @@ def fit_median(examples: DataFrame, features: Sequence[str], resolution: float)
     columns = [*features, "label"]
     origin = single_row(examples.sparkSession, *[F.lit(0.0).alias(name) for name in columns])
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    usable = examples.select(*columns).where(F.greatest(*map(F.abs, columns)) < LARGEST_VALUE)
-    points = assembler.transform(materialize(usable.union(origin)))
+    points = assembler.transform(materialize(_within_range(examples, columns).union(origin)))
     estimator = LinearRegression(weightCol="weight", regParam=RIDGE, solver="normal")
 
     def refit(predicted: DataFrame):

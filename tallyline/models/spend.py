@@ -8,8 +8,9 @@ from tallyline.models.regression import absolute_errors, fit_median, predict_amo
 from tallyline.models.snapshots import snapshots
 
 HORIZON_DAYS = 365
-# The training periods end this many days before the cutoff.
-TRAINING_LAGS = (0, 91, 182)
+# The training periods overlap, and end a quarter apart.
+TRAINING_PERIODS = 3
+DAYS_APART = 91
 # Errors below this amount of money are not told apart.
 RESOLUTION = 10.0
 STILL_ACTIVE = "exp(-overdue / 2)"
@@ -28,9 +29,14 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", *[f"{formula} AS {name}" for name, formula in FEATURES.items()])
 
 
-def train(days: DataFrame, cutoff: int, horizon: int = HORIZON_DAYS) -> PipelineModel:
-    """Learn the median spend of periods that ended by day ``cutoff``; nothing later is read."""
-    starts = [cutoff - horizon - lag for lag in TRAINING_LAGS]
+def train(
+    days: DataFrame, cutoff: int, horizon: int = HORIZON_DAYS, periods: int = TRAINING_PERIODS
+) -> PipelineModel:
+    """Learn the median spend of ``periods`` that ended by day ``cutoff``; nothing later is read.
+
+    The periods supply the labels, while the features of each cover all history before it.
+    """
+    starts = [cutoff - horizon - period * DAYS_APART for period in range(periods)]
     known = snapshots(days.where(F.col("day") <= cutoff), starts, horizon)
     examples = _with_features(known).withColumnRenamed("gmv_next", "label")
     return fit_median(examples, list(FEATURES), RESOLUTION)

@@ -1,4 +1,8 @@
-"""Jobs that learn a model, test it on held-out history and publish both."""
+"""Jobs that learn a model, test it on held-out history and publish both.
+
+``training_periods`` is the number of past periods whose outcomes a model learns to predict. The
+features for each of them always cover the whole history before it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +41,10 @@ def rfm_clusters(
 
 
 def churn_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_periods: int = churn.TRAINING_PERIODS,
 ) -> DataFrame:
     """Test how well churn can be foreseen, by predicting it 91 days before the data ends.
 
@@ -46,7 +53,7 @@ def churn_prediction(
     """
     days = purchase_days(read_order_lines(spark, data_dir))
     cutoff = latest_day(days) - churn.HORIZON_DAYS
-    model = churn.train(days, cutoff)
+    model = churn.train(days, cutoff, periods=training_periods)
     with TableStore(spark, output_dir).commit() as commit:
         scored = commit.replace("churn_prediction", churn.score(model, days, cutoff))
         concurrently(
@@ -58,7 +65,10 @@ def churn_prediction(
 
 
 def customer_spend_prediction(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_periods: int = spend.TRAINING_PERIODS,
 ) -> DataFrame:
     """Test how well next year's spend can be foreseen, by predicting the last year.
 
@@ -67,7 +77,7 @@ def customer_spend_prediction(
     """
     days = purchase_days(read_order_lines(spark, data_dir))
     cutoff = latest_day(days) - spend.HORIZON_DAYS
-    model = spend.train(days, cutoff)
+    model = spend.train(days, cutoff, periods=training_periods)
     with TableStore(spark, output_dir).commit() as commit:
         scored = commit.replace("customer_spend_prediction", spend.score(model, days, cutoff))
         concurrently(
@@ -102,36 +112,42 @@ def customer_outlook(
     return publish("customer_outlook", outlook, output_dir)
 
 
-def _monthly_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    months = sku_months(read_order_lines(spark, data_dir))
-    return dated_sku_months(materialize(months.select("sku_id", "month_no", "quantity")))
+def _monthly_units(lines: DataFrame) -> DataFrame:
+    return dated_sku_months(materialize(sku_months(lines).select("sku_id", "month_no", "quantity")))
 
 
 def sku_demand_outlook(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_periods: int = demand.TRAINING_PERIODS,
 ) -> DataFrame:
     """Forecast every SKU's units in the three months after the latest one, for purchasing.
 
-    This is the backtested model, trained on the whole history. It takes the latest month as
-    complete.
+    This is the backtested model, trained on all complete months, so it can be run on any day.
     """
-    cells = _monthly_units(spark, data_dir)
-    outlook = demand.forecast(cells, demand.latest_month(cells)).drop("actual_quantity")
+    lines = read_order_lines(spark, data_dir)
+    today = lines.where("sku_id IS NOT NULL").selectExpr("max(order_date)").first()[0]
+    outlook = demand.outlook(_monthly_units(lines), today, training_periods)
     return publish("sku_demand_outlook", outlook, output_dir)
 
 
 def sku_demand_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_periods: int = demand.TRAINING_PERIODS,
 ) -> DataFrame:
     """Test how well demand can be foreseen, by forecasting each SKU's last three months.
 
     The model learns only from earlier months. Its error is published beside that of repeating the
     same months of the year before.
     """
-    cells = _monthly_units(spark, data_dir)
+    cells = _monthly_units(read_order_lines(spark, data_dir))
     origin = demand.latest_month(cells) - demand.HORIZON_MONTHS
     with TableStore(spark, output_dir).commit() as commit:
-        forecasts = commit.replace("sku_demand_forecast", demand.forecast(cells, origin))
+        forecasts = demand.forecast(cells, origin, periods=training_periods)
+        forecasts = commit.replace("sku_demand_forecast", forecasts)
         commit.replace("demand_backtest", demand.backtest(forecasts))
     return forecasts
 

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pytest import approx
 
 from tallyline import TableStore, read_order_lines
-from tallyline.models import churn, spend
+from tallyline.models import churn, recommendations, spend
 from tallyline.models.clusters import AXES
 from tallyline.models.snapshots import latest_day, purchase_days
 from tallyline.plans.registry import PLANS
@@ -150,6 +150,19 @@ def test_the_outlooks_are_what_a_later_backtest_would_predict(spark, shop_with):
         assert found == approx(expected, abs=1e-4)
 
 
+def test_an_unfinished_month_does_not_lower_the_outlook(spark, shop_with):
+    days = [f"{y}-{m:02d}-{d:02d}" for y in (2022, 2023) for m in range(1, 13) for d in (3, 15, 28)]
+    lines = [line(day=day, sku=f"s{n}", units=10 * n) for day in days for n in range(1, 6)]
+    early = [row for row in lines if row["order_date"] <= "2023-12-03"]
+    early, late = (
+        PLANS["sku_demand_outlook"](spark, shop_with([*rows, line(day=today, sku="new")])).collect()
+        for rows, today in ((early, "2023-12-03"), (lines, "2023-12-31"))
+    )
+    assert sorted(row[:2] for row in early) == sorted(row[:2] for row in late)
+    for row in (row for row in early + late if row.sku_id != "new"):
+        assert row.forecast_quantity == approx(30 * int(row.sku_id[1]), rel=0.02)
+
+
 def check_recommendations(spark, data, output):
     """Check each customer's list against the lines. Returns the hits and those of popularity."""
     with duck(data) as connection:
@@ -185,6 +198,26 @@ def test_recommendations_beat_popularity(spark, sample_data, output):
     assert hits["model"] > 1.15 * hits["most_buyers"]
 
 
+def test_rare_skus_tell_tastes_apart(spark):
+    customers = spark.range(40).selectExpr("id AS user_id")
+    past = customers.selectExpr("*", "explode(sequence(1, 300)) AS sku_id").union(
+        customers.selectExpr("*", "explode(sequence(1000 + user_id % 2, 1019, 2))")
+    )
+    tastes = recommendations.taste_groups(past, k=2).selectExpr("user_id % 2", "taste").distinct()
+    assert sorted(taste for _, taste in tastes.collect()) == [0, 1]
+
+
+def test_recommendations_do_not_depend_on_the_partitions(spark, sample_data):
+    lists = []
+    for partitions in ("4", "7"):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        bought = recommendations.purchases(read_order_lines(session, sample_data / "sf0.01"))
+        lists.append(recommendations.recommend(bought.select("user_id", "sku_id")).collect())
+    assert_same_rows(*lists)
+
+
 class TestRecommendationsOnOddInput:
     @pytest.mark.parametrize("n_orders", [0, 1, 300])
     def test_lists_are_as_long_as_possible(self, splitting_spark, shop_with, output, n_orders):
