@@ -11,8 +11,10 @@ leave out the files whose ``file_name`` is in the table ``skip``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.functions.reshape import single_row
 from tallyline.sources.order_lines import LINE_COLUMNS, typed_lines
 from tallyline.stats.joins import lookup_join
+from tallyline.storage.files import matching_names
 from tallyline.storage.scratch import materialize
 
 RECORD_COLUMNS = ("file_name", "line", "layout")
@@ -68,19 +70,38 @@ def _split_texts(texts: DataFrame) -> DataFrame:
 
 
 def _join_headers(text_lines: DataFrame) -> DataFrame:
-    """Records of single lines; a file's header is its line with the least ``position``.
+    """Records of the ``value`` between line feeds; a file's header has the least ``position``.
 
     Positions hold only within one scan, as files may be split differently the next time. So the
-    header is dropped by its text, and any repeats of it further down are put back.
+    header is dropped by its text, and any repeats of it further down are put back. The same goes
+    for a last value without a line feed, which keeps a closing carriage return.
     """
-    headers = text_lines.groupBy("file_name").agg(
-        F.min_by("line", "position").alias("header"), F.count("*").alias("n_lines")
+    filled = r"value NOT IN ('', '\r')"
+    # Beyond its values and their line feeds, a file holds only a byte-order mark of three bytes.
+    unterminated = "sum(octet_length(value) + 1) - max(file_size) IN (1, -2)"
+    files = text_lines.groupBy("file_name").agg(
+        F.expr(f"min_by(value, position) FILTER (WHERE {filled}) AS first"),
+        F.expr(f"if({unterminated}, max_by(value, position), NULL) AS last"),
+        F.expr(f"min(position) FILTER (WHERE {filled}) < max(position) AS has_data"),
+        F.count("*").alias("n_lines"),
     )
-    headers = materialize(_with_layout(headers))
-    lines = lookup_join(text_lines.drop("position"), headers, "file_name", "inner")
-    repeats = lines.where("line = header").select(*RECORD_COLUMNS)
-    repeats = repeats.exceptAll(headers.select("file_name", "header", "layout"))
-    return lines.where("line != header").select(*RECORD_COLUMNS).union(repeats)
+    files = materialize(_with_layout(files.where("has_data").withColumn("header", _line("first"))))
+    lines = lookup_join(text_lines.select("file_name", "value"), files, "file_name", "inner")
+
+    def records(rows: DataFrame, text: str) -> DataFrame:
+        return rows.select("file_name", F.col(text).alias("line"), "layout")
+
+    lasts = records(files.where("last IS NOT NULL"), "last")
+    like_an_end = F.expr("value = first OR value <=> last")
+    repeats = records(lines.where(like_an_end), "value")
+    repeats = repeats.exceptAll(records(files, "first").union(lasts))
+    terminated = records(lines.where(~like_an_end), "value").union(repeats)
+    return terminated.withColumn("line", _line("line")).union(lasts).where("line != ''")
+
+
+def _line(value: str) -> Column:
+    """The line that stood before a line feed: a carriage return there belongs to the line end."""
+    return F.expr(rf"if(endswith({value}, '\r'), left({value}, length({value}) - 1), {value})")
 
 
 def records_of_texts(exports: DataFrame, skip: DataFrame | None = None) -> DataFrame:
@@ -95,23 +116,21 @@ def records_of_files(spark: SparkSession, path: str, skip: DataFrame | None = No
     """The data lines of a CSV file or of a folder of them.
 
     Small files are read whole and never shuffled. Large ones are read in splits, line by line,
-    where Spark itself drops a leading byte-order mark.
+    where Spark itself drops a leading byte-order mark. Both give the same records. Spark does not
+    read files whose names start with ``_`` or ``.``; each such CSV file is a record without a line.
     """
     file_name = "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"
     is_large = F.col("_metadata.file_size") > LARGE_FILE_BYTES
     texts = spark.read.text(path, wholetext=True).where(~is_large)
     texts = texts.selectExpr(file_name, "value AS csv_text")
-    text_lines = (
-        spark.read.text(path, lineSep="\n")
-        .where(is_large)
-        .selectExpr(
-            file_name,
-            "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position",
-            r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-        )
-        .where("line != ''")
-    )
-    return _split_texts(_without(texts, skip)).union(_join_headers(_without(text_lines, skip)))
+    position = "struct(_metadata.file_block_start, monotonically_increasing_id()) AS position"
+    text_lines = spark.read.text(path, lineSep="\n").where(is_large)
+    text_lines = text_lines.selectExpr(file_name, position, "value", "_metadata.file_size")
+    records = _split_texts(_without(texts, skip)).union(_join_headers(_without(text_lines, skip)))
+    if hidden := matching_names(spark, f"{path}/[_.]*.[cC][sS][vV]"):
+        unread = single_row(spark, F.explode(F.lit(hidden)).alias("file_name"))
+        return records.unionByName(_without(unread, skip), allowMissingColumns=True)
+    return records
 
 
 def check_records(records: DataFrame) -> DataFrame:
@@ -123,7 +142,8 @@ def check_records(records: DataFrame) -> DataFrame:
     picked = [f"try_element_at(fields, layout.{name}) AS {name}" for name in LINE_COLUMNS]
     present = {name: F.expr(f"if({name} IN ({markers}), NULL, {name})") for name in LINE_COLUMNS}
     reason = (
-        F.when(F.isnull("layout.width"), "unreadable header")
+        F.when(F.isnull("line"), "hidden file name")
+        .when(F.isnull("layout.width"), "unreadable header")
         .when(F.isnull("fields"), "broken quoting")
         .when(F.array_size("fields") > F.col("layout.width"), "too many fields")
     )

@@ -18,6 +18,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Sorted names of the files that a glob pattern matches."""
+    system, target = _resolve(spark, pattern)
+    return sorted(status.getPath().getName() for status in system.globStatus(target) or ())
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target) and system.getFileStatus(target).isFile()

@@ -5,6 +5,7 @@ import re
 from contextlib import suppress
 from datetime import date
 from decimal import Decimal
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ from tallyline import TableStore
 from tallyline.incremental import exports
 from tallyline.plans.loading import load_order_exports
 from tallyline.plans.loading_sql import LOAD_ORDER_EXPORTS
+from tallyline.sources import csv_exports
 from tallyline.sources.csv_exports import MISSING_MARKERS
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.shop import HEADER, add_file, messy_tables
@@ -117,3 +119,27 @@ class TestLargeFiles:
         load_order_exports(splitting_spark, messy_shop, from_table)
         stores = [TableStore(splitting_spark, folder) for folder in (from_files, from_table)]
         assert_same_rows(*[store.read(exports.REJECTED).collect() for store in stores])
+
+    def test_the_same_bytes_load_alike_at_any_size(self, spark, tmp_path, monkeypatch):
+        endings = ["", "\r", "\n", "\r\n", "\r\r", "\r\r\n", "\n\r", "\r\nh\r", "\r\nx\r", "\nh\n"]
+        bodies = ["h", "h\r\nx", "\r\n\nh\nx\ry\r\nx"]
+        texts = map("".join, product(["", "\ufeff"], bodies, endings))
+        expected = []
+        for number, text in enumerate(texts):
+            (tmp_path / f"{number}.csv").write_bytes(text.encode())
+            _, *lines = filter(None, re.split("\r?\n", text.removeprefix("\ufeff")))
+            expected += [(f"{number}.csv", line) for line in lines]
+        for limit in (0, 1000):
+            monkeypatch.setattr(csv_exports, "LARGE_FILE_BYTES", limit)
+            records = csv_exports.records_of_files(spark, str(tmp_path))
+            assert_same_rows(records.select("file_name", "line").collect(), expected)
+
+
+def test_a_file_that_spark_hides_is_reported_once(spark, tmp_path_factory, output):
+    landing = tmp_path_factory.mktemp("landing")
+    for name in ("plain.csv", "_under.csv", "_SUCCESS"):
+        (landing / name).write_text("order_id\no\n")
+    for _ in range(2):
+        assert load_order_exports(spark, landing, output, csv_files=True).count() == 1
+    rejected = TableStore(spark, output).read(exports.REJECTED)
+    assert rejected.collect() == [("_under.csv", None, "hidden file name")]
