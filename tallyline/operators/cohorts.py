@@ -11,16 +11,25 @@ from tallyline.functions.calendar import month_number, month_number_label
 from tallyline.functions.numeric import cents, double, money_mean, money_sum, ratio
 from tallyline.stats.quantiles import small_group_summary
 
+QUANTITY_DIGITS = 15
+
 
 def customer_months(lines: DataFrame) -> DataFrame:
-    """One row per customer and month they bought in. Spark computes only the columns read."""
-    weighted_cents = F.sum(F.col("quantity") * cents("placed_gmv"))
+    """One row per customer and month they bought in. Spark computes only the columns read.
+
+    Amounts are weighted by whole quantities in decimal, exactly. Only the products of fractional or
+    absurdly large quantities are summed as doubles, as the cents of ``weighted_rest``.
+    """
+    is_whole = F.expr(f"quantity = rint(quantity) AND abs(quantity) < 1e{QUANTITY_DIGITS}")
+    whole = F.when(is_whole, F.col("quantity").cast("long").cast(f"decimal({QUANTITY_DIGITS})"))
+    rest = F.when(~is_whole, F.col("quantity") * cents("placed_gmv"))
     return (
         lines.where("user_id IS NOT NULL AND order_date IS NOT NULL")
         .groupBy("user_id", month_number("order_date").alias("month_no"))
         .agg(
             money_sum().alias("gmv"),
-            F.coalesce(weighted_cents, F.lit(0.0)).alias("weighted_cents"),
+            money_sum(whole * F.col("placed_gmv")).alias("weighted_gmv"),
+            F.coalesce(F.sum(rest), F.lit(0.0)).alias("weighted_rest"),
             F.max("order_date").alias("last_date"),
         )
     )
@@ -51,7 +60,7 @@ def cohort_table(months: DataFrame) -> DataFrame:
         .groupBy("cohort", "period")
         .agg(
             F.count("*").alias("active_customers"),
-            (F.sum("weighted_cents") / 100).alias("weighted_gmv"),
+            (double(F.sum("weighted_gmv")) + F.sum("weighted_rest") / 100).alias("weighted_gmv"),
             F.sum("gmv").alias("gmv"),
         )
     )
