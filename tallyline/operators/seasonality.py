@@ -22,15 +22,17 @@ from tallyline.storage.scratch import materialize
 CYCLE_MONTHS = 12
 
 
-def _components(cells: DataFrame, cycle: int, sku_ids: Sequence | None = None) -> DataFrame:
+def _span(sold: DataFrame) -> tuple[int, int]:
+    return sold.selectExpr("nvl(min(month_no), 0)", "nvl(max(month_no), 0)").first()
+
+
+def _components(cells: DataFrame, cycle: int) -> DataFrame:
     """``quantity``, ``trend`` and ``seasonal`` per SKU and month, after a single shuffle by SKU.
 
     A SKU has one row per calendar month however much it sells, so its group is always small.
     """
     sold = dated_sku_months(cells)
-    first, last = sold.selectExpr("nvl(min(month_no), 0)", "nvl(max(month_no), 0)").first()
-    if sku_ids is not None:
-        sold = sold.where(F.col("sku_id").isin(list(sku_ids)))
+    first, last = _span(sold)
     series = (
         sold.groupBy("sku_id")
         .agg(F.expr("map_from_entries(collect_list(struct(month_no, quantity))) AS sold"))
@@ -69,10 +71,52 @@ def decomposition(cells: DataFrame, cycle: int = CYCLE_MONTHS) -> DataFrame:
     )
 
 
+def _swing(position: int, cycle: int, trended: range) -> str:
+    """Aggregate: the mean of units minus trend over the ``trended`` months at one position.
+
+    It is linear in the units. A sold month adds them to its own position and takes them, by their
+    weight in the centred mean, from each month within reach. Weights are whole numbers until the
+    final division.
+    """
+    reach = cycle // 2
+    ahead = f"(pmod({position + reach} - month_no, {cycle}) - {reach})"
+
+    def is_trended(shift: str | int) -> str:
+        return f"int(month_no + {shift} BETWEEN {trended[0]} AND {trended[-1]})"
+
+    weight = f"""CASE WHEN {ahead} = 0 THEN {2 * cycle - 2} * {is_trended(0)}
+                      WHEN {ahead} * -2 = {cycle} THEN -{is_trended(-reach)} - {is_trended(reach)}
+                      ELSE -2 * {is_trended(ahead)} END"""
+    return f"sum(quantity * {weight}) / {2 * cycle * _months_at(position, cycle, trended)}"
+
+
+def _months_at(position: int, cycle: int, months: range) -> int:
+    return len(months[(position - months[0]) % cycle :: cycle])
+
+
 def scores(
     cells: DataFrame, n: int = 10, cycle: int = CYCLE_MONTHS, sku_ids: Sequence | None = None
 ) -> DataFrame:
-    """The mean absolute seasonal part of all or the given SKUs, with ``top_rank`` on ``n``."""
-    score = denoised(F.avg(F.abs("seasonal"))).alias("score")
-    scored = materialize(_components(cells, cycle, sku_ids).groupBy("sku_id").agg(score))
-    return mark_top_scores(scored, "score", ["sku_id"], n)
+    """The mean absolute seasonal part of all or the given SKUs, with ``top_rank`` on ``n``.
+
+    Only the months in which a SKU sold are read, so a stray date centuries away costs nothing.
+    """
+    sold = dated_sku_months(cells)
+    first, last = _span(sold)
+    if sku_ids is not None:
+        sold = sold.where(F.col("sku_id").isin(list(sku_ids)))
+    months = range(first, last + 1)
+    if len(months) < 2 * cycle:
+        scored = sold.selectExpr("sku_id", "double(NULL) AS score").distinct()
+    else:
+        trended = range(first + cycle // 2, last - cycle // 2 + 1)
+        swings = [F.expr(f"{_swing(p, cycle, trended)} AS swing_{p}") for p in range(cycle)]
+        total = " + ".join(f"swing_{p}" for p in range(cycle))
+        parts = [f"{_months_at(p, cycle, months)} * abs(swing_{p} - mean)" for p in range(cycle)]
+        scored = (
+            sold.groupBy("sku_id")
+            .agg(*swings)
+            .selectExpr("*", f"({total}) / {cycle} AS mean")
+            .select("sku_id", denoised(F.expr(" + ".join(parts)) / len(months)).alias("score"))
+        )
+    return mark_top_scores(materialize(scored), "score", ["sku_id"], n)

@@ -206,3 +206,19 @@ def test_only_exact_real_dates_parse(spark, shop_with):
     assert [day for day in parsed if day] == [date(2024, 2, 29)]
     with pytest.raises(Exception, match="Not a yyyy-MM-dd date"):
         typed_lines(read_raw_lines(spark, data), strict_dates=True).collect()
+
+
+@pytest.mark.parametrize("cycle", [2, 5, 12])
+def test_scores_from_sold_months_equal_those_of_the_whole_series(spark, messy_shop, cycle):
+    cells = skus.sku_months(read_order_lines(spark, messy_shop))
+    parts = seasonality.decomposition(cells, cycle).toPandas()
+    expected = parts.seasonal.abs().groupby(parts.sku_id).mean().to_dict()
+    scored = seasonality.scores(cells, cycle=cycle).collect()
+    assert {row.sku_id: row.score for row in scored} == approx(expected, abs=1e-9)
+
+
+def test_a_placeholder_date_is_scored_without_a_row_for_every_month(spark, shop_with):
+    lines = [line(sku=f"s{n}", units=24) for n in range(5000)] + [line(day="9999-12-31")]
+    scored = PLANS["sku_seasonality_scores"](spark, shop_with(lines)).where("sku_id = 's0'")
+    # The first month weighs 1/24 in the trend of one of 7,975 Julys.
+    assert scored.first().score == approx(2 * 11 / 12 / 7975 / 12)
