@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 from tallyline.concurrency import concurrently
 from tallyline.functions.calendar import month_number
 from tallyline.functions.numeric import double
+from tallyline.incremental.arrivals import Arrivals, not_yet_stored
 from tallyline.operators import cohorts
-from tallyline.stats.joins import matching
+from tallyline.storage.lookup import with_keys_of
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import TableStore
 
 CELLS = "cohort_cells"
 ACTIVITY = "cohort_customer_months"
 APPLIED_MESSAGES = "cohort_messages"
+FEED_FILES = "cohort_feed_files"
 ACTIVITY_KEY = ["user_id", "month_no"]
 
 
@@ -26,13 +28,14 @@ def start_from_history(store: TableStore, lines: DataFrame) -> None:
     """Build the stored tables, unless they exist."""
     if CELLS not in store:
         with store.commit() as commit:
-            activity = commit.replace(ACTIVITY, _activity(lines))
+            activity = commit.replace(ACTIVITY, _activity(lines), ACTIVITY_KEY)
             commit.replace(CELLS, _summed(_contribution(activity, 1)))
 
 
 def apply_feed(store: TableStore, feed: DataFrame) -> None:
     """Add the messages not yet applied, in one commit per calendar month of ``sent_at``."""
-    pending = feed.select(
+    deliveries = Arrivals.of(store, FEED_FILES, feed)
+    pending = deliveries.rows.select(
         "message_id",
         "user_id",
         "order_date",
@@ -40,11 +43,11 @@ def apply_feed(store: TableStore, feed: DataFrame) -> None:
         "placed_gmv",
         month_number("sent_at").alias("sent_in"),
     )
-    if APPLIED_MESSAGES in store:
-        pending = pending.join(store.read(APPLIED_MESSAGES), "message_id", "left_anti")
-    pending = materialize(pending.distinct())
+    pending = not_yet_stored(store, APPLIED_MESSAGES, pending.distinct(), "message_id")
     for month in sorted(pending.agg(F.collect_set("sent_in")).first()[0]):
         _apply_batch(store, pending.where(F.col("sent_in") == month))
+    with store.commit() as commit:
+        deliveries.record(commit)
 
 
 def read_cohorts(store: TableStore) -> DataFrame:
@@ -74,7 +77,7 @@ def _summed(contributions: DataFrame) -> DataFrame:
 
 def _apply_batch(store: TableStore, messages: DataFrame) -> None:
     added = materialize(_activity(messages))
-    before = store.read(ACTIVITY, only=matching(added, ["user_id"]))
+    before = store.read(ACTIVITY, only=with_keys_of(added, ["user_id"]))
     merged = materialize(
         before.withColumn("stored", F.lit(True))
         .unionByName(added.withColumn("stored", F.lit(False)))
@@ -98,5 +101,5 @@ def _apply_batch(store: TableStore, messages: DataFrame) -> None:
             store.spark,
             lambda: commit.replace(CELLS, _summed(cells)),
             lambda: commit.upsert(ACTIVITY, changed, ACTIVITY_KEY),
-            lambda: commit.append(APPLIED_MESSAGES, messages.select("message_id")),
+            lambda: commit.append(APPLIED_MESSAGES, messages.select("message_id"), ["message_id"]),
         )

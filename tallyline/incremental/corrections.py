@@ -1,84 +1,142 @@
-"""Applying batches of corrections to stored tables.
+"""Applying batches of corrections to stored tables, while the history goes on growing.
 
-Each job keeps a ledger of the correction in force for every key, deletes included, which is what
-stops an older correction that arrives late from undoing a newer one.
+Each job keeps a ledger of the correction in force for every key, deletes included. It stops an
+older correction that arrives late from undoing a newer one, and it corrects lines that arrive after
+their correction. If the history was rewritten rather than added to, the job starts over from it and
+applies the whole ledger again.
 """
 
+from dataclasses import dataclass
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.concurrency import concurrently
+from tallyline.incremental.arrivals import Arrivals
 from tallyline.operators import corrections
-from tallyline.operators.corrections import CELL_KEY, LINE_KEY
+from tallyline.operators.corrections import CELL_KEY, LINE_KEY, monthly_cells, summed_cells
 from tallyline.sources.order_lines import LINE_COLUMNS, ORDER_LINES, typed_lines
-from tallyline.stats.joins import matching
+from tallyline.stats.joins import broadcast_if_small
+from tallyline.storage.lookup import with_keys_of
 from tallyline.storage.scratch import materialize
-from tallyline.storage.store import TableStore
+from tallyline.storage.store import Commit, TableStore
 
-LINES_LEDGER = "merged_corrections"
 REJECTED = "rejected_corrections"
 CELLS = "sku_monthly_sales"
-CELLS_LEDGER = "restated_corrections"
-RESTATED = "restated_cells"
+CELL_EFFECTS = "corrected_cell_changes"
+CORRECTION_SOURCE = "correction"
 
 
-def merge_into_lines(store: TableStore, raw_lines: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the stored copy of the lines, which the first call makes.
+class Effect(NamedTuple):
+    """The lines that corrections took out or kept out in one commit, and those they put in."""
+
+    removed: DataFrame
+    added: DataFrame
+
+
+@dataclass(frozen=True)
+class CorrectedLines:
+    """The names of a stored table of current lines and of its ledger."""
+
+    lines: str
+    ledger: str
+
+    def merge(self, commit: Commit, arrived: DataFrame, batch: DataFrame, anew: bool) -> Effect:
+        """Take in the ``arrived`` raw lines and a batch of corrections, in place or ``anew``.
+
+        Only the files that hold a corrected key are rewritten, and stored tables are only looked
+        up by the keys at hand. A ``source`` column of the lines is kept.
+        """
+        if anew:
+            if self.ledger in commit.store:
+                batch = batch.unionByName(commit.store.read(self.ledger))
+            commit.withdraw(self.lines, self.ledger)
+        staged = commit.staged
+        stored = staged.get(self.lines)
+        arrived = arrived.withColumn("correction_id", F.lit(None).cast("long"))
+        newest = in_force = materialize(corrections.newest_corrections(batch))
+        if self.ledger in staged:
+            applied = staged.read(self.ledger, with_keys_of(newest, LINE_KEY))
+            newest = materialize(corrections.newer_than(newest, applied))
+            earlier = staged.read(self.ledger, with_keys_of(arrived, LINE_KEY))
+            in_force = materialize(newest.unionByName(earlier))
+        overruled = broadcast_if_small(in_force.select(*LINE_KEY), in_force.count())
+        added = corrections.upserted_lines(newest).withColumn("source", F.lit(CORRECTION_SOURCE))
+        added, removed = added.select(arrived.columns), arrived.join(overruled, LINE_KEY, "semi")
+
+        if stored is not None:
+            addressed = with_keys_of(newest, LINE_KEY)
+            corrected = broadcast_if_small(newest.select(*LINE_KEY), newest.count())
+            commit.rewrite(self.lines, addressed, lambda old: old.join(corrected, LINE_KEY, "anti"))
+            removed = removed.unionByName(addressed(stored))
+        current = added.unionByName(arrived.join(overruled, LINE_KEY, "anti"))
+        concurrently(
+            commit.store.spark,
+            lambda: commit.append(self.lines, current, LINE_KEY),
+            lambda: commit.upsert(self.ledger, newest, LINE_KEY),
+        )
+        return Effect(removed, added)
 
-    Only the corrected keys are written; the copy itself is not rewritten. Returns the merged lines.
-    """
-    if ORDER_LINES not in store:
-        untouched = raw_lines.selectExpr(*LINE_COLUMNS, "bigint(NULL) AS correction_id")
-        with store.commit() as commit:
-            commit.replace(ORDER_LINES, untouched)
 
-    newest = materialize(corrections.newest_corrections(batch, store.get(LINES_LEDGER)))
+MERGED = CorrectedLines(ORDER_LINES, "merged_corrections")
+RESTATED = CorrectedLines("restated_lines", "restated_corrections")
+
+
+def quarantine(commit: Commit, batch: DataFrame) -> None:
+    """Publish each invalid correction once, with the reason."""
+    commit.upsert(REJECTED, corrections.invalid_corrections(batch), ["correction_id"])
+
+
+def _arrivals(commit: Commit, table: CorrectedLines, *inputs: DataFrame) -> list[Arrivals]:
+    """What is new in the history and in the corrections, recorded as read."""
+
+    def take_in(kind: str, rows: DataFrame) -> Arrivals:
+        arrivals = Arrivals.of(commit.store, f"{table.lines}_{kind}_files", rows)
+        arrivals.record(commit)
+        return arrivals
+
+    return list(map(take_in, ("history", "correction"), inputs))
+
+
+def merge_into_lines(store: TableStore, raw_lines: DataFrame, batch: DataFrame) -> DataFrame:
+    """Bring the stored copy of the lines up to date with the history and a batch. Returns it."""
     with store.commit() as commit:
+        history, changes = _arrivals(commit, MERGED, raw_lines, batch)
+        arrived = history.rows.select(*LINE_COLUMNS)
         concurrently(
             store.spark,
-            lambda: commit.upsert(
-                ORDER_LINES,
-                corrections.upserted_lines(newest),
-                LINE_KEY,
-                delete=newest.where(F.col("change_kind") == "delete"),
-            ),
-            lambda: commit.upsert(LINES_LEDGER, newest, LINE_KEY),
-            lambda: commit.upsert(
-                REJECTED, corrections.invalid_corrections(batch), ["correction_id"]
-            ),
+            lambda: MERGED.merge(commit, arrived, changes.rows, history.rewritten),
+            lambda: quarantine(commit, changes.rows),
         )
     return store.read(ORDER_LINES)
 
 
 def restate_monthly_sales(store: TableStore, raw_lines: DataFrame, batch: DataFrame) -> DataFrame:
-    """Bring the stored monthly SKU sales, which the first call builds, up to date with a batch.
+    """Bring the stored monthly SKU sales up to date with the history and a batch.
 
-    ``raw_lines`` is always the uncorrected history. Only the lines that the batch replaces are
-    aggregated again. Returns every cell that now differs from the uncorrected history.
+    ``raw_lines`` is always the uncorrected history. Only its new lines and those that the batch
+    replaces are aggregated. Returns every cell that now differs from the uncorrected history.
     """
-    if CELLS not in store:
-        with store.commit() as commit:
-            commit.replace(CELLS, corrections.monthly_cells(typed_lines(raw_lines)))
-
-    newest = materialize(corrections.newest_corrections(batch, store.get(CELLS_LEDGER)))
-    addressed = matching(newest, LINE_KEY)
-    replaced = addressed(raw_lines)
-    if CELLS_LEDGER in store:
-        replaced = corrections.corrected_lines(replaced, store.read(CELLS_LEDGER, only=addressed))
-    changed = materialize(
-        corrections.changed_cells(
-            store.read(CELLS),
-            removed=typed_lines(replaced),
-            added=typed_lines(corrections.upserted_lines(newest)),
-        )
-    )
-    restated = corrections.restatements(changed, store.get(RESTATED))
-    kept, emptied = changed.drop("old").where("n_lines > 0"), changed.where("n_lines = 0")
     with store.commit() as commit:
+        history, changes = _arrivals(commit, RESTATED, raw_lines, batch)
+        arrived = history.rows.select(*LINE_COLUMNS)
+        growth = monthly_cells(typed_lines(arrived))
+        if history.rewritten or CELLS not in store:
+            commit.withdraw(CELL_EFFECTS)
+            commit.replace(CELLS, growth, CELL_KEY)
+            growth = None
+        removed, added = RESTATED.merge(commit, arrived, changes.rows, history.rewritten)
+        effects = materialize(
+            summed_cells(monthly_cells(typed_lines(removed), -1), monthly_cells(typed_lines(added)))
+        )
+        moved = effects if growth is None else materialize(summed_cells(effects, growth))
+        before = commit.staged.read(CELLS, with_keys_of(moved, CELL_KEY))
+        cells = materialize(summed_cells(before, moved))
+        kept, emptied = cells.where("n_lines > 0"), cells.where("n_lines = 0")
         concurrently(
             store.spark,
             lambda: commit.upsert(CELLS, kept, CELL_KEY, delete=emptied),
-            lambda: commit.upsert(CELLS_LEDGER, newest, LINE_KEY),
-            lambda: commit.upsert(RESTATED, restated, CELL_KEY),
+            lambda: commit.upsert_sums(CELL_EFFECTS, effects, CELL_KEY),
         )
-    return corrections.restatement_report(store.read(RESTATED))
+    return corrections.restatement_report(store.read(CELL_EFFECTS), store.read(CELLS))

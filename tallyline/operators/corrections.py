@@ -5,6 +5,8 @@ upsert replaces them by its own line. Only the newest correction of a key counts
 does not depend on the order, the batches or the repeats in which they arrive.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,20 +34,24 @@ def invalid_corrections(corrections: DataFrame) -> DataFrame:
     return corrections.withColumn("reason", _defect()).where("reason IS NOT NULL").distinct()
 
 
-def newest_corrections(corrections: DataFrame, applied: DataFrame | None = None) -> DataFrame:
-    """Each key's newest valid correction, unless the one ``applied`` to it is at least as new.
+def newest_corrections(corrections: DataFrame) -> DataFrame:
+    """Each key's newest valid correction.
 
     Newest means issued last; the greater ``correction_id`` decides within a second.
     """
     newest_first = [F.desc("issued_at"), F.desc("correction_id")]
     valid = corrections.where(_defect().isNull())
-    newest = top_n_per_group(valid, LINE_KEY, newest_first, 1)
-    if applied is not None:
-        in_force = applied.selectExpr(*LINE_KEY, "struct(issued_at, correction_id) AS applied")
-        newest = newest.join(in_force, LINE_KEY, "left").where(
-            "applied IS NULL OR struct(issued_at, correction_id) > applied"
-        )
-    return newest.select(*corrections.columns)
+    return top_n_per_group(valid, LINE_KEY, newest_first, 1).select(*corrections.columns)
+
+
+def newer_than(newest: DataFrame, applied: DataFrame) -> DataFrame:
+    """The :func:`newest_corrections` that supersede the one ``applied`` to their key, if any."""
+    in_force = applied.selectExpr(*LINE_KEY, "struct(issued_at, correction_id) AS applied")
+    return (
+        newest.join(in_force, LINE_KEY, "left")
+        .where("applied IS NULL OR struct(issued_at, correction_id) > applied")
+        .select(*newest.columns)
+    )
 
 
 def upserted_lines(newest: DataFrame) -> DataFrame:
@@ -53,12 +59,6 @@ def upserted_lines(newest: DataFrame) -> DataFrame:
     return newest.where("change_kind = 'upsert'").select(*LINE_COLUMNS, "correction_id")
 
 
-def corrected_lines(lines: DataFrame, newest: DataFrame) -> DataFrame:
-    """The lines after :func:`newest_corrections`; untouched ones have no ``correction_id``."""
-    untouched = lines.join(newest.select(*LINE_KEY), LINE_KEY, "left_anti")
-    return upserted_lines(newest).unionByName(untouched, allowMissingColumns=True)
-
-
 def monthly_cells(lines: DataFrame, sign: int = 1) -> DataFrame:
     """Lines, units and GMV per SKU and month; a ``sign`` of -1 gives what removing them changes."""
     return (
@@ -73,45 +73,27 @@ def monthly_cells(lines: DataFrame, sign: int = 1) -> DataFrame:
     )
 
 
-def changed_cells(cells: DataFrame, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """The stored cells that some removed and added lines touch, as they now are.
-
-    ``n_lines`` is 0 for an emptied cell. ``old`` has the stored sums, and is null for a new cell.
-    """
-    deltas = (
-        monthly_cells(removed, -1)
-        .union(monthly_cells(added))
+def summed_cells(*tables: DataFrame | None) -> DataFrame:
+    """The total of several tables of :func:`monthly_cells`, or of changes to them."""
+    return (
+        reduce(DataFrame.unionByName, [table for table in tables if table is not None])
         .groupBy(*CELL_KEY)
-        .agg(
-            F.sum("n_lines").alias("d_lines"),
-            unit_sum().alias("d_units"),
-            F.sum("gmv").alias("d_gmv"),
-        )
-    )
-    return deltas.join(cells, CELL_KEY, "left").selectExpr(
-        *CELL_KEY,
-        "coalesce(n_lines, 0) + d_lines AS n_lines",
-        "round(coalesce(quantity, 0) + d_units, 9) AS quantity",
-        "coalesce(gmv, 0) + d_gmv AS gmv",
-        "if(n_lines IS NULL, NULL, struct(quantity, gmv)) AS old",
+        .agg(F.expr("sum(n_lines) n_lines"), unit_sum().alias("quantity"), F.expr("sum(gmv) gmv"))
     )
 
 
-def restatements(changed: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """Per changed cell, its ``old`` sums before any correction and its ``new`` ones.
+def restatement_report(effects: DataFrame, cells: DataFrame) -> DataFrame:
+    """The cells that corrections inserted, deleted or updated, with their sums before and after.
 
-    ``earlier`` holds the same for the cells that previous batches changed.
+    ``cells`` are the corrected ones, and ``effects`` is what the corrections added to each.
     """
-    if earlier is not None:
-        originals = earlier.selectExpr(*CELL_KEY, "old AS original", "true AS seen")
-        changed = changed.join(originals, CELL_KEY, "left").withColumn(
-            "old", F.expr("if(seen, original, old)")
-        )
-    return changed.selectExpr(*CELL_KEY, "old", "if(n_lines = 0, NULL, struct(quantity, gmv)) new")
-
-
-def restatement_report(restated: DataFrame) -> DataFrame:
-    """The cells of :func:`restatements` that differ, each as inserted, deleted or updated."""
+    changes = effects.toDF(*CELL_KEY, "d_lines", "d_units", "d_gmv")
+    old = "round(coalesce(quantity, 0) - d_units, 9) AS quantity, coalesce(gmv, 0) - d_gmv AS gmv"
+    restated = changes.join(cells, CELL_KEY, "left").selectExpr(
+        *CELL_KEY,
+        f"if(coalesce(n_lines, 0) = d_lines, NULL, struct({old})) AS old",
+        "if(n_lines IS NULL, NULL, struct(quantity, gmv)) AS new",
+    )
     return restated.where("old IS DISTINCT FROM new").selectExpr(
         *CELL_KEY,
         """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'

@@ -6,7 +6,7 @@ any analysis.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.incremental import corrections, exports
+from tallyline.incremental import consolidation, corrections, exports
 from tallyline.operators import profiling
 from tallyline.sources.order_lines import ORDER_LINES, read_raw_lines, read_table, typed_lines
 from tallyline.sources.star_schema import flatten_orders
@@ -71,7 +71,7 @@ def merge_order_corrections(
 
     The newest valid correction of an order and SKU deletes or replaces all its lines, in whatever
     order the corrections arrive. Invalid ones are quarantined. The first run makes the copy; later
-    runs write only what changed.
+    runs take in new lines and corrections, and rewrite only the files that those touch.
     """
     return corrections.merge_into_lines(
         TableStore(spark, output_dir),
@@ -86,10 +86,24 @@ def restate_sku_monthly_sales(
     """Apply corrections to the stored monthly sales per SKU, and show what moved.
 
     Whoever reported the old figures needs to know which ones no longer hold, so each inserted,
-    updated or deleted cell comes with its sums before and after.
+    updated or deleted cell comes with its sums before and after. Lines added to the history since
+    the last run are taken in too.
     """
     return corrections.restate_monthly_sales(
         TableStore(spark, output_dir),
         read_raw_lines(spark, data_dir),
         read_table(spark, data_dir, "order_corrections"),
     )
+
+
+def consolidate_order_sources(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Keep one current table of order lines from the history, CSV exports, feed and corrections.
+
+    Each line names its source. Files with the same text and redelivered messages count once, and
+    corrections apply to lines of any source, also to those that arrive later. Returns each month's
+    reconciliation from the sources to the current lines, which is checked before publishing.
+    """
+    sources = {name: read_table(spark, data_dir, name) for name in consolidation.SOURCE_TABLES}
+    return consolidation.consolidate(TableStore(spark, output_dir), sources)

@@ -44,12 +44,14 @@ SELECT l_orderkey AS order_id, o_custkey AS user_id, o_orderdate::DATE AS order_
 FROM lineitem JOIN orders ON l_orderkey = o_orderkey
 LEFT JOIN supplier ON l_suppkey = s_suppkey LEFT JOIN nation ON s_nationkey = n_nationkey"""
 
-MERGE_ORDER_CORRECTIONS = f"""
-WITH newest AS (
+_NEWEST = """newest AS (
     SELECT * FROM order_corrections
     WHERE order_id IS NOT NULL AND sku_id IS NOT NULL AND change_kind IN ('upsert', 'delete')
     QUALIFY row_number() OVER (
-        PARTITION BY order_id, sku_id ORDER BY issued_at DESC, correction_id DESC) = 1)
+        PARTITION BY order_id, sku_id ORDER BY issued_at DESC, correction_id DESC) = 1)"""
+
+MERGE_ORDER_CORRECTIONS = f"""
+WITH {_NEWEST}
 SELECT *, NULL::BIGINT AS correction_id FROM order_lines ANTI JOIN newest USING (order_id, sku_id)
 UNION ALL
 SELECT {", ".join(LINE_COLUMNS)}, correction_id FROM newest WHERE change_kind = 'upsert'"""
@@ -70,3 +72,30 @@ SELECT sku_id, month,
        becomes.units AS new_quantity, becomes.gmv::DOUBLE AS new_gmv
 FROM was FULL JOIN becomes USING (sku_id, month)
 WHERE was.units IS DISTINCT FROM becomes.units OR was.gmv IS DISTINCT FROM becomes.gmv"""
+
+_COUNTED = "order_id, sku_id, order_date::VARCHAR AS order_date, quantity, placed_gmv"
+
+
+def _gmv_of(condition: str) -> str:
+    return f"coalesce(sum(placed_gmv) FILTER ({condition}), 0)::DOUBLE"
+
+
+CONSOLIDATE_ORDER_SOURCES = f"""
+WITH {_NEWEST},
+order_exports AS (SELECT min(file_name) AS file_name, csv_text FROM main.order_exports GROUP BY 2),
+pool AS (
+    SELECT 'history' AS source, {_COUNTED} FROM order_lines
+    UNION ALL SELECT 'export', {_COUNTED} FROM ({LOAD_ORDER_EXPORTS})
+    UNION ALL SELECT 'feed', {_COUNTED} FROM (SELECT DISTINCT * FROM order_line_feed)),
+moves AS (
+    SELECT pool.*, correction_id IS NOT NULL AS removed
+    FROM pool LEFT JOIN newest USING (order_id, sku_id)
+    UNION ALL SELECT 'added', {_COUNTED}, false FROM newest WHERE change_kind = 'upsert')
+SELECT coalesce({MONTH}, 'undated') AS month, count(*) FILTER (source <> 'added') AS pooled_lines,
+       {_gmv_of("source = 'history'")} AS history_gmv, {_gmv_of("source = 'export'")} AS export_gmv,
+       {_gmv_of("source = 'feed'")} AS feed_gmv,
+       count(*) FILTER (removed) AS removed_lines, {_gmv_of("removed")} AS removed_gmv,
+       count(*) FILTER (source = 'added') AS added_lines,
+       {_gmv_of("source = 'added'")} AS added_gmv,
+       count(*) FILTER (NOT removed) AS current_lines, {_gmv_of("NOT removed")} AS current_gmv
+FROM ({typed("moves")}) GROUP BY 1"""

@@ -25,20 +25,24 @@ from pyspark.sql.types import StructType
 
 from tallyline.concurrency import concurrently
 from tallyline.storage import files
+from tallyline.storage.lookup import KeyFilter, write_clustered
 from tallyline.storage.scratch import fresh_folder
 
-# This many upserts are folded into one folder, as many of those into one again, and so on. Reads
-# then open few folders, and a changed row is rewritten only a logarithmic number of times.
+# This many appends or upserts are folded into one folder, as many of those into one again, and so
+# on. Reads then open few folders, and a row is rewritten only a logarithmic number of times.
 FOLD_WIDTH = 8
 PART_NAME = re.compile(r"\d{8}-[0-9a-f]{12}")
 
-KeyFilter = Callable[[DataFrame], DataFrame]
-
 
 def _all_keys(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _folder_of(part: str) -> str:
+    """A part is a folder, or one file of a folder whose other files were rewritten."""
+    return "/".join(part.split("/")[:2])
+
+
 class TableStore:
     """The tables published in one folder, as of the newest commit when it was opened."""
 
@@ -82,9 +86,9 @@ class TableStore:
         rows = only(self.scan(table["parts"], schema))
         return changed.unionByName(rows.join(changed_keys, table["keys"], "left_anti"))
 
-    def get(self, name: str) -> DataFrame | None:
+    def get(self, name: str, only: KeyFilter = _all_keys) -> DataFrame | None:
         """The table, or None before its first commit."""
-        return self.read(name) if name in self else None
+        return self.read(name, only) if name in self else None
 
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """The table, or no rows before its first commit."""
@@ -97,13 +101,13 @@ class TableStore:
     def compact(self, name: str) -> None:
         """Rewrite a table that many appends or upserts have spread over folders as a single one."""
         with self.commit() as commit:
-            commit.replace(name, self.read(name))
+            commit.replace(name, self.read(name), self.manifest["tables"][name].get("keys", ()))
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, which the current version does not read."""
         used = set(self.manifest["models"].values())
         for table in self.manifest["tables"].values():
-            used.update(table["parts"], table["changes"])
+            used.update(map(_folder_of, table["parts"]), table["changes"])
         return [
             f"{self.folder}/{name}/{part}"
             for name in [*self.tables, *self.manifest["models"]]
@@ -128,11 +132,15 @@ class TableStore:
     def latest_changes(
         self, table: Mapping, parts: Sequence[str], only: KeyFilter = _all_keys
     ) -> DataFrame:
-        """The last upsert or delete of each key in some of a table's change folders."""
+        """Each key's last upsert or delete, or its total, in some of a table's change folders."""
         schema = StructType.fromJson(table["schema"]).add("_deleted", "boolean")
         changes = only(self.scan(parts, schema.add("_version", "long")))
         if len(parts) == 1:
             return changes
+        if table.get("summed"):
+            keys = [*table["keys"], "_deleted"]
+            sums = [F.sum(name).alias(name) for name in changes.columns if name not in keys]
+            return changes.groupBy(*keys).agg(*sums)
         newest_first = Window.partitionBy(*table["keys"]).orderBy(F.desc("_version"))
         numbered = changes.withColumn("_age", F.row_number().over(newest_first))
         return numbered.where("_age = 1").drop("_age")
@@ -146,10 +154,22 @@ class Commit:
         self.manifest = copy.deepcopy(store.manifest)
         self.manifest["version"] += 1
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    @property
+    def staged(self) -> TableStore:
+        """The tables as this commit has left them so far."""
+        view = copy.copy(self.store)
+        view.manifest = self.manifest
+        return view
+
+    def withdraw(self, *names: str) -> None:
+        """Stop publishing these tables. Their files stay for readers of earlier versions."""
+        for name in names:
+            self.manifest["tables"].pop(name, None)
+
+    def replace(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written, for later steps to read."""
-        self.manifest["tables"].pop(name, None)
-        return self.append(name, rows)
+        self.withdraw(name)
+        return self.append(name, rows, keys)
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and replace several tables side by side. Returns them as written."""
@@ -160,12 +180,34 @@ class Commit:
         written = concurrently(self.store.spark, *[partial(write, name) for name in builders])
         return dict(zip(builders, written))
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table. Returns them as written."""
-        table = self._table(name, rows.schema)
+    def append(self, name: str, rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table, laid out for lookups by ``keys``. Returns them as written."""
+        table = self._table(name, rows.schema, keys)
+        self._fold(name, "parts", "n_appends", lambda parts: self.store.scan(parts, rows.schema))
         table["parts"].append(self._write(name, rows))
         return self.store.scan(table["parts"][-1:], rows.schema)
 
+    def rewrite(self, name: str, touched: KeyFilter, change: KeyFilter) -> None:
+        """Pass the rows of the files that hold a ``touched`` key through ``change``.
+
+        Unlike an upsert, this leaves the table a plain list of files, which readers just scan.
+        """
+        table, folder = self.manifest["tables"][name], self.store.folder
+        schema = StructType.fromJson(table["schema"])
+        file = F.substring_index("_metadata.file_path", "/", -3).alias("_file")
+        located = touched(self.store.scan(table["parts"], schema).select("*", file))
+        stale = {row[0] for row in located.select("_file").distinct().collect()}
+        if not stale:
+            return
+        opened = set(map(_folder_of, stale)).intersection(table["parts"])
+        parts = set(table["parts"]) - opened
+        for part in opened:
+            names = files.matching_names(self.store.spark, f"{folder}/{part}/part-*")
+            parts.update(f"{part}/{file_name}" for file_name in names)
+        rewritten = self._write(name, change(self.store.scan(sorted(stale), schema)))
+        table["parts"] = [*sorted(parts - stale), rewritten]
+        table["n_appends"] = 0
+
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None
     ) -> None:
@@ -174,16 +216,24 @@ class Commit:
         No key may be null or come twice, and a commit upserts into a table once. Only the change
         is written, so the cost does not follow the size of the table.
         """
-        table = self._table(name, rows.schema)
-        table["keys"] = list(keys)
-        self._fold_changes(name, table)
+        table = self._table(name, rows.schema, keys)
+        self._fold(name, "changes", "n_upserts", partial(self.store.latest_changes, table))
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             tombstones = delete.select(*keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         version = F.lit(self.manifest["version"]).cast("long")
         table["changes"].append(self._write(name, changes.withColumn("_version", version)))
-        table["n_upserts"] += 1
+
+    def upsert_sums(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """An :meth:`upsert` that adds the other columns to the stored ones, and reads none."""
+        stored = self.staged.get(name)
+        if stored is not None and not self.manifest["tables"][name].get("summed"):
+            sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
+            rows = stored.union(rows).groupBy(*keys).agg(*sums)
+            self.withdraw(name)
+        self._table(name, rows.schema, keys)["summed"] = True
+        self.upsert(name, rows, keys)
 
     def save_model(self, name: str, model) -> None:
         """Save an MLlib model as part of this commit."""
@@ -191,18 +241,20 @@ class Commit:
         model.save(f"{self.store.folder}/{part}")
         self.manifest["models"][name] = part
 
-    def _fold_changes(self, name: str, table: dict) -> None:
-        """Merge the newest change folders, one generation for each trailing zero of the count."""
-        n_folders, count = 1, table["n_upserts"]
+    def _fold(self, name: str, kind: str, counter: str, read: Callable) -> None:
+        """Count a write, and merge the newest folders, a generation per trailing zero so far."""
+        table = self.manifest["tables"][name]
+        n_folders, count = 1, table.get(counter, 0)
+        table[counter] = count + 1
         while count and count % FOLD_WIDTH == 0:
             n_folders, count = n_folders + FOLD_WIDTH - 1, count // FOLD_WIDTH
         if n_folders > 1:
-            folded = self.store.latest_changes(table, table["changes"][-n_folders:])
-            table["changes"][-n_folders:] = [self._write(name, folded)]
+            table[kind][-n_folders:] = [self._write(name, read(table[kind][-n_folders:]))]
 
-    def _table(self, name: str, schema: StructType) -> dict:
-        blank = {"schema": schema.jsonValue(), "parts": [], "changes": [], "n_upserts": 0}
+    def _table(self, name: str, schema: StructType, keys: Sequence[str]) -> dict:
+        blank = {"schema": schema.jsonValue(), "parts": [], "changes": []}
         table = self.manifest["tables"].setdefault(name, blank)
+        table["keys"] = list(keys or table.get("keys", ()))
         stored = StructType.fromJson(table["schema"]).simpleString()
         if stored != schema.simpleString():
             raise ValueError(f"Table {name!r} holds {stored}, not {schema.simpleString()}.")
@@ -213,7 +265,7 @@ class Commit:
 
     def _write(self, name: str, rows: DataFrame) -> str:
         part = self._new_part(name)
-        rows.write.parquet(f"{self.store.folder}/{part}")
+        write_clustered(rows, self.manifest["tables"][name]["keys"], f"{self.store.folder}/{part}")
         return part
 
 

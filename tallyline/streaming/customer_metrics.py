@@ -2,31 +2,32 @@
 
 Recency and churn change for everyone whenever the latest date moves. Only what a customer's own
 lines determine is stored, and the rest is derived on reading, so a batch writes only its customers.
+Each has one row for the history and one for the feed. The feed's totals are kept in the stream's
+state, so a batch reads nothing that is stored.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.functions.numeric import double
-from tallyline.operators.customers import CHURN_DAYS, buyer_totals, is_churned, with_recency
+from tallyline.functions.numeric import double, money_sum
+from tallyline.operators.customers import CHURN_DAYS, is_churned, with_recency
 from tallyline.operators.lifetime_value import clv
-from tallyline.stats.joins import matching
 from tallyline.storage.scratch import materialize
-from tallyline.storage.store import Commit, TableStore
+from tallyline.storage.store import TableStore
 from tallyline.streaming.runner import once_per_message, run_stream
 
 CUSTOMERS = "customer_totals"
 # Guest lines move the latest date too. Their null id cannot be a key, but a struct holding it can.
-BUYER_KEY = ["buyer"]
+BUYER_KEY = ["buyer", "source"]
 
 
-def _totals(lines: DataFrame) -> DataFrame:
-    return buyer_totals(lines).selectExpr(
-        "struct(user_id) AS buyer",
-        "first_date",
-        "last_date",
-        "frequency",
-        "cast(monetary AS decimal(38,2))",
+def _totals(lines: DataFrame, source: str) -> DataFrame:
+    return lines.groupBy(F.struct("user_id").alias("buyer")).agg(
+        F.lit(source).alias("source"),
+        F.min("order_date").alias("first_date"),
+        F.max("order_date").alias("last_date"),
+        F.count("order_id").alias("frequency"),
+        money_sum().cast("decimal(38,2)").alias("monetary"),
     )
 
 
@@ -36,31 +37,29 @@ def track_customers(
     """Store the history's customers on the first run, then upsert those in each batch."""
     if CUSTOMERS not in store:
         with store.commit() as commit:
-            commit.replace(CUSTOMERS, _totals(history))
-
-    def add_batch(lines: DataFrame, commit: Commit) -> None:
-        added = materialize(_totals(lines))
-        before = store.read(CUSTOMERS, only=matching(added, BUYER_KEY))
-        merged = (
-            before.unionByName(added)
-            .groupBy(*BUYER_KEY)
-            .agg(
-                F.min("first_date").alias("first_date"),
-                F.max("last_date").alias("last_date"),
-                F.sum("frequency").alias("frequency"),
-                F.sum("monetary").alias("monetary"),
-            )
-        )
-        commit.upsert(CUSTOMERS, merged, BUYER_KEY)
+            commit.replace(CUSTOMERS, _totals(history, "history"))
 
     lines = feed.select("message_id", "order_id", "user_id", "order_date", "placed_gmv")
-    run_stream(CUSTOMERS, once_per_message(lines), store, add_batch, every)
+    run_stream(
+        CUSTOMERS,
+        _totals(once_per_message(lines), "feed"),
+        store,
+        lambda changed, commit: commit.upsert(CUSTOMERS, changed, BUYER_KEY),
+        every,
+    )
     return read_customers(store)
 
 
 def read_customers(store: TableStore, churn_days: int = CHURN_DAYS) -> DataFrame:
     """Every customer's current metrics."""
-    return with_recency(store.read(CUSTOMERS).select("buyer.user_id", "*")).select(
+    buyers = store.read(CUSTOMERS).groupBy("buyer.user_id")
+    totals = buyers.agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("frequency").alias("frequency"),
+        F.sum("monetary").alias("monetary"),
+    )
+    return with_recency(materialize(totals)).select(
         "user_id",
         "first_date",
         "last_date",

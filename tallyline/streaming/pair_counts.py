@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import pairs
 from tallyline.operators.pairs import PAIR
-from tallyline.stats.joins import SALT, hot_keys, matching, replicate, scatter
+from tallyline.stats.joins import SALT, hot_keys, replicate, scatter
+from tallyline.storage.lookup import with_keys_of
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import Commit, TableStore
 from tallyline.streaming.runner import run_stream
@@ -18,8 +19,7 @@ def new_pair_counts(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
     """Orders per pair that the ``arrived`` items complete, among themselves or with ``seen``."""
     partners = arrived.withColumn("is_new", F.lit(True))
     if seen is not None:
-        orders = materialize(arrived.select("order_id").distinct())
-        earlier = materialize(seen.transform(matching(orders, ["order_id"])))
+        earlier = materialize(seen.transform(with_keys_of(arrived, ["order_id"])))
         partners = partners.unionByName(earlier.withColumn("is_new", F.lit(False)))
     sizes = partners.groupBy("order_id").agg(F.count("*").alias("n_skus"))
     large = hot_keys(sizes, "order_id", "n_skus", pairs.SKUS_PER_PART)
@@ -40,19 +40,15 @@ def new_pair_counts(arrived: DataFrame, seen: DataFrame | None) -> DataFrame:
 
 
 def track_pair_counts(feed: DataFrame, store: TableStore, every: str | None = None) -> DataFrame:
-    """Upsert the count of every pair that a batch completes in some order.
+    """Raise the stored count of every pair that a batch completes in some order.
 
     A SKU passes only on its first arrival in an order, which also disposes of redeliveries.
     """
     items = feed.select("order_id", "sku_id").dropna().dropDuplicates()
 
     def add_batch(batch: DataFrame, commit: Commit) -> None:
-        counts = new_pair_counts(commit.append(SEEN_ITEMS, batch), store.get(SEEN_ITEMS))
-        if PAIR_COUNTS in store:
-            counts = materialize(counts)
-            before = store.read(PAIR_COUNTS, only=matching(counts, PAIR))
-            counts = before.union(counts).groupBy(*PAIR).agg(F.sum("n_orders").alias("n_orders"))
-        commit.upsert(PAIR_COUNTS, counts, PAIR)
+        arrived = commit.append(SEEN_ITEMS, batch, ["order_id"])
+        commit.upsert_sums(PAIR_COUNTS, new_pair_counts(arrived, store.get(SEEN_ITEMS)), PAIR)
 
     run_stream(PAIR_COUNTS, items, store, add_batch, every)
     no_pairs = items.selectExpr("sku_id AS sku_a", "sku_id AS sku_b", "0L AS n_orders")
