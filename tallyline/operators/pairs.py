@@ -35,12 +35,10 @@ TILE = ("order_id", "low_part", "high_part")
 
 @dataclass(frozen=True)
 class OrderSizes:
-    """How many orders have a SKU, which of them to split, and the largest of those."""
+    """How many orders have a SKU, and which of them are large enough to split."""
 
     n_orders: int
     large: DataFrame
-    largest_id: object
-    largest_skus: int
 
     @classmethod
     def of(cls, lines: DataFrame) -> "OrderSizes":
@@ -50,13 +48,8 @@ class OrderSizes:
         large_or_rest = F.when(F.col("n_skus") > SKUS_PER_PART, F.col("order_id")).alias("order_id")
         figures = F.count("*").alias("n"), F.max("n_skus").alias("n_skus")
         summary = materialize(sizes.groupBy(large_or_rest).agg(*figures))
-        n_orders, largest_id, largest_skus = summary.selectExpr(
-            "coalesce(sum(n), 0)",
-            "max_by(order_id, n_skus)",
-            "coalesce(max(n_skus) FILTER (WHERE order_id IS NOT NULL), 0)",
-        ).first()
-        large = hot_keys(summary, "order_id", "n_skus", SKUS_PER_PART)
-        return cls(n_orders, large, largest_id, largest_skus)
+        n_orders = summary.selectExpr("coalesce(sum(n), 0)").first()[0]
+        return cls(n_orders, hot_keys(summary, "order_id", "n_skus", SKUS_PER_PART))
 
 
 def _in_tiles(items: DataFrame, large: DataFrame | None) -> DataFrame:

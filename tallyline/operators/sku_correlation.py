@@ -1,105 +1,28 @@
-"""Correlation between the quantities of SKUs, without an order-by-SKU matrix.
+"""Correlation between the quantities of SKUs, without an order-by-SKU or a SKU-by-SKU matrix.
 
-A SKU's *series* is its net units in each of the N orders, 0 where it is absent. With S and Q the
-sum and the sum of squares of a series, and P the sum of products over the orders two SKUs share::
-
-    r = (N*P - Sa*Sb) / (spread_a * spread_b)        spread = sqrt(N*Q - S*S)
-
-So only pairs that share an order need a join; every other cell follows from the SKUs' own moments.
+See :mod:`tallyline.operators.sku_series` for the terms *series*, *stranger*, *reach* and ``u``.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import NOISE, comparable, denoised, unit_sum
 from tallyline.functions.reshape import single_row
-from tallyline.operators.baskets import order_items
-from tallyline.operators.pairs import PAIR, OrderSizes, pair_totals
+from tallyline.operators.pairs import PAIR
+from tallyline.operators.sku_series import SkuSeries
 from tallyline.operators.skus import best_sellers
 from tallyline.stats.components import connected_components
 from tallyline.stats.correlation import pearson
+from tallyline.stats.ordering import running_totals
 from tallyline.stats.ranking import top_n_per_group, top_scores
 from tallyline.storage.scratch import materialize
 
-# The largest order is not paired at all, where that can be avoided, if it has more SKUs than this.
-GIANT_ORDER_SKUS = 500
-# Bounds on how many SKUs one pass of the search checks against the catalogue.
-FIRST_PROBES = 64
-MAX_PROBES = 4096
-# Widens an upper bound by more than floating-point error can narrow it.
-BOUND_MARGIN = 1e-12
-
-
-@dataclass(frozen=True)
-class SkuSeries:
-    """The series in sparse form: the ``items`` of all orders and one row of ``moments`` per SKU.
-
-    ``spread`` is null for a constant series. ``aside`` holds the SKU's units in an order that
-    :meth:`without_giant_order` took out of ``items``, and is null if it is not in one.
-    """
-
-    items: DataFrame
-    sizes: OrderSizes
-    moments: DataFrame
-
-    @classmethod
-    def of(cls, lines: DataFrame, sku_ids: Sequence | None = None) -> "SkuSeries":
-        """The series of all SKUs, or of the given ones; either way over all orders."""
-        wanted = lines if sku_ids is None else lines.where(F.col("sku_id").isin(list(sku_ids)))
-        items, sizes = concurrently(
-            lines.sparkSession,
-            lambda: materialize(order_items(wanted)),
-            lambda: OrderSizes.of(lines),
-        )
-        n = sizes.n_orders
-        constant = f"min(quantity) = max(quantity) AND (count(*) = {n} OR max(quantity) = 0)"
-        squares = f"{n} * sum(quantity * quantity) - sum(quantity) * sum(quantity)"
-        spread = f"if({squares} > 0, sqrt({squares}), NULL)"
-        moments = items.groupBy("sku_id").agg(
-            F.count("*").alias("n_items"),
-            unit_sum().alias("total"),
-            F.expr(f"if({constant}, NULL, {spread}) AS spread"),
-        )
-        return cls(items, sizes, materialize(moments).selectExpr("*", "double(NULL) AS aside"))
-
-    @property
-    def n_orders(self) -> int:
-        return self.sizes.n_orders
-
-    def without_giant_order(self) -> "SkuSeries":
-        """Turn the largest order into a column of ``moments`` if it is giant.
-
-        Correlations stay exact, but pairs that share only that order are no longer listed.
-        """
-        if self.sizes.largest_skus <= GIANT_ORDER_SKUS:
-            return self
-        in_giant = F.col("order_id") == self.sizes.largest_id
-        aside = self.items.where(in_giant).selectExpr("sku_id", "quantity AS aside")
-        moments = materialize(self.moments.drop("aside").join(aside, "sku_id", "left"))
-        return replace(self, items=self.items.where(~in_giant), moments=moments)
-
-    def r(self, products: str = "products") -> Column:
-        """The correlation, from the listed products and both SKUs' :func:`_side` columns."""
-        shared = f"{products} + coalesce(aside_a * aside_b, 0)"
-        r = f"({self.n_orders} * ({shared}) - total_a * total_b) / (spread_a * spread_b)"
-        return F.expr(f"if(abs({r}) > 1, sign({r}), {r})")
-
-    def listed_pairs(self) -> DataFrame:
-        """``shared_orders`` and ``r`` for each pair ``sku_a < sku_b`` that meets in ``items``."""
-        pairs = pair_totals(self.items, self.sizes.large)
-        for side in "ab":
-            pairs = pairs.join(_side(self.moments, side), f"sku_{side}")
-        shared_orders = F.expr("n_orders + int(aside_a * aside_b IS NOT NULL)")
-        return pairs.select(*PAIR, shared_orders.alias("shared_orders"), self.r().alias("r"))
-
-
-def _side(moments: DataFrame, side: str) -> DataFrame:
-    renamed = [f"{name} AS {name}_{side}" for name in ("total", "spread", "aside")]
-    return moments.selectExpr(f"sku_id AS sku_{side}", *renamed)
+# Lowers a floor by more than rounding and floating-point error can raise it.
+BOUND_MARGIN = 2 * NOISE
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -127,57 +50,126 @@ def order_moments(series: SkuSeries) -> DataFrame:
     )
 
 
-def _as_if_unlisted(series: SkuSeries, few: DataFrame) -> DataFrame:
-    """``r`` between a bounded list of SKUs and every SKU, supposing that they never meet."""
-    partners = _side(few, "a").agg(F.collect_list(F.struct("*"))).scalar()
-    cells = _side(series.moments, "b").select("*", F.inline(partners))
-    return cells.select(*PAIR, series.r(products="0").alias("r"))
+def _with_u(moments: DataFrame) -> DataFrame:
+    u = F.expr("try_divide(mean * sqrt(n_orders), std * sqrt(n_orders - 1))")
+    return moments.withColumn("u", u)
+
+
+def matrix_block(listed: DataFrame, moments: DataFrame, sku_ids: Sequence) -> DataFrame:
+    """Every cell among a few SKUs, the diagonal included, as a heat map needs.
+
+    It reads only the tables of :func:`order_correlations` and :func:`order_moments`.
+    """
+    chosen = _with_u(moments).where(F.col("sku_id").isin(list(sku_ids)))
+    id_type = moments.schema["sku_id"].dataType.simpleString()
+    columns = F.explode(F.lit(list(dict.fromkeys(sku_ids))).cast(f"array<{id_type}>"))
+    met = listed.where(F.col("sku_a").isin(list(sku_ids)) & F.col("sku_b").isin(list(sku_ids)))
+    r = "if(sku_a = sku_b AND u_a IS NOT NULL, 1D, coalesce(r, -u_a * u_b))"
+    return (
+        chosen.selectExpr("sku_id AS sku_a", "u AS u_a")
+        .withColumn("sku_b", columns)
+        .join(chosen.selectExpr("sku_id AS sku_b", "u AS u_b"), "sku_b")
+        .join(_both_ways(met), list(PAIR), "left")
+        .select(*PAIR, denoised(F.expr(r)).alias("r"))
+    )
 
 
 def correlation_block(lines: DataFrame, sku_ids: Sequence) -> DataFrame:
-    """Every cell of the matrix among a few SKUs, the diagonal included, as a heat map needs."""
+    """The :func:`matrix_block` of a few SKUs, straight from the lines."""
     series = SkuSeries.of(lines, sku_ids)
-    listed = _both_ways(series.listed_pairs()).selectExpr(*PAIR, "r AS listed_r")
+    return matrix_block(series.listed_pairs(), order_moments(series), sku_ids)
+
+
+def _extreme_strangers(skus: DataFrame, met: DataFrame) -> DataFrame:
+    """Each SKU's cells with its strangers of least and greatest ``u``, among ``skus``.
+
+    Those are its extreme cells with any stranger. With the SKUs ranked by u, they lie at an end of
+    the ranking or next to a SKU that it has ``met``, so only those places are looked at.
+    """
+    ranked = running_totals(skus.selectExpr("sku_id", "u", "1 AS sku"), ["u", "sku_id"], ["sku"])
+    ranked = materialize(ranked.selectExpr("sku_id", "u", "sku_so_far AS place", "sku_total"))
+    partners = ranked.selectExpr("sku_id AS sku_b", "u AS u_b", "place")
+    taken = _both_ways(met.select(*PAIR)).join(partners, "sku_b").select("sku_a", "place")
+    taken = taken.union(ranked.selectExpr("sku_id", "explode(array(0, place, sku_total + 1))"))
+    free = (
+        taken.selectExpr("*", "explode(array(-1, 0, 1)) AS step")
+        .groupBy("sku_a", F.expr("place + step AS place"))
+        .agg(F.expr("every(step != 0) AS is_free"))
+        .where(F.col("is_free") & F.col("place").between(1, ranked.count()))
+    )
     return (
-        _as_if_unlisted(series, series.moments)
-        .join(listed, list(PAIR), "left")
-        .selectExpr(*PAIR, "if(sku_a = sku_b AND r IS NOT NULL, 1D, coalesce(listed_r, r)) AS r")
-        .withColumn("r", denoised("r"))
+        free.groupBy("sku_a")
+        .agg(F.expr("array(min(place), max(place)) AS ends"))
+        .select("sku_a", F.explode("ends").alias("place"))
+        .join(partners, "place")
+        .join(ranked.selectExpr("sku_id AS sku_a", "u"), "sku_a")
+        .selectExpr(*PAIR, "greatest(least(-u * u_b, 1), -1) AS r")
     )
 
 
-def _unlisted_ceilings(series: SkuSeries) -> DataFrame:
-    """Per varying SKU, a rounded ``ceiling`` that none of its unlisted correlations exceeds.
+def matrix_rows(listed: DataFrame, moments: DataFrame) -> DataFrame:
+    """Per SKU, the count, mean and extremes of its cells with all other SKUs, strangers included.
 
-    An unlisted r is ``w_a*w_b - u_a*u_b``, where u is a SKU's total and w its units set aside,
-    both scaled by its spread. Each product is greatest against an extreme of the catalogue.
+    It reads only the tables of :func:`order_correlations` and :func:`order_moments`, and its work
+    follows the listed pairs.
     """
-    scaled = series.moments.where("spread IS NOT NULL").selectExpr(
-        "*", "total / spread AS u", f"coalesce(aside, 0) * sqrt({series.n_orders}) / spread AS w"
+    skus = _with_u(moments)
+    varying, met = skus.where("u IS NOT NULL"), listed.where("r IS NOT NULL")
+    n_varying, u_total = varying.selectExpr("count(*)", "sum(u)").first()
+    cells = _both_ways(met.select(*PAIR, "r"))
+    cells = cells.join(varying.selectExpr("sku_id AS sku_b", "u AS u_met"), "sku_b")
+    cells = cells.unionByName(_extreme_strangers(varying, met), allowMissingColumns=True)
+    rows = cells.groupBy(F.col("sku_a").alias("sku_id")).agg(
+        F.count("u_met").alias("n_met"),
+        F.expr("coalesce(sum(u_met), 0) AS u_met"),
+        F.expr("sum(if(u_met IS NULL, 0, r)) AS r_met"),
+        F.expr("min(struct(r, sku_b)) AS least"),
+        F.expr("max(struct(r, sku_b)) AS greatest"),
     )
-    ends = scaled.selectExpr("struct(min(u) u_low, max(u) u_high, min(w) w_low, max(w) w_high)")
-    bound = F.expr(
-        "greatest(w * ends.w_low, w * ends.w_high) - least(u * ends.u_low, u * ends.u_high)"
+    n_cells = F.when(F.isnull("u"), 0).otherwise(n_varying - 1).cast("long")
+    r_total = F.col("r_met") - F.col("u") * (F.lit(u_total) - F.col("u") - F.col("u_met"))
+    return skus.join(rows, "sku_id", "left").select(
+        "sku_id",
+        denoised("mean").alias("mean_quantity"),
+        denoised("std").alias("std_quantity"),
+        n_cells.alias("n_cells"),
+        (n_cells - F.coalesce("n_met", F.lit(0))).alias("n_unshared"),
+        denoised(F.try_divide(r_total, n_cells)).alias("mean_r"),
+        denoised("least.r").alias("min_r"),
+        denoised("greatest.r").alias("max_r"),
+        F.col("least.sku_b").alias("min_sku"),
+        F.col("greatest.sku_b").alias("max_sku"),
     )
-    ceiling = comparable(F.least(bound + BOUND_MARGIN, F.lit(1 - NOISE)))
-    return scaled.withColumn("ends", ends.scalar()).withColumn("ceiling", ceiling).drop("ends")
 
 
-def _without_twins(ceilings: DataFrame, n: int) -> DataFrame:
-    """Of the SKUs found only in the order set aside, keep the first ``n`` of each sign.
+def _first_of_twins(series: SkuSeries, skus: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` ids of each class of SKUs whose series are multiples of one another.
 
     Such SKUs correlate alike with everything, so later ids lose every tie to those.
     """
-    is_twin = F.expr("aside IS NOT NULL AND n_items = 1")
-    twins = ceilings.where(is_twin).withColumn("sign", F.signum("aside"))
-    first = top_n_per_group(twins, ["sign"], ["sku_id"], n).select(*ceilings.columns)
-    return ceilings.where(~is_twin).union(first)
-
-
-def _not_after(ceiling: float, sku_id) -> Column:
-    """Whether a SKU is at or before a place in the order of ceilings, descending, and ids."""
-    wins_tie = (F.col("ceiling") == ceiling) & (F.col("sku_id") <= sku_id)
-    return (F.col("ceiling") > ceiling) | wins_tie
+    scaled = series.items.join(skus.select("sku_id", "spread"), "sku_id")
+    share = f"rint(quantity * sqrt({series.n_orders}) / spread * 1e13)"
+    shapes = scaled.groupBy("sku_id").agg(F.expr(f"bit_xor(xxhash64(order_id, {share})) AS shape"))
+    return top_n_per_group(shapes, ["shape"], ["sku_id"], n).select("sku_id")
+
+
+def _in_the_running(series: SkuSeries, n: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs that meet and may be among the top ``n``, and the SKUs whose strangers may be."""
+    ordinary, ceiling = concurrently(
+        series.items.sparkSession,
+        lambda: materialize(series.ordinary_pairs(series.varying)),
+        series.ceiling,
+    )
+    imperfect = series.with_r(ordinary, series.varying).where(
+        F.expr("r + a.reach * b.reach") < 1 - BOUND_MARGIN
+    )
+    n_pairs = math.ceil(n / 2)
+    assured = imperfect.selectExpr("r - a.reach * b.reach AS r").orderBy(F.desc("r")).take(n_pairs)
+    floor = (assured[-1].r if assured[n_pairs - 1 :] else -1) - BOUND_MARGIN
+    rivals = _first_of_twins(series, series.varying.where(ceiling >= floor), n)
+    marked = series.varying.join(rivals.selectExpr("*", "true AS is_rival"), "sku_id", "left")
+    skus = materialize(marked.fillna({"is_rival": False}))
+    return series.pairs_reaching(floor, ordinary, skus), skus.where("is_rival")
 
 
 def top_correlated_pairs(
@@ -185,45 +177,38 @@ def top_correlated_pairs(
 ) -> DataFrame:
     """The ``n`` highest correlations short of perfect, exactly; each pair comes in both directions.
 
-    The listed pairs, which ``listed`` may supply ready made, give a first answer. SKUs whose
-    ceiling could still beat its last row are then checked against the catalogue, best first, until
-    none can. With ordinary sales there is none, as SKUs that never meet correlate negatively.
+    The pairs of ordinary orders set a floor, and large orders are consulted only for what can still
+    reach it; ``listed`` may instead supply all pairs ready made. With ordinary sales that is all,
+    as strangers correlate negatively. Otherwise the ``n`` SKUs with the best stranger are the only
+    ones that can lead such a pair onto the list, and only their rows of the matrix are computed.
     """
-    if listed is None:
-        series = series.without_giant_order()
-        listed = series.listed_pairs()
+    met, skus = _in_the_running(series, n) if listed is None else (listed, series.varying)
 
     def best_of(pairs: DataFrame) -> DataFrame:
         return top_scores(pairs.where(comparable("r") < 1).select(*PAIR, "r"), "r", PAIR, n)
 
-    best = materialize(best_of(_both_ways(best_of(listed))))
-    ceilings = _without_twins(_unlisted_ceilings(series), n)
-    unchecked, batch = ceilings, FIRST_PROBES
-    while True:
-        last = best.where(F.col("rank") == n).select(comparable("r"), "sku_a").first()
-        rivals = unchecked.where(_not_after(*last)) if last else unchecked
-        probes = materialize(rivals.orderBy(F.desc("ceiling"), "sku_id").limit(batch))
-        weakest = probes.orderBy("ceiling", F.desc("sku_id")).first()
-        if weakest is None:
-            return best
-        found = _unlisted_pairs(series, probes, floor=last[0] - NOISE if last else -1.0)
-        best = materialize(best_of(best.drop("rank").unionByName(found)))
-        unchecked = ceilings.where(~_not_after(weakest.ceiling, weakest.sku_id))
-        batch = min(batch * 4, MAX_PROBES)
-
-
-def _unlisted_pairs(series: SkuSeries, probes: DataFrame, floor: float) -> DataFrame:
-    """Correlations of at least ``floor`` between one batch of SKUs and those they never meet."""
-    meetings = (
-        series.items.join(F.broadcast(probes), "sku_id", "left_semi")
-        .selectExpr("order_id", "sku_id AS sku_a")
-        .join(series.items.selectExpr("order_id", "sku_id AS sku_b"), "order_id")
+    best = materialize(best_of(_both_ways(best_of(met))))
+    last, (low, high) = concurrently(
+        skus.sparkSession,
+        best.where(F.col("rank") == n).first,
+        skus.selectExpr("min(u)", "max(u)").first,
     )
-    return (
-        _as_if_unlisted(series, probes)
-        .where((F.col("r") >= floor) & F.expr("sku_a != sku_b"))
-        .join(meetings.select(*PAIR).distinct(), list(PAIR), "left_anti")
+    if low is None or last and -min(low * low, low * high, high * high) < last.r - BOUND_MARGIN:
+        return best
+    met = materialize(met.select(*PAIR))
+    hopes = _extreme_strangers(skus, met).groupBy("sku_a").agg(F.max("r").alias("r"))
+    leaders = [row.sku_a for row in top_scores(hopes, "r", ["sku_a"], n).collect()]
+    if not leaders:
+        return best
+    leading = skus.where(F.col("sku_id").isin(leaders))
+    strangers = (
+        skus.select(F.col("sku_id").alias("sku_b"), "u", F.explode(F.lit(leaders)).alias("sku_id"))
+        .join(F.broadcast(leading.selectExpr("sku_id", "sku_id AS sku_a", "u AS u_a")), "sku_id")
+        .join(_both_ways(met).where(F.col("sku_a").isin(leaders)), list(PAIR), "left_anti")
+        .where("sku_a != sku_b")
+        .selectExpr(*PAIR, "greatest(-u * u_a, -1) AS r")
     )
+    return best_of(best.drop("rank").unionByName(strangers))
 
 
 def affinity_groups(series: SkuSeries, min_r: float = 0.2, min_shared: int = 2) -> DataFrame:
@@ -232,10 +217,12 @@ def affinity_groups(series: SkuSeries, min_r: float = 0.2, min_shared: int = 2)
     A link needs ``min_shared`` common orders and a correlation of ``min_r``. Each linked SKU gets
     its group's lowest id and size, and its own number of links.
     """
-    if min_shared > 1:
-        series = series.without_giant_order()
+    floor = min_r - BOUND_MARGIN
+    is_rival = (F.col("n_large") >= min_shared) & (series.ceiling() >= floor)
+    skus = series.varying.where(F.col("n_items") >= min_shared).withColumn("is_rival", is_rival)
+    pairs = series.pairs_reaching(floor, series.ordinary_pairs(skus), skus)
     strong = (F.col("shared_orders") >= min_shared) & (comparable("r") >= min_r)
-    links = materialize(series.listed_pairs().where(strong).select(*PAIR))
+    links = materialize(pairs.where(strong).select(*PAIR))
     members = connected_components(links).toDF("sku_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     degrees = _both_ways(links).groupBy(F.col("sku_a").alias("sku_id"))

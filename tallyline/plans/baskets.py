@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import baskets, itemsets, pairs, sku_correlation
 from tallyline.operators.itemsets import MIN_SUPPORT
-from tallyline.operators.sku_correlation import SkuSeries
+from tallyline.operators.sku_series import SkuSeries
 from tallyline.operators.skus import best_sellers, sku_totals
 from tallyline.plans.catalog import Settings, publish_tables
 from tallyline.sources.order_lines import read_order_lines

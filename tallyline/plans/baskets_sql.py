@@ -34,12 +34,17 @@ WITH {_frequent_sets(1)}
 SELECT array_to_string(skus, ',') AS itemset, len(skus)::INT AS n_skus, n AS n_orders, support
 FROM itemsets"""
 
-MARKET_BASKET_ANALYSIS = f"""
-WITH {_frequent_sets(1)}, {_RULES}
-SELECT *, {zeroed("support - antecedent_support * consequent_support")} AS leverage,
-       (1 - consequent_support) / nullif(1 - confidence, 0) AS conviction,
-       {top_rank("lift", "antecedent, consequent")}
-FROM rules"""
+
+def ranked_rules(support_percent: int) -> str:
+    return f"""
+    WITH {_frequent_sets(support_percent)}, {_RULES}
+    SELECT *, {zeroed("support - antecedent_support * consequent_support")} AS leverage,
+           (1 - consequent_support) / nullif(1 - confidence, 0) AS conviction,
+           {top_rank("lift", "antecedent, consequent")}
+    FROM rules"""
+
+
+MARKET_BASKET_ANALYSIS = ranked_rules(1)
 
 FILTERED_ASSOCIATION_RULES = f"""
 WITH {_frequent_sets(2)}, {_RULES}
@@ -125,15 +130,21 @@ SELECT sku_id, min(other) AS group_id, count(*) AS group_size,
        (SELECT count(*) FROM links WHERE sku_a = sku_id) AS n_links
 FROM reach GROUP BY sku_id"""
 
-TOP_SKU_DAILY_CORRELATION = f"""
-WITH {LINES}, {SKUS},
-leaders AS (SELECT sku_id FROM skus ORDER BY gmv DESC, sku_id LIMIT 10),
-sold AS (
-    SELECT order_date, sku_id, {UNITS} AS units FROM lines SEMI JOIN leaders USING (sku_id)
-    WHERE order_date IS NOT NULL GROUP BY ALL),
-series AS (
-    SELECT sku_id, order_date, coalesce(units, 0) AS v
-    FROM leaders LEFT JOIN (SELECT DISTINCT order_date FROM sold) ON true
-    LEFT JOIN sold USING (sku_id, order_date))
-SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, {zeroed(pearson("a.v", "b.v"))} AS r
-FROM series AS a JOIN series AS b ON a.order_date IS NOT DISTINCT FROM b.order_date GROUP BY 1, 2"""
+
+def daily_correlation(n_skus: int) -> str:
+    return f"""
+    WITH {LINES}, {SKUS},
+    leaders AS (SELECT sku_id FROM skus ORDER BY gmv DESC, sku_id LIMIT {n_skus}),
+    sold AS (
+        SELECT order_date, sku_id, {UNITS} AS units FROM lines SEMI JOIN leaders USING (sku_id)
+        WHERE order_date IS NOT NULL GROUP BY ALL),
+    series AS (
+        SELECT sku_id, order_date, coalesce(units, 0) AS v
+        FROM leaders LEFT JOIN (SELECT DISTINCT order_date FROM sold) ON true
+        LEFT JOIN sold USING (sku_id, order_date))
+    SELECT a.sku_id AS sku_a, b.sku_id AS sku_b, {zeroed(pearson("a.v", "b.v"))} AS r
+    FROM series AS a JOIN series AS b ON a.order_date IS NOT DISTINCT FROM b.order_date
+    GROUP BY 1, 2"""
+
+
+TOP_SKU_DAILY_CORRELATION = daily_correlation(10)

@@ -31,6 +31,7 @@ from tallyline.operators import (
     trends,
     warehouses,
 )
+from tallyline.operators.sku_series import SkuSeries
 from tallyline.sources.order_lines import read_order_lines
 from tallyline.stats.quantiles import summarize
 from tallyline.storage.scratch import materialize
@@ -59,6 +60,10 @@ class Settings:
     def __post_init__(self):
         if self.top_metric not in skus.RANKING_METRICS:
             raise ValueError(f"top_metric must be one of {', '.join(skus.RANKING_METRICS)}.")
+        if min(self.top_n, self.correlation_skus) < 1:
+            raise ValueError("top_n and correlation_skus must be at least 1.")
+        if not (0 <= self.min_support <= 1 and 0 <= self.min_confidence <= 1):
+            raise ValueError("min_support and min_confidence must lie between 0 and 1.")
 
 
 def _shared(compute: Callable) -> property:
@@ -73,17 +78,17 @@ class Analysis:
     are seen by none of its tables.
     """
 
-    def __init__(self, commit: Commit, lines: DataFrame, settings: Settings, count_orders: bool):
+    def __init__(self, write: Callable, lines: DataFrame, settings: Settings, count_orders: bool):
         self.lines = lines
         self.settings = settings
-        self._commit = commit
+        self._write = write
         self._count_orders = count_orders
         self._locks: dict[Hashable, threading.Lock] = {}
         self._results: dict[Hashable, object] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         """A table as written. The first request builds it and adds it to the commit."""
-        return self._once(name, lambda: self._commit.replace(name, TABLES[name](self)))
+        return self._once(name, lambda: self._write(name, TABLES[name](self)))
 
     def _once(self, key: Hashable, compute: Callable):
         with self._locks.setdefault(key, threading.Lock()):
@@ -124,8 +129,8 @@ class Analysis:
         return itemsets.mine(self.lines, self.settings.min_support)
 
     @_shared
-    def series(self) -> sku_correlation.SkuSeries:
-        return sku_correlation.SkuSeries.of(self.lines)
+    def series(self) -> SkuSeries:
+        return SkuSeries.of(self.lines)
 
 
 TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
@@ -195,6 +200,9 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
     "top_sku_pairs": lambda a: pairs.top_pairs(a.lines),
     "sku_order_correlation": lambda a: sku_correlation.order_correlations(a.series),
     "sku_order_moments": lambda a: sku_correlation.order_moments(a.series),
+    "sku_correlation_heatmap": lambda a: sku_correlation.matrix_rows(
+        a["sku_order_correlation"], a["sku_order_moments"]
+    ),
     "top_correlated_sku_pairs": lambda a: sku_correlation.top_correlated_pairs(
         a.series, listed=a["sku_order_correlation"]
     ),
@@ -225,11 +233,18 @@ TABLES: dict[str, Callable[[Analysis], DataFrame]] = {
 
 
 def write_tables(
-    commit: Commit, lines: DataFrame, names: Sequence[str], settings: Settings
+    commit: Commit, lines: DataFrame, names: Sequence[str], settings: Settings, prefix: str = ""
 ) -> dict[str, DataFrame]:
-    """Build the named tables from ``lines`` into a commit. Returns them as written."""
+    """Build the named tables from ``lines`` into a commit. Returns them as written.
+
+    With a ``prefix`` to their stored names, they can stand beside those of other settings.
+    """
+
+    def write(name: str, rows: DataFrame) -> DataFrame:
+        return commit.replace(prefix + name, rows)
+
     count_orders = not TABLES_WITH_ORDER_COUNTS.isdisjoint(names)
-    analysis = Analysis(commit, lines, settings, count_orders)
+    analysis = Analysis(write, lines, settings, count_orders)
     steps = [lambda name=name: analysis[name] for name in names]
     return dict(zip(names, concurrently(lines.sparkSession, *steps)))
 

@@ -5,6 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.concurrency import concurrently
+from tallyline.operators.sku_correlation import matrix_block
 from tallyline.plans.catalog import Settings, publish_tables, write_tables
 from tallyline.sources.order_lines import read_order_lines
 from tallyline.storage.store import TableStore
@@ -27,6 +29,7 @@ PAGES = {
     ),
     "sales_trends_page": ("daily_aov",),
     "sku_performance_page": (
+        "market_basket_analysis",
         "filtered_association_rules",
         "top_association_rules",
         "abc_summary",
@@ -38,6 +41,9 @@ PAGES = {
     "time_based_page": (),
     "sku_analysis_page": (
         "sku_order_correlation",
+        "sku_order_moments",
+        "sku_correlation_heatmap",
+        "top_correlated_sku_pairs",
         "sku_yearly_growth",
         "sku_seasonality_scores",
         "sku_price_variability",
@@ -51,6 +57,17 @@ PAGES = {
         "unit_price_box_stats",
     ),
 }
+# The panels of the SKU performance page that its controls change: each one's table, and what
+# stands in PANEL_COLUMNS.
+PANEL_COLUMNS = ("item_a", "item_b", "score", "support", "confidence", "rank")
+_RULE = ("antecedent", "consequent", "lift", "support", "confidence")
+PANELS = {
+    "top_skus": ("selected_top_skus", "sku_id", "metric", "metric_value", "NULL", "NULL", "rank"),
+    "daily_correlation": ("top_sku_daily_correlation", "sku_a", "sku_b", "r", *["NULL"] * 3),
+    "all_rules": ("market_basket_analysis", *_RULE, "NULL"),
+    "filtered_rules": ("filtered_association_rules", *_RULE, "NULL"),
+    "top_rules": ("top_association_rules", *_RULE, "rank"),
+}
 
 
 def page_tables(*pages: str) -> list[str]:
@@ -76,13 +93,15 @@ def dashboard_refresh(
     """Rebuild the chosen dashboard pages and switch readers over to all of them at once.
 
     Every page is built from the same order lines, so figures agree between pages, and readers see
-    the previous refresh until this one is complete. Returns each page's row count.
+    the previous refresh until this one is complete. Pages that are not chosen are withdrawn with
+    it, as they would show an older load. Returns each page's row count.
     """
     settings = Settings(
         top_n, top_metric, correlation_skus, min_support, min_confidence, min_lift, churn_days
     )
     lines = read_order_lines(spark, data_dir)
     with TableStore(spark, output_dir).commit() as commit:
+        commit.withdraw(*page_tables(*PAGES))
         written = write_tables(commit, lines, page_tables(*pages), settings)
         counts = [written[page].selectExpr(f"'{page}' page", "count(*) n_rows") for page in pages]
         source_lines = lines.selectExpr("count(*)").scalar()
@@ -128,16 +147,65 @@ def sales_trends_page(
 
 
 def sku_performance_page(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = DASHBOARD.top_n,
+    top_metric: str = DASHBOARD.top_metric,
+    correlation_skus: int = DASHBOARD.correlation_skus,
+    min_support: float = DASHBOARD.min_support,
+    min_confidence: float = DASHBOARD.min_confidence,
+    min_lift: float = DASHBOARD.min_lift,
 ) -> DataFrame:
     """Show which SKUs carry the business, as ABC classes.
 
     Class A makes the first 80% of GMV and deserves the closest stock control, B the next 15% and C
-    the rest. The side tables show the leaders and what sells with them; to change
-    their sizes and thresholds, build the page through ``dashboard_refresh``.
+    the rest. The side tables show the leaders and what sells with them, in the sizes and at the
+    thresholds that the six controls set.
     """
+    settings = Settings(top_n, top_metric, correlation_skus, min_support, min_confidence, min_lift)
     tables = page_tables("sku_performance_page")
-    return publish_tables(spark, data_dir, output_dir, tables, DASHBOARD)
+    return publish_tables(spark, data_dir, output_dir, tables, settings)
+
+
+def _panel_entries(setting: str, tables: dict[str, DataFrame]) -> DataFrame:
+    entries = [
+        tables[table]
+        .selectExpr(f"'{setting}'", f"'{panel}'", f"string({one})", f"string({other})", *figures)
+        .toDF("setting", "panel", *PANEL_COLUMNS)
+        for panel, (table, one, other, *figures) in PANELS.items()
+    ]
+    return reduce(DataFrame.union, entries)
+
+
+def sku_performance_panels(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    top_n: int = 20,
+    top_metric: str = "placed_gmv",
+    correlation_skus: int = 15,
+    min_support: float = 0.01,
+    min_confidence: float = 0.3,
+    min_lift: float = 2.5,
+) -> DataFrame:
+    """Set the SKU performance page under a custom setting of its controls beside the default one.
+
+    Both come from the same order lines, so any difference is the controls' doing. The page is
+    published with a ``custom_`` copy of each table that they change. Returns every entry of the top
+    SKUs, their daily correlation, and all, the filtered and the top rules, for both settings.
+    """
+    custom = Settings(top_n, top_metric, correlation_skus, min_support, min_confidence, min_lift)
+    lines = read_order_lines(spark, data_dir)
+    controlled = [table for table, *_ in PANELS.values()]
+    with TableStore(spark, output_dir).commit() as commit:
+        usual, changed = concurrently(
+            spark,
+            lambda: write_tables(commit, lines, page_tables("sku_performance_page"), DASHBOARD),
+            lambda: write_tables(commit, lines, controlled, custom, prefix="custom_"),
+        )
+        entries = _panel_entries("default", usual).union(_panel_entries("custom", changed))
+        return commit.replace("sku_performance_panels", entries)
 
 
 def time_based_page(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -159,6 +227,24 @@ def sku_analysis_page(
     return publish_tables(spark, data_dir, output_dir, page_tables("sku_analysis_page"))
 
 
+def sku_correlation_heatmap(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the whole SKU correlation matrix, and name each SKU's closest and furthest partner.
+
+    The matrix comes with the SKU analysis page, as the pairs that share an order and each SKU's
+    moments. ``heatmap_cells`` draws the cells of any SKUs from those two tables.
+    """
+    tables = ["sku_correlation_heatmap", *page_tables("sku_analysis_page")]
+    return publish_tables(spark, data_dir, output_dir, tables)
+
+
+def heatmap_cells(store: TableStore, sku_ids: Sequence) -> DataFrame:
+    """The correlations among the given SKUs, from a published SKU analysis page alone."""
+    listed, moments = store.read("sku_order_correlation"), store.read("sku_order_moments")
+    return matrix_block(listed, moments, sku_ids)
+
+
 def customer_segment_page(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

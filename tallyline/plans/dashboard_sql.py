@@ -1,6 +1,6 @@
 """What the dashboard pages' main tables hold, in DuckDB SQL."""
 
-from tallyline.plans.baskets_sql import TOP_CORRELATED_SKU_PAIRS
+from tallyline.plans.baskets_sql import TOP_CORRELATED_SKU_PAIRS, daily_correlation, ranked_rules
 from tallyline.plans.pricing_sql import SKU_PRICE_VARIABILITY
 from tallyline.plans.shared_sql import (
     CUSTOMERS,
@@ -13,7 +13,13 @@ from tallyline.plans.shared_sql import (
     UNITS,
     equal_count_bin,
 )
-from tallyline.plans.skus_sql import SKU_SEASONALITY_SCORES, SKU_YEARLY_GROWTH, SKUS, classified
+from tallyline.plans.skus_sql import (
+    SKU_RANKINGS,
+    SKU_SEASONALITY_SCORES,
+    SKU_YEARLY_GROWTH,
+    SKUS,
+    classified,
+)
 from tallyline.sources.order_lines import RAW_LINE_TYPES
 
 DATA_OVERVIEW_PAGE = f"WITH {LINES}, kinds AS (SELECT DISTINCT * FROM lines) " + " UNION ALL ".join(
@@ -115,3 +121,25 @@ DASHBOARD_REFRESH = " UNION ALL ".join(
         FROM ({statement})"""
     for page, statement in _PAGES.items()
 )
+
+_CUSTOM_FILTER = "confidence >= 0.3 AND round(lift, 12) >= 2.5"
+
+
+def _panels(setting: str, top: str, n_correlated: int, support_percent: int, strong: str) -> str:
+    rule = "antecedent, consequent, lift, support, confidence"
+    return f"""
+    SELECT '{setting}' AS setting, * FROM (
+        WITH found AS MATERIALIZED ({ranked_rules(support_percent)})
+        SELECT 'top_skus' AS panel, sku_id AS item_a, metric AS item_b, metric_value AS score,
+               NULL AS support, NULL AS confidence, rank FROM ({SKU_RANKINGS}) WHERE {top}
+        UNION ALL
+        SELECT 'daily_correlation', *, NULL, NULL, NULL FROM ({daily_correlation(n_correlated)})
+        UNION ALL SELECT 'all_rules', {rule}, NULL FROM found
+        UNION ALL SELECT 'filtered_rules', {rule}, NULL FROM found WHERE {strong}
+        UNION ALL SELECT 'top_rules', {rule}, top_rank FROM found WHERE top_rank <= 5)"""
+
+
+SKU_PERFORMANCE_PANELS = f"""
+{_panels("default", "metric = 'quantity' AND rank <= 10", 10, 2, "confidence >= 0.5")}
+UNION ALL
+{_panels("custom", "metric = 'placed_gmv' AND rank <= 20", 15, 1, _CUSTOM_FILTER)}"""

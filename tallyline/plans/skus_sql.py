@@ -17,7 +17,7 @@ def classified(source: str, partition: str = "") -> str:
           FROM {source} WINDOW ranking AS ({partition} ORDER BY gmv DESC, sku_id))"""
 
 
-TOP_SKUS = f"""
+SKU_RANKINGS = f"""
 WITH {LINES}, {SKUS},
 entries AS (
     SELECT 'quantity' AS metric, sku_id, units AS metric_value FROM skus
@@ -27,7 +27,9 @@ SELECT metric,
        row_number() OVER (PARTITION BY metric ORDER BY round(metric_value, 6) DESC, sku_id)::INT
            AS rank,
        sku_id, metric_value
-FROM entries QUALIFY rank <= 10"""
+FROM entries"""
+
+TOP_SKUS = f"{SKU_RANKINGS} QUALIFY rank <= 10"
 
 ABC_SUMMARY = f"""
 WITH {LINES}, {SKUS}

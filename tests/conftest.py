@@ -7,10 +7,10 @@ import pytest
 
 from tallyline import build_session
 from tallyline.models import recommendations
-from tallyline.operators import baskets, pairs, sku_correlation
+from tallyline.operators import baskets, pairs
 from tallyline.sources import csv_exports
 from tallyline.stats import joins
-from tallyline.storage import store
+from tallyline.storage import lookup, store
 from tests import shop
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -22,10 +22,10 @@ TINY_LIMITS = (
     (baskets, "MAX_UNVERIFIED_SKUS", 5),
     (pairs, "SKUS_PER_PART", 3),
     (pairs, "TRIAL_SKUS", 5),
-    (sku_correlation, "GIANT_ORDER_SKUS", 3),
-    (sku_correlation, "FIRST_PROBES", 2),
     (csv_exports, "LARGE_FILE_BYTES", 600),
     (recommendations, "PLACES_PER_RUN", 4),
+    (recommendations, "HEAD_PLACES", 6),
+    (lookup, "MAX_LISTED_KEYS", 15),
     (store, "FOLD_WIDTH", 2),
 )
 

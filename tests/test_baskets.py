@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from statistics import fmean
 
 import pandas as pd
 import pytest
@@ -11,6 +12,8 @@ from pytest import approx
 
 from tallyline import TableStore, read_order_lines
 from tallyline.operators import baskets, pairs
+from tallyline.plans.catalog import Settings, write_tables
+from tallyline.plans.dashboard import heatmap_cells
 from tallyline.plans.registry import PLANS
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
 from tests.shop import line
@@ -31,6 +34,18 @@ CORRELATION_CASES = {
         *[line("giant", sku=f"s{n}", units=n % 5 - 1.5) for n in range(120)],
         *[line(f"o{n}", sku=f"s{n * 33}") for n in range(4)],
     ],
+    "three giant orders": [
+        *[
+            line(giant, sku=f"s{n}", units=RNG.choice([-1, 1, 2, 3]))
+            for giant in "xyz"
+            for n in RNG.sample(range(70), 55)
+        ],
+        *[line(f"o{n // 2}", sku=f"s{RNG.randrange(40)}", units=1 + n % 5) for n in range(90)],
+    ],
+    "a constant SKU and one that nets to zero": [
+        *[line(f"o{n}", sku="everywhere", units=2) for n in range(6)],
+        *[line(f"o{n}", sku=f"s{n % 3}", units=(-1) ** n * (1 + n % 3 * n)) for n in range(6)],
+    ],
     "every correlation is perfect": [line("o1", sku="a"), line("o2", sku="b", units=-1)],
 }
 
@@ -40,17 +55,44 @@ def dense_correlations(lines):
     return table.corr().stack()
 
 
+def top_cells(lines, n):
+    cells = [(a, b, r) for (a, b), r in dense_correlations(lines).items() if round(r, 9) < 1]
+    best = sorted(cells, key=lambda cell: (-round(cell[2], 9), cell[:2]))[:n]
+    return [(rank, *cell) for rank, cell in enumerate(best, start=1)]
+
+
 class TestTreatedAsHuge:
     @pytest.mark.parametrize("case", CORRELATION_CASES)
     def test_top_correlations_cover_unlisted_pairs(self, splitting_spark, shop_with, case):
         lines = CORRELATION_CASES[case]
-        cells = [(a, b, r) for (a, b), r in dense_correlations(lines).items() if round(r, 9) < 1]
-        best = sorted(cells, key=lambda cell: (-round(cell[2], 9), cell[:2]))[:30]
         found = PLANS["top_correlated_sku_pairs"](splitting_spark, shop_with(lines)).collect()
-        assert_same_rows(found, [(rank, *cell) for rank, cell in enumerate(best, start=1)])
+        assert_same_rows(found, top_cells(lines, 30))
 
-    def test_a_giant_order_still_counts_towards_links(self, splitting_spark, shop_with):
-        data = shop_with(CORRELATION_CASES["one order holds nearly everything"])
+    @pytest.mark.parametrize("case", CORRELATION_CASES)
+    def test_the_heat_map_has_every_cell(self, splitting_spark, shop_with, output, case):
+        lines = CORRELATION_CASES[case]
+        dense, store = dense_correlations(lines), TableStore(splitting_spark, output)
+        with store.commit() as commit:
+            typed = read_order_lines(splitting_spark, shop_with(lines))
+            write_tables(commit, typed, ["sku_correlation_heatmap"], Settings())
+        orders = pd.DataFrame(lines).groupby("sku_id").order_id.agg(set)
+        rows = store.read("sku_correlation_heatmap").collect()
+        assert sorted(row.sku_id for row in rows) == sorted(orders.index)
+        for row in rows:
+            cells = {b: r for (a, b), r in dense.items() if a == row.sku_id != b}
+            unshared = [other for other in cells if not orders[other] & orders[row.sku_id]]
+            assert (row.n_cells, row.n_unshared) == (len(cells), len(unshared))
+            figures = [f(cells.values()) if cells else None for f in (fmean, min, max, min, max)]
+            found = [*row[5:8], cells.get(row.min_sku), cells.get(row.max_sku)]
+            assert found == approx(figures, abs=1e-9)
+
+        wanted = list(orders.index[:6])
+        block = heatmap_cells(store, [*wanted, "unknown"]).collect()
+        assert_same_rows(block, [(a, b, dense.get((a, b))) for a in wanted for b in wanted])
+
+    @pytest.mark.parametrize("case", ["one order holds nearly everything", "three giant orders"])
+    def test_giant_orders_still_count_towards_links(self, splitting_spark, shop_with, case):
+        data = shop_with(CORRELATION_CASES[case])
         groups = PLANS["sku_affinity_groups"](splitting_spark, data)
         assert groups.count() > 5
         assert_matches_sql(groups, sql_of("sku_affinity_groups"), data)
@@ -71,6 +113,24 @@ def test_a_large_order_is_paired_whole_in_small_tiles(spark, shop_with):
     assert totals == (1500 * 1499 // 2, 1)
 
 
+def test_three_giant_orders_are_not_paired_for_the_top_list(spark, shop_with, monkeypatch):
+    rng, skus = random.Random(3), [f"s{n}" for n in range(900)]
+    lines = [line(giant, sku=sku, units=rng.randint(1, 2)) for giant in "xyz" for sku in skus]
+    for n in range(2400):
+        first = 2 * (n % 300)
+        lines += [line(f"o{n}", sku=sku, units=rng.randint(2, 4)) for sku in skus[first:][:2]]
+    tiles, pairs_of_tiles = [], pairs._pairs_of_tiles
+
+    def counting(tiled, *measures):
+        tiles.extend(row["count"] for row in tiled.groupBy(*pairs.TILE).count().collect())
+        return pairs_of_tiles(tiled, *measures)
+
+    monkeypatch.setattr(pairs, "_pairs_of_tiles", counting)
+    found = PLANS["top_correlated_sku_pairs"](spark, shop_with(lines), n=10).collect()
+    assert_same_rows(found, top_cells(lines, 10))
+    assert max(tiles) < 100 and sum(n * n for n in tiles) < 3 * len(skus) ** 2 / 50
+
+
 def test_itemsets_of_every_size_meet_the_support_exactly(spark, shop_with):
     rng = random.Random(8)
     contents = [set("uvwxyz")] * 7

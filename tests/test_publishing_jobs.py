@@ -77,6 +77,28 @@ def test_a_stopped_refresh_shows_nothing_and_a_rerun_completes_it(
         assert months_shown() == 2
 
 
+def test_a_partial_refresh_leaves_no_page_of_an_older_load(spark, shop_with, output):
+    data = shop_with([line()])
+    dashboard.dashboard_refresh(spark, data, output, QUICK_PAGES)
+    add_file(data, "order_lines", [line(gmv=90)])
+    dashboard.dashboard_refresh(spark, data, output, ["time_based_page"])
+    store = TableStore(spark, output)
+    assert store.tables == ["dashboard_refresh", "time_based_page"]
+    assert store.read("time_based_page").first().month_gmv == 100
+
+
+def test_the_controls_shape_the_sku_page_but_all_rules_stay(spark, shop_with, output):
+    baskets = ["ab", "a", "a", "c"]
+    lines = [line(f"o{n}", sku=sku, gmv=ord(sku)) for n, own in enumerate(baskets) for sku in own]
+    controls = {"top_n": 2, "top_metric": "placed_gmv", "correlation_skus": 1, "min_confidence": 1}
+    dashboard.sku_performance_page(spark, shop_with(lines), output, **controls)
+    read = TableStore(spark, output).read
+    assert [row.sku_id for row in sorted(read("selected_top_skus").collect())] == ["a", "c"]
+    assert read("top_sku_daily_correlation").count() == 1
+    assert [row[:2] for row in read("filtered_association_rules").collect()] == [("b", "a")]
+    assert read("market_basket_analysis").count() == 2
+
+
 def test_lines_that_arrive_during_a_refresh_reach_no_page(spark, shop_with, output, monkeypatch):
     data = shop_with([line()])
 
