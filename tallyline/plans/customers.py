@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.incremental import cohorts as stored_cohorts
-from tallyline.operators import cohorts, customers, rfm
+from tallyline.operators import cohorts, customers, rfm, survival
 from tallyline.operators.customers import CHURN_DAYS, HEAVY_BUYER_LINES
 from tallyline.sources.feed import read_feed
 from tallyline.sources.order_lines import read_order_lines
@@ -98,6 +98,16 @@ def monthly_churn_history(
     return customers.churn_history(_months(spark, data_dir), churn_days)
 
 
+def repurchase_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how long first-time and repeat customers take to buy again.
+
+    ``survival`` is the share still waiting after ``wait_days``, with customers who are silent so
+    far counted for as long as they were seen. How far it keeps falling after 90 days shows how many
+    of those called churned do come back.
+    """
+    return survival.repurchase_curves(read_order_lines(spark, data_dir))
+
+
 def approx_active_customers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

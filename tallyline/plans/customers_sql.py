@@ -170,3 +170,22 @@ FROM ({COHORT_ANALYSIS}) GROUP BY period"""
 REFRESH_COHORTS_INCREMENTALLY = f"""
 SELECT cohort, period, active_customers, retention, gmv
 FROM (WITH {LINES_WITH_FEED}, {_COHORT_CELLS})"""
+
+REPURCHASE_SURVIVAL = f"""
+WITH {LINES},
+days AS (
+    SELECT DISTINCT user_id, order_date FROM lines
+    WHERE user_id IS NOT NULL AND order_date IS NOT NULL AND quantity > 0),
+waits AS (
+    SELECT CASE WHEN lag(order_date) OVER own IS NULL THEN 'first' ELSE 'repeat' END AS wait_kind,
+           lead(order_date) OVER own AS next_date,
+           (coalesce(next_date, (SELECT max(order_date) FROM lines)) - order_date)::INT AS wait_days
+    FROM days WINDOW own AS (PARTITION BY user_id ORDER BY order_date)),
+lengths AS (
+    SELECT wait_kind, wait_days,
+           sum(count(*)) OVER (PARTITION BY wait_kind ORDER BY wait_days DESC)::BIGINT AS n_waiting,
+           count(next_date) AS n_repurchased, count(*) - count(next_date) AS n_censored
+    FROM waits GROUP BY 1, 2)
+SELECT *, product(1 - n_repurchased / n_waiting)
+          OVER (PARTITION BY wait_kind ORDER BY wait_days) AS survival
+FROM lengths"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyline.operators import trends, warehouses
+from tallyline.operators import drilldown, growth_bridge, skus, trends, warehouses
 from tallyline.sources.order_lines import read_order_lines
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import publish
@@ -91,3 +91,24 @@ def warehouse_performance(
     """
     regions = warehouses.performance(read_order_lines(spark, data_dir))
     return publish("warehouse_performance", regions, output_dir)
+
+
+def gmv_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each month's change of GMV on the year before.
+
+    For SKUs sold in both months it is split into price, product mix and volume. The rest comes from
+    SKUs gained, SKUs lost, and those with no net sales in either month.
+    """
+    return growth_bridge.year_on_year_bridge(skus.sku_months(read_order_lines(spark, data_dir)))
+
+
+def sales_drilldown_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish sales by month, warehouse, customer segment and ABC class, with all subtotals.
+
+    Orders and customers are counted exactly in every subtotal, where a BI tool could not add them
+    up. A dimension that is rolled up shows ``(all)``, and a missing value ``(none)``.
+    """
+    cube = drilldown.sales_cube(read_order_lines(spark, data_dir))
+    return publish("sales_drilldown_cube", cube, output_dir)

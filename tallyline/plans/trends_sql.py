@@ -1,6 +1,8 @@
 """What the trend and region queries return, in DuckDB SQL."""
 
-from tallyline.plans.shared_sql import GMV, LINES, ORDERS, PERIODS, pearson, summary
+from tallyline.plans.customers_sql import RFM_SEGMENTATION
+from tallyline.plans.shared_sql import GMV, LINES, MONTH, ORDERS, PERIODS, UNITS, pearson, summary
+from tallyline.plans.skus_sql import SKUS, classified
 
 SALES_PERIOD_SUMMARY = f"""
 WITH {LINES}, {PERIODS}
@@ -69,3 +71,50 @@ SELECT warehouse_name, n_lines, total::DOUBLE AS gmv,
        CASE sign(total * count(*) OVER () - sum(total) OVER ())
            WHEN 1 THEN 'high' WHEN -1 THEN 'low' END AS performance
 FROM totals"""
+
+GMV_GROWTH_BRIDGE = f"""
+WITH {LINES},
+cells AS (
+    SELECT sku_id, date_trunc('month', order_date) AS start, {UNITS} AS q, {GMV} AS g
+    FROM lines WHERE sku_id IS NOT NULL AND order_date IS NOT NULL GROUP BY ALL),
+earlier AS (SELECT * REPLACE (start + INTERVAL 1 YEAR AS start) FROM cells),
+compared AS (
+    SELECT start, coalesce(earlier.q, 0) AS q0, coalesce(earlier.g, 0) AS g0,
+           coalesce(cells.q, 0) AS q1, coalesce(cells.g, 0) AS g1, q0 > 0 AND q1 > 0 AS kept
+    FROM cells FULL JOIN earlier USING (sku_id, start)
+    WHERE start IN (SELECT start FROM cells INTERSECT SELECT start FROM earlier)),
+months AS (
+    SELECT strftime(start, '%Y-%m') AS month, sum(g0)::DOUBLE AS previous_gmv,
+           sum(g1)::DOUBLE AS gmv, sum(q1 * g0 / q0) FILTER (kept) AS at_old_prices,
+           sum(g0) FILTER (kept) / sum(q0) FILTER (kept) AS old_price,
+           sum(g1) FILTER (kept) - at_old_prices AS price_effect,
+           at_old_prices - sum(q1) FILTER (kept) * old_price AS mix_effect,
+           sum(q1 - q0) FILTER (kept) * old_price AS volume_effect,
+           sum(g1 - g0) FILTER (q1 > 0 AND NOT kept) AS gained_effect,
+           sum(g1 - g0) FILTER (q0 > 0 AND NOT kept) AS lost_effect,
+           sum(g1 - g0) FILTER (q0 <= 0 AND q1 <= 0) AS other_effect
+    FROM compared GROUP BY start)
+SELECT month, previous_gmv, gmv,
+       CASE WHEN abs(COLUMNS('_effect')) >= 1e-6 THEN COLUMNS('_effect')::DOUBLE ELSE 0 END
+FROM months"""
+
+_DIMENSIONS = ("month", "warehouse_name", "segment", "abc_class")
+
+SALES_DRILLDOWN_CUBE = f"""
+WITH {LINES}, {SKUS},
+facts AS (
+    SELECT coalesce({MONTH}, '(none)') AS month,
+           coalesce(COLUMNS(['warehouse_name', 'segment', 'abc_class']), '(none)'),
+           order_id, user_id, quantity, placed_gmv
+    FROM lines LEFT JOIN ({RFM_SEGMENTATION}) USING (user_id)
+    LEFT JOIN ({classified("skus")}) USING (sku_id)),
+cells AS (
+    SELECT {", ".join(_DIMENSIONS)}, count(*) AS n_lines, {UNITS} AS quantity, {GMV}::DOUBLE AS gmv,
+           count(DISTINCT order_id) AS n_orders, count(DISTINCT user_id) AS n_customers
+    FROM facts GROUP BY CUBE ({", ".join(_DIMENSIONS)}) HAVING n_lines > 0)
+SELECT coalesce(nullif(concat_ws(
+           ',', {", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in _DIMENSIONS)}
+       ), ''), 'total') AS grouped_by,
+       {", ".join(f"coalesce({name}, '(all)') AS {name}" for name in _DIMENSIONS)},
+       n_lines, quantity, gmv, n_orders, n_customers, gmv / nullif(n_orders, 0) AS aov
+FROM cells"""
