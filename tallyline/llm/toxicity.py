@@ -8,6 +8,7 @@ a short insult counts in a long text, while length alone raises no score.
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -20,14 +21,16 @@ from pyspark.sql import functions as F
 from tallyline.llm.arrays import mix, row_numbers, run_starts
 from tallyline.llm.documents import ROW_KEY, keyed_texts, whole_text
 from tallyline.llm.segments import ExtremeValueLaw, maximal_segments
-from tallyline.llm.tasks import annotate, map_slices, settle
+from tallyline.llm.tasks import annotate, map_slices, settle, total_of
 from tallyline.llm.words import Words, plain_words, shingles
 from tallyline.stats.joins import broadcast_if_small, lookup_join
 
 STEM_LENGTHS = range(3, 8)
 LONGEST_WORD = 40
-# Before any evidence, one feature in 10,000 is a marker, and a marker's documents are mostly toxic.
-MARKER_SHARE = 1e-4
+# Before any evidence, one feature in 10,000 is a marker, but most words with a marker's stem are. A
+# marker's documents are mostly toxic.
+MARKER_ODDS = 1e-4
+RELATIVE_ODDS = 10.0
 MARKER_PRIOR = (2.0, 0.5)
 # Any other feature's documents are toxic at the base rate, as firmly as if this many had been seen.
 NEUTRAL_STRENGTH = 50.0
@@ -64,7 +67,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_markers: int = 200_000)
 
     Only their texts are features. Copies and near copies share one vote, so a much-copied document
     does not make its words markers. The model is broadcast, and so holds the ``max_markers``
-    best-attested markers at most.
+    best-attested markers at most, and as many other words that have their stems.
 
     Null labels and ids are ignored, and an id is toxic if any of its labels says so. Without toxic
     examples there are no markers, and every text gets the same low score.
@@ -188,11 +191,12 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return series - np.log(x * (x + 1) * (x + 2) * (x + 3))
 
 
-def log_odds(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
-    """How far features with these counts raise the log-odds that their document is toxic.
+def marker_chance(
+    toxic: np.ndarray, clean: np.ndarray, base_rate: float, odds: float
+) -> np.ndarray:
+    """The chance that features with these counts are markers, given those ``odds`` beforehand.
 
-    The prior of a feature's class shares mixes a marker's and a neutral feature's Dirichlet law.
-    The result is the marker's posterior log-odds ratio times the chance that it is a marker.
+    A marker's and a neutral feature's class shares each follow a Dirichlet law.
     """
 
     def log_beta(a, b):
@@ -202,39 +206,55 @@ def log_odds(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarr
         return log_beta(toxic + a, clean + b) - log_beta(a, b)
 
     neutral = log_evidence(NEUTRAL_STRENGTH * base_rate, NEUTRAL_STRENGTH * (1 - base_rate))
-    marker_odds = log_evidence(*MARKER_PRIOR) - neutral + math.log(MARKER_SHARE)
+    return np.exp(-np.logaddexp(0, neutral - log_evidence(*MARKER_PRIOR) - math.log(odds)))
+
+
+def log_odds(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
+    """How far features with these counts are expected to raise the log-odds of being toxic."""
     odds = (toxic + MARKER_PRIOR[0]) / (clean + MARKER_PRIOR[1])
-    return np.log(odds * (1 - base_rate) / base_rate) * np.exp(-np.logaddexp(0, -marker_odds))
+    chance = marker_chance(toxic, clean, base_rate, MARKER_ODDS)
+    return chance * np.log(odds * (1 - base_rate) / base_rate)
 
 
 def _fit_lexicon(examples: DataFrame, base_rate: float, max_markers: int) -> Lexicon:
     measures = ("toxic", "clean", "uses")
     schema = "feature string, toxic double, clean double, uses double"
     counts = map_slices(examples, _count_features, schema).groupBy("feature")
-    counts = counts.agg(*[F.round(F.sum(name), 6).alias(name) for name in measures])
-
-    def markers_and_total(features: pa.Array, *sums: pa.Array) -> list[pa.Array]:
-        strong = log_odds(sums[0].to_numpy(), sums[1].to_numpy(), base_rate) >= MIN_LOG_ODDS
-        return [column.filter(pc.or_(features.is_null(), strong)) for column in (features, *sums)]
-
-    leaning = counts.where(F.col("toxic") >= base_rate * (F.col("toxic") + F.col("clean")))
-    markers = settle(map_slices(leaning, markers_and_total, schema))
-    rows = markers.orderBy(F.isnotnull("feature"), F.desc("toxic"), "feature")
-    table = rows.limit(max_markers + 1).toArrow()
-    features = table["feature"].combine_chunks()[1:]
-    toxic, clean, uses = (table[name].to_numpy() for name in measures)
+    counts = settle(counts.agg(*[F.round(F.sum(name), 6).alias(name) for name in measures]))
+
+    def best_attested(rows: DataFrame, test: Callable[..., np.ndarray]) -> pa.Table:
+        def passing(*columns: pa.Array) -> list[pa.Array]:
+            passed = np.flatnonzero(test(*columns))
+            return [column.take(passed) for column in columns]
+
+        chosen = map_slices(rows.where("feature IS NOT NULL"), passing, schema)
+        return chosen.orderBy(F.expr("-toxic - clean"), "feature").limit(max_markers).toArrow()
+
+    def is_marker(_features, toxic: pa.Array, clean: pa.Array, _uses) -> np.ndarray:
+        # Calibration leaves each example out in turn, and must see what would be a marker then.
+        fewer_clean = np.maximum(clean.to_numpy() - 1, 0)
+        return log_odds(toxic.to_numpy(), fewer_clean, base_rate) >= MIN_LOG_ODDS
+
+    def is_relative(features: pa.Array, *_) -> np.ndarray:
+        known = _entries(marker_names, features) >= 0
+        return ~known[:, 0] & known.any(axis=1)
+
+    markers = best_attested(counts.where("toxic > 0"), is_marker)
+    marker_names = markers["feature"].combine_chunks()
+    relatives = best_attested(counts.where("clean > 0 AND feature NOT LIKE '%-'"), is_relative)
+    features, toxic, clean, _ = pa.concat_tables([markers, relatives]).columns
+
     # Markers leave that much less room for ordinary tokens in toxic texts than in clean ones.
-    is_word = ~pc.ends_with(features, "-").to_numpy(zero_copy_only=False)
-    marker_rate = (uses[1:][is_word].sum() + 1) / (uses[:1].sum() + 2)
-    return Lexicon(features, toxic[1:], clean[1:], base_rate, -math.log1p(-marker_rate))
+    words = markers.filter(pc.invert(pc.ends_with(marker_names, "-")))
+    all_uses = total_of(counts.where("feature IS NULL"), F.col("uses"))
+    drift = -math.log1p(-(words["uses"].to_numpy().sum() + 1) / (all_uses + 2))
+    return Lexicon(features.combine_chunks(), toxic.to_numpy(), clean.to_numpy(), base_rate, drift)
 
 
-def _marked_tokens(lexicon: Lexicon, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens with a marker, and each one's lexicon entries by kind of feature, or -1."""
-    found = pc.index_in(pa.concat_arrays(_features(words.vocabulary)), lexicon.features)
-    entries = found.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
-    tokens = np.flatnonzero((entries >= 0).any(axis=1)[words.ids])
-    return tokens, entries[words.ids[tokens]]
+def _entries(features: pa.Array, vocabulary: pa.Array) -> np.ndarray:
+    """By word and kind of feature, its place among ``features``, or -1."""
+    found = pc.index_in(pa.concat_arrays(_features(vocabulary)), features)
+    return found.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1).T
 
 
 def _segments(lexicon: Lexicon, texts: pa.Array) -> tuple[np.ndarray, list[list]]:
@@ -245,15 +265,22 @@ def _segments(lexicon: Lexicon, texts: pa.Array) -> tuple[np.ndarray, list[list]
 def _segments_left_out(
     lexicon: Lexicon, texts: pa.Array, toxic: pa.Array, weights: pa.Array
 ) -> tuple[np.ndarray, list[list]]:
-    """Scan each text with its own vote taken out of the lexicon. A token's best feature counts."""
+    """Scan each text with its own vote taken out of the lexicon.
+
+    A token scores as its word or as its best stem, as far as the word is not known to be harmless.
+    """
     words = plain_words(texts)
-    tokens, entries = _marked_tokens(lexicon, words)
+    entries = _entries(lexicon.features, words.vocabulary)
+    tokens = np.flatnonzero((entries >= 0).any(axis=1)[words.ids])
+    entries = entries[words.ids[tokens]]
     bounds = tokens.searchsorted(words.offsets)
     rows = row_numbers(bounds)[:, None]
     weight, is_toxic = weights.to_numpy()[rows], toxic.to_numpy()[rows]
-    toxic_rest = np.maximum(lexicon.toxic[entries] - weight * is_toxic, 0)
-    clean_rest = np.maximum(lexicon.clean[entries] - weight * (1 - is_toxic), 0)
-    gains = (log_odds(toxic_rest, clean_rest, lexicon.base_rate) * (entries >= 0)).max(axis=1)
+    toxic_rest = np.maximum(lexicon.toxic[entries] - weight * is_toxic, 0) * (entries >= 0)
+    clean_rest = np.maximum(lexicon.clean[entries] - weight * (1 - is_toxic), 0) * (entries >= 0)
+    own, *stems = log_odds(toxic_rest, clean_rest, lexicon.base_rate).T
+    inherits = marker_chance(toxic_rest[:, 0], clean_rest[:, 0], lexicon.base_rate, RELATIVE_ODDS)
+    gains = np.maximum(own, inherits * np.max(stems, axis=0))
 
     passages = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(np.diff(bounds)):
