@@ -1,8 +1,8 @@
 """Finding and redacting credentials with one combined deterministic automaton.
 
-All rules are compiled into a single automaton, which reads each byte once and tells where matches
-of which rules end. Only around those few places do small automata of the single rule then find
-where the matches begin and which of them are the leftmost, non-overlapping ones.
+All rules are compiled into a single automaton, which reads each byte once. It reads from the end of
+a text to its beginning, so that it tells where matches of which rules start. Only from the leftmost
+of those few places does a small automaton of the single rule then follow the match to its end.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -92,46 +92,35 @@ class _Walker(NamedTuple):
     accepts: list[int]
     backwards: bool
 
-    def matches(self, data: bytes, origin: int, limit: int, seen: set | None = None) -> list[int]:
-        """Where the matches from ``origin`` towards ``limit`` stop, the shortest first.
-
-        Walks that share ``seen`` end where they run into one another.
-        """
-        found, state, at = [], START, origin
+    def matches(self, data: bytes, origin: int, limit: int) -> Iterator[int]:
+        """Where the matches from ``origin`` towards ``limit`` stop."""
+        state, at = START, origin
         while state >= 0:
-            if seen is not None:
-                if (visit := at * len(self.accepts) + state) in seen:
-                    break
-                seen.add(visit)
             if self.accepts[state]:
-                found.append(at)
+                yield at
             if at == limit:
-                break
+                return
             state = self.transitions[state][data[at - self.backwards]]
             at += -1 if self.backwards else 1
-        return found
 
 
 class _Locator(NamedTuple):
-    """Turns the places where one rule's matches may end into its matches."""
+    """Turns the places where one rule's matches may start into its matches."""
 
     rule: Rule
-    forwards: _Walker
-    backwards: _Walker
+    whole: _Walker
     context: _Walker
     secret_backwards: _Walker
 
-    def locate(self, data: bytes, ends: list[int]) -> Iterator[tuple[int, int, int]]:
+    def locate(self, data: bytes, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """The start, the secret's start and the end of each match, in bytes."""
-        seen: set[int] = set()
-        starts = {start for end in ends for start in self.backwards.matches(data, end, 0, seen)}
-        end = 0
-        for start in sorted(starts):
-            if start >= end:
-                end = self.forwards.matches(data, start, ends[-1])[-1]
-                cuts = set(self.context.matches(data, start, end))
-                cuts.intersection_update(self.secret_backwards.matches(data, end, start))
-                yield start, max(cuts), end
+        while len(starts):
+            start = int(starts[0])
+            end = max(self.whole.matches(data, start, len(data)))
+            cuts = set(self.context.matches(data, start, end))
+            cuts.intersection_update(self.secret_backwards.matches(data, end, start))
+            yield start, max(cuts), end
+            starts = starts[starts.searchsorted(end) :]
 
 
 class _Scanner(NamedTuple):
@@ -150,36 +139,35 @@ def _locator(rule: Rule) -> _Locator:
     secret = _walker(rule.secret, backwards=True)
     if secret.accepts[START]:
         raise ValueError(f"The secret of rule {rule.kind} matches the empty text.")
-    whole = _walker(rule.pattern), _walker(rule.pattern, backwards=True)
-    return _Locator(rule, *whole, _walker(rule.context), secret)
+    return _Locator(rule, _walker(rule.pattern), _walker(rule.context), secret)
 
 
 @lru_cache(maxsize=4)
 def _compile(rules: tuple[Rule, ...]) -> _Scanner:
-    combined = compile_patterns([rule.pattern for rule in rules], anywhere=True)
+    combined = compile_patterns([rule.pattern for rule in rules], anywhere=True, backwards=True)
     return _Scanner(combined, [_locator(rule) for rule in rules])
 
 
 def _secrets(scanner: _Scanner, texts: pa.Array) -> list[list[list[tuple]]]:
     data, offsets = raw_bytes(texts)
-    states = scan(scanner.combined, data, offsets)
+    states = scan(scanner.combined, data[::-1], len(data) - offsets[::-1])[::-1]
     hits = np.flatnonzero((scanner.combined.accepts != 0)[states])
     bounds = hits.searchsorted(offsets)
     found = [[] for _ in range(len(texts))]
     for row in np.flatnonzero(np.diff(bounds)):
         own = hits[bounds[row] : bounds[row + 1]]
         text = data[offsets[row] : offsets[row + 1]]
-        ending = scanner.combined.accepts[states[own]]
-        found[row] = sorted(_matches(scanner.locators, text, own + 1 - offsets[row], ending))
+        starting = scanner.combined.accepts[states[own]]
+        found[row] = sorted(_matches(scanner.locators, text, own - offsets[row], starting))
     return [found]
 
 
 def _matches(
-    locators: Iterable[_Locator], text: np.ndarray, ends: np.ndarray, ending: np.ndarray
+    locators: Iterable[_Locator], text: np.ndarray, starts: np.ndarray, starting: np.ndarray
 ) -> Iterator[tuple]:
     characters_before, data = offsets_of(starts_character(text)), text.tobytes()
     for number, locator in enumerate(locators):
-        for match in locator.locate(data, ends[(ending >> number) & 1 == 1].tolist()):
+        for match in locator.locate(data, starts[(starting >> number) & 1 == 1]):
             start, secret_start, end = characters_before[list(match)].tolist()
             if end - secret_start >= locator.rule.min_length:
                 yield start, number, end, locator.rule.kind, secret_start

@@ -15,7 +15,8 @@ from tests.llm import brute_force, corpus
 
 # Parts of credentials, made up for the test.
 FRAGMENTS = [
-    *"token SeCrEt passwd api_key APIKEY = : ' \" AKIA EXAMPLE0 é 🙂 . @ ghp_ eyJhbGciOi".split(),
+    *"token SeCrEt passwd api_key APIKEY = : ' \" AKIA EXAMPLE0".split(),
+    *"é 🙂 . @ ghp_ eyJhbGciOi".split(),
     *[" ", "\n", "0123456789abcdef", "0123456789abcdef", "madeup", "://user:", "token=", " = "],
     *["-----BEGIN PRIVATE KEY-----", "-----END PRIVATE KEY-----", "toKen"],
 ]
@@ -43,7 +44,7 @@ def test_matches_equal_those_of_regular_expressions(spark):
     rng = random.Random(8)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randint(1, 300))) for _ in range(400)]
     texts += [None, "", texts[0], "token=secret: madeupvalue", "f" * 31, "f" * 32, "AKIA" * 4]
-    texts += ["é " * 1_500_000 + "token=" + "Z" * 5000, "a" * 100_000]
+    texts += ["é " * 1_500_000 + "token=" + "Z" * 5000, "a" * 1_000_000]
     docs = corpus.with_clashing_columns(corpus.documents(spark, enumerate(texts)), "secrets")
     result = scan_secrets(docs).collect()
     for row in result:
