@@ -25,7 +25,7 @@ from tallyline.llm.arrays import (
 )
 from tallyline.llm.documents import whole_text
 from tallyline.llm.double_array import DoubleArray, build_double_array
-from tallyline.llm.tasks import annotate
+from tallyline.llm.tasks import annotate, slices
 from tallyline.llm.vocabularies import read_vocabulary
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -35,6 +35,7 @@ MARKER = "▁"
 UNKNOWN_TEXT = " ⁇ "
 UNKNOWN_PENALTY = 10.0
 SPACE = ord(" ")
+LATTICE_BYTES = 1 << 20
 
 
 class UnigramModel(NamedTuple):
@@ -124,6 +125,8 @@ def encode_texts(model: UnigramModel, texts: pa.Array) -> pa.Array:
     """The ids of each text. No piece reaches across words, so each distinct word is cut once."""
     data, offsets = raw_bytes(texts)
     filled = np.diff(offsets) > 0
+    if not filled.any():
+        return pa.array([[]] * len(texts), pa.list_(pa.int32()))
     data = np.insert(data, offsets[:-1][filled], SPACE)
     offsets = offsets + offsets_of(filled)
     begins_word = np.zeros(len(data) + 1, bool)
@@ -132,7 +135,9 @@ def encode_texts(model: UnigramModel, texts: pa.Array) -> pa.Array:
     word_offsets = np.flatnonzero(begins_word)
 
     words = from_bytes(data, word_offsets).dictionary_encode()
-    by_word = _best_pieces(model, *raw_bytes(words.dictionary)).take(words.indices)
+    parts = slices([words.dictionary], LATTICE_BYTES)
+    cut = pa.concat_arrays([_best_pieces(model, *raw_bytes(part)) for (part,) in parts])
+    by_word = cut.take(words.indices)
     text_offsets = list_offsets(by_word)[word_offsets.searchsorted(offsets)]
     return pa.ListArray.from_arrays(text_offsets, by_word.flatten())
 

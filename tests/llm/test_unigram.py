@@ -72,7 +72,7 @@ def test_any_text_survives_the_round_trip(model, texts):
 
 def test_documents_survive_the_round_trip(spark, model):
     long = corpus.prose(random.Random(12), 250_000) + "a" * 20_000
-    rows = [(1, "Hello world"), (1, "Hello world"), (None, "  ▁ 🙂\n"), (2, None), (3, ""), (4, long)]
+    rows = [(1, "Hello world")] * 2 + [(None, "  ▁ 🙂\n"), (2, None), (3, ""), (4, long)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "token_ids")
     result = unigram.decode(unigram.encode(docs, model), model).collect()
     expected = corpus.in_any_order((doc_id, text or "") for doc_id, text in rows)
