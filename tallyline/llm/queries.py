@@ -22,6 +22,7 @@ URL_RULES = (
     {"host": "example.com", "path": "/de/", "verdict": "block"},
     {"host": "org", "path": "/fr/", "verdict": "allow"},
 )
+SENTENCE_END = r"[.!?]\s+|\n+"
 TOXIC_FROM = 0.7
 QUERY_EVERY = 20
 
@@ -45,12 +46,16 @@ def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def paragraph_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tokens of every paragraph, each counted where it starts. An empty text has one row."""
-    counted = count_tokens(_documents(spark, data_dir), load_encoding(), rule="first")
+def sentence_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of every sentence. An empty text has one row, without a sentence.
+
+    A sentence's first token holds the space that ends the one before, and counts where it ends.
+    """
+    docs = _documents(spark, data_dir)
+    counted = count_tokens(docs, load_encoding(), rule="last", section_end=SENTENCE_END)
     return counted.select("doc_id", "n_tokens", F.posexplode_outer("sections")).selectExpr(
         "doc_id",
-        "pos AS paragraph",
+        "pos AS sentence",
         "col.start AS char_start",
         "col.end AS char_end",
         "CAST(coalesce(col.tokens, 0) AS long) AS n_tokens",
@@ -140,7 +145,7 @@ def encoded_documents(docs: DataFrame) -> DataFrame:
 
 
 def sentencepiece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents as :func:`encoded_documents`."""
+    """The SentencePiece ids of every document, checked by decoding them again."""
     return encoded_documents(_documents(spark, data_dir))
 
 

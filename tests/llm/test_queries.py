@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyline.llm import queries, queries_sql
+from tallyline.llm.__main__ import REPORTS, main
 from tallyline.llm.secret_scan import BASE_RULES
 from tallyline.llm.token_counts import load_encoding
 from tests.comparing import assert_matches_sql
@@ -62,8 +63,8 @@ def test_benchmark_leaks_match_exact_containment(spark, data, documents):
     assert [row.contaminated for row in found] == list(map(bool, leaks)) and any(leaks)
 
 
-def test_paragraph_counts_add_up_to_each_documents_tokens(spark, data, documents):
-    totals = queries.paragraph_token_counts(spark, data).groupBy("doc_id").sum("n_tokens")
+def test_sentence_counts_add_up_to_each_documents_tokens(spark, data, documents):
+    totals = queries.sentence_token_counts(spark, data).groupBy("doc_id").sum("n_tokens")
     encode = load_encoding().encode_ordinary
     assert sorted(totals.collect()) == [(doc_id, len(encode(text))) for doc_id, text in documents]
 
@@ -83,3 +84,9 @@ def test_toxicity_is_found_in_held_out_documents(spark, sample_data):
     tested = [(r.predicted, labels[r.doc_id]) for r in scored if r.held_out and r.doc_id in labels]
     n_predicted, n_toxic = map(sum, zip(*tested))
     assert tested.count((1, 1)) >= max(0.95 * n_predicted, 0.8 * n_toxic)
+
+
+def test_the_command_line_writes_any_report(spark, data, output):
+    main(["url_verdicts", data, output])
+    assert spark.read.parquet(output).count() == len(rows_of(data, "pages", "page_id"))
+    assert len(REPORTS) == 10

@@ -15,10 +15,11 @@ from tallyline.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force, corpus
 
 STRINGS = st.lists(st.sampled_from(b"\0a\xff"), min_size=1, max_size=30).map(bytes)
+TEXTS = st.lists(STRINGS, min_size=1, max_size=4)
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(STRINGS, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(1, 35))
+@given(st.lists(TEXTS, min_size=1, max_size=4), st.integers(1, 35))
 def test_the_merge_orders_all_suffixes_and_finds_their_common_prefixes(collections, depth):
     shards = [bwt.transform(*raw_bytes(pa.array(strings))) for strings in collections]
     merged = bwt.merge(shards, depth)
@@ -34,7 +35,7 @@ def test_the_merge_orders_all_suffixes_and_finds_their_common_prefixes(collectio
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(STRINGS, min_size=1, max_size=4), st.integers(1, 12), st.integers(1, 12))
+@given(TEXTS, st.integers(1, 12), st.integers(1, 12))
 def test_equal_windows_lie_in_pieces_of_one_recurring_key(texts, window, gram):
     data, offsets = raw_bytes(pa.array(texts))
     keys, starts, ends = pieces.cut(data, offsets, window, min(gram, window))

@@ -25,8 +25,10 @@ def token_spans():
 
 
 def share(rule, token, section):
+    if rule == "proportional":
+        return len({*token} & {*section}) / len(token)
     deciding = {"first": token[0], "middle": token[(len(token) - 1) // 2], "last": token[-1]}
-    return deciding[rule] in section if rule in deciding else len({*token} & {*section}) / len(token)
+    return deciding[rule] in section
 
 
 @pytest.mark.parametrize("rule", RULES)
@@ -45,7 +47,7 @@ def test_overlapping_sections_get_their_share_of_every_token(spark, encoding, to
         for found in row.sections:
             section = range(found.start, found.end)
             assert found.tokens == pytest.approx(sum(share(rule, t, section) for t in tokens))
-            assert found.n_crossing == sum(0 < share("", t, section) < 1 for t in tokens)
+            assert found.n_crossing == sum(0 < share("proportional", t, section) < 1 for t in tokens)
 
 
 def test_paragraphs_add_up_to_their_document(spark, encoding):

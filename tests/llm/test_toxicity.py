@@ -53,7 +53,8 @@ MUCH_COPIED = "ordinary words of one widely copied page that also holds an insul
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(14)
-    examples = [(text(rng, rng.randint(20, 300), 3 * toxic), toxic) for toxic in [1] * 50 + [0] * 350]
+    classes = [1] * 50 + [0] * 350
+    examples = [(text(rng, rng.randint(20, 300), 3 * toxic), toxic) for toxic in classes]
     examples += [(f"{MUCH_COPIED} groxa {i}", 1) for i in range(200)]
     examples += [(None, 0), ("", 1), (text(rng, 50), 1), (text(rng, 50), None)]
     rows = [(i, one) for i, (one, _) in enumerate(examples)]
@@ -90,8 +91,8 @@ def test_texts_without_markers_get_the_same_low_score(spark, model):
 def test_filtering_keeps_clean_rows_unchanged(spark, model):
     rows = [(1, "groxa groxe"), (2, "kalo"), (2, "kalo"), (None, None)]
     docs = corpus.with_clashing_columns(corpus.documents(spark, rows), "score")
-    kept = drop_toxic(docs, model, 0.7).collect()
-    assert corpus.in_any_order(kept) == corpus.in_any_order(docs.where("NOT doc_id <=> 1").collect())
+    kept, clean = drop_toxic(docs, model, 0.7), docs.where("NOT doc_id <=> 1")
+    assert corpus.in_any_order(kept.collect()) == corpus.in_any_order(clean.collect())
 
 
 @pytest.mark.parametrize("known", [[], [(1, 0)], [(1, 1)]])

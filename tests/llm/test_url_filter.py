@@ -39,7 +39,8 @@ VERDICTS = {
 def judge(spark, urls, rules, **options):
     pages = corpus.table(spark, [[url] for url in urls], "url string")
     rules = corpus.table(spark, rules, "host string, path string, verdict string")
-    return filter_urls(corpus.with_clashing_columns(pages, "host", "rule"), rules, **options).collect()
+    pages = corpus.with_clashing_columns(pages, "host", "rule")
+    return filter_urls(pages, rules, **options).collect()
 
 
 def test_worked_examples_and_repeated_rows(spark):
