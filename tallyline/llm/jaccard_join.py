@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.arrays import from_bytes, list_offsets, raw_bytes
 from tallyline.llm.documents import LAST_ID, owner, whole_text
-from tallyline.llm.parity import Threshold, sketch_blocks, spanning_links
+from tallyline.llm.parity import BAND_BITS, Threshold, sketch_blocks, spanning_links
 from tallyline.llm.recurrence import recurring_records
 from tallyline.llm.tasks import annotate, map_groups, settle, total_of
 from tallyline.llm.words import SHINGLE_WORDS, shingle_sets, split_words
 from tallyline.stats.components import connected_components
-from tallyline.stats.joins import broadcast_if_small, lookup_join, matching
+from tallyline.stats.joins import broadcast_if_small, lookup_join, matching, salted_join
 
-BLOCK = np.dtype([("key", "i8"), ("digest", "V16"), ("quorum", "i4"), ("band", "i1")])
+# Blocks are the bulk of what is shuffled, so they name their text by only the start of its digest,
+# and understate a huge quorum. Either can add candidates but lose none.
+TAG_BYTES = 6
+BLOCK = np.dtype([("key", "i8"), ("tag", f"V{TAG_BYTES}"), ("quorum", "i2")])
 # A tile has two cells. A text weighs its shingles and a constant, which bounds the pairs too.
 CELL_WEIGHT = 2_000_000
 TEXT_WEIGHT = 2_000
@@ -77,6 +80,10 @@ def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")
 
 
+def _tag() -> Column:
+    return F.substring("digest", 1, TAG_BYTES).alias("tag")
+
+
 def _grouped_rows(docs: DataFrame, min_percent: int, width: int) -> DataFrame:
     """Every row with its digest and, unless it is alone, its component's size and first row."""
     if not (50 <= min_percent <= 100 and width > 0):
@@ -86,13 +93,13 @@ def _grouped_rows(docs: DataFrame, min_percent: int, width: int) -> DataFrame:
     sized = annotate(texts, [F.col("text")], partial(_set_sizes, width), "n_shingles long")
     sized = settle(sized.drop("text"))
     blocks = recurring_records(
-        texts.select("text", "digest"),
+        texts.select("text", _tag()),
         partial(_blocks, threshold, width),
         BLOCK,
         expected_records=total_of(sized, "n_shingles"),
-        across="digest",
+        across="tag",
     )
-    suspects = _suspects(settle(blocks.distinct()))
+    suspects = _suspects(blocks, sized)
     sets = _sets_of(suspects, texts, width)
     members = _against_centres(_memberships(suspects), sets, threshold)
     links = members.where("linked").select("id", "centre")
@@ -117,35 +124,38 @@ def _unpacked(sets: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(packed, np.uint64) for packed in sets.to_pylist()]
 
 
-def _blocks(threshold: Threshold, width: int, texts: pa.Array, digests: pa.Array) -> np.ndarray:
-    digests, distinct = np.unique(raw_bytes(digests)[0].view(BLOCK["digest"]), return_index=True)
-    rows, bands, keys, quorums = sketch_blocks(*_sets(width, texts.take(distinct)), threshold)
+def _blocks(threshold: Threshold, width: int, texts: pa.Array, tags: pa.Array) -> np.ndarray:
+    distinct = np.unique(texts.dictionary_encode().indices, return_index=True)[1]
+    rows, keys, quorums = sketch_blocks(*_sets(width, texts.take(distinct)), threshold)
     blocks = np.empty(len(keys), BLOCK)
-    blocks["key"], blocks["digest"] = keys, digests[rows]
-    blocks["quorum"], blocks["band"] = quorums, bands
+    blocks["key"], blocks["tag"] = keys, raw_bytes(tags)[0].view(BLOCK["tag"])[distinct[rows]]
+    blocks["quorum"] = np.minimum(quorums, np.iinfo(BLOCK["quorum"]).max)
     return blocks
 
 
-def _suspects(blocks: DataFrame) -> DataFrame:
-    """The texts that reach a quorum, with an id, their shared ``keys`` and the ``rarest`` of them.
+def _suspects(blocks: DataFrame, sized: DataFrame) -> DataFrame:
+    """The texts that reach a quorum, with an id and their shared keys, ``rarest`` and ``common``.
 
-    Partners share a quorum of keys, so the rarest that they share is not among the most frequent
-    ``quorum - 1`` of either. ``typicality`` favours texts made of what many others have.
+    Partners share a quorum of keys, so the rarest that they share is not among the ``quorum - 1``
+    common ones of either. ``typicality`` favours texts made of what many others have.
     """
-    counts = blocks.groupBy("key").agg(F.count("*").alias("n_lines"))
-    counted = lookup_join(blocks, settle(counts.selectExpr("*", "n_lines AS n")), "key", "inner")
-    sketches = counted.groupBy("digest", "band", "quorum").agg(
-        F.sort_array(F.collect_list(F.struct("n", "key")))["key"].alias("keys"),
-        F.expr("sum(log(n)) AS typicality"),
+    band = F.col("key").bitwiseAND(BAND_BITS)
+    sketches = blocks.groupBy("tag", band, "quorum").agg(
+        F.sort_array(F.collect_set(F.struct("frequency", "key"))).alias("shared")
     )
-    sketches = sketches.where("size(keys) >= quorum")
-    texts = sketches.groupBy("digest").agg(
-        F.expr("flatten(collect_list(keys)) AS keys"),
-        F.expr("flatten(collect_list(slice(keys, 1, size(keys) - quorum + 1))) AS rarest"),
-        F.expr("sum(typicality) AS typicality"),
+    n_rare = "size(shared) - quorum + 1"
+    tagged = (
+        sketches.where("size(shared) >= quorum")
+        .groupBy("tag")
+        .agg(
+            F.expr(f"flatten(collect_list(slice(shared.key, 1, {n_rare}))) AS rarest"),
+            F.expr(f"flatten(collect_list(slice(shared.key, {n_rare} + 1, quorum))) AS common"),
+            F.expr("sum(reduce(shared.frequency, 0D, (sum, n) -> sum + log(n))) AS typicality"),
+        )
     )
+    texts = tagged.join(sized.select(_tag(), "digest").distinct().hint("merge"), "tag")
     # The sort gives each text the same id when a lost task is run again.
-    ordered = texts.sortWithinPartitions("digest")
+    ordered = texts.drop("tag").sortWithinPartitions("digest")
     return settle(ordered.withColumn("id", F.monotonically_increasing_id()))
 
 
@@ -162,14 +172,13 @@ def _memberships(suspects: DataFrame) -> DataFrame:
     A key votes for its most typical holder, and a text follows the most votes of its keys. A key
     belongs to the group of the text that its holder follows, so related keys end up together.
     """
-    holdings = suspects.select("id", "typicality", F.explode("keys").alias("key"))
+    keys = F.posexplode(F.concat("rarest", "common")).alias("place", "key")
+    holdings = suspects.select("id", "typicality", F.size("rarest").alias("n_rare"), keys)
     best = F.max(F.struct("typicality", "id"))["id"].alias("holder")
     holders = settle(holdings.groupBy("key").agg(best, F.count("*").alias("n_lines")))
-    uses = holdings.select("id", "key", F.lit(False).alias("rare")).union(
-        suspects.select("id", F.explode("rarest"), F.lit(True))
-    )
-    votes = lookup_join(uses, holders, "key", "inner").groupBy("id", "holder")
-    votes = settle(votes.agg(F.expr("count_if(NOT rare) AS votes"), F.expr("any(rare) AS rare")))
+    uses = holdings.selectExpr("id", "key", "place < n_rare AS rare")
+    votes = salted_join(uses, holders, "key", "inner").groupBy("id", "holder")
+    votes = settle(votes.agg(F.count("*").alias("votes"), F.expr("any(rare) AS rare")))
     followed = votes.groupBy("id").agg(F.expr("max(struct(votes, holder)).holder AS centre"))
     centres = settle(followed.withColumnRenamed("id", "holder")).hint("merge")
     return votes.where("rare").join(centres, "holder").select("centre", "id").distinct()

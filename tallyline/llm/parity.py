@@ -18,6 +18,7 @@ from tallyline.llm.arrays import look_up, mix, offsets_of, ranges, row_numbers,
 from tallyline.llm.words import overlap
 
 LOWEST_BAND = 6
+BAND_BITS = 0b11111
 BLOCKS_PER_DIFFERENCE = 1.5
 SPARE_BLOCKS = 16
 FOLDED_BITS_PER_SHINGLE = 8
@@ -54,11 +55,12 @@ def band_of(sizes: np.ndarray) -> np.ndarray:
 
 
 def sketch_blocks(hashes: np.ndarray, offsets: np.ndarray, threshold: Threshold) -> tuple:
-    """The set, band, key and quorum of each block of the sketches of several sorted sets.
+    """The set, key and quorum of each block of the sketches of several sorted sets.
 
     A pair meets in the band of its smaller set, so a set that may have partners in the band below
-    is sketched there too. The quorum is the number of a sketch's blocks that any partner shares.
-    Blank blocks would match by chance, and are listed only as far as a quorum of one needs them.
+    is sketched there too; a key's last bits are its band. The quorum is the number of a sketch's
+    blocks that any partner shares. Blank blocks would match by chance, and are listed only as far
+    as a quorum of one needs them.
     """
     sizes = np.diff(offsets)
     own, lowest = band_of(sizes), band_of(threshold.smallest_partner(sizes))
@@ -81,8 +83,8 @@ def sketch_blocks(hashes: np.ndarray, offsets: np.ndarray, threshold: Threshold)
         names.append(blank[: 1 - quorums[sketch]].astype(np.uint64))
         sketches.append(np.full(len(names[-1]), sketch))
     sketches = np.concatenate(sketches)
-    keys = mix(np.concatenate(names)).view(np.int64) ^ bands[sketches]
-    return sets[sketches], bands[sketches], keys, np.maximum(quorums, 1)[sketches]
+    keys = mix(np.concatenate(names)).view(np.int64) & ~BAND_BITS | bands[sketches]
+    return sets[sketches], keys, np.maximum(quorums, 1)[sketches]
 
 
 def folded_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:

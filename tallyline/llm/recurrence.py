@@ -16,7 +16,9 @@ from tallyline.llm.tasks import group_count, map_groups, slices
 
 RECORDS_PER_LOAD = 1 << 19
 RECORDS_PER_BUCKET = 1 << 20
-SPARK_TYPES = {"int64": "long", "int32": "int", "int16": "short", "int8": "byte"}
+HOT_IN_A_LOAD = 8
+COUNTLESS = 2**31 - 1
+SPARK_TYPES = {"int64": "long", "int32": "int", "int16": "short"}
 
 
 def recurring_records(
@@ -26,38 +28,45 @@ def recurring_records(
     expected_records: float,
     across: str | None = None,
 ) -> DataFrame:
-    """A row for each emitted record whose ``key`` another record has too.
+    """A row for each emitted record whose ``key`` another record has too, with its ``frequency``.
 
-    ``emit`` turns a slice of the columns of ``df`` into an array of ``record``. With ``across``,
-    the other record must also differ in that field.
+    ``emit`` turns a slice of the columns of ``df``, a text and its identity, into an array of
+    ``record``. With ``across``, the other record must also differ in that field.
 
-    It takes one shuffle, in which no key is hot: when a key already recurs within one load of a
-    task, a single record tells its bucket so, and the others pass through any bucket.
+    It takes one shuffle, in which no key is hot. When a key is already frequent within one load of
+    a task, a single record tells its bucket so, and the others pass through any bucket. All records
+    of such a key get the frequency ``COUNTLESS``.
     """
     n_buckets = group_count(df.sparkSession, expected_records, RECORDS_PER_BUCKET)
-    parcels = df.mapInArrow(
-        partial(_parcels, emit, n_buckets, across), "bucket long, known boolean, records binary"
+    # The sort gives a task the same loads when it is run again.
+    parcels = df.sortWithinPartitions(df.columns[1:]).mapInArrow(
+        partial(_parcels, emit, n_buckets, across), "bucket long, hot boolean, records binary"
     )
-    schema = ", ".join(f"{n} {SPARK_TYPES.get(record[n].name, 'binary')}" for n in record.names)
+    fields = [f"{name} {SPARK_TYPES.get(record[name].name, 'binary')}" for name in record.names]
     return map_groups(
-        parcels.groupBy("bucket"), ["known", "records"], partial(_sift, record, across), schema
+        parcels.groupBy("bucket"),
+        ["hot", "records"],
+        partial(_sift, record, across),
+        ", ".join([*fields, "frequency int"]),
     )
 
 
-def _recurs(
-    records: np.ndarray, across: str | None, known: np.ndarray
+def _frequencies(
+    records: np.ndarray, across: str | None, hot: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For each record, whether its key recurs here or is ``known`` to, and whether it leads."""
+    """The frequency of each record's key, 1 unless it recurs, and one record's place per key."""
     order = np.ascontiguousarray(records["key"]).argsort()
     firsts = run_starts(records["key"][order])
-    repeats = np.flatnonzero(~firsts)
-    if across:
-        repeats = repeats[records[across][order[repeats]] != records[across][order[repeats - 1]]]
     key_numbers = np.cumsum(firsts) - 1
-    key_recurs, recurs, leads = np.zeros((3, len(records)), bool)
-    key_recurs[key_numbers[repeats]] = key_recurs[key_numbers[known[order]]] = True
-    recurs[order], leads[order] = key_recurs[key_numbers], firsts
-    return recurs, leads
+    counts = np.bincount(key_numbers)
+    if across:
+        repeats = np.flatnonzero(~firsts)
+        changes = repeats[records[across][order[repeats]] != records[across][order[repeats - 1]]]
+        counts[np.bincount(key_numbers[changes], minlength=len(counts)) == 0] = 1
+    counts[key_numbers[hot[order]]] = COUNTLESS
+    frequencies = np.empty(len(records), np.int32)
+    frequencies[order] = counts[key_numbers]
+    return frequencies, order[firsts]
 
 
 def _loads(emit: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -74,24 +83,27 @@ def _loads(emit: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[np.nda
 
 def _parcels(emit: Callable, n_buckets: int, across: str | None, batches) -> Iterator:
     for records in _loads(emit, batches):
-        known, leads = _recurs(records, across, np.zeros(len(records), bool))
-        anywhere = np.where(known & ~leads, np.arange(len(records)), 0)
-        buckets = (mix(records["key"] + anywhere) % np.uint64(n_buckets)).astype(np.int64)
-        parcels = (2 * buckets + known).astype(np.min_scalar_type(2 * n_buckets))
+        frequencies, leaders = _frequencies(records, across, np.zeros(len(records), bool))
+        hot = frequencies >= HOT_IN_A_LOAD
+        detours = np.arange(len(records)) * hot
+        detours[leaders] = 0
+        buckets = (mix(records["key"] + detours) % np.uint64(n_buckets)).astype(np.int64)
+        parcels = (2 * buckets + hot).astype(np.min_scalar_type(2 * n_buckets))
         order = parcels.argsort(kind="stable")
         starts = np.flatnonzero(run_starts(parcels[order]))
         offsets = np.append(starts, len(records)) * records.itemsize
         packed = from_bytes(records.take(order).view(np.uint8), offsets).cast(pa.binary())
         first = order[starts]
-        yield pa.record_batch({"bucket": buckets[first], "known": known[first], "records": packed})
+        yield pa.record_batch({"bucket": buckets[first], "hot": hot[first], "records": packed})
 
 
-def _sift(record: np.dtype, across: str | None, known: pa.Array, parcels: pa.Array) -> list:
+def _sift(record: np.dtype, across: str | None, hot: pa.Array, parcels: pa.Array) -> list:
     data, offsets = raw_bytes(parcels)
     records = data.view(record)
-    known = np.repeat(known.to_numpy(zero_copy_only=False), np.diff(offsets) // record.itemsize)
-    recurs, _ = _recurs(records, across, known)
-    return [_column(records[name][recurs]) for name in record.names]
+    hot = np.repeat(hot.to_numpy(zero_copy_only=False), np.diff(offsets) // record.itemsize)
+    frequencies, _ = _frequencies(records, across, hot)
+    recurring = np.flatnonzero(frequencies > 1)
+    return [*(_column(records[name][recurring]) for name in record.names), frequencies[recurring]]
 
 
 def _column(values: np.ndarray) -> pa.Array:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyline.llm import indexes, jaccard_join, neighbours, pieces, substring_dedup
+from tallyline.llm import indexes, jaccard_join, neighbours, pieces, recurrence, substring_dedup
 from tallyline.stats import joins
 
 # With these limits a few dozen rows take the paths that are meant for huge or skewed data.
@@ -10,6 +10,7 @@ TINY_LIMITS = (
     (joins, "ROWS_PER_PART", 10),
     (joins, "MAX_BROADCAST_ROWS", 0),
     (indexes, "SHARD_BYTES", 1500),
+    (recurrence, "HOT_IN_A_LOAD", 3),
     (pieces, "MAX_PIECES_PER_KEY", 2),
     (pieces, "WINDOWS_PER_STEP", 97),
     (substring_dedup, "SHARD_BYTES", 2000),

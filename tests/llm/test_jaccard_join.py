@@ -9,12 +9,12 @@ from hypothesis import strategies as st
 
 from tallyline.llm.arrays import offsets_of
 from tallyline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
-from tallyline.llm.parity import Threshold, folded_sketches, sketch_blocks
+from tallyline.llm.parity import BAND_BITS, Threshold, folded_sketches, sketch_blocks
 from tests.llm import brute_force, corpus
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.integers(1, 600), st.integers(50, 100), st.sampled_from([20, 60, 64]), st.integers(0, 999))
+@given(st.integers(1, 600), st.integers(50, 100), st.sampled_from([20, 60, 64]), st.integers(0))
 def test_the_least_similar_partners_share_a_quorum_of_blocks(n_shared, percent, bits, seed):
     rng, threshold = np.random.default_rng(seed), Threshold(percent)
     # With few bits, all shingles crowd into the first blocks and leave the others blank.
@@ -25,7 +25,8 @@ def test_the_least_similar_partners_share_a_quorum_of_blocks(n_shared, percent,
     assert threshold.links(*sets)
 
     offsets = offsets_of([len(one) for one in sets])
-    owners, bands, keys, quorums = sketch_blocks(np.concatenate(sets), offsets, threshold)
+    owners, keys, quorums = sketch_blocks(np.concatenate(sets), offsets, threshold)
+    bands = keys & BAND_BITS
     band = min(bands[owners == 0].max(), bands[owners == 1].max())
     one, other = (set(keys[(owners == side) & (bands == band)]) for side in (0, 1))
     assert len(one & other) >= quorums[bands == band].max()
