@@ -1,5 +1,7 @@
 """Intermediate results in the shared folder named by ``spark.checkpoint.dir``."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 
@@ -11,7 +13,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder every executor can reach. Only a local session falls back to a temporary one."""
+    """The folder every executor can reach.
+
+    Only a local session falls back to a temporary one, which lasts as long as the process.
+    """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
@@ -19,6 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors share.")
         folder = tempfile.mkdtemp(prefix="tallyline-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if in_use is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

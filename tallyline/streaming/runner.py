@@ -4,13 +4,12 @@ No line of the feed is ever too late, so the streams set no watermark and their
 It is kept in RocksDB, on disk and off the heap, unless the session names another state store.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyline.session import is_local
+from tallyline.session import default_settings, is_local
 from tallyline.storage.store import Commit, TableStore
 
 STATE_SETTINGS = {
@@ -56,7 +55,8 @@ def run_stream(
         .foreachBatch(commit_once)
         .option("checkpointLocation", f"{store.folder}/_streams/{name}")
     )
-    with _state_settings(store.spark):
+    # A query copies the session's settings when it starts, so they need not outlast the start.
+    with default_settings(store.spark, _state_settings(store.spark)):
         query = _with_trigger(writer, every).start()
     try:
         query.awaitTermination()
@@ -76,18 +76,9 @@ def _with_trigger(writer: DataStreamWriter, every: str | None) -> DataStreamWrit
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need not outlast the start."""
-    defaults = dict(STATE_SETTINGS)
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    settings = dict(STATE_SETTINGS)
     if is_local(spark):
         # Partitions that hold state are never merged, and Spark's 200 would swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
