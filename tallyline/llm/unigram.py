@@ -4,8 +4,8 @@ The ``sentencepiece`` package only reads the model file. Inside the trie the whi
 plain space, so a marker character in a text falls back to its bytes and survives the round trip.
 """
 
-import re
 from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,7 @@ LATTICE_BYTES = 1 << 20
 
 class UnigramModel(NamedTuple):
     trie: DoubleArray
+    breaks: np.ndarray  # by pair of bytes: whether no piece or character holds it
     scores: np.ndarray  # log probability, by id
     surfaces: pa.Array  # the bytes that an id stands for
     fallback_ids: np.ndarray  # by byte
@@ -99,8 +100,8 @@ def _parse_model(content: bytes) -> UnigramModel:
             surfaces.append(piece.replace(MARKER, " ").encode())
             if not file.is_unused(i):
                 pieces[surfaces[i]] = i
-    if any(re.search(b"[^ ] ", piece) for piece in pieces):
-        raise ValueError("Models whose pieces reach across words are not supported.")
+    breaks = np.tile(starts_character(np.arange(256)), 256)
+    breaks[[a << 8 | b for piece in pieces for a, b in pairwise(piece)]] = False
     scores = np.array([file.get_score(i) for i in range(len(file))])
     ids = list(pieces.values())
     if np.all(scores == np.rint(scores)):
@@ -108,6 +109,7 @@ def _parse_model(content: bytes) -> UnigramModel:
         scores[ids] = np.log(frequencies / frequencies.sum())
     return UnigramModel(
         build_double_array(pieces),
+        breaks,
         scores,
         pa.array(surfaces, pa.large_binary()),
         fallback_ids,
@@ -122,7 +124,10 @@ def _encode_and_check(model: UnigramModel, texts: pa.Array) -> tuple[pa.Array, p
 
 
 def encode_texts(model: UnigramModel, texts: pa.Array) -> pa.Array:
-    """The ids of each text. No piece reaches across words, so each distinct word is cut once."""
+    """The ids of each text.
+
+    Texts fall into words wherever no piece can reach across, and each distinct word is cut once.
+    """
     data, offsets = raw_bytes(texts)
     filled = np.diff(offsets) > 0
     if not filled.any():
@@ -130,7 +135,7 @@ def encode_texts(model: UnigramModel, texts: pa.Array) -> pa.Array:
     data = np.insert(data, offsets[:-1][filled], SPACE)
     offsets = offsets + offsets_of(filled)
     begins_word = np.zeros(len(data) + 1, bool)
-    begins_word[1:-1] = (data[1:] == SPACE) & (data[:-1] != SPACE)
+    begins_word[1:-1] = model.breaks.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     begins_word[offsets] = True
     word_offsets = np.flatnonzero(begins_word)
 
