@@ -9,10 +9,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyline.llm.arrays import offsets_of, run_starts
+from tallyline.llm.arrays import offsets_of, ranges, row_numbers, run_starts
 
 SYMBOL_BITS = 9
 SYMBOLS_PER_KEY = 7
+FULL_PASSES = 9
 NONE = -1
 
 
@@ -66,7 +67,7 @@ def _suffix_array(text: np.ndarray) -> np.ndarray:
 
 def _last_to_first(shard: Transform, first_row: int) -> np.ndarray:
     rows = np.delete(np.arange(len(shard.symbols)), shard.whole_rows)
-    longer = np.full(len(shard.symbols), NONE, np.int32)
+    longer = np.full(len(shard.symbols), NONE)
     by_symbol = rows[shard.symbols[rows].argsort(kind="stable")]
     longer[by_symbol] = np.arange(first_row + len(shard.strings), first_row + len(longer))
     return longer
@@ -77,52 +78,108 @@ def merge(shards: Sequence[Transform], depth: int) -> Merged:
 
     After pass h, the interleave consists of blocks of suffixes that agree in h bytes, and the
     boundaries drawn in that pass are common prefixes of h - 1. A pass deals rows by the byte before
-    them, which orders the suffixes one byte longer. It takes only the rows that left their block in
-    the pass before, as all others stay at the front of theirs. No text is read or compared.
+    them, which orders the suffixes one byte longer. No text is read or compared.
+
+    After the first few passes most blocks have settled. Only those that have just split are then
+    dealt, and of each all parts but one. The others know on which side of that one they lie, so its
+    rows simply keep the middle.
 
     Suffixes that are equal to their ends stay together, as if they shared ``depth`` bytes.
     """
     symbols = np.concatenate([shard.symbols for shard in shards])
     first_rows = offsets_of([len(shard.symbols) for shard in shards])
     longer = np.concatenate(list(map(_last_to_first, shards, first_rows)))
-    n = len(symbols)
-    place, block_end = np.zeros(n, np.int32), np.full(n, n, np.int32)
-    common_prefix = np.full(n, depth, np.int32)
-    common_prefix[0] = 0
-
-    # A block is split by the labels of the rows that lead into it: their new places, or at first
-    # the bytes themselves.
-    moved, labels = np.arange(n), symbols
-    for shared in range(depth):
+    blocks, moved = _full_passes(symbols, longer, _empty_rows(shards), depth)
+    in_front = np.zeros(len(moved), bool)
+    for shared in range(FULL_PASSES, depth):
         dealt = symbols.take(moved).argsort(kind="stable")
-        rows = longer.take(moved)[dealt]
-        real = rows != NONE
-        rows, labels = rows[real], labels[dealt][real]
-        if not len(rows):
+        dealt = dealt[longer.take(moved).take(dealt) != NONE]
+        if not len(dealt):
             break
-        blocks = place.take(rows)
-        groups = np.flatnonzero(run_starts(blocks, labels))
-        sizes = np.diff(groups, append=len(rows))
-        old = blocks[groups]
-
-        # The groups of a block fill its back in order, and the block shrinks to what is left.
-        firsts = np.flatnonzero(run_starts(old))
-        shifts = block_end.take(old[firsts]) - np.append(groups[firsts[1:]], len(rows))
-        new = groups + shifts.repeat(np.diff(firsts, append=len(groups)))
-        block_end[old[firsts]] = new[firsts]
-        block_end[new] = new + sizes
-        common_prefix[new[new != old]] = shared
-        places = new.astype(np.int32).repeat(sizes)
-        left = np.flatnonzero(places != blocks)
-        moved, labels = rows[left], places[left]
-        place[moved] = labels
-    return Merged(longer, place, common_prefix)
+        moved = moved.take(dealt)
+        labels = blocks.of_row.take(moved)
+        moved, in_front = blocks.split(longer.take(moved), labels, in_front.take(dealt), shared)
+    return Merged(longer, blocks.start.take(blocks.of_row), blocks.common_prefix)
+
+
+def _empty_rows(shards: Sequence[Transform]) -> np.ndarray:
+    first_rows = offsets_of([len(shard.symbols) for shard in shards])[:-1]
+    return ranges(first_rows, np.array([len(shard.strings) for shard in shards]))
+
+
+def _full_passes(
+    symbols: np.ndarray, longer: np.ndarray, empty_rows: np.ndarray, depth: int
+) -> tuple["_Blocks", np.ndarray]:
+    """The blocks after the passes that deal all rows, and the rows of those that split last."""
+    # Whole strings are dealt first and give way to the empty suffixes, the least of all.
+    piles = (symbols + np.uint16(1)) * (longer != NONE)
+    piles = piles.astype(np.min_scalar_type(piles.max()))
+    pile_starts = offsets_of(np.bincount(piles))[:-1]
+    interleave = np.arange(len(symbols))
+    labels, common_prefix = np.zeros((2, len(symbols)), np.int32)
+    for _ in range(min(depth, FULL_PASSES)):
+        dealt = piles.take(interleave).argsort(kind="stable")
+        interleave = longer.take(interleave).take(dealt)
+        interleave[: len(empty_rows)] = empty_rows
+        opens = run_starts(labels.take(dealt))
+        opens[: len(empty_rows)], opens[pile_starts] = False, True
+        common_prefix += ~opens
+        before, labels = labels, np.cumsum(opens, dtype=np.int32)
+    np.putmask(common_prefix, ~opens, depth)
+    has_split = np.bincount(before[opens]) > 1
+    return _Blocks(interleave, opens, common_prefix), interleave[has_split.take(before)]
+
+
+class _Blocks:
+    """The interleave as numbered blocks of rows, each with its range of places."""
+
+    def __init__(self, interleave: np.ndarray, opens: np.ndarray, common_prefix: np.ndarray):
+        bounds = np.append(np.flatnonzero(opens), len(opens))
+        self.count, self.common_prefix = len(bounds) - 1, common_prefix
+        self.of_row, self.start, self.end = np.zeros((3, len(opens)), np.int32)
+        self.of_row[interleave] = np.cumsum(opens, dtype=np.int32) - 1
+        self.start[: self.count], self.end[: self.count] = bounds[:-1], bounds[1:]
+
+    def split(
+        self, rows: np.ndarray, labels: np.ndarray, in_front: np.ndarray, shared: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Move ``rows``, in order and in parts by label, to the front or back of their blocks.
+
+        Returns the rows that left the middle of their block, and whether they lie in front of it.
+        """
+        blocks = self.of_row.take(rows)
+        parts = np.flatnonzero(run_starts(blocks, labels))
+        sizes, old, front = np.diff(parts, append=len(rows)), blocks.take(parts), in_front[parts]
+        opens = run_starts(old)
+        firsts, family = np.flatnonzero(opens), np.cumsum(opens) - 1
+        old, bounds = old.take(firsts), np.append(parts.take(firsts), len(rows))
+        start, end = self.start.take(old), self.end.take(old)
+
+        # Where no row stays behind, the largest part takes the middle.
+        numbers = np.arange(len(parts))
+        largest = (np.maximum.reduceat(sizes << 32 | numbers, firsts) & 0xFFFFFFFF).take(family)
+        emptied = (end - start == np.diff(bounds)).take(family)
+        front = np.where(emptied, numbers < largest, front)
+        leaves = ~emptied | (numbers != largest)
+        self.start[old] = start + np.add.reduceat(sizes * front, firsts)
+        self.end[old] = end - np.add.reduceat(sizes * (leaves & ~front), firsts)
+
+        leaving = np.flatnonzero(leaves)
+        parts, sizes, front, family = (each.take(leaving) for each in (parts, sizes, front, family))
+        new = parts + np.where(front, (start - bounds[:-1])[family], (end - bounds[1:])[family])
+        self.common_prefix[new + sizes * front] = shared
+        added = slice(self.count, self.count + len(new))
+        self.start[added], self.end[added], self.count = new, new + sizes, added.stop
+        offsets = offsets_of(sizes)
+        part_of = row_numbers(offsets)
+        rows = rows.take((parts - offsets[:-1]).take(part_of) + np.arange(offsets[-1]))
+        self.of_row[rows] = added.start + part_of
+        return rows, front.take(part_of)
 
 
 def locate(shards: Sequence[Transform], merged: Merged) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the number of its string's empty suffix among all such, and its own length."""
-    first_rows = offsets_of([len(shard.symbols) for shard in shards])
-    rows = np.concatenate([np.arange(len(s.strings)) + at for s, at in zip(shards, first_rows)])
+    rows = _empty_rows(shards)
     string_of, length_of = np.zeros((2, len(merged.longer)), np.int32)
     strings, length = np.arange(len(rows)), 0
     while len(rows):
