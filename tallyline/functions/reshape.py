@@ -19,8 +19,11 @@ def named_columns(values: Named) -> dict[str, Column]:
 
 def stacked(values: Named, label: str, value: str) -> Column:
     """Generator: one ``(label, value)`` row for each named expression."""
-    cells = [cell for name, item in named_columns(values).items() for cell in (F.lit(name), item)]
-    return F.explode(F.create_map(*cells)).alias(label, value)
+    rows = [
+        F.struct(F.lit(name).alias(label), item.alias(value))
+        for name, item in named_columns(values).items()
+    ]
+    return F.inline(F.array(*rows))
 
 
 def single_row(spark: SparkSession, *columns: Column) -> DataFrame:

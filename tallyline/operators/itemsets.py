@@ -4,8 +4,8 @@ An order's *basket* holds its SKUs with positive net units. A set's *support* is
 baskets, empty ones included, that hold it. Thresholds are compared in whole numbers, exactly.
 
 Sets are mined one size at a time: each pass extends only the frequent sets a basket already holds,
-and counts map-side. MLlib's FP-growth would build all baskets of a popular SKU into one in-memory
-tree in one task, and derives only rules with a single consequent.
+once for all equal baskets, and counts map-side. MLlib's FP-growth would build all baskets of a
+popular SKU into one in-memory tree in one task, and derives only rules with a single consequent.
 
 The answer itself can be huge: a frequent set of k SKUs has 2^k subsets and about 3^k rules. Keep
 the support above one order's share, or every basket is such a set.
@@ -35,9 +35,7 @@ from tallyline.storage.scratch import materialize
 
 MIN_SUPPORT = 0.01
 SIDES = ("antecedent", "consequent")
-# Ways to split a set of SKUs, as bit masks of those that go to the consequent.
-ALL_SPLITS = "sequence(1L, shiftleft(1L, size(skus)) - 2)"
-SINGLE_CONSEQUENTS = "transform(skus, (sku, place) -> shiftleft(1L, place))"
+SPLITS_PER_RUN = 1024
 
 
 @dataclass(frozen=True)
@@ -63,6 +61,10 @@ class FrequentSets:
     baskets: DataFrame
     by_size: Sequence[Level]
 
+    @property
+    def largest_set(self) -> int:
+        return sum(level.n_sets > 0 for level in self.by_size)
+
     def counts(self) -> DataFrame:
         """All frequent sets, as a sorted array ``skus`` and ``n_orders``."""
         sizes = [
@@ -78,12 +80,14 @@ def _members(size: int) -> list[str]:
 
 def _candidates(baskets: DataFrame, size: int, by_size: Sequence[Level] = ()) -> DataFrame:
     """Per basket, its sets of ``size`` SKUs whose prefixes of two or more are all frequent."""
-    found = baskets.where(F.size("basket") >= size).selectExpr("*", "explode(basket) AS sku_1")
-    for held in range(1, size):
+    found = baskets.where(F.size("basket") >= size).withColumn("place_0", F.lit(0))
+    for held in range(size):
         if held > 1:
             found = found.join(by_size[held - 1].for_join(), _members(held), "left_semi")
-        extended = found.selectExpr("*", f"explode(basket) AS sku_{held + 1}")
-        found = extended.where(f"sku_{held} < sku_{held + 1}")
+        # Baskets are sorted, so the next SKU comes after the last and leaves room for the rest.
+        places = f"sequence(place_{held} + 1, size(basket) - {size - held - 1})"
+        found = found.selectExpr("*", f"explode({places}) AS place_{held + 1}")
+        found = found.selectExpr("*", f"element_at(basket, place_{held + 1}) AS sku_{held + 1}")
     return found
 
 
@@ -94,17 +98,18 @@ def mine(lines: DataFrame, min_support: float = MIN_SUPPORT, min_orders: int = 1
         spark, lambda: count_orders(lines), lambda: sku_line_counts(lines)
     )
     threshold = max(min_orders, math.ceil(as_written(min_support) * n_baskets))
-    baskets = materialize(
+    baskets = (
         order_items(lines_of(lines, *common_skus(lines, line_counts, threshold)))
         .where("quantity > 0")
         .repartition("order_id")
         .groupBy("order_id")
-        .agg(F.collect_list("sku_id").alias("basket"))
+        .agg(F.sort_array(F.collect_list("sku_id")).alias("basket"))
     )
+    kinds = materialize(baskets.groupBy("basket").agg(F.count("*").alias("copies")))
 
     def level(size: int, smaller: Sequence[Level] = ()) -> Level:
-        occurrences = _candidates(baskets, size, smaller)
-        counted = occurrences.groupBy(*_members(size)).agg(F.count("*").alias("n_orders"))
+        occurrences = _candidates(kinds, size, smaller)
+        counted = occurrences.groupBy(*_members(size)).agg(F.sum("copies").alias("n_orders"))
         sets = materialize(counted.where(F.col("n_orders") >= threshold))
         return Level(sets, sets.count())
 
@@ -133,12 +138,31 @@ def _at_least(numerator: str, denominator: str, threshold: float) -> Column:
     )
 
 
+def _all_splits(frequent: FrequentSets) -> DataFrame:
+    """Each way to split a set, as a bit ``mask`` of the SKUs that go to the consequent.
+
+    The 2^k splits of a large set are made in runs, which are dealt over all tasks.
+    """
+    last = "shiftleft(1L, size(skus)) - 2"
+    sets = frequent.counts().where("size(skus) > 1")
+    runs = sets.selectExpr("*", f"explode(sequence(1L, {last}, {SPLITS_PER_RUN}L)) AS first")
+    if 2**frequent.largest_set > SPLITS_PER_RUN:
+        tasks = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        runs = runs.repartition(tasks, "skus", "first")
+    masks = f"sequence(first, least(first + {SPLITS_PER_RUN - 1}, {last}))"
+    return runs.selectExpr("*", f"explode({masks}) AS mask")
+
+
+def _single_consequents(frequent: FrequentSets) -> DataFrame:
+    masks = "transform(skus, (sku, place) -> shiftleft(1L, place))"
+    return frequent.counts().where("size(skus) > 1").selectExpr("*", f"explode({masks}) AS mask")
+
+
 def _rules(
-    frequent: FrequentSets, min_confidence: float, min_lift: float, masks: str = ALL_SPLITS
+    frequent: FrequentSets, splits: DataFrame, min_confidence: float, min_lift: float
 ) -> DataFrame:
     """The splits of frequent sets that meet the thresholds, with both sides as arrays."""
     counts = frequent.counts()
-    splits = counts.where("size(skus) > 1").selectExpr("*", f"explode({masks}) AS mask")
     rules = splits.selectExpr(
         "filter(skus, (sku, place) -> getbit(mask, place) = 0) AS antecedent",
         "filter(skus, (sku, place) -> getbit(mask, place) = 1) AS consequent",
@@ -167,7 +191,7 @@ def association_rules(
 
     Conviction is null at a confidence of 1.
     """
-    return _rules(frequent, min_confidence, min_lift).withColumns(
+    return _rules(frequent, _all_splits(frequent), min_confidence, min_lift).withColumns(
         {
             **{side: sku_list(side) for side in SIDES},
             "leverage": denoised(F.expr("support - antecedent_support * consequent_support")),
@@ -199,23 +223,24 @@ def cross_sell(frequent: FrequentSets, n: int = 3) -> DataFrame:
     lacks. A later offer has ``n`` better ones before it, so it could not be among the best overall.
     """
     offers = materialize(
-        _rules(frequent, min_confidence=0, min_lift=1, masks=SINGLE_CONSEQUENTS)
+        _rules(frequent, _single_consequents(frequent), min_confidence=0, min_lift=1)
         .withColumns({"weakness": -comparable("lift"), "sku_id": F.get("consequent", 0)})
         .groupBy("antecedent")
         .agg(F.expr("sort_array(collect_list(struct(weakness, sku_id, lift))) AS offers"))
     )
-    largest_set = sum(level.n_sets > 0 for level in frequent.by_size)
+    baskets = materialize(frequent.baskets)
     subsets = [
-        _candidates(frequent.baskets, size, frequent.by_size).select(
+        _candidates(baskets, size, frequent.by_size).select(
             "order_id", "basket", F.array(*_members(size)).alias("antecedent")
         )
-        for size in range(1, max(2, largest_set))
+        for size in range(1, max(2, frequent.largest_set))
     ]
     lacking = f"""filter(
         slice(offers, 1, size(basket) + {n}), offer -> NOT array_contains(basket, offer.sku_id))"""
+    n_offers = offers.selectExpr("coalesce(sum(size(offers)), 0)").first()[0]
     best_lifts = (
         reduce(DataFrame.union, subsets)
-        .join(broadcast_if_small(offers, offers.count()), "antecedent")
+        .join(broadcast_if_small(offers, n_offers), "antecedent")
         .selectExpr("order_id", f"inline(slice({lacking}, 1, {n}))")
         .groupBy("order_id", "sku_id")
         .agg(F.min("weakness").alias("weakness"), F.max("lift").alias("lift"))

@@ -109,7 +109,7 @@ def _step(earlier: str, later: str) -> Column:
     return F.expr(f"if({moved}, {quantity_change} * ({old}) / ({new} - {old}), NULL)")
 
 
-def _steps_within_slices(sales: DataFrame) -> DataFrame:
+def _steps_within_slices(sales: DataFrame, sizes: DataFrame | None) -> DataFrame:
     """Per SKU and slice: the count and sum of its steps, and its first and last sale."""
     order = [F.asc_nulls_last(name) for name in SALE_ORDER]
     inside = Window.partitionBy("sku_id", SLICE).orderBy(*order)
@@ -121,7 +121,7 @@ def _steps_within_slices(sales: DataFrame) -> DataFrame:
         for name in SALE_MEASURES
     ]
     return (
-        large_groups_in_slices(sales, "sku_id", order)
+        large_groups_in_slices(sales, "sku_id", order, sizes)
         .withColumns(neighbours)
         .withColumn("step", _step("previous_", ""))
         .groupBy("sku_id", SLICE)
@@ -129,18 +129,19 @@ def _steps_within_slices(sales: DataFrame) -> DataFrame:
     )
 
 
-def elasticities(lines: DataFrame) -> DataFrame:
+def elasticities(lines: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
     """Count and mean of each SKU's steps between consecutive priced lines.
 
     A best seller's lines are cut into even slices along their order, so that it spans many tasks.
     Steps are taken inside each slice, and then across the seams from its first and last line.
+    ``sizes`` may supply each SKU's number of priced lines.
     """
     priced = lines.where("sku_id IS NOT NULL AND quantity != 0 AND placed_gmv IS NOT NULL")
     sales = priced.withColumns({"cents": cents("placed_gmv"), "origin": F.spark_partition_id()})
     across = Window.partitionBy("sku_id").orderBy(SLICE)
     before_seam = {f"previous_{name}": F.lag(f"last_{name}").over(across) for name in SALE_MEASURES}
     return (
-        _steps_within_slices(sales.select("sku_id", *SALE_ORDER))
+        _steps_within_slices(sales.select("sku_id", *SALE_ORDER), sizes)
         .withColumns(before_seam)
         .withColumn("seam", _step("previous_", "first_"))
         .groupBy("sku_id")
@@ -160,7 +161,8 @@ def price_sensitivity(lines: DataFrame, skus: DataFrame) -> DataFrame:
     """
     elasticity = comparable("elasticity")
     label = F.when(elasticity < -1, HIGHLY_ELASTIC).when(elasticity < 0, INELASTIC)
-    return skus.join(elasticities(lines), "sku_id", "left").select(
+    steps = elasticities(lines, skus.select("sku_id", "n_priced"))
+    return skus.join(steps, "sku_id", "left").select(
         "sku_id",
         denoised("mean_price").alias("mean_unit_price"),
         F.col("quantity").alias("total_quantity"),

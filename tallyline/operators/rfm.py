@@ -4,6 +4,9 @@ The input is the materialized table of :func:`tallyline.operators.customers.cust
 Only the few cut points between scores are ranked out of it; scoring itself needs no shuffle.
 """
 
+from bisect import bisect
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from tallyline.operators.customers import customer_metrics
 from tallyline.stats.correlation import correlation_matrix
 from tallyline.stats.quantiles import bin_cuts, bin_number, value_positions
 from tallyline.stats.ranking import sample_rows
+from tallyline.stats.sketches import quantile_estimates, quantile_sketch, sketch_in_groups
 
 METRICS = ("recency", "frequency", "monetary")
 SCORES = tuple(f"{metric}_score" for metric in METRICS)
@@ -28,10 +32,8 @@ SEGMENT_RULES = {
     "Lost": "true",
 }
 NOT_YET_CUSTOMER = "Not Yet Customer"
-# Approximate cut points are picked from this many evenly spaced quantiles, each of which lies
-# within a 2,000th of the customers of its true place.
+# Approximate cut points are picked from this many evenly spaced quantiles.
 QUANTILE_GRID = 1000
-QUANTILE_ACCURACY = 2000
 
 
 def _scored(customers: DataFrame, bins: dict[str, Column], top_score: int) -> DataFrame:
@@ -46,14 +48,24 @@ def _scored(customers: DataFrame, bins: dict[str, Column], top_score: int) -> Da
     )
 
 
+def _cut_frequencies(customers: DataFrame, bins: int) -> list[int]:
+    """The frequencies at which bins end. n lines allow at most sqrt(2n) + 1 different ones."""
+    histogram = sorted(customers.groupBy("frequency").count().collect())
+    so_far = list(accumulate(n for _, n in histogram))
+    positions = [cut * (total - 1) // bins for cut in range(1, bins) for total in so_far[-1:]]
+    return [histogram[bisect(so_far, position)].frequency for position in positions]
+
+
 def scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
     """Exact equal-count scores from 1 up; the most recent customers score highest on recency.
 
     Equal recencies and equal spends share a score. Frequencies tie so often that they are split
-    by ``user_id`` instead.
+    by ``user_id`` instead, which is ranked only within the frequencies that a cut falls in.
     """
     values = customers.select("user_id", stacked(METRICS, "metric", "value"))
-    values = values.withColumn("tie", F.expr("if(metric = 'frequency', user_id, NULL)"))
+    at_a_cut = F.col("value").isin(_cut_frequencies(customers, top_score))
+    is_split = (F.col("metric") == "frequency") & at_a_cut
+    values = values.withColumn("tie", F.when(is_split, F.col("user_id")))
     found = (
         value_positions(values, ["metric"], tie_breakers=["tie"])
         .groupBy("metric")
@@ -77,15 +89,13 @@ def scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
 
 def approx_scores(customers: DataFrame, top_score: int = TOP_SCORE) -> DataFrame:
     """Scores from sketched cut points: no ranking, and equal values always share a score."""
-    fractions = ", ".join(f"{(step + 0.5) / QUANTILE_GRID}D" for step in range(QUANTILE_GRID))
-    grid = f"array({fractions})"
-    sketches = customers.selectExpr(
-        *[
-            f"struct(count({name}), percentile_approx(double({name}), {grid}, {QUANTILE_ACCURACY}))"
-            f" AS {name}"
-            for name in METRICS
-        ]
-    ).first()
+    grid = [(step + 0.5) / QUANTILE_GRID for step in range(QUANTILE_GRID)]
+    parts = [F.struct(F.count(name), quantile_sketch(name)).alias(name) for name in METRICS]
+    merged = [
+        F.struct(F.sum(f"{name}.col1"), quantile_estimates(f"{name}.col2", grid)).alias(name)
+        for name in METRICS
+    ]
+    sketches = sketch_in_groups(customers, *parts).agg(*merged).first()
     bins = {}
     for name in METRICS:
         n, quantiles = sketches[name]

@@ -27,12 +27,15 @@ def in_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     return df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
 
 
-def large_groups_in_slices(df: DataFrame, key: str, order: Sequence[ColumnOrName]) -> DataFrame:
+def large_groups_in_slices(
+    df: DataFrame, key: str, order: Sequence[ColumnOrName], sizes: DataFrame | None = None
+) -> DataFrame:
     """:func:`in_slices` for the groups too large for one task; any other is a slice by itself.
 
     Only the large groups pay for the extra shuffle. Slices are ordered within a group only.
+    ``sizes``, each key with its number of rows, saves a pass where it is already known.
     """
-    sizes = df.groupBy(key).count()
+    sizes = df.groupBy(key).count() if sizes is None else sizes.toDF(key, "count")
     large = materialize(joins.hot_keys(sizes, key, "count", joins.ROWS_PER_PART))
     whole = df.withColumn(SLICE, F.lit(0))
     if large.isEmpty():

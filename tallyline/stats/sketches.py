@@ -32,7 +32,8 @@ def quantile_sketch(value: ColumnOrName) -> Column:
 def quantile_estimates(sketch: ColumnOrName, fractions: Iterable[float]) -> Column:
     """Aggregate: values near the quantiles of some :func:`quantile_sketch` results, or null."""
     merged = F.kll_merge_agg_double(sketch, QUANTILE_SKETCH_SIZE)
-    quantiles = F.kll_sketch_get_quantile_double(merged, F.lit(list(fractions)))
+    ranks = F.expr(f"array({', '.join(f'{fraction}D' for fraction in fractions)})")
+    quantiles = F.kll_sketch_get_quantile_double(merged, ranks)
     return F.when(F.kll_sketch_get_n_double(merged) > 0, quantiles)
 
 
