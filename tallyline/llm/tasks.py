@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyline.llm.arrays import offsets_of, run_starts
+from tallyline.session import default_settings
 from tallyline.storage.scratch import materialize
 
 Kernel = Callable[..., Sequence]
@@ -23,14 +24,26 @@ Kernel = Callable[..., Sequence]
 SLICE_BYTES = 2 << 20
 ROW_BYTES = 64
 GROUPS_PER_CORE = 4
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few slices at a time, unless the session chooses a batch size.
+
+    A batch is held several times over outside the heap, and by default has up to 64 MB. The setting
+    is read when a plan runs, so it has to stay.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, 3 * SLICE_BYTES)
 
 
 def slices(columns: Sequence[pa.Array], size: int = SLICE_BYTES) -> Iterator[list[pa.Array]]:
     """Cut columns between rows so that a slice holds about ``size`` bytes of the first one."""
     measure = pc.list_value_length if pa.types.is_nested(columns[0].type) else pc.binary_length
-    before = offsets_of(measure(columns[0]).fill_null(0).to_numpy() + ROW_BYTES)[:-1]
-    for start, end in pairwise([*np.flatnonzero(run_starts(before // size)), len(before)]):
+    offsets = offsets_of(measure(columns[0]).fill_null(0).to_numpy() + ROW_BYTES)
+    numbers = offsets[:-1] * round(offsets[-1] / size) // max(offsets[-1], 1)
+    for start, end in pairwise([*np.flatnonzero(run_starts(numbers)), len(numbers)]):
         yield [column.slice(start, end - start) for column in columns]
 
 
@@ -65,6 +78,7 @@ def annotate(
 
     Only ``inputs`` cross over to Python.
     """
+    bound_batches(df.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -82,6 +96,7 @@ def annotate(
 
 def map_slices(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Replace each slice of rows by any number of others."""
+    bound_batches(df.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches):
@@ -94,6 +109,7 @@ def map_slices(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
 
 def map_rows(df: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     """Replace each row, a packed block of data given as Arrow scalars, by any number of others."""
+    bound_batches(df.sparkSession)
     fields = _arrow_schema(schema)
 
     def run(batches):
@@ -133,10 +149,5 @@ def settle(df: DataFrame) -> DataFrame:
 
     Nothing reads them again, but they would otherwise stay until some later garbage collection.
     """
-    conf = df.sparkSession.conf
-    before = conf.get(SHUFFLE_CLEANUP)
-    conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        return materialize(df.select("*"))
-    finally:
-        conf.set(SHUFFLE_CLEANUP, before)
+    with default_settings(df.sparkSession, SHUFFLE_CLEANUP):
+        return materialize(df)

@@ -26,6 +26,7 @@ from tallyline.llm.words import Words, plain_words, shingles
 from tallyline.stats.joins import broadcast_if_small, lookup_join
 
 STEM_LENGTHS = range(3, 8)
+# Longer words are known by this many characters, which bounds the bytes of the model.
 LONGEST_WORD = 40
 # Before any evidence, one feature in 10,000 is a marker, but most words with a marker's stem are. A
 # marker's documents are mostly toxic.
