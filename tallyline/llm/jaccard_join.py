@@ -11,6 +11,7 @@
 5. The links are closed into components.
 """
 
+import math
 from functools import partial
 
 import numpy as np
@@ -196,10 +197,15 @@ def _against_centres(members: DataFrame, sets: DataFrame, threshold: Threshold)
 
 
 def _links_in_tiles(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """A group's loose members fill its first cells, and each of those meets every later cell."""
+    """A group's loose members fill its first cells, and each of those meets every later cell.
+
+    Cells are made up to ten times smaller if that is needed to give every task a tile.
+    """
+    side = math.isqrt(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))) + 1
 
     def n_cells(condition: str) -> Column:
-        return F.ceil(F.expr(f"sum(if({condition}, weight, 0))") / CELL_WEIGHT)
+        full = F.expr(f"sum(if({condition}, weight, 0))") / CELL_WEIGHT
+        return F.ceil(F.greatest(full, F.least(10 * full, F.lit(side))))
 
     groups = members.groupBy("centre").agg(
         n_cells("NOT linked").alias("n_loose"),
