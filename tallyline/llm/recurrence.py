@@ -2,6 +2,10 @@
 
 Most keys of a corpus occur once, and are only shuffled to learn that. So records travel packed into
 one binary value per bucket, and only those that recur ever become rows.
+
+No key overloads a task. When one is already hot within a load of the sending task, a single record
+tells its bucket so, and the others pass through any bucket. And a bucket lets the records of a
+crowded key go as they arrive, instead of holding them.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,14 +15,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tallyline.llm.arrays import from_bytes, mix, raw_bytes, run_starts
-from tallyline.llm.tasks import group_count, map_groups, slices
+from tallyline.llm.arrays import from_bytes, look_up, mix, raw_bytes, run_starts
+from tallyline.llm.tasks import bound_batches, group_count, slices
 
-RECORDS_PER_LOAD = 1 << 19
-RECORDS_PER_BUCKET = 1 << 20
+LOAD_BYTES = 8 << 20
+BUCKET_BYTES = 16 << 20
 HOT_IN_A_LOAD = 8
-COUNTLESS = 2**31 - 1
+CROWDED = 4096
 SPARK_TYPES = {"int64": "long", "int32": "int", "int16": "short"}
+NO_KEYS = np.zeros(0, np.int64)
 
 
 def recurring_records(
@@ -28,42 +33,41 @@ def recurring_records(
     expected_records: float,
     across: str | None = None,
 ) -> DataFrame:
-    """A row for each emitted record whose ``key`` another record has too, with its ``frequency``.
+    """A row for each emitted record whose ``key`` another record has too, in one shuffle.
 
     ``emit`` turns a slice of the columns of ``df``, a text and its identity, into an array of
-    ``record``. With ``across``, the other record must also differ in that field.
-
-    It takes one shuffle, in which no key is hot. When a key is already frequent within one load of
-    a task, a single record tells its bucket so, and the others pass through any bucket. All records
-    of such a key get the frequency ``COUNTLESS``.
+    ``record``. Rows gain the ``frequency`` of their key, which is ``CROWDED`` for all frequent
+    keys. With ``across``, the records of any other key must not all be equal in that field.
     """
-    n_buckets = group_count(df.sparkSession, expected_records, RECORDS_PER_BUCKET)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _sift(record, across, batches)
+
+    bound_batches(df.sparkSession)
+    n_buckets = group_count(df.sparkSession, expected_records * record.itemsize, BUCKET_BYTES)
     # The sort gives a task the same loads when it is run again.
     parcels = df.sortWithinPartitions(df.columns[1:]).mapInArrow(
-        partial(_parcels, emit, n_buckets, across), "bucket long, hot boolean, records binary"
+        partial(_parcels, emit, n_buckets), "bucket long, hot boolean, records binary"
     )
     fields = [f"{name} {SPARK_TYPES.get(record[name].name, 'binary')}" for name in record.names]
-    return map_groups(
-        parcels.groupBy("bucket"),
-        ["hot", "records"],
-        partial(_sift, record, across),
-        ", ".join([*fields, "frequency int"]),
-    )
+    return parcels.groupBy("bucket").applyInArrow(sift, ", ".join([*fields, "frequency int"]))
 
 
 def _frequencies(
-    records: np.ndarray, across: str | None, hot: np.ndarray
+    records: np.ndarray, across: str | None = None, crowded: np.ndarray = NO_KEYS
 ) -> tuple[np.ndarray, np.ndarray]:
     """The frequency of each record's key, 1 unless it recurs, and one record's place per key."""
     order = np.ascontiguousarray(records["key"]).argsort()
-    firsts = run_starts(records["key"][order])
+    keys = records["key"][order]
+    firsts = run_starts(keys)
     key_numbers = np.cumsum(firsts) - 1
-    counts = np.bincount(key_numbers)
+    counts = np.minimum(np.bincount(key_numbers), CROWDED)
+    counts[look_up(keys[firsts], crowded)[1]] = CROWDED
     if across:
         repeats = np.flatnonzero(~firsts)
         changes = repeats[records[across][order[repeats]] != records[across][order[repeats - 1]]]
-        counts[np.bincount(key_numbers[changes], minlength=len(counts)) == 0] = 1
-    counts[key_numbers[hot[order]]] = COUNTLESS
+        all_equal = np.bincount(key_numbers[changes], minlength=len(counts)) == 0
+        counts[all_equal & (counts < CROWDED)] = 1
     frequencies = np.empty(len(records), np.int32)
     frequencies[order] = counts[key_numbers]
     return frequencies, order[firsts]
@@ -74,16 +78,16 @@ def _loads(emit: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[np.nda
     for batch in batches:
         for columns in slices(batch.columns):
             waiting.append(emit(*columns))
-            if sum(map(len, waiting)) >= RECORDS_PER_LOAD:
+            if sum(records.nbytes for records in waiting) >= LOAD_BYTES:
                 yield np.concatenate(waiting)
                 waiting = []
     if waiting:
         yield np.concatenate(waiting)
 
 
-def _parcels(emit: Callable, n_buckets: int, across: str | None, batches) -> Iterator:
+def _parcels(emit: Callable, n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for records in _loads(emit, batches):
-        frequencies, leaders = _frequencies(records, across, np.zeros(len(records), bool))
+        frequencies, leaders = _frequencies(records)
         hot = frequencies >= HOT_IN_A_LOAD
         detours = np.arange(len(records)) * hot
         detours[leaders] = 0
@@ -97,16 +101,28 @@ def _parcels(emit: Callable, n_buckets: int, across: str | None, batches) -> Ite
         yield pa.record_batch({"bucket": buckets[first], "hot": hot[first], "records": packed})
 
 
-def _sift(record: np.dtype, across: str | None, hot: pa.Array, parcels: pa.Array) -> list:
-    data, offsets = raw_bytes(parcels)
-    records = data.view(record)
-    hot = np.repeat(hot.to_numpy(zero_copy_only=False), np.diff(offsets) // record.itemsize)
-    frequencies, _ = _frequencies(records, across, hot)
-    recurring = np.flatnonzero(frequencies > 1)
-    return [*(_column(records[name][recurring]) for name in record.names), frequencies[recurring]]
-
-
-def _column(values: np.ndarray) -> pa.Array:
-    if values.dtype.name in SPARK_TYPES:
-        return pa.array(values)
-    return from_bytes(values.view(np.uint8), np.arange(len(values) + 1) * values.itemsize)
+def _sift(record: np.dtype, across: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    held, crowded, room = np.zeros(0, record), NO_KEYS, 2 * BUCKET_BYTES
+    for batch in batches:
+        hot = raw_bytes(batch["records"].filter(batch["hot"]))[0].view(record)
+        crowded = np.union1d(crowded, hot["key"])
+        held = np.concatenate([held.view(np.uint8), raw_bytes(batch["records"])[0]]).view(record)
+        if held.nbytes > room:
+            frequencies, _ = _frequencies(held, across, crowded)
+            leaving = frequencies == CROWDED
+            yield _rows(held, frequencies, leaving)
+            held, crowded = held[~leaving], np.union1d(crowded, held["key"][leaving])
+            room = held.nbytes + BUCKET_BYTES
+    frequencies, _ = _frequencies(held, across, crowded)
+    yield _rows(held, frequencies, frequencies > 1)
+
+
+def _rows(records: np.ndarray, frequencies: np.ndarray, chosen: np.ndarray) -> pa.RecordBatch:
+    def column(values: np.ndarray) -> pa.Array:
+        if values.dtype.name in SPARK_TYPES:
+            return pa.array(values)
+        offsets = np.arange(len(values) + 1) * values.itemsize
+        return from_bytes(values.view(np.uint8), offsets).cast(pa.binary())
+
+    columns = {name: column(records[name][chosen]) for name in records.dtype.names}
+    return pa.record_batch(columns | {"frequency": frequencies[chosen]})

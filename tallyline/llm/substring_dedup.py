@@ -7,7 +7,9 @@ passages that may occur in it, and every document streams whole through that one
 """
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -27,6 +29,7 @@ from tallyline.llm.words import Words, split_words
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_BYTES = 1 << 18
 LETTERS_PER_WORD = 3
+MAX_LETTERS = 1 << 20
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -118,22 +121,30 @@ def _spell(words: Words) -> str:
     return letters.astype("<u4")[words.ids].tobytes().decode("utf-32-le")
 
 
+def _automata(patterns: Iterable[tuple[str, int]]) -> Iterator[ahocorasick.Automaton]:
+    """One automaton of the patterns and their sources, or several if a text is very long."""
+    automaton, n_letters = ahocorasick.Automaton(), 0
+    for pattern, source in patterns:
+        automaton.add_word(pattern, (len(pattern), source))
+        if (n_letters := n_letters + len(pattern)) >= MAX_LETTERS:
+            yield automaton
+            automaton, n_letters = ahocorasick.Automaton(), 0
+    if n_letters:
+        yield automaton
+
+
 def _clean_shard(texts: pa.Array, owners: pa.Array, patterns: pa.Array) -> tuple:
     passages, sources = patterns.flatten().flatten()
     words = split_words(pa.concat_arrays([texts, passages]))
     letters, bounds = _spell(words), (LETTERS_PER_WORD * words.offsets).tolist()
-    automaton = ahocorasick.Automaton()
-    for row, source in enumerate(sources.to_pylist(), len(texts)):
-        pattern = letters[bounds[row] : bounds[row + 1]]
-        automaton.add_word(pattern, (len(pattern), source))
-    automaton.make_automaton()
-
+    spelled = [letters[start:end] for start, end in pairwise(bounds)]
     found = []
-    for row, doc_id in enumerate(owners.to_pylist() if len(passages) else ()):
-        for last, (length, source) in automaton.iter(letters[bounds[row] : bounds[row + 1]]):
-            if source < doc_id:
-                end = bounds[row] + last + 1
-                found.append((end - length, end))
+    for automaton in _automata(zip(spelled[len(texts) :], sources.to_pylist())):
+        automaton.make_automaton()
+        for doc_id, text, start in zip(owners.to_pylist(), spelled, bounds):
+            for last, (length, source) in automaton.iter(text):
+                if source < doc_id:
+                    found.append((start + last + 1 - length, start + last + 1))
     offsets = words.offsets[: len(texts) + 1]
     removal = remove_spans(offsets, *np.array(found, np.int64).reshape(-1, 2).T // LETTERS_PER_WORD)
     kept = _joined(words, np.flatnonzero(removal.keep), removal.kept_offsets)

@@ -11,9 +11,12 @@ TINY_LIMITS = (
     (joins, "MAX_BROADCAST_ROWS", 0),
     (indexes, "SHARD_BYTES", 1500),
     (recurrence, "HOT_IN_A_LOAD", 3),
+    (recurrence, "CROWDED", 5),
+    (recurrence, "BUCKET_BYTES", 4000),
     (pieces, "MAX_PIECES_PER_KEY", 2),
     (pieces, "WINDOWS_PER_STEP", 97),
     (substring_dedup, "SHARD_BYTES", 2000),
+    (substring_dedup, "MAX_LETTERS", 1000),
     (jaccard_join, "CELL_WEIGHT", 10_000),
     (neighbours, "BLOCK_VALUES", 200),
     (neighbours, "MERGE_WIDTH", 3),
