@@ -75,7 +75,7 @@ def _pairs_of_tiles(tiled: DataFrame, measures: Sequence[str] = ()) -> DataFrame
     )
 
 
-def pair_totals(items: DataFrame, large: DataFrame) -> DataFrame:
+def pair_totals(items: DataFrame, large: DataFrame | None = None) -> DataFrame:
     """Per pair that shares an order: ``n_orders`` and the sum of the products of its units.
 
     ``items`` has one row per order and SKU, so there is nothing to combine before the shuffle.

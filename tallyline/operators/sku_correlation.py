@@ -157,7 +157,7 @@ def _in_the_running(series: SkuSeries, n: int) -> tuple[DataFrame, DataFrame]:
     """The pairs that meet and may be among the top ``n``, and the SKUs whose strangers may be."""
     ordinary, ceiling = concurrently(
         series.items.sparkSession,
-        lambda: materialize(series.ordinary_pairs(series.varying)),
+        lambda: materialize(series.ordinary_pairs()),
         series.ceiling,
     )
     imperfect = series.with_r(ordinary, series.varying).where(

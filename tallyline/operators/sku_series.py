@@ -74,10 +74,6 @@ class SkuSeries:
     def items_of(self, skus: DataFrame) -> DataFrame:
         return self.items.join(skus, "sku_id", "left_semi")
 
-    def pair_totals(self, items: DataFrame) -> DataFrame:
-        """``n_orders`` and ``products`` of the pairs ``sku_a < sku_b`` that meet in some items."""
-        return pair_totals(items, self.sizes.large)
-
     def with_r(self, totals: DataFrame, moments: DataFrame) -> DataFrame:
         """Add to pair totals each SKU's ``moments``, as structs ``a`` and ``b``, and ``r``."""
         for side in "ab":
@@ -94,11 +90,12 @@ class SkuSeries:
 
     def listed_pairs(self) -> DataFrame:
         """The :meth:`correlations` of all pairs that share an order."""
-        return self.correlations(self.pair_totals(self.items))
+        return self.correlations(pair_totals(self.items, self.sizes.large))
 
-    def ordinary_pairs(self, skus: DataFrame) -> DataFrame:
-        """The pair totals of some SKUs over the orders that are not large."""
-        return self.pair_totals(self.items_of(skus).where("NOT in_large"))
+    def ordinary_pairs(self, skus: DataFrame | None = None) -> DataFrame:
+        """The pair totals of all or some SKUs over the orders that are not large."""
+        items = self.items if skus is None else self.items_of(skus)
+        return pair_totals(items.where("NOT in_large"))
 
     def ceiling(self) -> Column:
         """The highest r that a SKU can have with one that it meets in large orders at most."""
@@ -127,7 +124,8 @@ class SkuSeries:
             .join(large.toDF("order_id", "other", "quantity"), ["order_id", "other"])
             .selectExpr(*PAIR, "1L AS n_orders", "units * quantity AS products")
         )
-        among_rivals = self.pair_totals(self.items_of(skus.where("is_rival")).where("in_large"))
+        of_rivals = self.items_of(skus.where("is_rival")).where("in_large")
+        among_rivals = pair_totals(of_rivals, self.sizes.large)
         parts = contenders.select(*ordinary.columns).union(looked_up).union(among_rivals)
         sums = [F.sum(name).alias(name) for name in ("n_orders", "products")]
         return self.correlations(parts.groupBy(*PAIR).agg(*sums))
