@@ -28,7 +28,7 @@ from tallyline.stats.joins import broadcast_if_small
 PIECE_KEY = ["key", "digest"]
 MAX_PIECES_PER_KEY = 2000
 RECUT_FACTOR = 14
-SYMBOLS_PER_BUCKET = 1 << 19
+SYMBOLS_PER_BUCKET = 1 << 18
 WINDOWS_PER_STEP = 1 << 16
 
 OCCURRENCE = np.dtype(
@@ -89,14 +89,15 @@ def search_pieces(
     if n_hot:
         hot_keys = broadcast_if_small(hot.select("key"), n_hot)
         finer = window - (window - gram) // RECUT_FACTOR
-        found = _search_as_texts(
+        recut = _search_as_texts(
             pieces.join(hot_keys, "key", "left_semi"),
             lambda parts: search_pieces(parts, alphabet, window, search, across_owners, finer),
-        ).unionByName(search(pieces.join(hot_keys, "key", "left_anti")))
+        )
+        found = settle(recut).unionByName(settle(search(pieces.join(hot_keys, "key", "left_anti"))))
     else:
-        found = search(pieces)
+        found = settle(search(pieces))
     places = occurrences.select(*PIECE_KEY, *ROW_KEY, F.col("start").alias("shift"))
-    placed = places.join(settle(found).hint("merge"), PIECE_KEY)
+    placed = places.join(found.hint("merge"), PIECE_KEY)
     return placed.withColumn("start", F.expr("start + shift")).drop("shift", *PIECE_KEY)
 
 
