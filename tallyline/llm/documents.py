@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.tasks import spare_name
+from tallyline.llm.tasks import settle, spare_name
 
 ROW_KEY = ["owner", "version"]
 LAST_ID = 2**63 - 1
@@ -35,7 +35,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     Returns the table and the name of the new column. A set grows with its document alone.
     """
     details = F.struct(*[name for name in findings.columns if name not in ROW_KEY])
-    gathered = findings.groupBy(*ROW_KEY).agg(F.collect_set(details).alias("found"))
+    # With a plain table on both sides, adaptive execution can split a much-repeated row.
+    gathered = settle(findings.groupBy(*ROW_KEY).agg(F.collect_set(details).alias("found")))
     rows = docs.select(
         F.struct("*").alias("row"), owner().alias("owner"), _version().alias("version")
     )
