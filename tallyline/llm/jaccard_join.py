@@ -12,6 +12,7 @@
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.arrays import from_bytes, list_offsets, raw_bytes
 from tallyline.llm.documents import LAST_ID, owner, whole_text
-from tallyline.llm.parity import BAND_BITS, Threshold, sketch_blocks, spanning_links
+from tallyline.llm.parity import BAND_BITS, Threshold, sketch_blocks, tile_links
 from tallyline.llm.recurrence import recurring_records
 from tallyline.llm.tasks import annotate, map_groups, settle, total_of
 from tallyline.llm.words import SHINGLE_WORDS, shingle_sets, split_words
@@ -77,6 +78,26 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def similar_pairs(docs: DataFrame, min_percent: int = 80, width: int = SHINGLE_WORDS) -> DataFrame:
+    """Every link between two different texts as ``(doc_id, other_id, jaccard)``, in id order.
+
+    Links are those of :func:`near_duplicate_groups`, and a text goes by the smallest id of its
+    copies. Unlike the groups, this answer itself grows with the square of a group of near copies.
+    """
+    threshold = Threshold(min_percent)
+    sized, suspects, sets = _candidates(docs, threshold, width)
+    members = _memberships(suspects).join(sets.hint("merge"), "id")
+    members = settle(members.select("centre", "id", F.lit(False).alias("linked"), _weight()))
+    links = _links_in_tiles(members, sets, threshold, spanning=False)
+    pairs = links.selectExpr("least(id, other) a", "greatest(id, other) b", "jaccard").distinct()
+    names = sized.groupBy("digest").agg(F.min(owner()).alias("name"))
+    names = settle(names.join(suspects.hint("merge"), "digest").select("id", "name"))
+    for side in "ab":
+        pairs = pairs.join(names.toDF(side, f"name_{side}").hint("merge"), side)
+    ids = [F.nullif(end("name_a", "name_b"), F.lit(LAST_ID)) for end in (F.least, F.greatest)]
+    return pairs.select(*ids, "jaccard").toDF("doc_id", "other_id", "jaccard")
+
+
 def _digest() -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(), 256), 1, 32)).alias("digest")
 
@@ -85,11 +106,24 @@ def _tag() -> Column:
     return F.substring("digest", 1, TAG_BYTES).alias("tag")
 
 
+def _weight() -> Column:
+    return (F.octet_length("shingles") / 8 + TEXT_WEIGHT).alias("weight")
+
+
 def _grouped_rows(docs: DataFrame, min_percent: int, width: int) -> DataFrame:
     """Every row with its digest and, unless it is alone, its component's size and first row."""
-    if not (50 <= min_percent <= 100 and width > 0):
-        raise ValueError("The similarity must be 50 to 100 per cent, and the width positive.")
     threshold = Threshold(min_percent)
+    sized, suspects, sets = _candidates(docs, threshold, width)
+    members = _against_centres(_memberships(suspects), sets, threshold)
+    links = _links_in_tiles(members, sets, threshold, spanning=True).drop("jaccard")
+    links = links.union(members.where("linked").select("id", "centre"))
+    return _with_components(sized, suspects.select("id", "digest"), connected_components(links))
+
+
+def _candidates(docs: DataFrame, threshold: Threshold, width: int) -> tuple[DataFrame, ...]:
+    """Every row's digest and set size, the :func:`_suspects`, and their sets."""
+    if not (50 <= threshold.percent <= 100 and width > 0):
+        raise ValueError("The similarity must be 50 to 100 per cent, and the width positive.")
     texts = docs.select(whole_text().alias("text"), _digest(), "doc_id")
     sized = annotate(texts, [F.col("text")], partial(_set_sizes, width), "n_shingles long")
     sized = settle(sized.drop("text"))
@@ -101,11 +135,7 @@ def _grouped_rows(docs: DataFrame, min_percent: int, width: int) -> DataFrame:
         across="tag",
     )
     suspects = _suspects(blocks, sized)
-    sets = _sets_of(suspects, texts, width)
-    members = _against_centres(_memberships(suspects), sets, threshold)
-    links = members.where("linked").select("id", "centre")
-    links = links.union(_links_in_tiles(members, sets, threshold))
-    return _with_components(sized, suspects.select("id", "digest"), connected_components(links))
+    return sized, suspects, _sets_of(suspects, texts, width)
 
 
 def _sets(width: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -187,16 +217,17 @@ def _memberships(suspects: DataFrame) -> DataFrame:
 
 def _against_centres(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     def check(own: pa.Array, central: pa.Array) -> list[list[bool]]:
-        return [list(map(threshold.links, _unpacked(own), _unpacked(central)))]
+        return [[threshold.links(*pair) > 0 for pair in zip(_unpacked(own), _unpacked(central))]]
 
     central = sets.selectExpr("id AS centre", "shingles AS central").hint("merge")
     pairs = members.join(sets.hint("merge"), "id").join(central, "centre")
     checked = annotate(pairs, [F.col("shingles"), F.col("central")], check, "linked boolean")
-    weight = F.octet_length("shingles") / 8 + TEXT_WEIGHT
-    return settle(checked.select("centre", "id", "linked", weight.alias("weight")))
+    return settle(checked.select("centre", "id", "linked", _weight()))
 
 
-def _links_in_tiles(members: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _links_in_tiles(
+    members: DataFrame, sets: DataFrame, threshold: Threshold, spanning: bool
+) -> DataFrame:
     """A group's loose members fill its first cells, and each of those meets every later cell.
 
     Cells are made up to ten times smaller if that is needed to give every task a tile.
@@ -230,19 +261,18 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, threshold: Threshold) -
     return map_groups(
         tiles.groupBy("centre", "first_cell", "second_cell"),
         ["second", *sets.columns],
-        partial(_join_tile, threshold),
-        "id long, other long",
+        partial(_join_tile, partial(tile_links, threshold=threshold, spanning=spanning)),
+        "id long, other long, jaccard double",
     )
 
 
-def _join_tile(
-    threshold: Threshold, second: pa.Array, ids: pa.Array, keys: pa.Array, sets: pa.Array
-) -> np.ndarray:
+def _join_tile(join: Callable, second: pa.Array, *columns: pa.Array) -> list:
     order = second.to_numpy(zero_copy_only=False).argsort()
-    keys = keys.take(order)
-    keys = np.split(keys.flatten().to_numpy(), list_offsets(keys)[1:-1])
-    links = spanning_links(_unpacked(sets.take(order)), keys, second.false_count, threshold)
-    return ids.to_numpy()[order][np.array(list(links), np.int64).reshape(-1, 2).T]
+    ids, keys, sets = (column.take(order) for column in columns)
+    ids, keys = ids.to_pylist(), np.split(keys.flatten().to_numpy(), list_offsets(keys)[1:-1])
+    found = join(_unpacked(sets), keys, second.false_count)
+    links = [(ids[one], ids[other], similarity) for one, other, similarity in found]
+    return list(zip(*links)) or [(), (), ()]
 
 
 def _with_components(sized: DataFrame, ids: DataFrame, components: DataFrame) -> DataFrame:

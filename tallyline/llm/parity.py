@@ -43,10 +43,11 @@ class Threshold(NamedTuple):
         most = self.max_difference(1 << band, self.largest_partner(1 << band))
         return (BLOCKS_PER_DIFFERENCE * most).astype(np.int64) + SPARE_BLOCKS
 
-    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
-        """The exact test, on two sorted sets."""
+    def links(self, one: np.ndarray, other: np.ndarray) -> float:
+        """The exact similarity of two sorted sets if it is high enough, and otherwise 0."""
         shared = overlap(one, other)
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+        union = len(one) + len(other) - shared
+        return shared / union if 100 * shared >= self.percent * union else 0.0
 
 
 def band_of(sizes: np.ndarray) -> np.ndarray:
@@ -98,13 +99,17 @@ def folded_sketches(sets: Sequence[np.ndarray]) -> np.ndarray:
     return sketches.reshape(len(sets), n_words)
 
 
-def spanning_links(
-    sets: Sequence[np.ndarray], keys: Sequence[np.ndarray], n_left: int, threshold: Threshold
-) -> Iterator[tuple[int, int]]:
-    """Links that connect just what all links between the first ``n_left`` sets and the rest would.
+def tile_links(
+    sets: Sequence[np.ndarray],
+    keys: Sequence[np.ndarray],
+    n_left: int,
+    threshold: Threshold,
+    spanning: bool,
+) -> Iterator[tuple[int, int, float]]:
+    """The links between the first ``n_left`` sets and the rest or, without a rest, among them.
 
-    Without a rest, those sets are joined with themselves. A pair must share one of its block
-    ``keys`` and pass the Hamming bound, and is then verified unless it is connected already.
+    A pair must share one of its block ``keys`` and pass the Hamming bound, and is then verified.
+    With ``spanning``, pairs that earlier links already connect are skipped.
     """
     sizes, sketches = np.array([len(one) for one in sets]), folded_sketches(sets)
     first_right = n_left % len(sets)
@@ -119,6 +124,8 @@ def spanning_links(
         others = np.flatnonzero(met & (component != component[one]))
         distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
         for other in others[distances <= threshold.max_difference(sizes[one], sizes[others])]:
-            if component[other] != component[one] and threshold.links(sets[one], sets[other]):
-                component[component == component[other]] = component[one]
-                yield one, other
+            apart = component[other] != component[one]
+            if apart and (similarity := threshold.links(sets[one], sets[other])):
+                yield one, other, similarity
+                if spanning:
+                    component[component == component[other]] = component[one]

@@ -70,6 +70,16 @@ def near_duplicate_groups(rows, percent=80, width=5):
         yield doc_id, len(shingles), min(ids, key=_rank), len(ids)
 
 
+def similar_pairs(rows, percent, width):
+    """``(doc_id, other_id, jaccard)``."""
+    named = {}
+    for doc_id, text in sorted(rows, key=lambda row: _rank(row[0])):
+        named.setdefault(text, (doc_id, shingle_set((text or "").encode().lower().split(), width)))
+    for (doc_id, one), (other_id, other) in combinations(named.values(), 2):
+        if one and 100 * len(one & other) >= percent * len(one | other):
+            yield doc_id, other_id, len(one & other) / len(one | other)
+
+
 def leaks(text, items, min_containment=0.8):
     """``(item_id, containment)`` by id."""
 

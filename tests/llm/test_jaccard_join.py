@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyline.llm.arrays import offsets_of
-from tallyline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from tallyline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tallyline.llm.parity import BAND_BITS, Threshold, folded_sketches, sketch_blocks
 from tests.llm import brute_force, corpus
 
@@ -44,6 +44,15 @@ def test_groups_equal_those_of_all_pairs(spark, any_limits):
     assert corpus.in_any_order(near_duplicate_groups(docs).collect()) == expected
 
 
+@pytest.mark.parametrize(("percent", "width"), [(80, 5), (55, 2)])
+def test_the_join_returns_every_link_between_different_texts(spark, monkeypatch, percent, width):
+    monkeypatch.setattr("tallyline.llm.jaccard_join.CELL_WEIGHT", 20_000)
+    rows = corpus.repetitive_corpus(seed=19)
+    found = similar_pairs(corpus.documents(spark, rows), percent, width).collect()
+    expected = corpus.in_any_order(brute_force.similar_pairs(rows, percent, width))
+    assert corpus.in_any_order(found) == expected and len(expected) > 100
+
+
 def test_the_threshold_is_inclusive_for_short_and_very_long_texts(spark):
     def run_of(letter, n_shingles):
         return " ".join(f"{letter}{i}" for i in range(n_shingles + 4))
