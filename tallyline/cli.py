@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyline.plans.dashboard import heatmap_cells
 from tallyline.plans.registry import PLANS
 from tallyline.session import build_session
 from tallyline.storage.store import TableStore, publish
@@ -44,6 +45,13 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("output_dir", help="folder that jobs have published in")
     compact.add_argument("tables", nargs="*")
 
+    cells = commands.add_parser(
+        "heatmap_cells", parents=[printing], help="Print cells of the published SKU correlations."
+    )
+    cells.add_argument("output_dir", help="folder that the SKU analysis page is published in")
+    cells.add_argument("sku_ids", nargs="+")
+    cells.add_argument("--against-all", action="store_true", help="pair them with every SKU")
+
     for name, plan in PLANS.items():
         text = inspect.getdoc(plan).replace("``", "")
         summary = text.splitlines()[0]
@@ -80,6 +88,8 @@ def _execute(spark: SparkSession, options: argparse.Namespace) -> None:
         for table in options.tables:
             store.compact(table)
         print("\n".join(store.unused_folders()))
+    elif options.command == "heatmap_cells":
+        _print(heatmap_cells(store, options.sku_ids, options.against_all), options.rows)
     elif options.table:
         _print(store.read(options.table), options.rows)
     else:

@@ -55,21 +55,24 @@ def _with_u(moments: DataFrame) -> DataFrame:
     return moments.withColumn("u", u)
 
 
-def matrix_block(listed: DataFrame, moments: DataFrame, sku_ids: Sequence) -> DataFrame:
-    """Every cell among a few SKUs, the diagonal included, as a heat map needs.
+def matrix_block(
+    listed: DataFrame, moments: DataFrame, sku_ids: Sequence, against_all: bool = False
+) -> DataFrame:
+    """Every cell among a few SKUs, diagonal included, or their whole columns ``against_all`` SKUs.
 
     It reads only the tables of :func:`order_correlations` and :func:`order_moments`.
     """
-    chosen = _with_u(moments).where(F.col("sku_id").isin(list(sku_ids)))
-    id_type = moments.schema["sku_id"].dataType.simpleString()
-    columns = F.explode(F.lit(list(dict.fromkeys(sku_ids))).cast(f"array<{id_type}>"))
-    met = listed.where(F.col("sku_a").isin(list(sku_ids)) & F.col("sku_b").isin(list(sku_ids)))
+    ids = list(dict.fromkeys(sku_ids))
+    skus, is_a, is_b = _with_u(moments), F.col("sku_a").isin(ids), F.col("sku_b").isin(ids)
+    chosen = skus.where(F.col("sku_id").isin(ids))
+    rows, met = (skus, is_a | is_b) if against_all else (chosen, is_a & is_b)
+    columns = F.explode(F.lit(ids).cast(f"array<{skus.schema['sku_id'].dataType.simpleString()}>"))
     r = "if(sku_a = sku_b AND u_a IS NOT NULL, 1D, coalesce(r, -u_a * u_b))"
     return (
-        chosen.selectExpr("sku_id AS sku_a", "u AS u_a")
+        rows.selectExpr("sku_id AS sku_a", "u AS u_a")
         .withColumn("sku_b", columns)
-        .join(chosen.selectExpr("sku_id AS sku_b", "u AS u_b"), "sku_b")
-        .join(_both_ways(met), list(PAIR), "left")
+        .join(F.broadcast(chosen.selectExpr("sku_id AS sku_b", "u AS u_b")), "sku_b")
+        .join(_both_ways(listed.where(met)), list(PAIR), "left")
         .select(*PAIR, denoised(F.expr(r)).alias("r"))
     )
 

@@ -233,16 +233,16 @@ def sku_correlation_heatmap(
     """Publish the whole SKU correlation matrix, and name each SKU's closest and furthest partner.
 
     The matrix comes with the SKU analysis page, as the pairs that share an order and each SKU's
-    moments. ``heatmap_cells`` draws the cells of any SKUs from those two tables.
+    moments. The command ``heatmap_cells`` draws the cells of any SKUs from those two tables.
     """
     tables = ["sku_correlation_heatmap", *page_tables("sku_analysis_page")]
     return publish_tables(spark, data_dir, output_dir, tables)
 
 
-def heatmap_cells(store: TableStore, sku_ids: Sequence) -> DataFrame:
-    """The correlations among the given SKUs, from a published SKU analysis page alone."""
+def heatmap_cells(store: TableStore, sku_ids: Sequence, against_all: bool = False) -> DataFrame:
+    """The given SKUs' correlations with each other or with all, from a published page alone."""
     listed, moments = store.read("sku_order_correlation"), store.read("sku_order_moments")
-    return matrix_block(listed, moments, sku_ids)
+    return matrix_block(listed, moments, sku_ids, against_all)
 
 
 def customer_segment_page(

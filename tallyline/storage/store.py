@@ -200,13 +200,16 @@ class Commit:
         if not stale:
             return
         opened = set(map(_folder_of, stale)).intersection(table["parts"])
-        parts = set(table["parts"]) - opened
-        for part in opened:
-            names = files.matching_names(self.store.spark, f"{folder}/{part}/part-*")
-            parts.update(f"{part}/{file_name}" for file_name in names)
+        kept = []
+        for part in table["parts"]:
+            if part in opened:
+                names = files.matching_names(self.store.spark, f"{folder}/{part}/part-*")
+                kept += [f"{part}/{file_name}" for file_name in names]
+            else:
+                kept.append(part)
         rewritten = self._write(name, change(self.store.scan(sorted(stale), schema)))
-        table["parts"] = [*sorted(parts - stale), rewritten]
-        table["n_appends"] = 0
+        # The latest appends stay last, where they are folded.
+        table["parts"] = [rewritten, *(part for part in kept if part not in stale)]
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], delete: DataFrame | None = None
@@ -229,6 +232,7 @@ class Commit:
         """An :meth:`upsert` that adds the other columns to the stored ones, and reads none."""
         stored = self.staged.get(name)
         if stored is not None and not self.manifest["tables"][name].get("summed"):
+            # The table was written whole, as by a compaction. Its rows become the first summands.
             sums = [F.sum(column).alias(column) for column in rows.columns if column not in keys]
             rows = stored.union(rows).groupBy(*keys).agg(*sums)
             self.withdraw(name)

@@ -89,6 +89,8 @@ class TestTreatedAsHuge:
         wanted = list(orders.index[:6])
         block = heatmap_cells(store, [*wanted, "unknown"]).collect()
         assert_same_rows(block, [(a, b, dense.get((a, b))) for a in wanted for b in wanted])
+        whole = heatmap_cells(store, wanted, against_all=True).collect()
+        assert_same_rows(whole, [(a, b, dense.get((a, b))) for a in orders.index for b in wanted])
 
     @pytest.mark.parametrize("case", ["one order holds nearly everything", "three giant orders"])
     def test_giant_orders_still_count_towards_links(self, splitting_spark, shop_with, case):

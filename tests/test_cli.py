@@ -60,6 +60,13 @@ def test_loaded_lines_can_be_compacted_and_analysed(spark, tmp_path, output, cap
     assert PLANS["warehouse_performance"](spark, output).collect() == [("North", 2, 2.5, None)]
 
 
+def test_cells_of_skus_that_never_meet_are_printed(spark, shop_with, output, capsys):
+    data = shop_with([line("o1", sku="a"), line("o2", sku="b"), line("o3", sku="c")])
+    main(["sku_order_correlation", data, "--output-dir", output])
+    main(["heatmap_cells", output, "a", "--against-all"])
+    assert capsys.readouterr().out.count("|-0.") == 2
+
+
 def test_an_unknown_command_is_refused():
     with pytest.raises(SystemExit):
         main(["no_such_job", "anywhere"])

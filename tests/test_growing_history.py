@@ -135,3 +135,9 @@ def test_appends_and_sums_are_folded(spark, output, monkeypatch):
     assert sorted(store.read("totals").collect()) == [(0, 20), (1, 16)]
     tables = store.manifest["tables"]
     assert len(tables["log"]["parts"]) == len(tables["totals"]["changes"]) == 2
+
+    store.compact("totals")
+    for _ in range(2):
+        with store.commit() as commit:
+            commit.upsert_sums("totals", spark.range(1, 2).selectExpr("id AS key", "id"), ["key"])
+    assert sorted(store.read("totals").collect()) == [(0, 20), (1, 18)]
