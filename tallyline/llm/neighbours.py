@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.tasks import annotate, map_groups, map_rows, total_of
 
-BLOCK_VALUES = 1 << 19
+BLOCK_VALUES = 1 << 21
 STRIP_PAIRS = 1 << 20
 MERGE_WIDTH = 64
 # Sums of this many products of two codes stay below 2^24, so float32 arithmetic is exact on them.
 EXACT_FLOAT32_TERMS = 1040
 ROUNDING_SLACK = 1e-9
 
-BLOCK = "ids binary, codes binary, scales binary, errors binary, vectors binary"
+BLOCK = "ids binary, codes binary, scales binary, lengths binary, errors binary, vectors binary"
 NEAREST = "nearest array<struct<distance: double, vec_id: long>>"
 
 
@@ -46,8 +46,9 @@ def nearest_neighbours(queries: DataFrame, corpus: DataFrame, k: int = 20) -> Da
     if k < 1:
         raise ValueError("k must be positive.")
     asked = _usable(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    query_blocks, n_query_blocks = _blocks(asked, "query")
-    corpus_blocks, n_lists = _blocks(_usable(corpus), "corpus")
+    query_blocks, n_query_blocks = _blocks(asked, "query", at_least=1)
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    corpus_blocks, n_lists = _blocks(_usable(corpus), "corpus", at_least=cores)
     tiles = _copies(query_blocks, "corpus_block", n_lists).join(
         _copies(corpus_blocks, "query_block", n_query_blocks).hint("merge"),
         ["length", "query_block", "corpus_block"],
@@ -73,9 +74,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.isnotnull("vec_id") & finite & F.exists("vector", lambda v: v != 0))
 
 
-def _blocks(vectors: DataFrame, side: str) -> tuple[DataFrame, int]:
+def _blocks(vectors: DataFrame, side: str, at_least: int) -> tuple[DataFrame, int]:
     """One row per block of quantised vectors, and the number of blocks."""
-    n_blocks = max(1, math.ceil(total_of(vectors, F.size("vector")) / BLOCK_VALUES))
+    n_blocks = max(at_least, math.ceil(total_of(vectors, F.size("vector")) / BLOCK_VALUES))
     # The partition separates repeated rows, and stays the same when a lost task is run again.
     block = F.pmod(F.xxhash64("vec_id", F.spark_partition_id()), F.lit(n_blocks))
     dealt = vectors.withColumns({"length": F.size("vector"), "block": block})
@@ -96,6 +97,7 @@ class _Block(NamedTuple):
     ids: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
+    lengths: np.ndarray  # of scale * code
     errors: np.ndarray  # the length of vector - scale * code
     vectors: np.ndarray
 
@@ -105,8 +107,9 @@ def quantise(ids: np.ndarray, vectors: np.ndarray) -> _Block:
     scales = np.maximum(np.abs(vectors).max(axis=1) / 127, np.finfo(float).tiny)
     units = vectors / scales[:, None]
     codes = np.rint(units)
-    lost = np.linalg.norm(units - codes, axis=1) + ROUNDING_SLACK * np.linalg.norm(units, axis=1)
-    return _Block(ids, codes.astype(np.int8), scales, scales * lost, vectors)
+    kept = np.linalg.norm(codes, axis=1)
+    lost = np.linalg.norm(units - codes, axis=1) + ROUNDING_SLACK * kept
+    return _Block(ids, codes.astype(np.int8), scales, scales * kept, scales * lost, vectors)
 
 
 def _pack(lengths: pa.Array, blocks: pa.Array, ids: pa.Array, vectors: pa.Array) -> tuple:
@@ -118,14 +121,19 @@ def _pack(lengths: pa.Array, blocks: pa.Array, ids: pa.Array, vectors: pa.Array)
     return lengths[:1], blocks[:1], [tuple(part.tobytes() for part in block)]
 
 
+def _for_products(codes: np.ndarray) -> np.ndarray:
+    """The codes in the narrowest type that BLAS multiplies without error."""
+    kind = np.float32 if codes.shape[1] <= EXACT_FLOAT32_TERMS else np.float64
+    return codes.astype(kind, copy=False)
+
+
 def _unpack(packed: pa.StructScalar) -> _Block:
-    ids, codes, scales, errors, vectors = (part.as_buffer() for part in packed.values())
+    ids, codes, *measures, vectors = (part.as_buffer() for part in packed.values())
     ids = np.frombuffer(ids, np.int64)
     return _Block(
         ids,
-        np.frombuffer(codes, np.int8).reshape(len(ids), -1),
-        np.frombuffer(scales),
-        np.frombuffer(errors),
+        _for_products(np.frombuffer(codes, np.int8).reshape(len(ids), -1)),
+        *map(np.frombuffer, measures),
         np.frombuffer(vectors, f"f{len(vectors) // len(codes)}").reshape(len(ids), -1),
     )
 
@@ -135,13 +143,10 @@ def product_bounds(queries: _Block, corpus: _Block) -> tuple[np.ndarray, np.ndar
 
     With x = x' + e and y = y' + f, Cauchy-Schwarz gives |xy - x'y'| <= |e| (|y'| + |f|) + |x'| |f|.
     """
-    kind = np.float32 if corpus.codes.shape[1] <= EXACT_FLOAT32_TERMS else np.float64
-    left, right = queries.codes.astype(kind), corpus.codes.astype(kind)
-    estimate = (left @ right.T) * np.outer(queries.scales, corpus.scales)
-    left_lengths = queries.scales * np.sqrt(np.square(left).sum(axis=1), dtype=float)
-    right_lengths = corpus.scales * np.sqrt(np.square(right).sum(axis=1), dtype=float)
-    error = np.outer(queries.errors, right_lengths + corpus.errors)
-    error += np.outer(left_lengths, corpus.errors)
+    products = _for_products(queries.codes) @ _for_products(corpus.codes).T
+    estimate = products * np.outer(queries.scales, corpus.scales)
+    error = np.outer(queries.errors, corpus.lengths + corpus.errors)
+    error += np.outer(queries.lengths, corpus.errors)
     return estimate - error, estimate + error
 
 

@@ -22,7 +22,7 @@ from tallyline.llm.arrays import mix, row_numbers, run_starts
 from tallyline.llm.documents import ROW_KEY, keyed_texts, whole_text
 from tallyline.llm.segments import ExtremeValueLaw, maximal_segments
 from tallyline.llm.tasks import annotate, map_slices, settle, total_of
-from tallyline.llm.words import Words, plain_words, shingles
+from tallyline.llm.words import plain_words, shingles
 from tallyline.stats.joins import broadcast_if_small, lookup_join
 
 STEM_LENGTHS = range(3, 8)

@@ -36,9 +36,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     entries = rules.select(
         _ascii_lower(whole_text("host")).alias("host"), whole_text("path").alias("path"), "verdict"
     ).where("host != '' AND verdict IS NOT NULL")
-    # A trie takes about twenty times the bytes of its rules; counting four keeps a shard small.
-    size = 4 * F.octet_length(F.concat("host", "path"))
-    tries = broadcast_indexes(entries, size, build_trie)
+    tries = broadcast_indexes(entries, F.octet_length(F.concat("host", "path")), build_trie)
 
     host, path = (F.regexp_extract(whole_text("url"), HOST_AND_PATH, group) for group in (1, 2))
     located = pages.withColumns({"host": _ascii_lower(host), "path": path})

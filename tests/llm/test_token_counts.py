@@ -47,7 +47,8 @@ def test_overlapping_sections_get_their_share_of_every_token(spark, encoding, to
         for found in row.sections:
             section = range(found.start, found.end)
             assert found.tokens == pytest.approx(sum(share(rule, t, section) for t in tokens))
-            assert found.n_crossing == sum(0 < share("proportional", t, section) < 1 for t in tokens)
+            inside = [share("proportional", token, section) for token in tokens]
+            assert found.n_crossing == sum(0 < part < 1 for part in inside)
 
 
 def test_paragraphs_add_up_to_their_document(spark, encoding):
