@@ -16,6 +16,14 @@ MAX_PARTS = 10_000
 # Any key beyond the largest 100,000 holds under a 100,000th of the rows and is joined unsplit.
 MAX_HOT_KEYS = 100_000
 MAX_BROADCAST_ROWS = 500_000
+BYTES_PER_ROW = 128
+
+
+def weighted_count(df: DataFrame) -> int:
+    """The number of rows or, if their texts are long, of ordinary rows that are as large."""
+    texts = [F.col(name) for name, kind in df.dtypes if kind in ("string", "binary")]
+    n_rows, *sizes = df.agg(F.count("*"), *[F.sum(F.octet_length(text)) for text in texts]).first()
+    return max(n_rows, sum(filter(None, sizes)) // BYTES_PER_ROW)
 
 
 def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
@@ -28,7 +36,8 @@ def matching(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], Dat
 
     If the batch is counted small, the table is only scanned and not shuffled.
     """
-    wanted = broadcast_if_small(batch.select(*keys), batch.count())
+    wanted = batch.select(*keys)
+    wanted = broadcast_if_small(wanted, weighted_count(wanted))
     return lambda table: table.join(wanted, list(keys), "left_semi").select(*table.columns)
 
 
@@ -73,6 +82,6 @@ def salted_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left
 def lookup_join(lines: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
     """:func:`salted_join`, but by broadcast if ``per_key`` is counted small."""
     facts = per_key.drop("n_lines")
-    if facts.count() > MAX_BROADCAST_ROWS:
+    if weighted_count(facts) > MAX_BROADCAST_ROWS:
         return salted_join(lines, per_key, key, how)
     return lines.join(F.broadcast(facts), key, how).select(*lines.columns, *facts.drop(key).columns)

@@ -144,3 +144,8 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     }
     found = connected_components(spark.createDataFrame(links, "a int, b int")).collect()
     assert sorted(found) == sorted(expected.items())
+
+
+def test_long_texts_count_against_a_broadcast(spark):
+    rows = spark.range(10).selectExpr("id", "string(NULL) AS missing", "repeat('x', 1280) AS text")
+    assert [joins.weighted_count(table) for table in (rows.drop("text"), rows)] == [10, 100]
