@@ -17,6 +17,7 @@ from tallyline.llm.decontamination import drop_contaminated
 from tallyline.llm.jaccard_join import drop_near_duplicates
 from tallyline.llm.queries import TOXIC_FROM, encoded_documents, toxicity_model
 from tallyline.llm.secret_scan import redact_secrets
+from tallyline.llm.tasks import spare_name
 from tallyline.llm.toxicity import drop_toxic
 from tallyline.sources.order_lines import read_table
 from tallyline.storage.scratch import fresh_folder
@@ -38,12 +39,14 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and bring ``n_chars`` up to date. All documents stay."""
-    redacted = redact_secrets(docs)
+    """Mask every secret, and correct ``n_chars`` where that changes the text. All rows stay."""
     if "n_chars" not in docs.columns:
-        return redacted
+        return redact_secrets(docs)
+    original = spare_name(docs)
+    redacted = redact_secrets(docs.withColumn(original, F.col("text")))
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return redacted.withColumn("n_chars", F.coalesce(length, "n_chars"))
+    n_chars = F.when(F.col("text") != F.col(original), length).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars).drop(original)
 
 
 def as_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
