@@ -35,10 +35,11 @@ TILE = ("order_id", "low_part", "high_part")
 
 @dataclass(frozen=True)
 class OrderSizes:
-    """How many orders have a SKU, and which of them are large enough to split."""
+    """How many orders have a SKU, which of them to split, and whether those hold most pairs."""
 
     n_orders: int
     large: DataFrame
+    large_dominate: bool
 
     @classmethod
     def of(cls, lines: DataFrame) -> "OrderSizes":
@@ -46,10 +47,12 @@ class OrderSizes:
         sizes = item_lines(lines).groupBy("order_id")
         sizes = sizes.agg(F.approx_count_distinct("sku_id", rsd=0.2).alias("n_skus"))
         large_or_rest = F.when(F.col("n_skus") > SKUS_PER_PART, F.col("order_id")).alias("order_id")
-        figures = F.count("*").alias("n"), F.max("n_skus").alias("n_skus")
-        summary = materialize(sizes.groupBy(large_or_rest).agg(*figures))
-        n_orders = summary.selectExpr("coalesce(sum(n), 0)").first()[0]
-        return cls(n_orders, hot_keys(summary, "order_id", "n_skus", SKUS_PER_PART))
+        figures = "count(*) AS n", "max(n_skus) AS n_skus", "sum(pow(n_skus, 2)) AS n_pairs"
+        summary = materialize(sizes.groupBy(large_or_rest).agg(*map(F.expr, figures)))
+        n_orders, excess = summary.selectExpr(
+            "coalesce(sum(n), 0)", "coalesce(sum(if(order_id IS NULL, -n_pairs, n_pairs)), 0)"
+        ).first()
+        return cls(n_orders, hot_keys(summary, "order_id", "n_skus", SKUS_PER_PART), excess > 0)
 
 
 def _in_tiles(items: DataFrame, large: DataFrame | None) -> DataFrame:

@@ -180,12 +180,16 @@ def top_correlated_pairs(
 ) -> DataFrame:
     """The ``n`` highest correlations short of perfect, exactly; each pair comes in both directions.
 
-    The pairs of ordinary orders set a floor, and large orders are consulted only for what can still
-    reach it; ``listed`` may instead supply all pairs ready made. With ordinary sales that is all,
-    as strangers correlate negatively. Otherwise the ``n`` SKUs with the best stranger are the only
-    ones that can lead such a pair onto the list, and only their rows of the matrix are computed.
+    Where large orders would more than double the pairs, the ordinary orders set a floor, and the
+    large ones are consulted only for what can still reach it. ``listed`` may instead supply all
+    pairs ready made. With ordinary sales that is all, as strangers correlate negatively. Otherwise
+    the ``n`` SKUs with the best stranger are the only ones that can lead such a pair onto the list,
+    and only their rows of the matrix are computed.
     """
-    met, skus = _in_the_running(series, n) if listed is None else (listed, series.varying)
+    if listed is None and series.sizes.large_dominate:
+        met, skus = _in_the_running(series, n)
+    else:
+        met, skus = series.listed_pairs() if listed is None else listed, series.varying
 
     def best_of(pairs: DataFrame) -> DataFrame:
         return top_scores(pairs.where(comparable("r") < 1).select(*PAIR, "r"), "r", PAIR, n)

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 from statistics import fmean
 
@@ -12,6 +13,8 @@ from pytest import approx
 
 from tallyline import TableStore, read_order_lines
 from tallyline.operators import baskets, pairs
+from tallyline.operators.sku_correlation import top_correlated_pairs
+from tallyline.operators.sku_series import SkuSeries
 from tallyline.plans.catalog import Settings, write_tables
 from tallyline.plans.dashboard import heatmap_cells
 from tallyline.plans.registry import PLANS
@@ -68,6 +71,10 @@ class TestTreatedAsHuge:
         found = PLANS["top_correlated_sku_pairs"](splitting_spark, shop_with(lines)).collect()
         assert_same_rows(found, top_cells(lines, 30))
 
+        series = SkuSeries.of(read_order_lines(splitting_spark, shop_with(lines)))
+        other_plan = replace(series.sizes, large_dominate=not series.sizes.large_dominate)
+        assert_same_rows(top_correlated_pairs(replace(series, sizes=other_plan)).collect(), found)
+
     @pytest.mark.parametrize("case", CORRELATION_CASES)
     def test_the_heat_map_has_every_cell(self, splitting_spark, shop_with, output, case):
         lines = CORRELATION_CASES[case]
