@@ -50,7 +50,8 @@ SERVICE_RULES = (
     Rule("url_password", r"[\w%.~!$&*+=-]+@", min_length=4, context=r"://[\w%.-]+:"),
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"([A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----|(\r?\n[A-Za-z0-9+/=]+)*)",
     ),
 )
 RULES = BASE_RULES + SERVICE_RULES

@@ -59,6 +59,7 @@ def test_redaction_masks_secrets_and_nothing_else(spark):
     expected = {
         f'é token = "{"ab" * 20}" end': 'é token = "[REDACTED]" end',
         "AKIAMADEUPMADEUP, password: madeup-value": "[REDACTED], password: [REDACTED]",
+        "cut off: -----BEGIN PRIVATE KEY-----\nMADEUP\nMADEUP== end": "cut off: [REDACTED] end",
         "the password: short": "the password: short",
         "": "",
         None: None,
