@@ -58,3 +58,7 @@ def test_scans_are_split_by_lines_unless_the_session_says_otherwise(spark, outpu
         with session_module.sized_tasks(lines := session.read.parquet(output)):
             # The bytes that are left over make one more split.
             assert lines.rdd.getNumPartitions() - (chosen or n_tasks) in (0, 1)
+
+
+def test_the_study_has_more_tasks_for_more_lines(shuffle_widths):
+    assert shuffle_widths("sales_study_full") == {"12"}
