@@ -1,10 +1,12 @@
 """Sales by month, warehouse, customer segment and ABC class, with every subtotal.
 
 Sums roll up from the finest cells, but distinct orders and customers do not. ``cube`` would count
-them by shuffling every line 48 times. Here each id's few distinct cells are brought together once,
-and rolled up to the 16 groupings inside that task.
+them by shuffling every line 48 times. Segments and classes are few, so here all their combinations
+and subtotals are the bits of one number. Each id's numbers are brought together once, and rolled up
+over months and warehouses inside that task.
 """
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -18,12 +20,14 @@ from tallyline.stats.joins import lookup_join
 from tallyline.storage.scratch import materialize
 
 DIMENSIONS = ("month", "warehouse_name", "segment", "abc_class")
-CELL = ("grouped_by", *DIMENSIONS)
 MISSING, EVERY = "(none)", "(all)"
+SEGMENTS, CLASSES = [*rfm.SEGMENT_RULES, MISSING], [*skus.ABC_CLASSES, MISSING]
+# The dimensions that may have any number of values.
+OPEN_DIMENSIONS = DIMENSIONS[:2]
 
 
 def with_dimensions(lines: DataFrame) -> DataFrame:
-    """Each line with its month, its customer's RFM segment and its SKU's class, all non-null."""
+    """The lines' totals per order, customer and four dimensions, of which none is null."""
 
     def segments() -> DataFrame:
         metrics = customers.customer_metrics(lines)
@@ -36,44 +40,66 @@ def with_dimensions(lines: DataFrame) -> DataFrame:
         return materialize(skus.with_abc_class(totals).select("sku_id", "abc_class", "n_lines"))
 
     by_customer, by_sku = concurrently(lines.sparkSession, segments, classes)
-    labelled = lookup_join(lookup_join(lines, by_customer, "user_id"), by_sku, "sku_id")
-    return labelled.withColumn("month", month_label("order_date")).fillna(MISSING, DIMENSIONS)
+    totals = (
+        lookup_join(lines.withColumn("month", month_label("order_date")), by_sku, "sku_id")
+        .groupBy("order_id", "user_id", *OPEN_DIMENSIONS, "abc_class")
+        .agg(F.count("*").alias("n_lines"), unit_sum().alias("quantity"), money_sum().alias("gmv"))
+    )
+    return lookup_join(totals, by_customer, "user_id").fillna(MISSING, DIMENSIONS)
 
 
-def _in_all_groupings(cells: DataFrame, *kept: str) -> DataFrame:
+def _in_all_groupings(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per subset of ``dimensions``, with the others null."""
     groupings = [
-        F.struct(
-            F.lit(",".join(subset) or "total").alias("grouped_by"),
-            *[(F.col(name) if name in subset else F.lit(EVERY)).alias(name) for name in DIMENSIONS],
-        )
-        for size in range(len(DIMENSIONS) + 1)
-        for subset in combinations(DIMENSIONS, size)
+        F.struct(*[F.when(F.lit(name in subset), F.col(name)).alias(name) for name in dimensions])
+        for size in range(len(dimensions) + 1)
+        for subset in combinations(dimensions, size)
     ]
-    return cells.select(F.inline(F.array(*groupings)), *kept)
+    return cells.select(F.inline(F.array(*groupings)), *cells.drop(*dimensions).columns)
 
 
-def sales_cube(lines: DataFrame) -> DataFrame:
-    """Lines, units, GMV, exact distinct orders and customers, and order value in every cell."""
+def _distinct_ids(totals: DataFrame) -> DataFrame:
+    """Summands of each cell's ``n_orders`` and ``n_customers``. A rolled-up dimension is null."""
     identities = "stack(2, true, string(order_id), false, string(user_id)) AS (is_order, id)"
-    sums = unit_sum().alias("quantity"), money_sum("gmv").alias("gmv")
-    by_id = materialize(
-        with_dimensions(lines)
-        .selectExpr(*DIMENSIONS, identities, "quantity", "placed_gmv AS gmv")
-        .groupBy("is_order", "id", *DIMENSIONS)
-        .agg(F.count("*").alias("n_lines"), *sums)
+    # Segment s and class c have bit s * width + c. Both count from 1, and 0 is their subtotal.
+    width = len(CLASSES) + 1
+    places = {
+        "s": F.array_position(F.lit(SEGMENTS), F.col("segment")).cast("int"),
+        "c": F.array_position(F.lit(CLASSES), F.col("abc_class")).cast("int"),
+    }
+    by_id = (
+        totals.withColumns(places)
+        .selectExpr("*", identities)
+        .where("id IS NOT NULL")
+        .groupBy("is_order", "id", *OPEN_DIMENSIONS)
+        .agg(F.expr(f"bit_or((1 + shiftleft(1L, s * {width})) * (1 + shiftleft(1L, c))) AS bits"))
+    )
+    return (
+        _in_all_groupings(by_id.repartition("is_order", "id"), OPEN_DIMENSIONS)
+        .groupBy("is_order", "id", *OPEN_DIMENSIONS)
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy(*OPEN_DIMENSIONS, "bits")
+        .agg(F.expr("count_if(is_order) n_orders"), F.expr("count_if(NOT is_order) n_customers"))
+        .selectExpr("*", f"explode(sequence(0, {(len(SEGMENTS) + 1) * width - 1})) AS place")
+        .where("getbit(bits, place) = 1")
+        .withColumn("segment", F.get(F.lit(SEGMENTS), F.expr(f"int(place div {width}) - 1")))
+        .withColumn("abc_class", F.get(F.lit(CLASSES), F.col("place") % width - 1))
+        .drop("bits", "place")
     )
-    sums = F.sum("n_lines").alias("n_lines"), *sums
-    finest = by_id.where("is_order").groupBy(*DIMENSIONS).agg(*sums)
-    together = by_id.where("id IS NOT NULL").repartition("is_order", "id")
+
+
+def sales_cube(lines: DataFrame) -> DataFrame:
+    """Lines, units, GMV, exact distinct orders and customers, and order value in every cell."""
+    totals = materialize(with_dimensions(lines))
+    sums = F.expr("sum(n_lines) n_lines"), unit_sum().alias("quantity"), F.expr("sum(gmv) gmv")
+    counts = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_orders", "n_customers")]
+    names = F.concat_ws(",", *[F.when(F.isnotnull(name), name) for name in DIMENSIONS])
     return (
-        _in_all_groupings(together, "is_order", "id")
-        .distinct()
-        .unionByName(_in_all_groupings(finest, "n_lines", "quantity", "gmv"), True)
-        .groupBy(*CELL)
-        .agg(
-            *sums,
-            F.expr("count_if(is_order) AS n_orders"),
-            F.expr("count_if(NOT is_order) AS n_customers"),
-        )
+        _in_all_groupings(totals.groupBy(*DIMENSIONS).agg(*sums), DIMENSIONS)
+        .unionByName(_distinct_ids(totals), allowMissingColumns=True)
+        .groupBy(*DIMENSIONS)
+        .agg(*sums, *counts)
+        .select(F.when(names == "", "total").otherwise(names).alias("grouped_by"), "*")
+        .fillna(EVERY, DIMENSIONS)
         .withColumns({"gmv": double("gmv"), "aov": money_mean("gmv", "n_orders")})
     )

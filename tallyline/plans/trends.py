@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import drilldown, growth_bridge, skus, trends, warehouses
+from tallyline.session import sized_tasks
 from tallyline.sources.order_lines import read_order_lines
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import publish
@@ -110,5 +111,6 @@ def sales_drilldown_cube(
     Orders and customers are counted exactly in every subtotal, where a BI tool could not add them
     up. A dimension that is rolled up shows ``(all)``, and a missing value ``(none)``.
     """
-    cube = drilldown.sales_cube(read_order_lines(spark, data_dir))
-    return publish("sales_drilldown_cube", cube, output_dir)
+    lines = read_order_lines(spark, data_dir)
+    with sized_tasks(lines):
+        return publish("sales_drilldown_cube", drilldown.sales_cube(lines), output_dir)

@@ -6,9 +6,13 @@ import pytest
 
 from tallyline import session as session_module
 from tallyline.plans.registry import PLANS
+from tallyline.stats import joins
 from tests.comparing import assert_matches_sql, sql_of
 from tests.shop import line
 
+ROWS, SHUFFLED = "numOutputRows", "shuffleRecordsWritten"
+LINES = [line(f"o{n // 4}", f"u{n // 100}", sku=f"s{n % 20}") for n in range(2000)]
+
 
 @pytest.fixture
 def watch_steps(spark, monkeypatch):
@@ -42,6 +46,40 @@ def shuffle_widths(spark, shop_with, watch_steps, monkeypatch, capsys):
     return run
 
 
+def metric_values(node, name):
+    """The values that the operators of an executed plan have for a metric."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return metric_values(node.executedPlan(), name)
+    if kind.endswith("QueryStageExec"):
+        return metric_values(node.plan(), name)
+    values = [node.metrics().apply(name).value()] if node.metrics().contains(name) else []
+    for index in range(node.children().size()):
+        values += metric_values(node.children().apply(index), name)
+    return values
+
+
+@pytest.fixture
+def measure(spark, watch_steps, monkeypatch):
+    """Runs a job as if nothing could be broadcast, and gives a metric of all its operators."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+
+    def run(metric, name, data, *arguments):
+        values = []
+
+        def see(df):
+            (copy := df.select("*")).collect()
+            values.extend(metric_values(copy._jdf.queryExecution().executedPlan(), metric))
+
+        watch_steps(see)
+        assert_matches_sql(PLANS[name](session, data, *arguments), sql_of(name), data)
+        return values
+
+    return run
+
+
 def test_the_dashboard_has_more_tasks_for_more_lines(shuffle_widths):
     assert shuffle_widths("dashboard_refresh", pages=["time_based_page"]) == {"12"}
     assert shuffle_widths("time_based_page") == {"12"}
@@ -62,3 +100,7 @@ def test_scans_are_split_by_lines_unless_the_session_says_otherwise(spark, outpu
 
 def test_the_study_has_more_tasks_for_more_lines(shuffle_widths):
     assert shuffle_widths("sales_study_full") == {"12"}
+
+
+def test_the_cube_does_not_copy_orders_into_every_grouping(measure, shop_with):
+    assert max(measure(ROWS, "sales_drilldown_cube", shop_with(LINES))) < 1.5 * len(LINES)
