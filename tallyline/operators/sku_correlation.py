@@ -5,8 +5,9 @@ See :mod:`tallyline.operators.sku_series` for the terms *series*, *stranger*, *r
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.concurrency import concurrently
@@ -17,12 +18,17 @@ from tallyline.operators.sku_series import SkuSeries
 from tallyline.operators.skus import best_sellers
 from tallyline.stats.components import connected_components
 from tallyline.stats.correlation import pearson
+from tallyline.stats.joins import hashed, weighted_count
 from tallyline.stats.ordering import running_totals
 from tallyline.stats.ranking import top_n_per_group, top_scores
 from tallyline.storage.scratch import materialize
 
 # Lowers a floor by more than rounding and floating-point error can raise it.
 BOUND_MARGIN = 2 * NOISE
+# This many places of a ranking are the bits of one long, to which 1 can be added without overflow.
+PLACES_PER_WORD = 62
+# A SKU, and the end of the ranking from which its nearest stranger is sought.
+SEARCH = ["sku_a", "side"]
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
@@ -83,29 +89,51 @@ def correlation_block(lines: DataFrame, sku_ids: Sequence) -> DataFrame:
     return matrix_block(series.listed_pairs(), order_moments(series), sku_ids)
 
 
+def _first_free(searches: DataFrame, taken: DataFrame, start: int) -> DataFrame:
+    """Each search's first ``place`` that is not ``taken``, from the word at ``start`` on."""
+    width = PLACES_PER_WORD
+    marks = f"place div {width} AS word", f"shiftleft(1L, int(place % {width})) AS bits"
+    next_word = F.lead("word").over(Window.partitionBy(*SEARCH).orderBy("word"))
+    return (
+        taken.selectExpr(*SEARCH, *marks)
+        .union(searches.selectExpr(*SEARCH, f"{start // width}L", "0L"))
+        .groupBy(*SEARCH, "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .withColumns({"n_taken": F.expr("bit_count(bits & ~(bits + 1))"), "next_word": next_word})
+        .where(f"n_taken < {width} OR next_word IS DISTINCT FROM word + 1")
+        .groupBy(*SEARCH)
+        .agg(F.expr(f"min(word * {width} + n_taken) AS place"))
+    )
+
+
 def _extreme_strangers(skus: DataFrame, met: DataFrame) -> DataFrame:
     """Each SKU's cells with its strangers of least and greatest ``u``, among ``skus``.
 
-    Those are its extreme cells with any stranger. With the SKUs ranked by u, they lie at an end of
-    the ranking or next to a SKU that it has ``met``, so only those places are looked at.
+    Those are its extreme cells with any stranger. With the SKUs ranked by u, they are the first
+    from either end that it has not ``met``. Most SKUs find them within the outermost places; only
+    the others search on, through ever longer stretches of the ranking.
     """
     ranked = running_totals(skus.selectExpr("sku_id", "u", "1 AS sku"), ["u", "sku_id"], ["sku"])
-    ranked = materialize(ranked.selectExpr("sku_id", "u", "sku_so_far AS place", "sku_total"))
-    partners = ranked.selectExpr("sku_id AS sku_b", "u AS u_b", "place")
-    taken = _both_ways(met.select(*PAIR)).join(partners, "sku_b").select("sku_a", "place")
-    taken = taken.union(ranked.selectExpr("sku_id", "explode(array(0, place, sku_total + 1))"))
-    free = (
-        taken.selectExpr("*", "explode(array(-1, 0, 1)) AS step")
-        .groupBy("sku_a", F.expr("place + step AS place"))
-        .agg(F.expr("every(step != 0) AS is_free"))
-        .where(F.col("is_free") & F.col("place").between(1, ranked.count()))
-    )
+    places = "posexplode(array(sku_so_far - 1, sku_total - sku_so_far)) AS (side, place)"
+    ranked = materialize(ranked.selectExpr("sku_id AS sku_b", "u AS u_b", places))
+    partners = _both_ways(met.select(*PAIR)).union(skus.selectExpr("sku_id", "sku_id AS itself"))
+    searches, found, start = ranked.selectExpr("sku_b AS sku_a", "side"), [], 0
+    while (n_searches := weighted_count(searches)) or not found:
+        stop = max(start, 1) * PLACES_PER_WORD
+        stretch = ranked.where(F.col("place").between(start, stop - 1))
+        stretch = hashed(stretch, weighted_count(stretch))
+        if start:
+            unsettled = partners.join(hashed(searches, n_searches), "sku_a")
+            taken = unsettled.join(stretch, ["sku_b", "side"])
+        else:
+            taken = partners.join(stretch, "sku_b")
+        free = materialize(_first_free(searches, taken, start))
+        found.append(free.where(F.col("place") < stop))
+        searches, start = free.where(F.col("place") == stop).select(*SEARCH), stop
     return (
-        free.groupBy("sku_a")
-        .agg(F.expr("array(min(place), max(place)) AS ends"))
-        .select("sku_a", F.explode("ends").alias("place"))
-        .join(partners, "place")
-        .join(ranked.selectExpr("sku_id AS sku_a", "u"), "sku_a")
+        reduce(DataFrame.union, found)
+        .join(ranked, ["side", "place"])
+        .join(skus.selectExpr("sku_id AS sku_a", "u"), "sku_a")
         .selectExpr(*PAIR, "greatest(least(-u * u_b, 1), -1) AS r")
     )
 

@@ -26,9 +26,14 @@ def weighted_count(df: DataFrame) -> int:
     return max(n_rows, sum(filter(None, sizes)) // BYTES_PER_ROW)
 
 
-def broadcast_if_small(df: DataFrame, n_rows: int) -> DataFrame:
+def broadcast_if_small(df: DataFrame, n_rows: int, otherwise: str = "merge") -> DataFrame:
     """Ask for a broadcast join if ``df`` was counted small, and for a shuffled one if not."""
-    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df.hint("merge")
+    return F.broadcast(df) if n_rows <= MAX_BROADCAST_ROWS else df.hint(otherwise)
+
+
+def hashed(df: DataFrame, n_rows: int) -> DataFrame:
+    """:func:`broadcast_if_small` for a join whose other side is far larger, and is never sorted."""
+    return broadcast_if_small(df, n_rows, "shuffle_hash")
 
 
 def matching(batch: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:

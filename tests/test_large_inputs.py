@@ -5,9 +5,10 @@ import re
 import pytest
 
 from tallyline import session as session_module
+from tallyline.operators import sku_correlation
 from tallyline.plans.registry import PLANS
 from tallyline.stats import joins
-from tests.comparing import assert_matches_sql, sql_of
+from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
 from tests.shop import line
 
 ROWS, SHUFFLED = "numOutputRows", "shuffleRecordsWritten"
@@ -104,3 +105,25 @@ def test_the_study_has_more_tasks_for_more_lines(shuffle_widths):
 
 def test_the_cube_does_not_copy_orders_into_every_grouping(measure, shop_with):
     assert max(measure(ROWS, "sales_drilldown_cube", shop_with(LINES))) < 1.5 * len(LINES)
+
+
+@pytest.mark.parametrize("width", [5, 62])
+def test_strangers_are_found_without_shuffling_the_pairs(spark, watch_steps, monkeypatch, width):
+    monkeypatch.setattr(sku_correlation, "PLACES_PER_WORD", width)
+    n, shuffled = 250, []
+    met = {(a, b) for b in range(n) for a in range(b) if a + b < n or (a * b) % 7}
+    skus = spark.range(n).selectExpr("id AS sku_id", "id / 1000 AS u")
+
+    def see(df):
+        (copy := df.select("*")).collect()
+        shuffled.extend(metric_values(copy._jdf.queryExecution().executedPlan(), SHUFFLED))
+
+    watch_steps(see)
+    pairs = spark.createDataFrame(sorted(met), "sku_a long, sku_b long")
+    see(found := sku_correlation._extreme_strangers(skus, pairs))
+    expected = []
+    for a in range(n):
+        strangers = [b for b in range(n) if b != a and (min(a, b), max(a, b)) not in met]
+        expected += [(a, b, -a * b / 1e6) for b in strangers[:1] + strangers[-1:]]
+    assert_same_rows(found.collect(), expected)
+    assert sum(shuffled) < len(met)
