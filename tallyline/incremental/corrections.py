@@ -18,6 +18,7 @@ from tallyline.operators import corrections
 from tallyline.operators.corrections import CELL_KEY, LINE_KEY, monthly_cells, summed_cells
 from tallyline.sources.order_lines import LINE_COLUMNS, ORDER_LINES, typed_lines
 from tallyline.stats.joins import broadcast_if_small
+from tallyline.stats.key_sets import KeySet
 from tallyline.storage.lookup import with_keys_of
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import Commit, TableStore
@@ -61,16 +62,16 @@ class CorrectedLines:
             newest = materialize(corrections.newer_than(newest, applied))
             earlier = staged.read(self.ledger, with_keys_of(arrived, LINE_KEY))
             in_force = materialize(newest.unionByName(earlier))
-        overruled = broadcast_if_small(in_force.select(*LINE_KEY), in_force.count())
+        overruled = KeySet(in_force, LINE_KEY)
         added = corrections.upserted_lines(newest).withColumn("source", F.lit(CORRECTION_SOURCE))
-        added, removed = added.select(arrived.columns), arrived.join(overruled, LINE_KEY, "semi")
+        added, removed = added.select(arrived.columns), overruled.keep(arrived)
 
         if stored is not None:
             addressed = with_keys_of(newest, LINE_KEY)
             corrected = broadcast_if_small(newest.select(*LINE_KEY), newest.count())
             commit.rewrite(self.lines, addressed, lambda old: old.join(corrected, LINE_KEY, "anti"))
             removed = removed.unionByName(addressed(stored))
-        current = added.unionByName(arrived.join(overruled, LINE_KEY, "anti"))
+        current = added.unionByName(overruled.drop(arrived))
         concurrently(
             commit.store.spark,
             lambda: commit.append(self.lines, current, LINE_KEY),

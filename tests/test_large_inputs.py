@@ -8,11 +8,13 @@ from tallyline import session as session_module
 from tallyline.operators import sku_correlation
 from tallyline.plans.registry import PLANS
 from tallyline.stats import joins
+from tallyline.stats.key_sets import KeySet
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
-from tests.shop import line
+from tests.shop import correction, line
 
 ROWS, SHUFFLED = "numOutputRows", "shuffleRecordsWritten"
 LINES = [line(f"o{n // 4}", f"u{n // 100}", sku=f"s{n % 20}") for n in range(2000)]
+FIXES = [correction(n, order=f"o{5 * n}", sku=f"s{n % 6}", gmv=n) for n in range(20)]
 
 
 @pytest.fixture
@@ -127,3 +129,22 @@ def test_strangers_are_found_without_shuffling_the_pairs(spark, watch_steps, mon
         expected += [(a, b, -a * b / 1e6) for b in strangers[:1] + strangers[-1:]]
     assert_same_rows(found.collect(), expected)
     assert sum(shuffled) < len(met)
+
+
+@pytest.mark.parametrize("kind", ["long", "int"])
+def test_a_key_set_splits_rows_as_joins_do(spark, monkeypatch, kind):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    table = spark.range(6000).selectExpr("id % 2 AS other", "nullif(id % 3000, 9) AS key")
+    keys = KeySet(spark.range(900).selectExpr(f"nullif(id % 600 * 3, 9)::{kind} AS key"), ["key"])
+    rows, wanted = table.collect(), set(range(0, 1800, 3))
+    assert_same_rows(keys.keep(table).collect(), [row for row in rows if row.key in wanted])
+    assert_same_rows(keys.drop(table).collect(), [row for row in rows if row.key not in wanted])
+
+
+def large_shuffles(counts):
+    return sum(n_rows >= len(LINES) / 10 for n_rows in counts)
+
+
+def test_consolidating_shuffles_all_lines_only_to_store_them(measure, shop_with):
+    data = shop_with(LINES, order_corrections=FIXES, order_exports=[], order_line_feed=[])
+    assert large_shuffles(measure(SHUFFLED, "consolidate_order_sources", data)) == 1
