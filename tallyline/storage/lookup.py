@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.stats.joins import matching
+from tallyline.stats.key_sets import KeySet
 
 ROWS_PER_GROUP = 50_000
 MAX_LISTED_KEYS = 1000
@@ -43,5 +43,5 @@ def with_keys_of(batch: DataFrame, keys: Sequence[str]) -> KeyFilter:
         possible = first.isin(values)
     else:
         possible = first.between(*batch.agg(F.min(first), F.max(first)).first())
-    exactly = matching(batch, keys)
+    exactly = KeySet(batch, keys).keep
     return lambda table: exactly(table.where(possible))

@@ -148,3 +148,10 @@ def large_shuffles(counts):
 def test_consolidating_shuffles_all_lines_only_to_store_them(measure, shop_with):
     data = shop_with(LINES, order_corrections=FIXES, order_exports=[], order_line_feed=[])
     assert large_shuffles(measure(SHUFFLED, "consolidate_order_sources", data)) == 1
+
+
+def test_restating_shuffles_no_whole_table_to_join_it(measure, shop_with):
+    lines = [line(f"o{n // 4}", sku=f"s{n}") for n in range(2000)]
+    data = shop_with(lines, order_corrections=FIXES)
+    # The cells are summed, and the cells and the lines are stored.
+    assert large_shuffles(measure(SHUFFLED, "restate_sku_monthly_sales", data)) == 3
