@@ -19,6 +19,7 @@ from tallyline.operators.skus import best_sellers
 from tallyline.stats.components import connected_components
 from tallyline.stats.correlation import pearson
 from tallyline.stats.joins import hashed, weighted_count
+from tallyline.stats.key_sets import KeySet
 from tallyline.stats.ordering import running_totals
 from tallyline.stats.ranking import top_n_per_group, top_scores
 from tallyline.storage.scratch import materialize
@@ -142,29 +143,32 @@ def matrix_rows(listed: DataFrame, moments: DataFrame) -> DataFrame:
     """Per SKU, the count, mean and extremes of its cells with all other SKUs, strangers included.
 
     It reads only the tables of :func:`order_correlations` and :func:`order_moments`, and its work
-    follows the listed pairs.
+    follows the listed pairs. Those are never sorted: one pass finds each SKU's extreme values, and
+    a second picks the few cells that have them.
     """
     skus = _with_u(moments)
     varying, met = skus.where("u IS NOT NULL"), listed.where("r IS NOT NULL")
     n_varying, u_total = varying.selectExpr("count(*)", "sum(u)").first()
     cells = _both_ways(met.select(*PAIR, "r"))
-    cells = cells.join(varying.selectExpr("sku_id AS sku_b", "u AS u_met"), "sku_b")
-    cells = cells.unionByName(_extreme_strangers(varying, met), allowMissingColumns=True)
-    rows = cells.groupBy(F.col("sku_a").alias("sku_id")).agg(
-        F.count("u_met").alias("n_met"),
-        F.expr("coalesce(sum(u_met), 0) AS u_met"),
-        F.expr("sum(if(u_met IS NULL, 0, r)) AS r_met"),
+    partners = varying.selectExpr("sku_id AS sku_b", "u")
+    figures = "count(*) n_met", "sum(u) u_met", "sum(r) r_met", "array(min(r), max(r)) ends"
+    with_u = cells.join(hashed(partners, weighted_count(partners)), "sku_b")
+    totals = materialize(with_u.groupBy(F.col("sku_a").alias("sku_id")).agg(*map(F.expr, figures)))
+    ends = KeySet(totals.selectExpr("sku_id AS sku_a", "explode(ends) AS r"), ["sku_a", "r"])
+    extreme = ends.keep(cells).unionByName(_extreme_strangers(varying, met))
+    extremes = extreme.groupBy(F.col("sku_a").alias("sku_id")).agg(
         F.expr("min(struct(r, sku_b)) AS least"),
         F.expr("max(struct(r, sku_b)) AS greatest"),
     )
     n_cells = F.when(F.isnull("u"), 0).otherwise(n_varying - 1).cast("long")
     r_total = F.col("r_met") - F.col("u") * (F.lit(u_total) - F.col("u") - F.col("u_met"))
-    return skus.join(rows, "sku_id", "left").select(
+    rows = skus.join(totals, "sku_id", "left").fillna(0, ["n_met", "u_met", "r_met"])
+    return rows.join(extremes, "sku_id", "left").select(
         "sku_id",
         denoised("mean").alias("mean_quantity"),
         denoised("std").alias("std_quantity"),
         n_cells.alias("n_cells"),
-        (n_cells - F.coalesce("n_met", F.lit(0))).alias("n_unshared"),
+        (n_cells - F.col("n_met")).alias("n_unshared"),
         denoised(F.try_divide(r_total, n_cells)).alias("mean_r"),
         denoised("least.r").alias("min_r"),
         denoised("greatest.r").alias("max_r"),

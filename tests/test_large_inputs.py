@@ -49,16 +49,17 @@ def shuffle_widths(spark, shop_with, watch_steps, monkeypatch, capsys):
     return run
 
 
-def metric_values(node, name):
-    """The values that the operators of an executed plan have for a metric."""
+def metric_values(node, name, only=""):
+    """The values that the operators of an executed plan, or ``only`` a kind, have for a metric."""
     kind = node.getClass().getSimpleName()
     if kind == "AdaptiveSparkPlanExec":
-        return metric_values(node.executedPlan(), name)
+        return metric_values(node.executedPlan(), name, only)
     if kind.endswith("QueryStageExec"):
-        return metric_values(node.plan(), name)
-    values = [node.metrics().apply(name).value()] if node.metrics().contains(name) else []
-    for index in range(node.children().size()):
-        values += metric_values(node.children().apply(index), name)
+        return metric_values(node.plan(), name, only)
+    metrics, children = node.metrics(), node.children()
+    values = [metrics.apply(name).value()] if only in kind and metrics.contains(name) else []
+    for index in range(children.size()):
+        values += metric_values(children.apply(index), name, only)
     return values
 
 
@@ -155,3 +156,16 @@ def test_restating_shuffles_no_whole_table_to_join_it(measure, shop_with):
     data = shop_with(lines, order_corrections=FIXES)
     # The cells are summed, and the cells and the lines are stored.
     assert large_shuffles(measure(SHUFFLED, "restate_sku_monthly_sales", data)) == 3
+
+
+def test_the_rows_of_the_matrix_are_summed_without_sorting_its_cells(spark):
+    session, n = spark.newSession(), 700
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    moments = session.range(n).selectExpr("string(id) sku_id", "9 n_orders", ".1D mean", "1D std")
+    cell = f"string(id div {n}) AS sku_a", f"string(id % {n}) AS sku_b", "id / 1e6 AS r"
+    listed = session.range(n * n).selectExpr(*cell).where("sku_a < sku_b")
+    rows = sku_correlation.matrix_rows(listed, moments)
+    first = min(rows.collect())
+    assert (first.n_unshared, first.min_sku, first.max_sku) == (0, "1", str(n - 1))
+    plan = rows._jdf.queryExecution().executedPlan()
+    assert max(metric_values(plan, "peakMemory", "SortExec")) < 20 * n * n
