@@ -72,7 +72,9 @@ def totals_and_baskets(lines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), unit_sum().alias("quantity"), money_sum().alias("gmv"))
     )
     kept = F.expr("sort_array(collect_list(if(quantity > 0, sku_id, NULL)))")
-    return items.groupBy("order_id").agg(
+    # An order's items lie scattered, so gathering them before the shuffle would only add a sort.
+    orders = items.repartition("order_id").groupBy("order_id")
+    return orders.agg(
         F.sum("n_lines").alias("n_lines"),
         unit_sum().alias("items_per_order"),
         double(F.sum("gmv")).alias("total_gmv"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyline.operators import baskets, orders
+from tallyline.session import sized_tasks
 from tallyline.sources.order_lines import read_order_lines
 from tallyline.stats.histogram import BINS
 from tallyline.storage.scratch import materialize
@@ -36,7 +37,9 @@ def order_totals_and_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The basket lists the SKUs that the customer kept, so a fully returned one is not in it.
     """
-    return baskets.totals_and_baskets(read_order_lines(spark, data_dir))
+    lines = read_order_lines(spark, data_dir)
+    with sized_tasks(lines):
+        return materialize(baskets.totals_and_baskets(lines))
 
 
 def order_size_analysis(

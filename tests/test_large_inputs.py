@@ -169,3 +169,7 @@ def test_the_rows_of_the_matrix_are_summed_without_sorting_its_cells(spark):
     assert (first.n_unshared, first.min_sku, first.max_sku) == (0, "1", str(n - 1))
     plan = rows._jdf.queryExecution().executedPlan()
     assert max(metric_values(plan, "peakMemory", "SortExec")) < 20 * n * n
+
+
+def test_baskets_have_more_tasks_for_more_lines(shuffle_widths):
+    assert shuffle_widths("order_totals_and_baskets") == {"12"}
