@@ -17,7 +17,6 @@ from tallyline.incremental.arrivals import Arrivals
 from tallyline.operators import corrections
 from tallyline.operators.corrections import CELL_KEY, LINE_KEY, monthly_cells, summed_cells
 from tallyline.sources.order_lines import LINE_COLUMNS, ORDER_LINES, typed_lines
-from tallyline.stats.joins import broadcast_if_small
 from tallyline.stats.key_sets import KeySet
 from tallyline.storage.lookup import with_keys_of
 from tallyline.storage.scratch import materialize
@@ -68,8 +67,7 @@ class CorrectedLines:
 
         if stored is not None:
             addressed = with_keys_of(newest, LINE_KEY)
-            corrected = broadcast_if_small(newest.select(*LINE_KEY), newest.count())
-            commit.rewrite(self.lines, addressed, lambda old: old.join(corrected, LINE_KEY, "anti"))
+            commit.rewrite(self.lines, addressed, KeySet(newest, LINE_KEY).drop)
             removed = removed.unionByName(addressed(stored))
         current = added.unionByName(overruled.drop(arrived))
         concurrently(

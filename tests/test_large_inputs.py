@@ -10,7 +10,7 @@ from tallyline.plans.registry import PLANS
 from tallyline.stats import joins
 from tallyline.stats.key_sets import KeySet
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
-from tests.shop import correction, line
+from tests.shop import add_file, correction, line
 
 ROWS, SHUFFLED = "numOutputRows", "shuffleRecordsWritten"
 LINES = [line(f"o{n // 4}", f"u{n // 100}", sku=f"s{n % 20}") for n in range(2000)]
@@ -173,3 +173,10 @@ def test_the_rows_of_the_matrix_are_summed_without_sorting_its_cells(spark):
 
 def test_baskets_have_more_tasks_for_more_lines(shuffle_widths):
     assert shuffle_widths("order_totals_and_baskets") == {"12"}
+
+
+def test_merging_shuffles_all_lines_only_to_store_them(measure, shop_with, output):
+    data = shop_with(LINES)
+    for batch in (FIXES[:10], FIXES[10:]):
+        add_file(data, "order_corrections", batch)
+        assert large_shuffles(measure(SHUFFLED, "merge_order_corrections", data, output)) == 1
