@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.concurrency import concurrently
-from tallyline.functions.numeric import as_written
+from tallyline.functions.numeric import as_written, unit_sum
 from tallyline.operators.baskets import (
     common_skus,
     count_orders,
     item_lines,
     lines_of,
+    order_items,
     sku_line_counts,
 )
+from tallyline.stats import joins
 from tallyline.stats.joins import SALT, hot_keys, replicate, scatter
 from tallyline.stats.ranking import top_n
 from tallyline.storage.scratch import materialize
@@ -35,24 +37,59 @@ TILE = ("order_id", "low_part", "high_part")
 
 @dataclass(frozen=True)
 class OrderSizes:
-    """How many orders have a SKU, which of them to split, and whether those hold most pairs."""
+    """How many orders have a SKU, which of them to split, and whether those hold most pairs.
+
+    ``crowded`` orders have too many lines for one task, however few their SKUs are.
+    """
 
     n_orders: int
     large: DataFrame
     large_dominate: bool
+    crowded: DataFrame
 
     @classmethod
     def of(cls, lines: DataFrame) -> "OrderSizes":
         """Sizes only steer the splitting, so a rough count that merges map-side is enough."""
         sizes = item_lines(lines).groupBy("order_id")
-        sizes = sizes.agg(F.approx_count_distinct("sku_id", rsd=0.2).alias("n_skus"))
-        large_or_rest = F.when(F.col("n_skus") > SKUS_PER_PART, F.col("order_id")).alias("order_id")
-        figures = "count(*) AS n", "max(n_skus) AS n_skus", "sum(pow(n_skus, 2)) AS n_pairs"
-        summary = materialize(sizes.groupBy(large_or_rest).agg(*map(F.expr, figures)))
+        n_skus = F.approx_count_distinct("sku_id", rsd=0.2).alias("n_skus")
+        sizes = sizes.agg(n_skus, F.count("*").alias("n_lines"))
+        is_large, is_crowded = f"n_skus > {SKUS_PER_PART}", f"n_lines > {joins.ROWS_PER_PART}"
+        own_or_rest = F.expr(f"if({is_large} OR {is_crowded}, order_id, NULL) AS order_id")
+        figures = "count(*) n", "max(n_skus) n_skus", "max(n_lines) n_lines"
+        figures += ("sum(pow(n_skus, 2)) n_pairs",)
+        summary = materialize(sizes.groupBy(own_or_rest).agg(*map(F.expr, figures)))
         n_orders, excess = summary.selectExpr(
-            "coalesce(sum(n), 0)", "coalesce(sum(if(order_id IS NULL, -n_pairs, n_pairs)), 0)"
+            "coalesce(sum(n), 0)", f"coalesce(sum(if({is_large}, n_pairs, -n_pairs)), 0)"
         ).first()
-        return cls(n_orders, hot_keys(summary, "order_id", "n_skus", SKUS_PER_PART), excess > 0)
+        large = hot_keys(summary, "order_id", "n_skus", SKUS_PER_PART)
+        crowded = hot_keys(summary, "order_id", "n_lines", joins.ROWS_PER_PART)
+        return cls(n_orders, large, excess > 0, crowded)
+
+
+def order_contents(lines: DataFrame, sizes: OrderSizes) -> DataFrame:
+    """Each order's SKUs and net units as ``items``, in one row or, ``in_large`` orders, in parts.
+
+    This takes one shuffle. Only the lines of crowded orders are merged in another before it.
+    """
+    sold = item_lines(lines).select("order_id", "sku_id", "quantity")
+    crowded = F.broadcast(sizes.crowded)
+    merged = order_items(sold.join(crowded, "order_id", "semi"))
+    sold = sold.join(crowded, "order_id", "anti").union(merged)
+    return (
+        scatter(sold, sizes.large, "order_id", F.hash("sku_id"))
+        .repartition("order_id", SALT)
+        .groupBy("order_id", SALT, "sku_id")
+        .agg(unit_sum().alias("quantity"))
+        .groupBy("order_id", SALT)
+        .agg(F.collect_list(F.struct("sku_id", "quantity")).alias("items"))
+        .join(F.broadcast(sizes.large), "order_id", "left")
+        .selectExpr("order_id", "items", "_parts IS NOT NULL AS in_large")
+    )
+
+
+def items_in(contents: DataFrame) -> DataFrame:
+    """:func:`order_contents` as one row per order and SKU."""
+    return contents.selectExpr("order_id", "inline(items)", "in_large")
 
 
 def _in_tiles(items: DataFrame, large: DataFrame | None) -> DataFrame:
@@ -78,16 +115,31 @@ def _pairs_of_tiles(tiled: DataFrame, measures: Sequence[str] = ()) -> DataFrame
     )
 
 
+def _item_pairs(items: DataFrame, large: DataFrame | None) -> DataFrame:
+    """``items`` has one row per order and SKU, so nothing can be combined before the shuffle."""
+    return _pairs_of_tiles(_in_tiles(items, large).repartition(*TILE), ["quantity"])
+
+
+def _totals(pairs: DataFrame) -> DataFrame:
+    products = F.expr("sum(quantity_a * quantity_b) AS products")
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("n_orders"), products)
+
+
 def pair_totals(items: DataFrame, large: DataFrame | None = None) -> DataFrame:
-    """Per pair that shares an order: ``n_orders`` and the sum of the products of its units.
+    """Per pair that shares an order: ``n_orders`` and the sum of the products of its units."""
+    return _totals(_item_pairs(items, large))
 
-    ``items`` has one row per order and SKU, so there is nothing to combine before the shuffle.
-    """
-    return (
-        _pairs_of_tiles(_in_tiles(items, large).repartition(*TILE), ["quantity"])
-        .groupBy(*PAIR)
-        .agg(F.count("*").alias("n_orders"), F.expr("sum(quantity_a * quantity_b) AS products"))
+
+def content_pair_totals(contents: DataFrame, large: DataFrame) -> DataFrame:
+    """The :func:`pair_totals` of :func:`order_contents`. Only large orders are gathered anew."""
+    ordinary = (
+        contents.where("NOT in_large")
+        .selectExpr("items", "inline(items) AS (sku_a, quantity_a)")
+        .selectExpr("sku_a", "quantity_a", "inline(items) AS (sku_b, quantity_b)")
+        .where("sku_a < sku_b")
     )
+    tiled = _item_pairs(items_in(contents.where("in_large")), large)
+    return _totals(ordinary.union(tiled.select(*ordinary.columns)))
 
 
 def _pairs_among(lines: DataFrame, skus: DataFrame, n_skus: int) -> DataFrame:

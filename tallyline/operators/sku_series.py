@@ -19,35 +19,38 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.concurrency import concurrently
 from tallyline.functions.numeric import unit_sum
-from tallyline.operators.baskets import order_items
-from tallyline.operators.pairs import PAIR, OrderSizes, pair_totals
+from tallyline.operators.pairs import (
+    PAIR,
+    OrderSizes,
+    content_pair_totals,
+    items_in,
+    order_contents,
+    pair_totals,
+)
+from tallyline.stats.joins import hashed, weighted_count
 from tallyline.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
 class SkuSeries:
-    """The ``items`` of all orders, marked ``in_large`` or not, and each SKU's ``moments``.
+    """The ``contents`` of all orders, marked ``in_large`` or not, and each SKU's ``moments``.
 
     ``spread``, ``u`` and ``reach`` are null for a constant series.
     """
 
-    items: DataFrame
+    contents: DataFrame
     sizes: OrderSizes
     moments: DataFrame
+    moments_size: int
 
     @classmethod
     def of(cls, lines: DataFrame, sku_ids: Sequence | None = None) -> "SkuSeries":
         """The series of all SKUs, or of the given ones; either way over all orders."""
         wanted = lines if sku_ids is None else lines.where(F.col("sku_id").isin(list(sku_ids)))
-        items, sizes = concurrently(
-            lines.sparkSession,
-            lambda: materialize(order_items(wanted)),
-            lambda: OrderSizes.of(lines),
-        )
-        large = F.broadcast(sizes.large.selectExpr("order_id", "true AS in_large"))
-        items = items.join(large, "order_id", "left").fillna({"in_large": False})
+        sizes = OrderSizes.of(lines)
+        contents = materialize(order_contents(wanted, sizes))
+        items = items_in(contents)
         n = sizes.n_orders
         constant = f"min(quantity) = max(quantity) AND (count(*) = {n} OR max(quantity) = 0)"
         squares = f"{n} * sum(quantity * quantity) - sum(quantity) * sum(quantity)"
@@ -60,7 +63,12 @@ class SkuSeries:
             F.expr(f"sqrt({n} * sum(if(in_large, quantity * quantity, 0))) AS reach"),
         )
         scaled = {"u": F.expr("total / spread"), "reach": F.expr("reach / spread")}
-        return cls(items, sizes, materialize(moments.withColumns(scaled)))
+        moments = materialize(moments.withColumns(scaled))
+        return cls(contents, sizes, moments, weighted_count(moments))
+
+    @property
+    def items(self) -> DataFrame:
+        return items_in(self.contents)
 
     @property
     def n_orders(self) -> int:
@@ -78,19 +86,19 @@ class SkuSeries:
         """Add to pair totals each SKU's ``moments``, as structs ``a`` and ``b``, and ``r``."""
         for side in "ab":
             own = moments.select(F.col("sku_id").alias(f"sku_{side}"), F.struct("*").alias(side))
-            totals = totals.join(own, f"sku_{side}")
+            totals = totals.join(hashed(own, self.moments_size), f"sku_{side}")
         r = f"({self.n_orders} * products - a.total * b.total) / (a.spread * b.spread)"
         return totals.withColumn("r", F.expr(r))
 
     def correlations(self, totals: DataFrame) -> DataFrame:
         """``shared_orders`` and ``r`` from totals that cover all orders."""
-        return self.with_r(totals, self.moments).selectExpr(
+        return self.with_r(totals, self.moments.select("sku_id", "total", "spread")).selectExpr(
             *PAIR, "n_orders AS shared_orders", "if(abs(r) > 1, sign(r), r) AS r"
         )
 
     def listed_pairs(self) -> DataFrame:
         """The :meth:`correlations` of all pairs that share an order."""
-        return self.correlations(pair_totals(self.items, self.sizes.large))
+        return self.correlations(content_pair_totals(self.contents, self.sizes.large))
 
     def ordinary_pairs(self, skus: DataFrame | None = None) -> DataFrame:
         """The pair totals of all or some SKUs over the orders that are not large."""

@@ -180,3 +180,14 @@ def test_merging_shuffles_all_lines_only_to_store_them(measure, shop_with, outpu
     for batch in (FIXES[:10], FIXES[10:]):
         add_file(data, "order_corrections", batch)
         assert large_shuffles(measure(SHUFFLED, "merge_order_corrections", data, output)) == 1
+
+
+def test_correlating_shuffles_the_lines_once(measure, shop_with):
+    *others, largest = sorted(measure(SHUFFLED, "sku_order_correlation", shop_with(LINES)))
+    assert largest == len(LINES) and max(others) < len(LINES)
+
+
+def test_the_lines_of_a_crowded_order_are_merged_before_they_meet(measure, shop_with, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
+    data = shop_with([*LINES[:40], *[line("crowded", sku=f"s{n % 4}") for n in range(2000)]])
+    assert max(measure(SHUFFLED, "sku_order_correlation", data)) < 100
