@@ -11,6 +11,7 @@ from tallyline.models import churn, clusters, demand, recommendations, spend
 from tallyline.models.snapshots import latest_day, purchase_days
 from tallyline.operators.customers import customer_metrics
 from tallyline.operators.skus import dated_sku_months, sku_months
+from tallyline.session import sized_tasks
 from tallyline.sources.order_lines import read_order_lines
 from tallyline.storage.scratch import materialize
 from tallyline.storage.store import TableStore, publish
@@ -164,8 +165,7 @@ def personal_sku_recommendations(
     The last ``holdout_days`` are kept back to count hits, beside those of recommending best
     sellers. Set it to 0 to recommend from the whole history.
     """
-    bought = recommendations.purchases(read_order_lines(spark, data_dir))
-    past, later = recommendations.hold_out(bought, holdout_days)
+    lines = read_order_lines(spark, data_dir)
 
     def personal() -> DataFrame:
         checked = recommendations.with_hits(recommendations.recommend(past, n), later)
@@ -175,7 +175,8 @@ def personal_sku_recommendations(
         checked = recommendations.with_hits(recommendations.recommend_popular(past, n), later)
         return materialize(recommendations.hit_count("most_buyers", checked))
 
-    with TableStore(spark, output_dir).commit() as commit:
+    with sized_tasks(lines), TableStore(spark, output_dir).commit() as commit:
+        past, later = recommendations.hold_out(recommendations.purchases(lines), holdout_days)
         recommended, baseline = concurrently(spark, personal, popular)
         hits = recommendations.hit_count("model", recommended).union(baseline)
         commit.replace("recommendation_backtest", hits)

@@ -21,8 +21,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 LINES_PER_TASK = 1_000_000
-# About what that many lines take in a shuffle.
-SHUFFLE_BYTES_PER_TASK = "32m"
+# About what that many narrow lines take in a shuffle.
+SHUFFLE_BYTES_PER_TASK = "16m"
 
 
 def build_session(

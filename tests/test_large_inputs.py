@@ -191,3 +191,7 @@ def test_the_lines_of_a_crowded_order_are_merged_before_they_meet(measure, shop_
     monkeypatch.setattr(joins, "ROWS_PER_PART", 100)
     data = shop_with([*LINES[:40], *[line("crowded", sku=f"s{n % 4}") for n in range(2000)]])
     assert max(measure(SHUFFLED, "sku_order_correlation", data)) < 100
+
+
+def test_recommendations_have_more_tasks_for_more_lines(shuffle_widths):
+    assert shuffle_widths("personal_sku_recommendations", holdout_days=0) == {"12"}
